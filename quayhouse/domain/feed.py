@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
-from quayhouse.functions.json import STRICT_JSON, is_one_object
+from quayhouse.functions.json import is_one_object, sole_object
 from quayhouse.functions.time import parse_instant
+from quayhouse.operators.columns import none_null
 from quayhouse.operators.keyed import MergeRule
 
 MESSAGE_SCHEMA = "message_id bigint, payload string, received_at timestamp, batch_id bigint"
@@ -13,7 +15,14 @@ QUARANTINE_COLUMNS = ("message_id", "batch_id", "reason", "payload")
 
 BY_EVENT_TIME = MergeRule(("id",), order_by=("last_updated", "message_id"))
 
-_PAYLOAD_SCHEMA = "id bigint, last_updated string, price double, volume double, venue_id bigint"
+_PAYLOAD_SCHEMA = (
+    StructType()
+    .add("id", LongType())
+    .add("last_updated", StringType())
+    .add("price", DoubleType())
+    .add("volume", DoubleType())
+    .add("venue_id", LongType())
+)
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -23,23 +32,24 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     none. An unusable volume or venue is null but does not spoil the message.
     """
     payload = F.col("payload")
-    parsed = F.struct(
-        is_one_object(payload).alias("_is_object"),
-        F.from_json(payload, _PAYLOAD_SCHEMA, STRICT_JSON).alias("_tick"),
-    )
     # Spark does not push filters through a generator, so later steps cannot repeat the parsing.
-    ticks = messages.select("*", F.inline(F.array(parsed))).select("*", "_tick.*")
+    tick = F.explode(F.array(sole_object(payload, _PAYLOAD_SCHEMA)))
+    # A syntax error inside a field can pass for a mistyped field, so nulls get a second look.
+    is_complete = none_null([f"_tick.{name}" for name in _PAYLOAD_SCHEMA.names])
+    is_object = F.isnotnull("_tick") & (is_complete | is_one_object(payload))
     usable_price = (F.col("price") > 0) & (F.col("price") < float("inf"))
     reason = (
-        F.when(~F.col("_is_object"), "bad_json")
+        F.when(~is_object, "bad_json")
         .when(F.col("id").isNull(), "bad_id")
         .when(F.col("last_updated").isNull(), "bad_time")
         .when(~F.coalesce(usable_price, F.lit(False)), "bad_price")
     )
     return (
-        ticks.withColumn("last_updated", parse_instant(F.col("last_updated")))
+        messages.withColumn("_tick", tick)
+        .select("*", "_tick.*")
+        .withColumn("last_updated", parse_instant(F.col("last_updated")))
         .withColumn("reason", reason)
-        .drop("_is_object", "_tick")
+        .drop("_tick")
     )
 
 

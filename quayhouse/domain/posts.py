@@ -17,6 +17,7 @@ from quayhouse.functions.json import kind_of, records
 from quayhouse.functions.text import ascii_label
 from quayhouse.operators.columns import drop_null_keys
 from quayhouse.operators.keyed import MergeRule, merge_versions
+from quayhouse.operators.skew import join_aggregate
 
 KEY = ("id",)
 CONTENT = ("userid", "title", "body")
@@ -74,4 +75,4 @@ def post_tags(lines: DataFrame) -> DataFrame:
         .agg((F.min("index") + 1).alias("first_position"))
     )
     popularity = tags.groupBy("tag").agg(F.count("*").alias("tag_posts"))
-    return tags.join(popularity, "tag").select(*tags.columns, "tag_posts")
+    return join_aggregate(tags, popularity, ["tag"]).select(*tags.columns, "tag_posts")

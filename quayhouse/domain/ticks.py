@@ -29,6 +29,12 @@ REQUIRED_SCHEMA = StructType(
 )
 """The columns that the models built on a tick table rely on."""
 
+FEED_SCHEMA = (
+    "seq bigint, id bigint, last_updated timestamp, price decimal(18,8), volume decimal(18,4), "
+    "market_cap decimal(18,2), venue_id bigint, received_at timestamp, batch_id bigint"
+)
+"""The columns of the tick files that land for the streaming jobs."""
+
 QUOTE_COLUMNS = ("id", "last_updated", "price", "volume", "venue_id")
 TRACKED_COLUMNS = (*QUOTE_COLUMNS, "batch_id", "seq")
 ALL_COLUMNS = (

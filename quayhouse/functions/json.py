@@ -1,13 +1,38 @@
 """Strict JSON parsing that returns null, and never fails, on bad text."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    LongType,
+    MapType,
+    StringType,
+    StructType,
+    VariantType,
+)
 
 # Spark accepts these two extensions to JSON unless it is told not to.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _WHITE_SPACE = r"[ \t\r\n]*"
+_UNTYPED = MapType(StringType(), VariantType())
+_END = "__end"
+_END_MARK = StructType().add(_END, LongType())
+
+# JSON kinds by the first letters of the type that Spark reports for a variant.
+_KINDS = {
+    "VOI": "null",
+    "BOO": "boolean",
+    "BIG": "integer",
+    "DEC": "number",
+    "DOU": "number",
+    "STR": "string",
+    "ARR": "array",
+    "OBJ": "object",
+}
 
 
 def is_blank(text: Column) -> Column:
@@ -26,23 +51,41 @@ def records(text: Column, schema: StructType) -> Column:
 
 def untyped_records(text: Column) -> Column:
     """Like ``records``, but each record is a map from field name to variant value."""
-    record = "map<string, variant>"
     parsed = F.when(
-        _starts_with(text, "["), F.from_json(text, f"array<{record}>", STRICT_JSON)
-    ).otherwise(F.array(F.from_json(text, record, STRICT_JSON)))
+        _starts_with(text, "["), F.from_json(text, ArrayType(_UNTYPED), STRICT_JSON)
+    ).otherwise(F.array(F.from_json(text, _UNTYPED, STRICT_JSON)))
     return _only_objects(parsed)
 
 
+def sole_object(text: Column, schema: StructType) -> Column:
+    """``text`` as a struct of ``schema``; null unless it is one object and nothing else."""
+    marked = StructType([*schema, *_END_MARK])
+    return F.when(_starts_with(text, "{"), _sole_value(text, marked).dropFields(_END))
+
+
 def is_one_object(text: Column) -> Column:
     """Whether ``text`` is a single JSON object with nothing but white space around it."""
-    return _is_one_value(text, "struct<__end: bigint>", '{"__end":%s}', lambda last: last["__end"])
+    return _starts_with(text, "{") & _sole_value(text, _END_MARK).isNotNull()
 
 
 def is_one_array(text: Column) -> Column:
     """Whether ``text`` is a single JSON array of objects with nothing but white space around it."""
-    return _is_one_value(
-        text, "array<struct<__end: bigint>>", '[{"__end":%s}]', lambda last: F.get(last, 0)["__end"]
+    return _starts_with(text, "[") & _sole_value(text, ArrayType(_END_MARK)).isNotNull()
+
+
+def sole_untyped_object(text: Column) -> Column:
+    """Like ``sole_object``, but as a map from field name to variant value."""
+    return F.when(_starts_with(text, "{"), _sole_value(text, _UNTYPED))
+
+
+def without_repeated_names(record: Column) -> Column:
+    """The ``(key, value)`` entries of an untyped record; a repeated name keeps its last value."""
+    names, entries = F.map_keys(record), F.map_entries(record)
+    last_ones = F.filter(
+        entries,
+        lambda entry, index: ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry.key),
     )
+    return F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last_ones)
 
 
 def kind_of(value: Column) -> Column:
@@ -51,55 +94,37 @@ def kind_of(value: Column) -> Column:
     ``integer`` is a 64-bit number written without fraction or exponent.
     """
     spark_type = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
-    kinds = {
-        "VOI": "null",
-        "BOO": "boolean",
-        "BIG": "integer",
-        "DEC": "number",
-        "DOU": "number",
-        "STR": "string",
-        "ARR": "array",
-        "OBJ": "object",
-    }
-    lookup = F.create_map(*[F.lit(word) for pair in kinds.items() for word in pair])
-    return lookup[F.substring(spark_type, 1, 3)]
-
-
-def field_kinds(record: Column) -> Column:
-    """``(field_name, kind)`` pairs of an untyped record; a repeated name keeps its last value."""
-    names = F.map_keys(record)
-    fields = F.filter(
-        F.map_entries(record),
-        lambda field, index: ~F.array_contains(F.slice(names, index + 2, F.size(names)), field.key),
-    )
-    return F.transform(
-        fields,
-        lambda field: F.struct(field.key.alias("field_name"), kind_of(field.value).alias("kind")),
-    )
+    kinds = F.create_map(*[F.lit(word) for pair in _KINDS.items() for word in pair])
+    return kinds[F.substring(spark_type, 1, 3)]
 
 
 def _starts_with(text: Column, bracket: str) -> Column:
     return text.rlike(rf"\A{_WHITE_SPACE}\{bracket}")
 
 
+def _kept_if(value: Column, condition: Callable[[Column], Column]) -> Column:
+    """``value`` if it meets ``condition``. Unlike a plain CASE, this evaluates it only once."""
+    return F.get(F.filter(F.array(value), condition), 0)
+
+
 def _only_objects(parsed: Column) -> Column:
-    """``parsed`` unless an element is null. The lambda keeps Spark from parsing twice."""
-    whole = F.filter(F.array(parsed), lambda items: F.forall(items, lambda item: item.isNotNull()))
-    return F.get(whole, 0)
+    return _kept_if(parsed, lambda items: F.forall(items, lambda item: item.isNotNull()))
 
 
-def _is_one_value(text: Column, value_type: str, end_mark: str, read_mark) -> Column:
-    """Detect text after the first value, which Spark's parser silently ignores.
+def _sole_value(text: Column, value_type: DataType) -> Column:
+    """``text`` as ``value_type``; null if more follows, which Spark's parser silently ignores.
 
-    The text is put in an array in front of an end mark. The mark is read as the second and
-    last element only if the text is exactly one value. It holds the text's own hash, so
-    the text cannot bring a matching mark with it.
+    The text is put in an array in front of an end mark of the same shape. The mark is read as
+    the second and last element only if the text is exactly one value. It holds the text's own
+    hash, so the text cannot bring a matching mark with it.
     """
-    checksum = F.xxhash64(text)
-    before, after = end_mark.split("%s")
-    wrapped = F.concat(F.lit("["), text, F.lit(f",{before}"), checksum, F.lit(f"{after}]"))
-    parsed = F.from_json(wrapped, f"array<{value_type}>", STRICT_JSON)
-    complete = F.exists(
-        F.array(parsed), lambda items: (F.size(items) == 2) & (read_mark(F.get(items, 1)) == checksum)
-    )
-    return F.coalesce(complete, F.lit(False))
+    checksum, in_array = F.xxhash64(text), isinstance(value_type, ArrayType)
+    opening, closing = (f',[{{"{_END}":', "}]]") if in_array else (f',{{"{_END}":', "}]")
+    wrapped = F.concat(F.lit("["), text, F.lit(opening), checksum, F.lit(closing))
+
+    def ends_with_mark(items: Column) -> Column:
+        mark = F.get(F.get(items, 1), 0) if in_array else F.get(items, 1)
+        return (F.size(items) == 2) & (mark[_END].try_cast("bigint") == checksum)
+
+    parsed = F.from_json(wrapped, ArrayType(value_type), STRICT_JSON)
+    return F.get(_kept_if(parsed, ends_with_mark), 0)

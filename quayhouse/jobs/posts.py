@@ -124,7 +124,7 @@ def extend_post_history(spark: SparkSession, posts: DataFrame, target: Target) -
 
 
 def _partitioned_posts(spark: SparkSession, target: Target) -> CopyOnWriteTable:
-    return CopyOnWriteTable(spark, target, partition_by=("partition_col",), compression="snappy")
+    return CopyOnWriteTable(spark, target, ("partition_col",), "snappy", cluster_writes=False)
 
 
 def _stamped(posts: DataFrame, at: datetime | None) -> DataFrame:

@@ -1,7 +1,7 @@
 """The batch jobs, run end to end on a folder of data sets and read back by catalog name."""
 
 from contextlib import suppress
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from quayhouse.operators.keyed import MergeRule
 from quayhouse.plans.project import Project
 from quayhouse.plans.statements import register_dataset
 from quayhouse.sources.datasets import (
+    LOAD_TIME,
     batch_ids,
     dataset_path,
     nth_batch,
@@ -26,8 +27,6 @@ from quayhouse.sources.datasets import (
 from quayhouse.sources.replay import replay_files, replay_lines
 from quayhouse.tables import MergeOnReadTable, Target
 
-LOAD_TIME = datetime(2024, 2, 1, tzinfo=UTC)
-
 
 def preview_ticks(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Print and return the source's first ``n`` ticks, whole."""

@@ -12,6 +12,7 @@ from quayhouse.operators.columns import preview
 from quayhouse.operators.history import change_feed
 from quayhouse.operators.keyed import MergeRule
 from quayhouse.sources.jdbc import Source, read_source
+from quayhouse.storage import materialize
 from quayhouse.tables import MergeOnReadTable, Target
 from quayhouse.tables.rejects import set_aside_null_keys
 
@@ -24,7 +25,7 @@ def preview_source(
     spark: SparkSession, source: Source, n: int = 10, order_by: Sequence[str] = ()
 ) -> DataFrame:
     """Print ``n`` rows of a source in full, to check the connection, and return them."""
-    rows = preview(read_source(spark, source), n, order_by)
+    rows = materialize(preview(read_source(spark, source), n, order_by), "preview")
     rows.show(n, truncate=False)
     return rows
 

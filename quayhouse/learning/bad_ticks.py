@@ -4,48 +4,46 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayhouse.domain.ticks import each_once, priced, with_day
-from quayhouse.operators.ordered import lower_median
+from quayhouse.domain.ticks import priced, with_day
+from quayhouse.operators.ordered import with_lower_median
 from quayhouse.storage import materialize
 
-FEATURES = ["off_day", "off_coin", "off_both"]
+FEATURES = ["off_day", "off_coin"]
 
 # The log distance from a typical price at which a tick counts as half way off.
 _HALF_WAY = 0.15
-# A day's median is compared with those of the days within this many rows of it.
-_NEARBY_DAYS = 7
+# With fewer ticks than this, a day's median can be the bad print itself.
+_RELIABLE_DAY = 3
 _MIN_LABELS = 5
 
 
 def tick_features(ticks: DataFrame) -> DataFrame:
     """Per usable tick, how far it is from its coin's typical prices, each from 0 to 1.
 
-    ``off_day`` is measured from the day's median. On a day with a tick or two that median can
-    be the bad print itself, so ``off_coin`` is measured from the median of the nearby days.
+    ``off_day`` is measured from the day's median. ``off_coin`` speaks only on days too thin for
+    that, and is measured from the mean of the coin's other ticks. It is squared, because
+    prices drift over the days and a small distance says little.
     """
-    daily = each_once(with_day(priced(ticks)), "id", "tick_day", "price", "received_at")
-    nearby = Window.partitionBy("id").orderBy("tick_day").rowsBetween(-_NEARBY_DAYS, _NEARBY_DAYS)
-    typical = (
-        lower_median(daily, ["id", "tick_day"], "price")
-        .withColumn("nearby", F.sort_array(F.collect_list("median").over(nearby)))
-        .withColumn("coin_median", F.col("nearby")[((F.size("nearby") - 1) / 2).cast("int")])
-        .select("id", "tick_day", "median", "coin_median")
-    )
-
-    def off(base: str) -> Column:
-        distance = F.abs(F.log("price") - F.log(base))
-        return distance / (distance + _HALF_WAY)
-
-    return daily.join(materialize(typical, "typical_prices"), ["id", "tick_day"]).select(
+    daily = with_day(priced(ticks)).select("seq", "id", "tick_day", "price", "received_at")
+    measured = with_lower_median(daily, "id", ["tick_day"], "price", drop_copies=True).select(
         "seq",
+        "id",
         "received_at",
-        off("median").alias("off_day"),
-        off("coin_median").alias("off_coin"),
-        F.least(off("median"), off("coin_median")).alias("off_both"),
+        F.log("price").alias("level"),
+        (F.col("group_size") < _RELIABLE_DAY).alias("is_thin"),
+        _off(F.log("price"), F.log("median")).alias("off_day"),
     )
+    measured = materialize(measured, "tick_features")
+
+    coins = measured.groupBy("id").agg(F.sum("level").alias("levels"), F.count("*").alias("ticks"))
+    others = F.try_divide(F.col("levels") - F.col("level"), F.col("ticks") - 1)
+    off_coin = _off(F.col("level"), F.coalesce(others, "level")) ** 2
+    columns = ["seq", "received_at", "off_day"]
+    thin = measured.where("is_thin").join(coins, "id").select(*columns, off_coin.alias("off_coin"))
+    return thin.union(measured.where("NOT is_thin").select(*columns, F.lit(0.0)))
 
 
 def train(features: DataFrame, labels: DataFrame, model_folder: str) -> PipelineModel:
@@ -74,3 +72,8 @@ def score(features: DataFrame, model: PipelineModel | str) -> DataFrame:
     if "probability" in scored.columns:
         scored = scored.withColumn("score", vector_to_array("probability")[1])
     return scored.select(*features.columns, "score")
+
+
+def _off(level: Column, typical: Column) -> Column:
+    distance = F.abs(level - typical)
+    return distance / (distance + _HALF_WAY)

@@ -1,7 +1,8 @@
 """Grouping coins by activity, turnover and price range."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import StandardScaler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,16 +22,15 @@ def cluster_coins(ticks: DataFrame, clusters: int = 6, seed: int = 1) -> DataFra
         (F.max("price").cast("double") / F.min("price")).alias("price_range"),
     )
     profiles = materialize(profiles, "coin_profiles")
-    if profiles.isEmpty():
-        return profiles.withColumn("cluster_no", F.lit(0))
+    logs = F.array(F.log("tick_count"), F.log1p("turnover"), F.log("price_range"))
 
-    logs = {
-        "log_ticks": F.log("tick_count"),
-        "log_turnover": F.log1p("turnover"),
-        "log_range": F.log("price_range"),
-    }
-    assembler = VectorAssembler(inputCols=list(logs), outputCol="logs")
-    points = assembler.transform(profiles.withColumns(logs))
+    # With no more distinct points than clusters there is nothing to fit.
+    some_points = sorted(point for (point,) in profiles.select(logs).distinct().take(clusters + 1))
+    if len(some_points) <= clusters:
+        place = F.array_position(F.lit(some_points).cast("array<array<double>>"), logs)
+        return profiles.withColumn("cluster_no", (place - 1).cast("int"))
+
+    points = profiles.withColumn("logs", array_to_vector(logs))
     scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True)
     scaled = scaler.fit(points).transform(points)
     k_means = KMeans(k=clusters, seed=seed, initSteps=3, maxIter=50, tol=0.01)

@@ -7,9 +7,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayhouse.domain.ticks import each_once, price_ratio, priced, traded_volume
+from quayhouse.domain.ticks import price_ratio, priced, traded_volume
 from quayhouse.functions.time import DAY, HOUR, MINUTE, ceil_time, floor_time, micros
 from quayhouse.market.candles import closing, hourly_closes
+from quayhouse.operators.skew import join_aggregate
 from quayhouse.operators.timeseries import as_of_join, trailing_sums
 
 # An average is computed in runs over which its weights shrink by e to this power: far below
@@ -19,9 +20,9 @@ _DECAY_PER_RUN = 200
 
 def rolling_average(ticks: DataFrame, span: timedelta = DAY) -> DataFrame:
     """Every tick with its coin's tick count, mean price and volume over the trailing ``span``."""
-    distinct = each_once(priced(ticks), "id", "last_updated", "price", "volume")
+    rows = priced(ticks).select("seq", "id", "last_updated", "price", "volume")
     amounts = {"window_ticks": F.lit(1), "prices": F.col("price"), "volumes": traded_volume()}
-    return trailing_sums(distinct, ["id"], "last_updated", span, amounts).select(
+    return trailing_sums(rows, "id", "last_updated", span, amounts, drop_copies=True).select(
         "seq",
         "id",
         "last_updated",
@@ -74,15 +75,11 @@ def price_grid(ticks: DataFrame, step: timedelta = HOUR, valid_for: timedelta =
 
 def price_in_quote_coin(ticks: DataFrame, coins: DataFrame, max_age: timedelta = HOUR) -> DataFrame:
     """Every tick's price in its coin's quote coin, at that coin's last price within ``max_age``."""
-    quoted = each_once(priced(ticks), "id", "last_updated", "price").join(
-        coins.select("id", "quote_id"), "id", "left"
-    )
-    quotes = (
-        priced(ticks)
-        .select(F.col("id").alias("quote_id"), "last_updated", "seq", "price")
-        .join(coins.select("quote_id").distinct(), "quote_id", "left_semi")
-    )
-    return as_of_join(quoted, quotes, ["quote_id"], "last_updated", max_age).select(
+    rows = priced(ticks).select("id", "last_updated", "seq", "price")
+    quoted = rows.join(coins.select("id", "quote_id"), "id", "left")
+    quote_coins = coins.selectExpr("quote_id AS id").distinct()
+    quotes = join_aggregate(rows, quote_coins, ["id"], "semi").withColumnRenamed("id", "quote_id")
+    return as_of_join(quoted, quotes, "quote_id", "last_updated", max_age, drop_copies=True).select(
         "seq",
         "id",
         "price",

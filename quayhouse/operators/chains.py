@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from quayhouse.storage import materialize
 
+_JOINS_PER_PASS = 3
+
 
 def follow_links(links: DataFrame, key: str, next_key: str) -> DataFrame:
     """Walk from every key along ``next_key`` and report ``outcome``, ``final_id`` and ``hops``.
@@ -12,9 +14,9 @@ def follow_links(links: DataFrame, key: str, next_key: str) -> DataFrame:
     The outcome is ``resolved`` at a key without a link, ``unlisted`` at a key that has no row,
     and ``cycle`` if the walk never ends. ``links`` has one row per key.
 
-    Each pass joins the open walks to the walks that start where they stand, which doubles
-    their length: a chain of n links takes log2(n) passes. If a pass ends no walk, no longer
-    chain exists, and the walks still open are the cycles.
+    Each pass extends the open walks by the walks that start where they stand, which multiplies
+    their length, so the passes grow with the logarithm of the longest chain. If a pass ends no
+    walk, no longer chain exists, and the walks still open are the cycles.
     """
     roots = links.where(F.col(next_key).isNull()).select(
         key,
@@ -26,7 +28,8 @@ def follow_links(links: DataFrame, key: str, next_key: str) -> DataFrame:
     is_open = F.col("outcome").isNull()
     open_before, open_now = None, walks.where(is_open).count()
     while open_now not in (0, open_before):
-        walks = materialize(_doubled(walks, key), "walks")
+        longer = _extended(walks.where(is_open), walks, key)
+        walks = materialize(walks.where(~is_open).unionByName(longer), "walks")
         open_before, open_now = open_now, walks.where(is_open).count()
 
     ended = walks.select(
@@ -38,7 +41,7 @@ def follow_links(links: DataFrame, key: str, next_key: str) -> DataFrame:
 
 
 def _first_steps(links: DataFrame, key: str, next_key: str) -> DataFrame:
-    """The walks of all linked keys after one link; ``outcome`` is null while open."""
+    """The walks of all linked keys after one link; ``outcome`` is null while a walk is open."""
     ahead = links.select(F.col(key).alias("_at"), F.col(next_key).alias("_next"))
     linked = links.where(F.col(next_key).isNotNull())
     return linked.join(ahead, F.col(next_key) == F.col("_at"), "left").select(
@@ -51,19 +54,16 @@ def _first_steps(links: DataFrame, key: str, next_key: str) -> DataFrame:
     )
 
 
-def _doubled(walks: DataFrame, key: str) -> DataFrame:
-    """Extend each open walk by the walk that starts at its current end."""
+def _extended(open_walks: DataFrame, walks: DataFrame, key: str) -> DataFrame:
+    """Add further walks to each open one. No walk starts where a chain ends, so it stops there."""
     onward = walks.select(
         F.col(key).alias("final_id"), F.struct("outcome", "final_id", "hops").alias("_onward")
     )
-    extended = (
-        walks.where(F.col("outcome").isNull())
-        .join(onward, "final_id")
-        .select(
+    for _ in range(_JOINS_PER_PASS):
+        open_walks = open_walks.join(onward, "final_id", "left").select(
             key,
-            "_onward.outcome",
-            "_onward.final_id",
-            (F.col("hops") + F.col("_onward.hops")).alias("hops"),
+            F.coalesce("outcome", "_onward.outcome").alias("outcome"),
+            F.coalesce("_onward.final_id", "final_id").alias("final_id"),
+            (F.col("hops") + F.coalesce("_onward.hops", F.lit(0))).alias("hops"),
         )
-    )
-    return walks.where(F.col("outcome").isNotNull()).unionByName(extended)
+    return open_walks

@@ -13,14 +13,14 @@ from quayhouse.functions.time import instant
 DEFAULT_PARTITION = "default_partition"
 
 
-def has_key(key: Sequence[str]) -> Column:
-    """Whether no column of the record key is null."""
-    return functools.reduce(operator.and_, [F.col(name).isNotNull() for name in key])
+def none_null(columns: Sequence[str]) -> Column:
+    """Whether a row has a value in all of ``columns``."""
+    return functools.reduce(operator.and_, [F.col(name).isNotNull() for name in columns])
 
 
 def drop_null_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keep the rows that can be keyed."""
-    return rows.where(has_key(key))
+    return rows.where(none_null(key))
 
 
 def require_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

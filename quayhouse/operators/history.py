@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayhouse.operators.columns import has_key
+from quayhouse.operators.columns import none_null
 from quayhouse.operators.keyed import MergeRule, insert, latest_per_key, merge_versions
 
 
@@ -41,7 +41,7 @@ def batch_statistics(
     stored = current.select(*[name for name in current.columns if name in needed])
     outcomes = _replay(merge_versions(deliveries, counting), stored, rule, batch_column)
 
-    keyed, kind = has_key(rule.key), F.col("change_kind")
+    keyed, kind = none_null(rule.key), F.col("change_kind")
     per_load = outcomes.groupBy(batch_column).agg(
         F.sum("deliveries").alias("row_count"),
         F.sum(F.when(keyed, 0).otherwise(F.col("deliveries"))).alias("null_keys"),

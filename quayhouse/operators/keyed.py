@@ -102,7 +102,7 @@ def merge_versions(rows: DataFrame, rule: MergeRule) -> DataFrame:
 
 def latest_per_key(rows: DataFrame, rule: MergeRule) -> DataFrame:
     """One row per record key under ``rule``. A null key fails the job."""
-    return merge_versions(require_keys(rows, rule.key), rule)
+    return require_keys(merge_versions(rows, rule), rule.key)
 
 
 def insert(current: DataFrame, batch: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayhouse.operators.skew import split_by_key_size
 from quayhouse.storage import materialize
 
 # Values that share a block of a median lie within about 0.01% of each other.
@@ -86,16 +87,32 @@ def rank_by_size(
     )
 
 
-def lower_median(rows: DataFrame, group_by: Sequence[str], value: str) -> DataFrame:
-    """Per group, the exact lower ``median`` of a numeric column and its ``value_count``."""
-    histogram = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*group_by, value)
-        .agg(F.count("*").alias("rows"))
-    )
-    sign = F.signum(value)
-    band = F.struct(sign, F.floor(sign * F.log(F.abs(value)) * _BLOCKS_PER_LOG_UNIT))
-    counted = running_sums(histogram, group_by, band, [value], ["rows"])
-    return counted.where(
-        "2 * running_rows >= total_rows AND 2 * (running_rows - rows) < total_rows"
-    ).select(*group_by, F.col(value).alias("median"), F.col("total_rows").alias("value_count"))
+def with_lower_median(
+    rows: DataFrame, key: str, within: Sequence[str], value: str, *, drop_copies: bool = False
+) -> DataFrame:
+    """Add the exact lower ``median`` of ``value`` per ``key`` and ``within``, and ``group_size``.
+
+    None of these columns may be null.
+    """
+    group_by = [key, *within]
+
+    def ordinary(part: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy(*group_by).orderBy(value)
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        middle = F.when(F.col("_place") == F.ceil(F.col("group_size") / 2), F.col(value))
+        return part.withColumns(
+            {"_place": F.row_number().over(in_order), "group_size": F.count("*").over(whole)}
+        ).select(*part.columns, F.max(middle).over(whole).alias("median"), "group_size")
+
+    def hot(part: DataFrame) -> DataFrame:
+        histogram = part.groupBy(*group_by, value).agg(F.count("*").alias("rows"))
+        sign = F.signum(value)
+        band = F.struct(sign, F.floor(sign * F.log(F.abs(value)) * _BLOCKS_PER_LOG_UNIT))
+        medians = (
+            running_sums(histogram, group_by, band, [value], ["rows"])
+            .where("2 * running_rows >= total_rows AND 2 * (running_rows - rows) < total_rows")
+            .withColumnsRenamed({value: "median", "total_rows": "group_size"})
+        )
+        return part.join(medians.select(*group_by, "median", "group_size"), group_by)
+
+    return split_by_key_size(rows, key, ordinary, hot, drop_copies=drop_copies)

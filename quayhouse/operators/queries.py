@@ -1,4 +1,6 @@
-"""The keyed operators, applied to a folder of data sets."""
+"""The operators, applied to a folder of data sets."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +8,23 @@ from pyspark.sql import functions as F
 from quayhouse.domain.ticks import BY_ARRIVAL, BY_EVENT_TIME, KEY, TRACKED_COLUMNS
 from quayhouse.operators import columns, history, keyed
 from quayhouse.operators.chains import follow_links
-from quayhouse.sources.datasets import read_dataset
+from quayhouse.sources.datasets import LOAD_TIME, read_dataset
+
+
+def drop_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered posts that have an id."""
+    return columns.drop_null_keys(read_dataset(spark, data_dir, "posts"), KEY)
+
+
+def stamp_ingest_time(spark: SparkSession, data_dir: str, at: datetime = LOAD_TIME) -> DataFrame:
+    """Every delivered post with one load time, as ``ingest_time``."""
+    return columns.stamp_ingest_time(read_dataset(spark, data_dir, "posts"), "ingest_time", at)
+
+
+def add_constant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered post with the single partition of the post table, as ``partition_col``."""
+    posts = read_dataset(spark, data_dir, "posts")
+    return columns.add_constant(posts, "partition_col", columns.DEFAULT_PARTITION)
 
 
 def derive_record_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +33,11 @@ def derive_record_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return derived.select("seq", "record_key", "plain_path", "named_path", "flat_path")
 
 
+def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest tick of each coin, without writing anything."""
+    return keyed.latest_per_key(_keyed_ticks(spark, data_dir), BY_EVENT_TIME)
+
+
 def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What upserting the whole source would do to each coin, without writing anything."""
     load = _keyed_ticks(spark, data_dir).select("id", *BY_EVENT_TIME.order_by)
@@ -27,6 +50,12 @@ def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored ticks after an upsert in which the newest tick wins, whenever it arrived."""
+    load = _keyed_ticks(spark, data_dir).select(*TRACKED_COLUMNS)
+    return keyed.upsert(_stored(spark, data_dir), load, BY_EVENT_TIME)
+
+
 def upsert_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ticks after an upsert in which the latest load wins, whatever its times."""
     load = _keyed_ticks(spark, data_dir).select(*TRACKED_COLUMNS)

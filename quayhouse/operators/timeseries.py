@@ -1,96 +1,142 @@
 """Trailing windows, as-of joins and gaps over keyed time series.
 
-None of them sorts a key's whole series in one task. Rows are first reduced to one per key
-and instant, and the instants are then cut into blocks of time, so the work of a task is
-bounded by the clock's resolution instead of the volume of the busiest key.
+None of them sorts a busy key's series in one task. Its rows are first reduced to one per
+instant, and the instants are then cut into blocks of time, so the work of a task is bounded
+by the clock's resolution instead of the key's volume.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from quayhouse.functions.time import HOUR, floor_time, micros, micros_between, shift
-from quayhouse.operators.ordered import running_sums
+from quayhouse.operators.skew import split_by_key_size
+
+_BLOCKS_PER_SPAN = 1000
+# Leaves room to add and subtract decimal sums without Spark cutting their scale.
+_SUM_PRECISION = 35
 
 
 def trailing_sums(
     rows: DataFrame,
-    key: Sequence[str],
+    key: str,
     time: str,
     span: timedelta,
     amounts: Mapping[str, Column],
-    block: timedelta = HOUR,
+    *,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Give each row the sums of ``amounts`` over its key's last ``span``, both ends included.
 
-    An amount enters a running sum at its time and leaves it just after ``span``, so the cost
-    does not depend on how many rows a window holds. Use integer or decimal amounts, which
-    cancel exactly. Rows without a key or time get nulls.
+    A sum is the difference of two running sums, so its cost does not depend on how many rows
+    the window holds. Amounts should be integers or decimals, which cancel exactly. Key and time
+    must not be null.
     """
-    instants = rows.groupBy(*key, time).agg(
-        *[F.sum(amount).alias(name) for name, amount in amounts.items()]
-    )
+    length, at = micros(span), F.unix_micros(time)
+    blocks_per_span = math.gcd(length, _BLOCKS_PER_SPAN)
+    block = F.unix_micros(floor_time(time, span / blocks_per_span))
+    sum_types = {
+        field.name: DecimalType(_SUM_PRECISION, field.dataType.scale)
+        if isinstance(field.dataType, DecimalType)
+        else field.dataType
+        for field in rows.agg(*[F.sum(value).alias(name) for name, value in amounts.items()]).schema
+    }
 
-    def event(at: Column, sign: int) -> Column:
-        signed = [(F.col(name) if sign > 0 else -F.col(name)).alias(name) for name in amounts]
-        return F.struct(at.alias(time), F.lit(sign > 0).alias("_enters"), *signed)
+    def sums_between(window: WindowSpec, after: int, through: int) -> dict[str, Column]:
+        def running(name: str, end: int) -> Column:
+            total = F.sum(name).over(window.rangeBetween(Window.unboundedPreceding, end))
+            return F.coalesce(total, F.lit(0)).cast(sum_types[name])
 
-    expiry = shift(time, span + timedelta(microseconds=1))
-    events = instants.select(*key, F.inline(F.array(event(F.col(time), 1), event(expiry, -1))))
-    windows = (
-        running_sums(events, key, floor_time(time, block), [time], list(amounts))
-        .where("_enters")
-        .select(*key, time, *[F.col(f"running_{name}").alias(name) for name in amounts])
-    )
-    return rows.join(windows, [*key, time], "left")
+        return {name: running(name, through) - running(name, after) for name in amounts}
+
+    def ordinary(part: DataFrame) -> DataFrame:
+        whole_key = Window.partitionBy(key).orderBy("_at")
+        prepared = part.withColumns({"_at": at, **amounts})
+        return prepared.withColumns(sums_between(whole_key, -length - 1, 0)).drop("_at")
+
+    def hot(part: DataFrame) -> DataFrame:
+        # A window is whole blocks between two partial ones. The partial ones lie exactly a span
+        # apart, so they meet in one task if blocks are partitioned by their place in the span.
+        instants = (
+            part.groupBy(key, time)
+            .agg(*[F.sum(value).alias(name) for name, value in amounts.items()])
+            .withColumns({"_at": at, "_block": block, "_place": F.pmod(block, F.lit(length))})
+        )
+        same_place = Window.partitionBy(key, "_place").orderBy("_at")
+        edges = instants.withColumns(sums_between(same_place, -length - 1, 0))
+        middles = (
+            instants.groupBy(key, "_block")
+            .agg(*[F.sum(name).alias(name) for name in amounts])
+            .withColumns(sums_between(Window.partitionBy(key).orderBy("_block"), -length, -1))
+            .select(key, "_block", F.struct(*amounts).alias("_middle"))
+        )
+        windows = edges.join(middles, [key, "_block"]).select(
+            key, time, *[(F.col(name) + F.col("_middle")[name]).alias(name) for name in amounts]
+        )
+        return part.join(windows, [key, time])
+
+    return split_by_key_size(rows, key, ordinary, hot, drop_copies=drop_copies)
 
 
 def as_of_join(
     left: DataFrame,
     right: DataFrame,
-    key: Sequence[str],
+    key: str,
     time: str,
     tolerance: timedelta,
     block: timedelta = HOUR / 4,
+    *,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Add ``match``: the last ``right`` row of the same key at or before each ``left`` row.
 
     ``match`` is null if that row is more than ``tolerance`` old. Among ``right`` rows of one
-    instant, the greatest in the order of its other columns is the last.
+    instant, the greatest in the order of its other columns is the last. Both sides are sorted
+    together per key and ``block`` of time, so no pairs of rows are formed.
     """
-    values = [name for name in right.columns if name not in (*key, time)]
+    values = [name for name in right.columns if name not in (key, time)]
     offers = (
-        right.groupBy(*key, time)
+        right.dropna(subset=[key, time])
+        .groupBy(key, time)
         .agg(F.max(F.struct(time, *values)).alias("match"))
         .withColumn("_block", floor_time(time, block))
     )
     # A block's last offer is repeated in the blocks that it can still reach.
-    later_blocks = [shift("_block", block * step) for step in range(1, tolerance // block + 2)]
+    reach = math.ceil(tolerance / block) or 1
+    later_blocks = F.array(*[shift("_block", block * step) for step in range(1, reach + 1)])
     carried = (
-        offers.groupBy(*key, "_block")
+        offers.groupBy(key, "_block")
         .agg(F.max("match").alias("match"))
-        .select(*key, "match", F.explode(F.array(*later_blocks)).alias("_block"))
-    )
-    requests = (
-        left.select(*key, time)
-        .distinct()
-        .withColumns({"_block": floor_time(time, block), "_is_request": F.lit(True)})
+        .select(key, "match", F.explode(later_blocks).alias("_block"))
     )
     so_far = (
-        Window.partitionBy(*key, "_block")
+        Window.partitionBy(key, "_block")
         .orderBy(F.asc_nulls_first(time), F.asc_nulls_first("_is_request"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    matches = (
-        offers.unionByName(carried, allowMissingColumns=True)
-        .unionByName(requests, allowMissingColumns=True)
-        .withColumn("match", F.last("match", ignorenulls=True).over(so_far))
-        .where(F.col("_is_request") & (micros_between(f"match.{time}", time) <= micros(tolerance)))
-        .select(*key, time, "match")
-    )
-    return left.join(matches, [*key, time], "left")
+    in_time = micros_between(f"match.{time}", time) <= micros(tolerance)
+
+    def look_up(requests: DataFrame) -> DataFrame:
+        return (
+            requests.withColumn("_is_request", F.lit(True))
+            .unionByName(offers, allowMissingColumns=True)
+            .unionByName(carried, allowMissingColumns=True)
+            .withColumn("match", F.last("match", ignorenulls=True).over(so_far))
+            .where("_is_request")
+            .select(*requests.columns, F.when(in_time, F.col("match")).alias("match"))
+        )
+
+    def look_up_instants(requests: DataFrame) -> DataFrame:
+        instant = [key, time, "_block"]
+        return requests.join(look_up(requests.select(*instant).distinct()), instant, "left")
+
+    blocked = left.withColumn("_block", floor_time(time, block))
+    joined = split_by_key_size(blocked, "_block", look_up, look_up_instants, drop_copies=drop_copies)
+    return joined.drop("_block")
 
 
 def gaps(rows: DataFrame, key: Sequence[str], time: str, longer_than: timedelta) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayhouse.operators.columns import has_key
+from quayhouse.operators.columns import none_null
 from quayhouse.plans.statements import bind_tables, named_tables
 from quayhouse.quality.validation import missing_parents
 from quayhouse.tables import CopyOnWriteTable, Target, catalog
@@ -59,9 +59,9 @@ class SchemaTest:
         """One row with the number of ``violations`` among ``rows``."""
         match self.check:
             case "not_null":
-                failed = rows.where(~has_key(self.columns)).select(F.lit(1))
+                failed = rows.where(~none_null(self.columns)).select(F.lit(1))
             case "unique":
-                copies = rows.where(has_key(self.columns)).groupBy(*self.columns)
+                copies = rows.where(none_null(self.columns)).groupBy(*self.columns)
                 failed = copies.agg((F.count("*") - 1).alias("_surplus")).select("_surplus")
             case "accepted_values":
                 failed = rows.where(~F.col(self.columns[0]).isin(*self.values)).select(F.lit(1))

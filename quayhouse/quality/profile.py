@@ -71,27 +71,21 @@ def approx_quantiles(
     Each estimate is one of the group's values.
     """
     estimates = F.percentile_approx(value, list(quantiles.values()), _QUANTILE_ACCURACY)
-    summary = rows.groupBy(*group_by).agg(F.count(value).alias("row_count"), estimates.alias("at"))
-    named = [F.col("at")[index].alias(name) for index, name in enumerate(quantiles)]
-    summary = summary.select(*group_by, "row_count", *named)
-
-    # The sketch holds doubles, so an estimate among huge values is mapped back to a real one.
-    as_double = F.col(value).cast("double")
-    originals = (
-        rows.where(F.abs(as_double) >= _EXACT_DOUBLES)
-        .select(*group_by, value)
-        .distinct()
-        .join(summary, list(group_by))
-        .groupBy(*group_by)
-        .agg(
-            *[
-                F.min(F.when(as_double == F.col(name), F.col(value))).alias(f"_{name}")
-                for name in quantiles
-            ]
-        )
+    summary = (
+        rows.groupBy(*group_by)
+        .agg(F.count(value).alias("row_count"), estimates.cast("array<double>").alias("at"))
+        .select(*group_by, "row_count", F.posexplode("at").alias("index", "estimate"))
     )
-    return summary.join(originals, list(group_by), "left").select(
-        *group_by, "row_count", *[F.coalesce(f"_{name}", name).alias(name) for name in quantiles]
+    # The sketch holds doubles, so an estimate among huge values is mapped back to a real one.
+    estimate = F.col(value).cast("double").alias("estimate")
+    huge = rows.where(F.abs(estimate) >= _EXACT_DOUBLES).select(*group_by, estimate, value)
+    original = F.coalesce(value, F.col("estimate").try_cast("bigint"))
+    return (
+        summary.join(huge.distinct(), [*group_by, "estimate"], "left")
+        .groupBy(*group_by, "row_count")
+        .pivot("index", list(range(len(quantiles))))
+        .agg(F.min(original))
+        .toDF(*group_by, "row_count", *quantiles)
     )
 
 

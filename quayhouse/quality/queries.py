@@ -1,7 +1,7 @@
 """The quality reports, run on a folder of data sets."""
 
 import functools
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from quayhouse.domain.posts import DECLARED_SCHEMA
 from quayhouse.domain.ticks import REQUIRED_SCHEMA
 from quayhouse.functions.time import micros_between
 from quayhouse.quality import profile, raw_json, ticks, validation
-from quayhouse.sources.datasets import read_dataset
+from quayhouse.sources.datasets import LOAD_TIME, read_dataset
 from quayhouse.tables import CopyOnWriteTable, Target
 
 EXPECTED_SCHEMAS = {
@@ -28,8 +28,6 @@ RELATIONSHIPS = {
     "stored_ticks.venue_id": "venues.venue_id",
 }
 
-REPORT_TIME = datetime(2024, 2, 1, tzinfo=UTC)
-
 
 def validate_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the expected columns, types and key, per table and check."""
@@ -64,7 +62,7 @@ def conflicting_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ticks.conflicting_versions(read_dataset(spark, data_dir, "crypto_ticks"))
 
 
-def source_freshness(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME) -> DataFrame:
+def source_freshness(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME) -> DataFrame:
     """Whether each venue is still sending, and how much of its feed comes late."""
     source = read_dataset(spark, data_dir, "crypto_ticks")
     return ticks.source_freshness(source, read_dataset(spark, data_dir, "venues"), now)

@@ -1,6 +1,6 @@
 """Reports on raw JSON: which fields it has, how they drift, and what a load would lose."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
 
@@ -25,14 +25,15 @@ def infer_fields(deliveries: DataFrame, text: str) -> DataFrame:
     """Per top-level field of the records in ``text``: the type it needs and how often it is set."""
     records = deliveries.select(F.explode(json.untyped_records(F.col(text))).alias("record"))
     # Each record has exactly one row at position 0, or without a position if it is empty.
-    fields = records.select(F.posexplode_outer(json.field_kinds(F.col("record"))))
-    counts = fields.groupBy("col.field_name", "col.kind").agg(
+    fields = records.select(F.posexplode_outer(json.without_repeated_names(F.col("record"))))
+    kind = json.kind_of(F.col("col.value")).alias("kind")
+    counts = fields.groupBy(F.col("col.key").alias("field_name"), kind).agg(
         F.count("*").alias("values"),
         F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("records"),
     )
     counts = materialize(counts, "field_counts")
 
-    def values_where(condition):
+    def values_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("values")).otherwise(0))
 
     present = values_where(F.col("kind") != "null")
@@ -49,13 +50,15 @@ def infer_fields(deliveries: DataFrame, text: str) -> DataFrame:
 
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Messages per load, field and JSON type, and the first and last load with that pairing."""
-    payload = F.col("payload")
-    delivered = messages.select("message_id", "batch_id", "payload").distinct()
-    fields = delivered.select(
-        "batch_id",
-        F.explode(F.when(json.is_one_object(payload), json.untyped_records(payload))).alias("record"),
-    ).select("batch_id", F.inline(json.field_kinds(F.col("record"))))
-    json_type = F.when(F.col("kind") == "integer", "number").otherwise(F.col("kind"))
+    record = json.sole_untyped_object(F.col("payload"))
+    fields = (
+        messages.select("message_id", "batch_id", "payload")
+        .distinct()
+        .select("batch_id", F.explode(F.array(record)).alias("record"))
+        .select("batch_id", F.inline(json.without_repeated_names(F.col("record"))))
+        .withColumnRenamed("key", "field_name")
+    )
+    json_type = F.replace(json.kind_of(F.col("value")), F.lit("integer"), F.lit("number"))
     all_loads = Window.partitionBy("field_name", "json_type")
     return (
         fields.groupBy("batch_id", "field_name", json_type.alias("json_type"))

@@ -10,7 +10,8 @@ from quayhouse.domain.ticks import BY_EVENT_TIME, KEY, each_once, price_ratio, p
 from quayhouse.functions.time import DAY, HOUR, MINUTE, instant, micros, micros_between, utc_day
 from quayhouse.operators.columns import drop_null_keys
 from quayhouse.operators.keyed import merge_versions
-from quayhouse.operators.ordered import lower_median
+from quayhouse.operators.ordered import with_lower_median
+from quayhouse.operators.skew import join_aggregate, split_by_key_size
 from quayhouse.operators.timeseries import gaps
 
 
@@ -52,20 +53,25 @@ def conflicting_versions(ticks: DataFrame) -> DataFrame:
     """
     values = ["price", "volume", "market_cap", "venue_id"]
     moment = ["id", "last_updated"]
-    conflicts = (
-        each_once(timed(ticks), *moment, *values, "batch_id")
-        .groupBy(*moment, *values)
-        .agg(F.count("*").alias("ticks"), F.max(F.struct("batch_id", "seq")).alias("last"))
-        .groupBy(*moment)
-        .agg(
-            F.sum("ticks").alias("tick_count"),
-            F.count("*").alias("variant_count"),
-            F.max("last")["seq"].alias("chosen_seq"),
+
+    def disagreements(distinct: DataFrame) -> DataFrame:
+        return (
+            distinct.groupBy(*moment, *values)
+            .agg(F.count("*").alias("ticks"), F.max(F.struct("batch_id", "seq")).alias("last"))
+            .groupBy(*moment)
+            .agg(
+                F.sum("ticks").alias("tick_count"),
+                F.count("*").alias("variant_count"),
+                F.max("last")["seq"].alias("chosen_seq"),
+            )
+            .where("variant_count > 1")
         )
-        .where("variant_count > 1")
-    )
-    newest = timed(ticks).groupBy("id").agg(F.max("last_updated").alias("newest"))
-    return conflicts.join(newest, "id").select(
+
+    # The same steps for all coins, but ordinary ones take one shuffle instead of three.
+    versions = timed(ticks).select(*moment, *values, "batch_id", "seq")
+    conflicts = split_by_key_size(versions, "id", disagreements, disagreements, drop_copies=True)
+    newest = versions.groupBy("id").agg(F.max("last_updated").alias("newest"))
+    return join_aggregate(conflicts, newest, ["id"]).select(
         *conflicts.columns, (F.col("last_updated") == F.col("newest")).alias("is_newest")
     )
 
@@ -115,10 +121,10 @@ def price_outliers(
     ticks: DataFrame, tolerance: Decimal = Decimal("0.2"), min_ticks: int = 3
 ) -> DataFrame:
     """The ticks that lie further from their coin's median for the day than ``tolerance`` of it."""
-    daily = each_once(priced(ticks), "id", utc_day("last_updated").alias("tick_day"), "price")
-    medians = lower_median(daily, ["id", "tick_day"], "price")
+    daily = priced(ticks).select("seq", "id", utc_day("last_updated").alias("tick_day"), "price")
     return (
-        daily.join(medians.where(F.col("value_count") >= min_ticks), ["id", "tick_day"])
+        with_lower_median(daily, "id", ["tick_day"], "price", drop_copies=True)
+        .where(F.col("group_size") >= min_ticks)
         .where(F.abs(F.col("price") - F.col("median")) > F.col("median") * F.lit(tolerance))
         .select(
             *daily.columns,

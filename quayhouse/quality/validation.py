@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayhouse.operators.columns import has_key
+from quayhouse.operators.columns import none_null
 
 
 class ValidationFailed(ValueError):
@@ -27,8 +27,8 @@ def validate_schema(rows: DataFrame, expected: StructType, key: Sequence[str]) -
     violations = {
         "missing_column": F.lit(len(wanted.keys() - actual.keys())),
         "wrong_type": F.lit(sum(actual.get(name, kind) != kind for name, kind in wanted.items())),
-        "null_key": F.sum(F.when(~has_key(key), F.col("_rows"))),
-        "repeated_key": F.sum(F.when(has_key(key), F.col("_rows") - 1)),
+        "null_key": F.sum(F.when(~none_null(key), F.col("_rows"))),
+        "repeated_key": F.sum(F.when(none_null(key), F.col("_rows") - 1)),
     }
     counted = per_key.agg(
         *[F.coalesce(n, F.lit(0)).cast("bigint").alias(check) for check, n in violations.items()]

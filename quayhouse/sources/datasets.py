@@ -1,7 +1,13 @@
 """Parquet data sets that arrive in numbered loads."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+LOAD_TIME = datetime(2024, 2, 1, tzinfo=UTC)
+"""What the ready-made queries take as "now" unless told otherwise, so that reruns agree."""
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,6 +20,11 @@ def read_datasets(spark: SparkSession, data_dir: str, *names: str) -> list[DataF
     return [read_dataset(spark, data_dir, name) for name in names]
 
 
+def stream_parquet(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """The Parquet files that land anywhere under ``folder``, as a stream of ``schema``."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+
+
 def dataset_path(data_dir: str, name: str) -> str:
     """Where ``read_dataset`` looks for ``name``."""
     return f"{data_dir}/{name}.parquet"

@@ -4,6 +4,10 @@ In both layouts an object gives one row and an array of objects one row each. A
 field is null. A broken line or file gives a row of nulls, which has no key and is set aside.
 """
 
+import itertools
+import json
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +15,8 @@ from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from quayhouse.functions.json import STRICT_JSON, records
 
+Fields = list[tuple[str, DataType]]
+
 # The column in which Spark's inference reports that some lines are broken.
 _CORRUPT_RECORD = "_corrupt_record"
 _LINES = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -29,8 +35,8 @@ def read_json_lines(
     required = required or StructType()
     inferred = _infer_schema(spark, folder)
     extra = [field for field in inferred if field.name not in (*required.names, _CORRUPT_RECORD)]
-    schema = StructType([*required, *extra])
-    storable = _with_distinct_names(schema)
+    schema = _in_every_struct(StructType([*required, *extra]), _merge_repeats)
+    storable = _in_every_struct(schema, _rename_clashes)
     if storable == schema:
         return spark.read.options(**_LINES, **STRICT_JSON).json(folder, schema=schema)
     lines = spark.read.options(**_LINES).text(folder)
@@ -48,31 +54,41 @@ def stream_json_files(spark: SparkSession, folder: str, schema: StructType) -> D
 
 
 def _infer_schema(spark: SparkSession, folder: str) -> StructType:
-    options = {**_LINES, **STRICT_JSON, "columnNameOfCorruptRecord": _CORRUPT_RECORD}
+    reader = spark.read.options(**_LINES, **STRICT_JSON, columnNameOfCorruptRecord=_CORRUPT_RECORD)
     try:
-        return spark.read.options(**options).json(folder).schema
+        return reader.json(folder).schema
     except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return StructType()
-        if error.getCondition() != "COLUMN_ALREADY_EXISTS":
+        if error.getCondition() not in ("UNABLE_TO_INFER_SCHEMA", "COLUMN_ALREADY_EXISTS"):
             raise
-    # Names such as id and ID can only be inferred side by side in a case-sensitive session.
-    exact = spark.newSession()
-    exact.conf.set("spark.sql.caseSensitive", "true")
-    return exact.read.options(**options).json(folder).schema
+    # The file reader refuses an empty folder, and names that repeat or differ only in case.
+    # The same inference over lines of text does not, but PySpark has no wrapper for it.
+    inferred = reader._jreader.json(reader._jreader.textFile(folder)).schema()
+    return StructType.fromJson(json.loads(inferred.json()))
 
 
-def _with_distinct_names(data_type: DataType) -> DataType:
+def _in_every_struct(data_type: DataType, edit: Callable[[Fields], Fields]) -> DataType:
     if isinstance(data_type, ArrayType):
-        return ArrayType(_with_distinct_names(data_type.elementType), data_type.containsNull)
+        return ArrayType(_in_every_struct(data_type.elementType, edit))
     if not isinstance(data_type, StructType):
         return data_type
-    taken, fields = {""}, []
-    for field in data_type:
-        name, copy = field.name, 1
-        while name.lower() in taken:
-            copy += 1
-            name = f"{field.name}_{copy}"
-        taken.add(name.lower())
-        fields.append(StructField(name, _with_distinct_names(field.dataType), field.nullable))
-    return StructType(fields)
+    fields = [(field.name, _in_every_struct(field.dataType, edit)) for field in data_type]
+    return StructType([StructField(*field) for field in edit(fields)])
+
+
+def _merge_repeats(fields: Fields) -> Fields:
+    """One field per name. A name that an object repeats with another type is read as text."""
+    merged = {}
+    for name, data_type in fields:
+        merged[name] = data_type if merged.get(name, data_type) == data_type else StringType()
+    return list(merged.items())
+
+
+def _rename_clashes(fields: Fields) -> Fields:
+    """Names that a table can hold side by side: not empty, and distinct whatever their case."""
+    taken, renamed = {""}, []
+    for name, data_type in fields:
+        candidates = itertools.chain([name], (f"{name}_{copy}" for copy in itertools.count(2)))
+        free = next(candidate for candidate in candidates if candidate.lower() not in taken)
+        taken.add(free.lower())
+        renamed.append((free, data_type))
+    return renamed

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayhouse import storage
+from quayhouse.sources.datasets import stream_parquet
 
 
 def replay_lines(archive: DataFrame, line: str) -> str:
@@ -67,5 +68,4 @@ class LoadReplay:
 
     def stream(self) -> DataFrame:
         """The landing folder as a stream with the archive's schema."""
-        reader = self._spark.readStream.schema(self._schema)
-        return reader.option("recursiveFileLookup", "true").parquet(self.folder)
+        return stream_parquet(self._spark, self.folder, self._schema)

@@ -63,14 +63,14 @@ def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
             discard(spark, folder)
 
 
-def discard(spark: SparkSession, folder: str) -> bool:
-    """Delete ``folder`` if it is, or lies in, one made by this process. Say whether it was."""
-    file_system, path = _resolve(spark, folder)
-    parts = path.toString().split("/")
-    if not any("/".join(parts[:depth]) in _made_here for depth in range(1, len(parts) + 1)):
+def discard(spark: SparkSession, folder: str, part: str = "") -> bool:
+    """Delete ``folder``, or its subfolder ``part``, if this process made it. Say whether it did."""
+    if folder not in _made_here or ".." in part.split("/"):
         return False
+    file_system, path = _resolve(spark, f"{folder}/{part}")
     file_system.delete(path, True)
-    _made_here.discard(path.toString())
+    if not part:
+        _made_here.remove(folder)
     return True
 
 

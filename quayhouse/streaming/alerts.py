@@ -3,19 +3,24 @@
 Each alert depends on the one before, yet a busy coin must not fall to a single task. Its ticks
 are cut into ordered slices. Each slice is summarized in parallel, the small summaries are
 chained to find the anchor that enters each slice, and all slices are then followed in parallel.
+
+A coin's first tick sets its anchor. So an anchor that is already known, from an earlier
+micro-batch or slice, is simply put in front of the ticks as a row without a ``batch_id``.
 """
 
-import itertools
+from collections.abc import Iterator
 from fractions import Fraction
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayhouse.domain.ticks import each_once, price_from_units, price_units, priced
+from quayhouse.domain.ticks import price_from_units, price_units, priced
 from quayhouse.operators.keyed import MergeRule
 from quayhouse.operators.ordered import ordered_slices
+from quayhouse.operators.skew import hot_key_condition
 from quayhouse.storage import materialize
 from quayhouse.streaming import anchors
 from quayhouse.streaming.runner import MICRO_BATCH, StreamRun, is_written, keyed_table, numbered
@@ -24,8 +29,7 @@ from quayhouse.tables import CopyOnWriteTable, Target
 # The helper travels with the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(anchors)
 
-_TICK_ORDER = ["id", "batch_id", "at", "seq"]
-_STATE_RULE = MergeRule(("id",), order_by=(MICRO_BATCH, "slice_no"))
+_TICK_ORDER = ["batch_id", "at", "seq"]
 
 
 def raise_price_alerts(
@@ -40,105 +44,109 @@ def raise_price_alerts(
     if not 0 < threshold < 1:
         raise ValueError("The threshold must lie between 0 and 1")
     spark = stream.sparkSession
-    alerts = CopyOnWriteTable(spark, target, (MICRO_BATCH,))
-    states = keyed_table(spark, target.sibling("anchors"), _STATE_RULE)
+    alerts = CopyOnWriteTable(spark, target, (MICRO_BATCH,), cluster_writes=False)
+    states = keyed_table(spark, target.sibling("anchors"), MergeRule(("id",)))
 
     def write(rows: DataFrame, number: int) -> None:
         if is_written(states, number):
             return
-        known = states.snapshot() if states.exists() else None
-        slices = ordered_slices(_ticks_to_handle(rows, known), _TICK_ORDER)
-        events = materialize(_follow_slices(slices, threshold), "anchor_events")
-        raised = events.where("is_alert").select(
+        is_hot = hot_key_condition(rows, "id")
+        if states.exists():
+            rows = rows.unionByName(states.snapshot().drop(MICRO_BATCH), allowMissingColumns=True)
+        events = materialize(_follow(_in_slices(rows, is_hot, threshold), threshold), "events")
+        raised = events.where("NOT is_first AND after <> before").select(
             "seq",
             "id",
             F.timestamp_micros("at").alias("last_updated"),
-            price_from_units("units").alias("price"),
-            price_from_units("anchor").alias("anchor_price"),
-            F.when(F.col("units") > F.col("anchor"), "up").otherwise("down").alias("direction"),
+            price_from_units("after").alias("price"),
+            price_from_units("before").alias("anchor_price"),
+            F.when(F.col("after") > F.col("before"), "up").otherwise("down").alias("direction"),
         )
-        alerts.replace_partitions(numbered(raised, number), cluster=False)
-        left_at = events.where("NOT is_alert").select("id", "slice_no", "at", "anchor")
+        alerts.replace_partitions(numbered(raised, number))
+        last = F.max(F.struct(*_TICK_ORDER, "after"))
+        left_at = events.groupBy("id").agg(last["at"].alias("at"), last["after"].alias("units"))
         run.merge(states, left_at, number)
 
     at, units = F.unix_micros("last_updated").alias("at"), price_units("price").alias("units")
-    run.process(priced(stream).select("seq", "id", "batch_id", at, units), target, write)
+    run.process(priced(stream).select("id", "batch_id", at, "seq", units), target, write)
     return alerts
 
 
-def _ticks_to_handle(ticks: DataFrame, known: DataFrame | None) -> DataFrame:
-    """The distinct ticks that no earlier load has overtaken, with their coin's stored anchor."""
-    loads = ticks.groupBy("id", "batch_id").agg(F.max("at").alias("at"))
-    loads = loads.withColumn("anchor", F.lit(None).cast("bigint"))
-    if known is not None:
-        loads = loads.unionByName(known.select("id", "at", "anchor"), allowMissingColumns=True)
-    earlier = (
-        Window.partitionBy("id")
-        .orderBy(F.asc_nulls_first("batch_id"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    marks = loads.select(
-        "id",
-        "batch_id",
-        F.max("at").over(earlier).alias("handled"),
-        F.max("anchor").over(earlier).alias("anchor"),
-    )
+def _in_slices(rows: DataFrame, is_hot: Column | None, threshold: Fraction) -> DataFrame:
+    """Add ``slice_no`` such that each slice of each coin can be followed on its own."""
+    if is_hot is None:
+        return rows.withColumn("slice_no", F.lit(0))
+    slices = ordered_slices(_not_overtaken(rows.where(is_hot)).distinct(), ["id", *_TICK_ORDER])
     return (
-        each_once(ticks, "id", "batch_id", "at", "units")
-        .join(marks, ["id", "batch_id"])
-        .where("handled IS NULL OR at >= handled")
-        .drop("handled")
+        rows.where(~is_hot)
+        .withColumn("slice_no", F.lit(0))
+        .unionByName(slices)
+        .unionByName(_entering_anchors(slices, threshold), allowMissingColumns=True)
     )
 
 
-def _follow_slices(slices: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each alert with the anchor before it, and how each slice leaves each of its coins."""
-    ticks = (
-        slices.join(_entering_anchors(slices, threshold), ["id", "slice_no"], "left")
-        .withColumn("anchor", F.coalesce("entering", "anchor"))
-        .select("slice_no", *_TICK_ORDER, "units", "anchor")
+def _not_overtaken(rows: DataFrame) -> DataFrame:
+    """The rows that are no older than their coin's newest row in all earlier loads."""
+    earlier = Window.partitionBy("id").orderBy("load").rowsBetween(Window.unboundedPreceding, -1)
+    # In a struct, the null batch_id of a stored anchor joins like any other value.
+    loaded = rows.withColumn("load", F.struct("batch_id"))
+    marks = (
+        loaded.groupBy("id", "load")
+        .agg(F.max("at").alias("newest"))
+        .select("id", "load", F.max("newest").over(earlier).alias("handled"))
     )
-
-    def follow(unordered: pa.Table) -> pa.Table:
-        rows = unordered.sort_by([(name, "ascending") for name in _TICK_ORDER])
-        prices, entering = rows["units"].to_numpy().tolist(), rows["anchor"]
-        events, start = [], 0
-        for _, coin in itertools.groupby(rows["id"].to_numpy().tolist()):
-            end = start + len(list(coin))
-            raised, last = anchors.follow(prices[start:end], entering[start].as_py(), threshold)
-            events += [(start + offset, anchor, True) for offset, anchor in raised]
-            events.append((end - 1, last, False))
-            start = end
-        positions, event_anchors, is_alert = map(pa.array, zip(*events, strict=True))
-        picked = rows.drop_columns("anchor").take(positions)
-        return picked.append_column("anchor", event_anchors).append_column("is_alert", is_alert)
-
-    schema = f"{ticks.schema.toNullable().toDDL()}, is_alert boolean"
-    return ticks.groupBy("slice_no").applyInArrow(follow, schema)
+    kept = loaded.join(marks, ["id", "load"]).where("handled IS NULL OR at >= handled")
+    return kept.select(*rows.columns)
 
 
 def _entering_anchors(slices: DataFrame, threshold: Fraction) -> DataFrame:
-    """The anchor ``entering`` each slice of the coins at a slice's edge, which a cut may split."""
-    edges = slices.groupBy("slice_no").agg(F.explode(F.array(F.min("id"), F.max("id"))).alias("id"))
+    """For each slice of a coin but its first, the anchor that the slices before it leave."""
 
     def summarize(unordered: pa.Table) -> pa.Table:
-        rows = unordered.sort_by([(name, "ascending") for name in _TICK_ORDER])
-        summary = anchors.summarize(rows["units"].to_numpy().tolist(), threshold)
-        head = rows.select(["id", "slice_no", "anchor"]).slice(0, 1)
-        return head.append_column("summary", pa.array([summary], pa.list_(pa.list_(pa.int64()))))
+        order = [(name, "ascending") for name in _TICK_ORDER]
+        prices = unordered.sort_by(order, null_placement="at_start")["units"].to_numpy().tolist()
+        summary = pa.array([anchors.summarize(prices, threshold)], pa.list_(pa.list_(pa.int64())))
+        return unordered.select(["id", "slice_no"]).slice(0, 1).append_column("summary", summary)
 
     def chain(unordered: pa.Table) -> pa.Table:
-        rows = unordered.sort_by("slice_no")
-        entering = [rows["anchor"][0].as_py()]
-        for summary in rows["summary"][:-1]:
-            entering.append(anchors.cross(summary.as_py(), entering[-1], threshold))
-        head = rows.select(["id", "slice_no"])
-        return head.append_column("entering", pa.array(entering, pa.int64()))
+        summaries, entering = unordered.sort_by("slice_no"), [None]
+        for summary in summaries["summary"][:-1]:
+            entering.append(anchors.leaving_anchor(summary.as_py(), entering[-1], threshold))
+        return summaries.drop_columns("summary").append_column("units", pa.array(entering, "int64"))
 
     return (
-        slices.join(edges, ["id", "slice_no"], "left_semi")
-        .groupBy("id", "slice_no")
-        .applyInArrow(summarize, "id long, slice_no int, anchor long, summary array<array<long>>")
+        slices.groupBy("id", "slice_no")
+        .applyInArrow(summarize, "id bigint, slice_no int, summary array<array<bigint>>")
         .groupBy("id")
-        .applyInArrow(chain, "id long, slice_no int, entering long")
+        .applyInArrow(chain, "id bigint, slice_no int, units bigint")
+        .where("units IS NOT NULL")
     )
+
+
+def _follow(slices: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ticks that move an anchor or end a slice, with the anchor ``before`` and ``after``."""
+    in_order = Window.partitionBy("id", "slice_no").orderBy(*_TICK_ORDER)
+    handled = F.max("at").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    flags = {
+        "is_first": F.row_number().over(in_order) == 1,
+        "is_last": F.lead("units").over(in_order).isNull(),
+    }
+    ticks = (
+        slices.withColumn("handled", handled)
+        .where("at <=> handled")
+        .withColumns(flags)
+        .sortWithinPartitions("id", "slice_no", *_TICK_ORDER)
+        .select("id", *_TICK_ORDER, "units", *flags)
+    )
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        anchor = 0
+        for batch in batches:
+            prices, is_first, is_last = map(np.asarray, batch.columns[-3:])
+            trail = [anchor, *anchors.follow(prices.tolist(), is_first.tolist(), anchor, threshold)]
+            anchor, before, after = trail[-1], np.array(trail[:-1]), np.array(trail[1:])
+            traced = batch.append_column("before", pa.array(before))
+            yield traced.append_column("after", pa.array(after)).filter((before != after) | is_last)
+
+    schema = f"{ticks.schema.toNullable().toDDL()}, before bigint, after bigint"
+    return ticks.mapInArrow(scan, schema).where("batch_id IS NOT NULL")

@@ -15,18 +15,17 @@ def quiet_band(anchor: int, threshold: Fraction) -> tuple[int, int]:
 
 
 def follow(
-    prices: Sequence[int], anchor: int | None, threshold: Fraction
-) -> tuple[list[tuple[int, int]], int]:
-    """The position and previous anchor of each alert, and the anchor after the last price."""
-    anchor = prices[0] if anchor is None else anchor
+    prices: Iterable[int], restarts: Iterable[bool], anchor: int, threshold: Fraction
+) -> list[int]:
+    """The anchor after each price. A price that ``restarts`` becomes the anchor in any case."""
     low, high = quiet_band(anchor, threshold)
-    alerts = []
-    for position, price in enumerate(prices):
-        if not low <= price <= high:
-            alerts.append((position, anchor))
+    trail = []
+    for price, restart in zip(prices, restarts, strict=True):
+        if restart or not low <= price <= high:
             anchor = price
             low, high = quiet_band(anchor, threshold)
-    return alerts, anchor
+        trail.append(anchor)
+    return trail
 
 
 def summarize(prices: Sequence[int], threshold: Fraction) -> list[tuple[int, int]]:
@@ -57,7 +56,9 @@ def summarize(prices: Sequence[int], threshold: Fraction) -> list[tuple[int, int
     return [(prices[position], prices[final.get(position, position)]) for position in extremes]
 
 
-def cross(summary: Iterable[Sequence[int]], anchor: int | None, threshold: Fraction) -> int:
-    """The anchor that leaves a summarized slice when ``anchor`` enters it."""
-    low, high = (1, 0) if anchor is None else quiet_band(anchor, threshold)
+def leaving_anchor(summary: Sequence[Sequence[int]], anchor: int | None, threshold: Fraction) -> int:
+    """The anchor that leaves a summarized slice. If none enters it, its first price sets one."""
+    if anchor is None:
+        return summary[0][1]
+    low, high = quiet_band(anchor, threshold)
     return next((leaving for price, leaving in summary if not low <= price <= high), anchor)

@@ -10,6 +10,7 @@ from quayhouse.domain import feed, posts, ticks
 from quayhouse.functions.time import MINUTE, micros
 from quayhouse.operators.columns import drop_null_keys
 from quayhouse.operators.keyed import MergeRule
+from quayhouse.sources.datasets import stream_parquet
 from quayhouse.sources.json_files import stream_json_files
 from quayhouse.streaming.runner import MICRO_BATCH, StreamRun, is_written, keyed_table, numbered
 from quayhouse.tables import AppendOnceTable, CopyOnWriteTable, MergeOnReadTable, Target, catalog
@@ -20,8 +21,7 @@ def ingest_feed(
     spark: SparkSession, feed_folder: str, target: Target, run: StreamRun
 ) -> MergeOnReadTable:
     """``ingest_messages`` from the Parquet files that land in ``feed_folder``."""
-    reader = spark.readStream.schema(feed.MESSAGE_SCHEMA).option("recursiveFileLookup", "true")
-    return ingest_messages(reader.parquet(feed_folder), target, run)
+    return ingest_messages(stream_parquet(spark, feed_folder, feed.MESSAGE_SCHEMA), target, run)
 
 
 def ingest_messages(messages: DataFrame, target: Target, run: StreamRun) -> MergeOnReadTable:
@@ -75,8 +75,8 @@ def route_late_ticks(
     arrival counts with its arrival there, so one wrong clock cannot make everything late.
     """
     spark = stream.sparkSession
-    timely = CopyOnWriteTable(spark, target, ("batch_id",))
-    late = CopyOnWriteTable(spark, target.sibling("late"), ("batch_id",))
+    timely = CopyOnWriteTable(spark, target, ("batch_id",), cluster_writes=False)
+    late = CopyOnWriteTable(spark, target.sibling("late"), ("batch_id",), cluster_writes=False)
     trusted_time = F.unix_micros(F.least("last_updated", "received_at"))
 
     def write(rows: DataFrame, number: int) -> None:
@@ -95,7 +95,7 @@ def route_late_ticks(
         is_late = F.coalesce(F.col("last_updated") < cutoff, F.lit(False))
         for table, belongs in ((late, is_late), (timely, ~is_late)):
             routed = rows.where(belongs).dropDuplicates(["seq"]).withColumn("cutoff", cutoff)
-            table.replace_partitions(routed, cluster=False)
+            table.replace_partitions(routed)
         if progress:
             catalog.set_properties(spark, timely.name, micro_batch=number, progress=progress[0])
 

@@ -48,9 +48,10 @@ class AppendOnceTable:
             unseen = unseen.join(table.read().where(table.is_in(shared)), self.record_id, "anti")
 
         numbered = unseen.withColumn("append_no", F.lit(append_no).cast("bigint"))
-        table.replace_partitions(numbered, cluster=False)
+        table.replace_partitions(numbered)
         return table.read().where(F.col("append_no") == append_no).select(*rows.columns)
 
     @property
     def _table(self) -> CopyOnWriteTable:
-        return CopyOnWriteTable(self.spark, self.target, (self.batch_column, "append_no"))
+        partition_by = (self.batch_column, "append_no")
+        return CopyOnWriteTable(self.spark, self.target, partition_by, cluster_writes=False)

@@ -22,12 +22,16 @@ class CopyOnWriteTable:
     Each partition switches to its new folder in one catalog statement, and the old files
     stay until ``free_storage``. A stopped job therefore leaves every partition either old
     or new, and can be run again. One writer at a time is assumed.
+
+    Writes are shuffled by partition to avoid small files. Turn off ``cluster_writes`` to save
+    that shuffle where each write falls in very few partitions.
     """
 
     spark: SparkSession
     target: Target
     partition_by: tuple[str, ...] = ()
     compression: str = "snappy"
+    cluster_writes: bool = True
 
     @property
     def name(self) -> str:
@@ -103,21 +107,16 @@ class CopyOnWriteTable:
         return partitions
 
     def replace_partitions(
-        self,
-        rows: DataFrame,
-        partitions: Collection[Partition] | None = None,
-        *,
-        cluster: bool = True,
+        self, rows: DataFrame, partitions: Collection[Partition] | None = None
     ) -> set[Partition]:
         """Replace whole partitions by ``rows`` and return those that were written.
 
         By default these are the partitions that occur in ``rows``. If ``partitions`` names
         them, those left without rows are removed, and a row outside them is an error.
-        Turn off ``cluster`` to save a shuffle when ``rows`` fall in very few partitions.
         """
         exists = self.exists()
         added = added_fields(self.read().schema, rows.schema) if exists else []
-        folder = self._write(self._clustered(rows) if cluster else rows)
+        folder = self._write(self._clustered(rows))
         written = catalog.written_partitions(self.spark, folder, len(self.partition_by))
         if partitions is not None and (strays := set(written).difference(partitions)):
             raise ValueError(f"Rows fall outside the partitions being replaced: {strays}")
@@ -149,7 +148,9 @@ class CopyOnWriteTable:
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Group rows by partition. Spark splits a large partition and packs small ones."""
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        if self.partition_by and self.cluster_writes:
+            return rows.hint("rebalance", *self.partition_by)
+        return rows
 
     def _write(self, rows: DataFrame) -> str:
         folder = self.target.new_folder(self.spark)

@@ -1,5 +1,6 @@
 """A keyed table that stores each load as it comes and merges when it is read."""
 
+import json
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,12 @@ class _Published:
     folded_through: int | None
     last_batch: int | None
 
+    def shows(self, batch: int) -> bool:
+        return self.last_batch is not None and batch <= self.last_batch
+
+    def has_folded(self, batch: int) -> bool:
+        return self.folded_through is not None and batch <= self.folded_through
+
 
 @dataclass(frozen=True)
 class MergeOnReadTable:
@@ -57,6 +64,14 @@ class MergeOnReadTable:
     batch_column: str = "batch_id"
     compression: str = "snappy"
 
+    @classmethod
+    def open(cls, spark: SparkSession, target: Target) -> "MergeOnReadTable":
+        """A published table, with the merge rule and settings that it was last written with."""
+        definition = catalog.properties(spark, target.table).get("definition")
+        if definition is None:
+            raise LookupError(f"{target.table} is not a merge-on-read table in this catalog")
+        return cls(spark, target, *_read_definition(definition))
+
     @property
     def name(self) -> str:
         """The name to use in SQL."""
@@ -121,6 +136,13 @@ class MergeOnReadTable:
         """
         return self.snapshot(through).where(F.col(self.batch_column) > after)
 
+    def backlog(self) -> DataFrame:
+        """Per pending batch: ``stored_rows``, and the ``dead_rows`` that compaction would shed."""
+        stored = self.changes().groupBy(self.batch_column).agg(F.count("*").alias("stored_rows"))
+        live = self.snapshot().groupBy(self.batch_column).count()
+        dead = (F.col("stored_rows") - F.coalesce("count", F.lit(0))).alias("dead_rows")
+        return stored.join(live, self.batch_column, "left").select(*stored.columns, dead)
+
     def stage(self, rows: DataFrame) -> StagedBase:
         """First half of a full refresh: write one row per key where no reader looks."""
         has_batches = self.batch_column.lower() in map(str.lower, rows.columns)
@@ -157,6 +179,9 @@ class MergeOnReadTable:
         """
         changes = latest_per_key(rows, self.rule.within(self.batch_column))
         state = self._find_state()
+        name_is_taken, _, is_half_published = map(self.spark.catalog.tableExists, self.names)
+        if state is None and name_is_taken and not is_half_published:
+            raise LookupError(f"{self.name} exists but is not a merge-on-read table")
         stored = self._schema(state) if state else StructType()
         added = added_fields(stored, changes.schema)
         schema = StructType([*stored, *added])
@@ -178,6 +203,7 @@ class MergeOnReadTable:
         else:
             lacking = added_fields(self.spark.table(table).schema, schema)
             catalog.add_columns(self.spark, table, lacking)
+            self._drop_batches(state, self._unpublished(state))
         catalog.point_partitions(self.spark, table, partition_by, written)
         reached = [batch for batch in (state.last_batch, through_batch) if batch is not None]
         self._show(replace(state, last_batch=max(batches + reached, default=None)))
@@ -242,6 +268,11 @@ class MergeOnReadTable:
         """Across batches, the later batch wins a tie."""
         return self.rule.then_by(self.batch_column)
 
+    @property
+    def _identity(self) -> tuple:
+        """What must not change between two full refreshes."""
+        return self.rule.key, self.rule.order_by, self.batch_column
+
     def _base(self, state: _Published) -> str:
         return f"{self.name}__base_{state.base_suffix}"
 
@@ -255,6 +286,9 @@ class MergeOnReadTable:
         stored = catalog.properties(self.spark, self.name)
         if "base_suffix" not in stored:
             return None
+        rule, batch_column, _ = _read_definition(stored["definition"])
+        if (rule.key, rule.order_by, batch_column) != self._identity:
+            raise ValueError(f"{self.name} was written with {rule} in batches of {batch_column}")
         folded, last = (
             None if stored[key] == "None" else int(stored[key])
             for key in ("folded_through", "last_batch")
@@ -273,7 +307,8 @@ class MergeOnReadTable:
         catalog.publish_view(self.spark, real_time, current)
         catalog.publish_view(self.spark, read_optimized, f"SELECT * FROM {self._base(state)}")
         catalog.publish_view(self.spark, name, current)
-        catalog.set_properties(self.spark, name, **asdict(state))
+        definition = _write_definition(self.rule, self.batch_column, self.compression)
+        catalog.set_properties(self.spark, name, definition=definition, **asdict(state))
 
     def _snapshot_sql(self, state: _Published, as_of: int | None) -> str:
         schema = self._schema(state)
@@ -300,13 +335,15 @@ class MergeOnReadTable:
         return sorted(int(value) for (value,) in catalog.partitions(self.spark, table))
 
     def _pending(self, state: _Published) -> list[int]:
-        if state.last_batch is None:
-            return []
         stored = self._stored_batches(state)
-        return [b for b in stored if b <= state.last_batch and not _is_folded(state, b)]
+        return [batch for batch in stored if state.shows(batch) and not state.has_folded(batch)]
+
+    def _unpublished(self, state: _Published) -> set[int]:
+        """Batches that a stopped load has stored but never shown."""
+        return {batch for batch in self._stored_batches(state) if not state.shows(batch)}
 
     def _refuse_folded(self, state: _Published, batch: int | None) -> None:
-        if batch is not None and _is_folded(state, batch):
+        if batch is not None and state.has_folded(batch):
             raise HistoryExpired(
                 f"Batch {batch} of {self.name} cannot change: "
                 f"the base already covers batch {state.folded_through}"
@@ -335,8 +372,15 @@ class MergeOnReadTable:
         catalog.drop_tables(self.spark, sorted(found - current))
 
 
-def _is_folded(state: _Published, batch: int) -> bool:
-    return state.folded_through is not None and batch <= state.folded_through
+def _write_definition(rule: MergeRule, batch_column: str, compression: str) -> str:
+    """As hex, because Spark hides a property that has a word like "url" or "token" in it."""
+    settings = [rule.key, rule.order_by, dict(rule.combine), batch_column, compression]
+    return json.dumps(settings).encode().hex()
+
+
+def _read_definition(text: str) -> tuple[MergeRule, str, str]:
+    key, order_by, combine, batch_column, compression = json.loads(bytes.fromhex(text))
+    return MergeRule(tuple(key), tuple(order_by), combine), batch_column, compression
 
 
 def _column_list(schema: StructType) -> str:

@@ -14,6 +14,7 @@ from quayhouse.domain.ticks import (
     ALL_COLUMNS,
     BY_EVENT_TIME,
     KEY,
+    QUOTE_COLUMNS,
     TRACKED_COLUMNS,
     timed,
     with_day,
@@ -26,6 +27,21 @@ from quayhouse.tables import CopyOnWriteTable, MergeOnReadTable, Target, catalog
 from quayhouse.tables.rejects import set_aside_null_keys
 
 
+def overwrite_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table that held the stored ticks, after a full refresh with the raw source."""
+    table = CopyOnWriteTable(spark, Target.scratch(spark, "ticks"))
+    table.overwrite(read_dataset(spark, data_dir, "stored_ticks"))
+    table.overwrite(read_dataset(spark, data_dir, "crypto_ticks").select(*QUOTE_COLUMNS))
+    return table.read()
+
+
+def write_unpartitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered post, from a flat table that was written with one task per core."""
+    table = CopyOnWriteTable(spark, Target.scratch(spark, "posts"))
+    table.overwrite(read_dataset(spark, data_dir, "posts"), spark.sparkContext.defaultParallelism)
+    return table.read()
+
+
 def upsert_copy_on_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's last tick per day after upserting the last load, and the days it rewrote."""
     earlier, last = split_last_batch(_ticks(spark, data_dir))
@@ -77,6 +93,14 @@ def read_views(spark: SparkSession, data_dir: str, base_through: int = 4) -> Dat
     return _labelled("reading", ro=table.read_optimized(), rt=table.real_time())
 
 
+def compaction_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load pending on the stored rows, how many of its rows readers merge only to discard."""
+    source = _ticks(spark, data_dir)
+    table = _starting_from_stored(spark, data_dir, source)
+    table.append(drop_null_keys(source, KEY))
+    return table.backlog()
+
+
 def compact_changes(spark: SparkSession, data_dir: str, through: int = 6) -> DataFrame:
     """The read-optimized table after the first loads have been folded into the stored rows."""
     source = _ticks(spark, data_dir)
@@ -165,6 +189,23 @@ def sync_catalog_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _labelled("stage", registered=registered, synced=synced, restored=visible())
 
 
+def drop_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What dropping each of a table's three names twice reports, and the rows its files keep."""
+    table = _starting_from_stored(spark, data_dir, _ticks(spark, data_dir))
+    readings = dict(zip(table.names, ("table", "ro", "rt"), strict=True))
+    opened = {name: spark.table(name) for name in readings}
+    first, second = (catalog.drop_tables(spark, table.names) for _ in range(2))
+    reports = {
+        reading: opened[name].agg(
+            F.lit(first[name]).alias("first_drop"),
+            F.lit(second[name]).alias("second_drop"),
+            F.count("*").alias("rows_in_files"),
+        )
+        for name, reading in readings.items()
+    }
+    return _labelled("reading", **reports)
+
+
 def _ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "crypto_ticks").select(*TRACKED_COLUMNS)
 

@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quayhouse.operators.columns import drop_null_keys, has_key
+from quayhouse.operators.columns import drop_null_keys, none_null
 from quayhouse.tables.copy_on_write import CopyOnWriteTable
 from quayhouse.tables.target import Target
 
@@ -18,12 +19,15 @@ def set_aside_null_keys(
 ) -> DataFrame:
     """Store the rows without a key as ``<name>_rejected`` and return the others.
 
-    A full refresh replaces the rejects of the run before. An incremental load names its
-    ``batch_column`` and replaces only its own batches, so a retry adds nothing.
+    A full refresh replaces all earlier rejects. An incremental load names its ``batch_column``
+    and replaces only its own batches, so a retry adds nothing. ``rejected_in`` holds the batch,
+    or ``refresh``.
     """
-    rejects, destination = rows.where(~has_key(key)), target.sibling("rejected")
+    table = CopyOnWriteTable(spark, target.sibling("rejected"), ("rejected_in",))
+    rejects = rows.where(~none_null(key))
     if batch_column is None:
-        CopyOnWriteTable(spark, destination).overwrite(rejects.hint("rebalance"))
+        table.overwrite(rejects.withColumn("rejected_in", F.lit("refresh")))
     else:
-        CopyOnWriteTable(spark, destination, (batch_column,)).replace_partitions(rejects)
+        batch = F.col(batch_column).cast("string")
+        table.replace_partitions(rejects.withColumn("rejected_in", batch))
     return drop_null_keys(rows, key)

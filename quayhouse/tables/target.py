@@ -2,7 +2,7 @@
 
 import logging
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from pathlib import PurePosixPath
 from urllib.parse import unquote
@@ -51,17 +51,20 @@ class Target:
         Only folders that this process wrote are deleted. Unused folders of earlier processes
         are logged and returned, for whoever owns the storage to remove.
         """
-        live = {
-            parent for file in live_files for parent in PurePosixPath(unquote(file)).parents
-        }
+        live = {parent for file in live_files for parent in PurePosixPath(unquote(file)).parents}
+
+        def unused(folder: str) -> Iterator[str]:
+            if PurePosixPath(folder) not in live:
+                yield folder
+                return
+            for partition in storage.subfolders(spark, folder):
+                yield from unused(partition)
+
         own_name = re.compile(rf".*/{re.escape(self.table)}-[0-9a-f]{{16}}")
-        pending = list(filter(own_name.fullmatch, storage.subfolders(spark, self.folder)))
         kept = []
-        while pending:
-            folder = pending.pop()
-            if PurePosixPath(folder) in live:
-                pending += storage.subfolders(spark, folder)
-            elif not storage.discard(spark, folder):
-                log.warning("%s no longer uses %s; it can be removed", self.table, folder)
-                kept.append(folder)
-        return sorted(kept)
+        for write in filter(own_name.fullmatch, storage.subfolders(spark, self.folder)):
+            for folder in unused(write):
+                if not storage.discard(spark, write, folder.removeprefix(write)):
+                    log.warning("%s no longer uses %s; it can be removed", self.table, folder)
+                    kept.append(folder)
+        return kept

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from quayhouse.operators.skew import HOT_KEY_ROWS_SETTING
 from quayhouse.tables import Target
 from tests import awkward_data
 
@@ -20,6 +21,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # Half an hour off and with daylight saving: results must not depend on the zone.
         .config("spark.sql.session.timeZone", "America/St_Johns")
+        # So low that the small inputs have both hot and ordinary keys.
+        .config(HOT_KEY_ROWS_SETTING, "100")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
@@ -32,6 +35,11 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def larger_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return awkward_data.write(tmp_path_factory.mktemp("awkward"))
@@ -45,3 +53,14 @@ def data_dir(request):
 @pytest.fixture
 def target(spark):
     return Target.scratch(spark, "test")
+
+
+@pytest.fixture(scope="session")
+def database_url(spark, awkward_dir, tmp_path_factory):
+    """An in-memory Derby database with the awkward ticks, under upper-case names."""
+    log_file = str(tmp_path_factory.mktemp("derby") / "derby.log")
+    spark._jvm.System.setProperty("derby.stream.error.file", log_file)
+    ticks = spark.read.parquet(f"{awkward_dir}/crypto_ticks.parquet")
+    url = "jdbc:derby:memory:operations"
+    ticks.toDF(*map(str.upper, ticks.columns)).write.jdbc(f"{url};create=true", "CRYPTO_TICKS")
+    return url

@@ -1,11 +1,13 @@
 """Reading inputs and comparing results outside Spark."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def input_rows(data_dir: str, name: str) -> list[dict]:
@@ -58,3 +60,40 @@ def assert_same_rows(result: DataFrame, expected: list[dict]) -> None:
 
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def data_files(folder: str) -> set[Path]:
+    return set(Path(folder.removeprefix("file:")).rglob("*.parquet"))
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_after(spark: SparkSession, changes: int):
+    """Let ``changes`` statements alter the catalog, and raise ``Stopped`` at the next one."""
+    run, remaining = spark.sql, iter(range(changes))
+
+    def sql(text, *args, **kwargs):
+        if text.startswith(("CREATE", "ALTER", "DROP")) and next(remaining, None) is None:
+            raise Stopped
+        return run(text, *args, **kwargs)
+
+    with mock.patch.object(spark, "sql", sql):
+        yield
+
+
+def stopped_runs(spark: SparkSession, job):
+    """Stop ``job`` at its first catalog change, then its second and so on, until it gets through.
+
+    Yields after each stop, so that the caller can look at what readers would see.
+    """
+    for changes in range(100):
+        try:
+            with stopping_after(spark, changes):
+                job()
+            return
+        except Stopped:
+            yield changes
+    raise AssertionError("The job never finished")
