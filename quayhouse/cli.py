@@ -20,7 +20,7 @@ from quayhouse.sources.datasets import stream_parquet
 from quayhouse.sources.jdbc import JdbcSource, read_source
 from quayhouse.streaming import aggregates, alerts, ingest
 from quayhouse.streaming.runner import StreamRun
-from quayhouse.tables import MergeOnReadTable, Target, catalog
+from quayhouse.tables import CopyOnWriteTable, MergeOnReadTable, Target, catalog
 
 log = logging.getLogger("quayhouse")
 
@@ -133,6 +133,17 @@ def _retain(spark: SparkSession, args: Arguments) -> None:
         print(folder)
 
 
+def _unused(spark: SparkSession, args: Arguments) -> None:
+    """Print the folders that a table of any kind no longer uses."""
+    target = _target(args)
+    if catalog.kind_of(spark, target.table) == "VIEW":
+        folders = MergeOnReadTable.open(spark, target).clean()
+    else:
+        folders = CopyOnWriteTable(spark, target).free_storage()
+    for folder in folders:
+        print(folder)
+
+
 def _withdraw(spark: SparkSession, args: Arguments) -> None:
     """Undo one load of a keyed table and show the rows that this changes."""
     _deliver(MergeOnReadTable.open(spark, _target(args)).withdraw(args.batch), args)
@@ -279,6 +290,7 @@ def _parser() -> argparse.ArgumentParser:
     add("snapshot", _snapshot, _TARGET, _BATCH, {"--after": number}, _OUTPUT)
     add("compact", _compact, _TARGET, {"--through": number})
     add("retain", _retain, _TARGET, {"--keep": {**number, "required": True}})
+    add("unused", _unused, _TARGET)
     add("withdraw", _withdraw, _TARGET, _BATCH, _OUTPUT)
     add("run-models", _run_models, _HOME, _PROJECT)
     add("sql", _sql, {"statement": {}, "--parameter": _PAIRS}, _OUTPUT)

@@ -31,12 +31,11 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     The reasons are ``bad_json``, ``bad_id``, ``bad_time`` and ``bad_price``; a good message has
     none. An unusable volume or venue is null but does not spoil the message.
     """
-    payload = F.col("payload")
+    payload, fields = F.col("payload"), [f"_tick.{name}" for name in _PAYLOAD_SCHEMA.names]
     # Spark does not push filters through a generator, so later steps cannot repeat the parsing.
     tick = F.explode(F.array(sole_object(payload, _PAYLOAD_SCHEMA)))
     # A syntax error inside a field can pass for a mistyped field, so nulls get a second look.
-    is_complete = none_null([f"_tick.{name}" for name in _PAYLOAD_SCHEMA.names])
-    is_object = F.isnotnull("_tick") & (is_complete | is_one_object(payload))
+    is_object = F.isnotnull("_tick") & (none_null(fields) | is_one_object(payload))
     usable_price = (F.col("price") > 0) & (F.col("price") < float("inf"))
     reason = (
         F.when(~is_object, "bad_json")
@@ -46,7 +45,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     )
     return (
         messages.withColumn("_tick", tick)
-        .select("*", "_tick.*")
+        .select("*", *fields)
         .withColumn("last_updated", parse_instant(F.col("last_updated")))
         .withColumn("reason", reason)
         .drop("_tick")

@@ -13,7 +13,7 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from quayhouse.functions.json import kind_of, records
+from quayhouse.functions.json import records, string_or_null
 from quayhouse.functions.text import ascii_label
 from quayhouse.operators.columns import drop_null_keys
 from quayhouse.operators.keyed import MergeRule, merge_versions
@@ -63,8 +63,8 @@ def post_tags(lines: DataFrame) -> DataFrame:
     number of posts with that tag.
     """
     tagged = StructType().add("id", LongType()).add("tags", ArrayType(VariantType()))
-    delivered = lines.select("batch_id", "line_id", F.posexplode(records(F.col("raw_line"), tagged)))
-    texts = F.transform("col.tags", lambda tag: F.when(kind_of(tag) == "string", tag.cast("string")))
+    delivered = lines.select("*", F.posexplode(records(F.col("raw_line"), tagged)))
+    texts = F.transform("col.tags", string_or_null)
     order = ("batch_id", "line_id", "pos")
     versions = drop_null_keys(delivered.select("col.id", *order, texts.alias("tags")), KEY)
     tags = (

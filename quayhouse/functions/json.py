@@ -58,9 +58,8 @@ def untyped_records(text: Column) -> Column:
 
 
 def sole_object(text: Column, schema: StructType) -> Column:
-    """``text`` as a struct of ``schema``; null unless it is one object and nothing else."""
-    marked = StructType([*schema, *_END_MARK])
-    return F.when(_starts_with(text, "{"), _sole_value(text, marked).dropFields(_END))
+    """A struct that has the fields of ``schema``; null unless ``text`` is exactly one object."""
+    return F.when(_starts_with(text, "{"), _sole_value(text, StructType([*schema, *_END_MARK])))
 
 
 def is_one_object(text: Column) -> Column:
@@ -98,6 +97,11 @@ def kind_of(value: Column) -> Column:
     return kinds[F.substring(spark_type, 1, 3)]
 
 
+def string_or_null(value: Column) -> Column:
+    """The text of a variant that is a JSON string; null for every other kind."""
+    return F.when(kind_of(value) == "string", value.cast("string"))
+
+
 def _starts_with(text: Column, bracket: str) -> Column:
     return text.rlike(rf"\A{_WHITE_SPACE}\{bracket}")
 

@@ -24,23 +24,27 @@ def update_daily_candles(spark: SparkSession, ticks: DataFrame, target: Target)
     """
     rule = candle_rule("tick_day")
     rule = replace(rule, combine={**rule.combine, "last_batch_id": "max"})
-    last_batch = F.col("batch_id").alias("last_batch_id")
-    distinct = each_once(priced(ticks), "id", "last_updated", "price", "volume", last_batch)
-    pieces = candles(with_day(distinct), "tick_day", "last_batch_id")
+    dated = with_day(priced(ticks))
+    distinct = each_once(dated, *rule.key, "last_updated", "price", "volume", "batch_id")
 
     table = CopyOnWriteTable(spark, target, partition_by=("tick_day",))
     if not table.exists():
-        table.overwrite(merge_versions(pieces, rule))
+        table.overwrite(candles(distinct, "tick_day", last_batch_id=F.max("batch_id")))
         return table
 
     def add_unseen(stored: DataFrame) -> DataFrame:
-        seen = stored.select(*rule.key, F.col("last_batch_id").alias("seen_through"))
-        unseen = pieces.join(seen, list(rule.key), "left").where(
-            "seen_through IS NULL OR last_batch_id > seen_through"
+        per_batch = candles(distinct, "tick_day", F.col("batch_id").alias("last_batch_id"))
+        pieces = stored.withColumn("stored_through", F.col("last_batch_id")).unionByName(
+            per_batch, allowMissingColumns=True
         )
-        return merge_versions(stored.unionByName(unseen.drop("seen_through")), rule)
+        counted = (
+            pieces.withColumn("seen", F.max("stored_through").over(Window.partitionBy(*rule.key)))
+            .where("stored_through <=> seen OR last_batch_id > seen")
+            .select(*stored.columns)
+        )
+        return merge_versions(counted, rule)
 
-    table.rewrite_partitions(with_day(priced(ticks)), add_unseen)
+    table.rewrite_partitions(dated, add_unseen)
     return table
 
 

@@ -1,6 +1,6 @@
 """The full tick history, stored with one partition per day."""
 
-from datetime import UTC, date, datetime, time
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ def backfill_days(
         raise ValueError(f"The range ends on {last_day}, before it starts on {first_day}")
     days = [first_day + DAY * offset for offset in range((last_day - first_day).days + 1)]
     # A range on the source's own column, unlike one on the derived day, reaches the scan.
-    start, end = (instant(datetime.combine(day, time(), UTC)) for day in (first_day, last_day + DAY))
+    start, end = (instant(datetime.combine(day, time())) for day in (first_day, last_day + DAY))
     in_range = timed(ticks).where((F.col("last_updated") >= start) & (F.col("last_updated") < end))
 
     table = _history(spark, target)

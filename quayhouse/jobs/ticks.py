@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quayhouse.domain.ticks import BY_EVENT_TIME
 from quayhouse.operators.columns import preview
-from quayhouse.operators.history import change_feed
+from quayhouse.operators.history import load_outcomes
 from quayhouse.operators.keyed import MergeRule
 from quayhouse.sources.jdbc import Source, read_source
 from quayhouse.storage import materialize
@@ -60,7 +60,11 @@ def ingest_ticks(
 def start_incremental_ticks(
     spark: SparkSession, existing: DataFrame, target: Target
 ) -> MergeOnReadTable:
-    """Publish ``existing`` rows as the table that ``ingest_new_ticks`` will keep current."""
+    """Publish ``existing`` rows for ``ingest_new_ticks`` to keep current, with a ``write_count``.
+
+    It tells how many batches have inserted or replaced each key. Counting makes every run
+    look its keys up in the table, which a table from a full refresh does without.
+    """
     table = MergeOnReadTable(spark, target, _COUNTING_WRITES)
     untracked = {name: F.lit(None) for name in ("batch_id", "seq") if name not in existing.columns}
     added = {**untracked, "write_count": F.lit(0)}
@@ -71,11 +75,10 @@ def start_incremental_ticks(
 def ingest_new_ticks(spark: SparkSession, source: Source, target: Target) -> MergeOnReadTable:
     """Pull the batches beyond the table's load position and upsert them by event time.
 
-    Only rows that take effect are stored, and ``write_count`` tells how many batches have
-    written each key. The position moves together with the published rows, so a run that
-    failed or finds nothing new changes nothing.
+    An existing table keeps its own merge rule. The position moves only once the rows are
+    published, so a run that failed is simply repeated, and one that finds nothing does nothing.
     """
-    table = MergeOnReadTable(spark, target, _COUNTING_WRITES)
+    table = MergeOnReadTable.open(spark, target, rule_if_new=BY_EVENT_TIME)
     fresh = read_source(spark, source)
     if (position := table.last_batch()) is not None:
         fresh = fresh.where(F.col("batch_id") > position)
@@ -86,11 +89,11 @@ def ingest_new_ticks(spark: SparkSession, source: Source, target: Target) -> Mer
 
     # The upper bound keeps out batches that reach a live source while this run reads it.
     pulled = fresh.where(F.col("batch_id") <= newest)
-    keyed = set_aside_null_keys(spark, pulled, BY_EVENT_TIME.key, target, "batch_id")
-    current = table.snapshot() if table.exists() else None
-    writes = change_feed(keyed, BY_EVENT_TIME, current).select(
-        *keyed.columns, F.lit(1).cast("bigint").alias("write_count")
-    )
-    table.append(writes, through_batch=newest)
+    keyed = set_aside_null_keys(spark, pulled, table.rule.key, target, "batch_id")
+    if table.rule == _COUNTING_WRITES:
+        is_written = (F.col("change_kind") != "stale").cast("bigint").alias("write_count")
+        outcomes = load_outcomes(keyed, BY_EVENT_TIME, table.snapshot())
+        keyed = outcomes.select(*keyed.columns, is_written)
+    table.append(keyed, through_batch=newest)
     log.info("Loaded %s through batch %s", table.name, newest)
     return table

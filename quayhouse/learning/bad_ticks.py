@@ -1,15 +1,16 @@
 """Scoring how likely a tick's price is a bad print, learnt from hand labels."""
 
-from pyspark.ml import PipelineModel
+import json
+from dataclasses import asdict, dataclass
+
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayhouse.domain.ticks import priced, with_day
 from quayhouse.operators.ordered import with_lower_median
-from quayhouse.storage import materialize
+from quayhouse.storage import line_writer, materialize
 
 FEATURES = ["off_day", "off_coin"]
 
@@ -46,32 +47,44 @@ def tick_features(ticks: DataFrame) -> DataFrame:
     return thin.union(measured.where("NOT is_thin").select(*columns, F.lit(0.0)))
 
 
-def train(features: DataFrame, labels: DataFrame, model_folder: str) -> PipelineModel:
-    """Fit a logistic regression on the ticks that have a label, and save it in a new folder.
+@dataclass(frozen=True)
+class BadTickModel:
+    """A logistic model over ``FEATURES``.
 
-    With too few labels of either kind to learn from, the score is just ``off_day``.
+    It scores with a plain column expression, which is several times faster than passing every
+    tick through ML vectors. The default weights go by the distance from the day's median alone.
     """
-    decided = labels.where("is_bad IS NOT NULL").selectExpr("seq", "double(is_bad) AS label")
-    examples = materialize(features.join(decided, "seq").select(*FEATURES, "label"), "examples")
-    bad, total = examples.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
-
-    if min(bad, total - bad) < _MIN_LABELS:
-        stages = [SQLTransformer(statement="SELECT *, off_day AS score FROM __THIS__")]
-    else:
-        assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-        learner = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4)
-        stages = [assembler, learner.fit(assembler.transform(examples))]
-    model = PipelineModel(stages)
-    model.save(model_folder)
-    return model
-
-
-def score(features: DataFrame, model: PipelineModel | str) -> DataFrame:
-    """Add ``score``, from 0 to 1, using a trained model or the folder in which one is saved."""
-    scored = (PipelineModel.load(model) if isinstance(model, str) else model).transform(features)
-    if "probability" in scored.columns:
-        scored = scored.withColumn("score", vector_to_array("probability")[1])
-    return scored.select(*features.columns, "score")
+
+    intercept: float = -5.0
+    weights: tuple[float, ...] = (10.0, 0.0)
+
+    @classmethod
+    def train(cls, features: DataFrame, labels: DataFrame) -> "BadTickModel":
+        """Fit on the ticks that have a label; keep the default if either label is too rare."""
+        decided = labels.where("is_bad IS NOT NULL").selectExpr("seq", "double(is_bad) AS label")
+        examples = materialize(features.join(decided, "seq").select(*FEATURES, "label"), "examples")
+        bad, total = examples.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
+        if min(bad, total - bad) < _MIN_LABELS:
+            return cls()
+        vectors = examples.withColumn("features", array_to_vector(F.array(*FEATURES)))
+        fitted = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(vectors)
+        return cls(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
+
+    @classmethod
+    def load(cls, spark: SparkSession, file: str) -> "BadTickModel":
+        """The model that ``save`` wrote to ``file``."""
+        saved = spark.read.json(file, schema="intercept double, weights array<double>").first()
+        return cls(saved.intercept, tuple(saved.weights))
+
+    def save(self, spark: SparkSession, file: str) -> None:
+        """Write the model to a new JSON file, for scoring later loads."""
+        with line_writer(spark, file) as write:
+            write(json.dumps({"features": FEATURES, **asdict(self)}))
+
+    def score(self, features: DataFrame) -> DataFrame:
+        """Add ``score``, from 0 to 1, to the rows of ``tick_features``."""
+        terms = [F.col(name) * weight for name, weight in zip(FEATURES, self.weights, strict=True)]
+        return features.withColumn("score", 1 / (1 + F.exp(-sum(terms, self.intercept))))
 
 
 def _off(level: Column, typical: Column) -> Column:

@@ -21,9 +21,9 @@ def classify_bad_ticks(
     ticks, labels = read_datasets(spark, data_dir, "crypto_ticks", "tick_reviews")
     held_out = F.col("received_at") >= instant(hold_out_from)
     features = bad_ticks.tick_features(ticks)
-    folder = f"{scratch_folder(spark, 'bad_ticks')}/model"
-    model = bad_ticks.train(features.where(~held_out), labels, folder)
-    return bad_ticks.score(features, model).select("seq", held_out.alias("held_out"), "score")
+    model = bad_ticks.BadTickModel.train(features.where(~held_out), labels)
+    model.save(spark, f"{scratch_folder(spark, 'bad_ticks')}/model.json")
+    return model.score(features).select("seq", held_out.alias("held_out"), "score")
 
 
 def forecast_daily_turnover(

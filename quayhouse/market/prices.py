@@ -40,7 +40,12 @@ def smoothed_prices(ticks: DataFrame, spans: Mapping[str, float]) -> DataFrame:
     range the sum restarts in every run of rows, from where the run before ended.
     """
     in_order = Window.partitionBy("id").orderBy("hour_start")
-    rows = hourly_closes(ticks).withColumn("_index", F.row_number().over(in_order) - 1)
+    so_far = {
+        "_index": F.row_number().over(in_order) - 1,
+        "_lowest": F.min("close_price").over(in_order),
+        "_highest": F.max("close_price").over(in_order),
+    }
+    rows = hourly_closes(ticks).withColumns(so_far)
     for name, span in spans.items():
         if span <= 1:
             raise ValueError(f"The span of {name} must be greater than 1")
@@ -55,8 +60,10 @@ def smoothed_prices(ticks: DataFrame, spans: Mapping[str, float]) -> DataFrame:
         run_end = F.when(step == run_length - 1, F.col(name))
         carried = F.last(run_end, True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         average = F.col(name) + F.coalesce(carried, F.lit(0.0)) * F.pow(decay, step + 1)
-        rows = rows.withColumn(name, own_part).withColumn(name, average)
-    return rows.drop("_index")
+        # Floating-point error must not take an average outside the closes that it is made of.
+        bounded = F.least(F.greatest(average, "_lowest"), "_highest")
+        rows = rows.withColumn(name, own_part).withColumn(name, bounded)
+    return rows.drop(*so_far)
 
 
 def price_grid(ticks: DataFrame, step: timedelta = HOUR, valid_for: timedelta = DAY) -> DataFrame:
@@ -79,7 +86,10 @@ def price_in_quote_coin(ticks: DataFrame, coins: DataFrame, max_age: timedelta =
     quoted = rows.join(coins.select("id", "quote_id"), "id", "left")
     quote_coins = coins.selectExpr("quote_id AS id").distinct()
     quotes = join_aggregate(rows, quote_coins, ["id"], "semi").withColumnRenamed("id", "quote_id")
-    return as_of_join(quoted, quotes, "quote_id", "last_updated", max_age, drop_copies=True).select(
+    matched = as_of_join(
+        quoted, quotes, "quote_id", "last_updated", max_age, drop_copies=True, timeline=rows
+    )
+    return matched.select(
         "seq",
         "id",
         "price",

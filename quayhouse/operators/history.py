@@ -13,18 +13,27 @@ from quayhouse.operators.columns import none_null
 from quayhouse.operators.keyed import MergeRule, insert, latest_per_key, merge_versions
 
 
-def change_feed(
+def load_outcomes(
     loads: DataFrame,
     rule: MergeRule,
     current: DataFrame | None = None,
     batch_column: str = "batch_id",
 ) -> DataFrame:
-    """The rows that take effect when ``loads`` are upserted, in order, into ``current``.
+    """Each load's winner per key, and its fate when the loads are upserted into ``current``.
 
-    ``change_kind`` is ``insert`` or ``update``, and ``before`` is the replaced row.
+    ``change_kind`` is ``insert``, ``update`` or ``stale``, and ``before`` is the row it met.
     """
-    candidates = latest_per_key(loads, rule.within(batch_column))
-    return _replay(candidates, current, rule, batch_column).where("change_kind <> 'stale'")
+    return _replay(latest_per_key(loads, rule.within(batch_column)), current, rule, batch_column)
+
+
+def change_feed(
+    loads: DataFrame,
+    rule: MergeRule,
+    current: DataFrame | None = None,
+    batch_column: str = "batch_id",
+) -> DataFrame:
+    """The ``load_outcomes`` that take effect. Replaying them in order rebuilds the table."""
+    return load_outcomes(loads, rule, current, batch_column).where("change_kind <> 'stale'")
 
 
 def batch_statistics(

@@ -35,19 +35,26 @@ def hot_key_condition(rows: DataFrame, key: str) -> Column | None:
 
 
 def split_by_key_size(
-    rows: DataFrame, key: str, ordinary: Plan, hot: Plan, *, drop_copies: bool = False
+    rows: DataFrame,
+    key: str,
+    ordinary: Plan,
+    hot: Plan,
+    *,
+    drop_copies: bool = False,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Apply ``hot`` to the rows of hot keys and ``ordinary`` to the rest; both must agree.
 
     ``ordinary`` gets rows that are already partitioned by ``key``, so windows and aggregates
     on the key need no further shuffle. ``drop_copies`` keeps one of identical rows, which for
-    ordinary keys happens in that same shuffle.
+    ordinary keys happens in that same shuffle. Keys are counted in ``sized_by`` if there are
+    rows with a like spread of keys that are cheaper to read.
     """
 
     def once(part: DataFrame) -> DataFrame:
         return part.distinct() if drop_copies else part
 
-    is_hot = hot_key_condition(rows, key)
+    is_hot = hot_key_condition(rows if sized_by is None else sized_by, key)
     if is_hot is None:
         return ordinary(once(rows.repartition(key)))
     spread = hot(once(rows.where(is_hot)))

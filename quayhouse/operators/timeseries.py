@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from quayhouse.functions.time import HOUR, floor_time, micros, micros_between, shift
+from quayhouse.operators.columns import drop_null_keys
 from quayhouse.operators.skew import split_by_key_size
+from quayhouse.storage import materialize
 
 _BLOCKS_PER_SPAN = 1000
 # Leaves room to add and subtract decimal sums without Spark cutting their scale.
@@ -36,6 +38,8 @@ def trailing_sums(
     the window holds. Amounts should be integers or decimals, which cancel exactly. Key and time
     must not be null.
     """
+    if span <= timedelta(0):
+        raise ValueError("The span of a trailing window must be positive")
     length, at = micros(span), F.unix_micros(time)
     blocks_per_span = math.gcd(length, _BLOCKS_PER_SPAN)
     block = F.unix_micros(floor_time(time, span / blocks_per_span))
@@ -91,52 +95,55 @@ def as_of_join(
     block: timedelta = HOUR / 4,
     *,
     drop_copies: bool = False,
+    timeline: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``match``: the last ``right`` row of the same key at or before each ``left`` row.
 
     ``match`` is null if that row is more than ``tolerance`` old. Among ``right`` rows of one
     instant, the greatest in the order of its other columns is the last. Both sides are sorted
-    together per key and ``block`` of time, so no pairs of rows are formed.
+    together per key and ``block`` of time, so no pairs of rows are formed. Crowded blocks are
+    looked for in ``timeline`` if both sides derive from such a table, which saves computing them.
     """
     values = [name for name in right.columns if name not in (key, time)]
-    offers = (
-        right.dropna(subset=[key, time])
-        .groupBy(key, time)
-        .agg(F.max(F.struct(time, *values)).alias("match"))
-        .withColumn("_block", floor_time(time, block))
+    in_block = floor_time(time, block).alias("_block")
+    offers = drop_null_keys(right, [key, time]).select(
+        key, time, in_block, F.struct(time, *values).alias("match")
     )
+    offers = materialize(offers, "offers")
     # A block's last offer is repeated in the blocks that it can still reach.
     reach = math.ceil(tolerance / block) or 1
     later_blocks = F.array(*[shift("_block", block * step) for step in range(1, reach + 1)])
     carried = (
         offers.groupBy(key, "_block")
         .agg(F.max("match").alias("match"))
-        .select(key, "match", F.explode(later_blocks).alias("_block"))
+        .withColumn("_block", F.explode(later_blocks))
     )
+    is_request, instant = F.isnull("match"), [key, time, "_block"]
     so_far = (
         Window.partitionBy(key, "_block")
-        .orderBy(F.asc_nulls_first(time), F.asc_nulls_first("_is_request"))
+        .orderBy(F.asc_nulls_first(time), is_request)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    in_time = micros_between(f"match.{time}", time) <= micros(tolerance)
-
-    def look_up(requests: DataFrame) -> DataFrame:
-        return (
-            requests.withColumn("_is_request", F.lit(True))
-            .unionByName(offers, allowMissingColumns=True)
-            .unionByName(carried, allowMissingColumns=True)
-            .withColumn("match", F.last("match", ignorenulls=True).over(so_far))
-            .where("_is_request")
-            .select(*requests.columns, F.when(in_time, F.col("match")).alias("match"))
-        )
 
-    def look_up_instants(requests: DataFrame) -> DataFrame:
-        instant = [key, time, "_block"]
-        return requests.join(look_up(requests.select(*instant).distinct()), instant, "left")
+    def look_up(events: DataFrame) -> DataFrame:
+        in_time = micros_between(f"_last.{time}", time) <= micros(tolerance)
+        answered = events.withColumn("_last", F.max("match").over(so_far)).where(is_request)
+        return answered.withColumn("match", F.when(in_time, F.col("_last"))).drop("_last")
+
+    def look_up_instants(events: DataFrame) -> DataFrame:
+        reduced = events.groupBy(*instant, is_request).agg(F.max("match").alias("match"))
+        matches = look_up(reduced.select(*instant, "match"))
+        return events.where(is_request).drop("match").join(matches, instant, "left")
 
-    blocked = left.withColumn("_block", floor_time(time, block))
-    joined = split_by_key_size(blocked, "_block", look_up, look_up_instants, drop_copies=drop_copies)
-    return joined.drop("_block")
+    both_sides = (
+        left.select("*", in_block)
+        .unionByName(offers, allowMissingColumns=True)
+        .unionByName(carried, allowMissingColumns=True)
+    )
+    blocks = None if timeline is None else timeline.select(in_block)
+    return split_by_key_size(
+        both_sides, "_block", look_up, look_up_instants, drop_copies=drop_copies, sized_by=blocks
+    ).select(*left.columns, "match")
 
 
 def gaps(rows: DataFrame, key: Sequence[str], time: str, longer_than: timedelta) -> DataFrame:

@@ -43,8 +43,10 @@ class SchemaTest:
     severity: str = "error"
 
     def __post_init__(self) -> None:
-        if self.check not in _CHECKS or self.severity not in SEVERITIES:
-            raise ValueError(f"{self} needs a check in {list(_CHECKS)} and severity in {SEVERITIES}")
+        if self.check not in _CHECKS:
+            raise ValueError(f"Unknown check {self.check!r}; use one of {list(_CHECKS)}")
+        if self.severity not in SEVERITIES:
+            raise ValueError(f"Unknown severity {self.severity!r}; use one of {SEVERITIES}")
         if missing := [setting for setting in _CHECKS[self.check] if not getattr(self, setting)]:
             raise ValueError(f"A test of kind {self.check} needs {missing}")
         if self.check in ("accepted_values", "relationship") and len(self.columns) != 1:

@@ -30,7 +30,9 @@ def query_tables(spark: SparkSession, data_dir: str, min_market_cap: int = 1_000
     tables = _publish(spark, data_dir, "coins", "venues")
     screen = statements.query_tables(spark, LARGE_COINS, {"min_market_cap": min_market_cap}, tables)
     return rank_by_size(screen, ["category"], "market_cap", ["id"]).select(
-        *screen.columns, F.col("rank").alias("category_rank"), F.col("share").alias("category_share")
+        *screen.columns,
+        F.col("rank").alias("category_rank"),
+        F.col("share").alias("category_share"),
     )
 
 

@@ -11,8 +11,9 @@ from quayhouse.functions.time import DAY, HOUR, MINUTE, instant, micros, micros_
 from quayhouse.operators.columns import drop_null_keys
 from quayhouse.operators.keyed import merge_versions
 from quayhouse.operators.ordered import with_lower_median
-from quayhouse.operators.skew import join_aggregate, split_by_key_size
+from quayhouse.operators.skew import join_aggregate
 from quayhouse.operators.timeseries import gaps
+from quayhouse.storage import materialize
 
 
 def reconcile(ticks: DataFrame, stored: DataFrame) -> DataFrame:
@@ -53,23 +54,29 @@ def conflicting_versions(ticks: DataFrame) -> DataFrame:
     """
     values = ["price", "volume", "market_cap", "venue_id"]
     moment = ["id", "last_updated"]
-
-    def disagreements(distinct: DataFrame) -> DataFrame:
-        return (
-            distinct.groupBy(*moment, *values)
-            .agg(F.count("*").alias("ticks"), F.max(F.struct("batch_id", "seq")).alias("last"))
-            .groupBy(*moment)
-            .agg(
-                F.sum("ticks").alias("tick_count"),
-                F.count("*").alias("variant_count"),
-                F.max("last")["seq"].alias("chosen_seq"),
-            )
-            .where("variant_count > 1")
-        )
-
-    # The same steps for all coins, but ordinary ones take one shuffle instead of three.
     versions = timed(ticks).select(*moment, *values, "batch_id", "seq")
-    conflicts = split_by_key_size(versions, "id", disagreements, disagreements, drop_copies=True)
+    # Most moments have a single tick. Once the others are written out, Spark knows their size
+    # and filters the wide rows without a shuffle if they are few.
+    # Joining on a derived time gives the next aggregate a shuffle of its own; Spark would not
+    # split a hot moment in a join whose partitioning is reused.
+    at = F.unix_micros("last_updated").alias("at")
+    moments = versions.groupBy("id", at).agg((F.min("seq") < F.max("seq")).alias("is_shared"))
+    shared = materialize(moments.where("is_shared").select("id", "at"), "shared_moments")
+    conflicts = (
+        versions.select("*", at)
+        .join(shared, ["id", "at"], "left_semi")
+        .drop("at")
+        .distinct()
+        .groupBy(*moment, *values)
+        .agg(F.count("*").alias("ticks"), F.max(F.struct("batch_id", "seq")).alias("last"))
+        .groupBy(*moment)
+        .agg(
+            F.sum("ticks").alias("tick_count"),
+            F.count("*").alias("variant_count"),
+            F.max("last")["seq"].alias("chosen_seq"),
+        )
+        .where("variant_count > 1")
+    )
     newest = versions.groupBy("id").agg(F.max("last_updated").alias("newest"))
     return join_aggregate(conflicts, newest, ["id"]).select(
         *conflicts.columns, (F.col("last_updated") == F.col("newest")).alias("is_newest")
@@ -84,7 +91,7 @@ def source_freshness(
     warn_after: timedelta = HOUR,
     error_after: timedelta = DAY,
 ) -> DataFrame:
-    """Per listed venue, as of ``now``: its ticks, how many came late, and whether it still sends."""
+    """Per listed venue, as of ``now``: its ticks, its late ticks, and whether it still sends."""
     arrived = ticks.where((F.col("received_at") <= instant(now)) & F.isnotnull("venue_id"))
     is_late = micros_between("last_updated", "received_at") > micros(late_after)
     activity = (

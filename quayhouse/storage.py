@@ -13,12 +13,14 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+SUFFIX_PATTERN = "[0-9a-f]{16}"
+
 _made_here: set[str] = set()
 _intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
 
 
 def unique_suffix() -> str:
-    """Sixteen random hex digits, usable in both folder and table names."""
+    """Random text that matches ``SUFFIX_PATTERN``, usable in both folder and table names."""
     return uuid.uuid4().hex[-16:]
 
 

@@ -56,7 +56,9 @@ def summarize(prices: Sequence[int], threshold: Fraction) -> list[tuple[int, int
     return [(prices[position], prices[final.get(position, position)]) for position in extremes]
 
 
-def leaving_anchor(summary: Sequence[Sequence[int]], anchor: int | None, threshold: Fraction) -> int:
+def leaving_anchor(
+    summary: Sequence[Sequence[int]], anchor: int | None, threshold: Fraction
+) -> int:
     """The anchor that leaves a summarized slice. If none enters it, its first price sets one."""
     if anchor is None:
         return summary[0][1]

@@ -20,7 +20,7 @@ from quayhouse.tables.rejects import set_aside_null_keys
 def ingest_feed(
     spark: SparkSession, feed_folder: str, target: Target, run: StreamRun
 ) -> MergeOnReadTable:
-    """``ingest_messages`` from the Parquet files that land in ``feed_folder``."""
+    """Keep the latest good tick per coin from the Parquet files of raw messages in a folder."""
     return ingest_messages(stream_parquet(spark, feed_folder, feed.MESSAGE_SCHEMA), target, run)
 
 
@@ -81,23 +81,29 @@ def route_late_ticks(
 
     def write(rows: DataFrame, number: int) -> None:
         state = catalog.properties(spark, timely.name)
-        if "micro_batch" in state and number <= int(state["micro_batch"]):
+        routed, last_load, progress = (
+            int(state[key]) if key in state else None for key in ("routed", "load", "progress")
+        )
+        if routed is not None and number <= routed:
             return
-        progress = [int(state["progress"])] if "progress" in state else []
         cutoffs = {}
-        for batch, newest in sorted(rows.groupBy("batch_id").agg(F.max(trusted_time)).collect()):
-            if progress:
-                cutoffs[batch] = progress[0] - micros(allowance)
-            progress = [max(progress + [newest])]
+        for load, newest in sorted(rows.groupBy("batch_id").agg(F.max(trusted_time)).collect()):
+            if last_load is not None:
+                if load <= last_load:
+                    raise ValueError(f"Ticks of load {load} came after load {last_load} was routed")
+                cutoffs[load], newest = progress - micros(allowance), max(progress, newest)
+            last_load, progress = load, newest
 
         loads, times = (F.lit(list(v)).cast("array<bigint>") for v in (cutoffs, cutoffs.values()))
         cutoff = F.timestamp_micros(F.map_from_arrays(loads, times)[F.col("batch_id")])
         is_late = F.coalesce(F.col("last_updated") < cutoff, F.lit(False))
         for table, belongs in ((late, is_late), (timely, ~is_late)):
-            routed = rows.where(belongs).dropDuplicates(["seq"]).withColumn("cutoff", cutoff)
-            table.replace_partitions(routed)
-        if progress:
-            catalog.set_properties(spark, timely.name, micro_batch=number, progress=progress[0])
+            own_ticks = rows.where(belongs).dropDuplicates(["seq"])
+            table.replace_partitions(own_ticks.withColumn("cutoff", cutoff))
+        if last_load is not None:
+            catalog.set_properties(
+                spark, timely.name, routed=number, load=last_load, progress=progress
+            )
 
     run.process(ticks.timed(stream), target, write)
     return timely, late

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayhouse.sources.datasets import batch_ids
 from quayhouse.tables import catalog
 from quayhouse.tables.copy_on_write import CopyOnWriteTable
 from quayhouse.tables.target import Target
@@ -34,18 +35,16 @@ class AppendOnceTable:
         Repeating an ``append_no`` redoes that append, so a replayed micro-batch gets the
         same answer as its first attempt. By default the next free number is used.
         """
-        table = self._table
-        stored = catalog.partitions(self.spark, table.name) if table.exists() else set()
+        table, batch = self._table, F.col(self.batch_column)
         if append_no is None:
+            stored = catalog.partitions(self.spark, table.name) if table.exists() else set()
             append_no = max((int(number) for _, number in stored), default=-1) + 1
 
         unseen = rows.dropDuplicates([self.record_id])
-        earlier = {(batch, number) for batch, number in stored if int(number) < append_no}
-        if earlier:
-            loads = rows.select(F.col(self.batch_column).cast("string")).distinct()
-            incoming = {batch for (batch,) in loads.collect()}
-            shared = [(batch, number) for batch, number in earlier if batch in incoming]
-            unseen = unseen.join(table.read().where(table.is_in(shared)), self.record_id, "anti")
+        if table.exists():
+            same_loads = batch.isin(batch_ids(rows, self.batch_column))
+            seen = table.read().where(same_loads & (F.col("append_no") < append_no))
+            unseen = unseen.join(seen, self.record_id, "left_anti")
 
         numbered = unseen.withColumn("append_no", F.lit(append_no).cast("bigint"))
         table.replace_partitions(numbered)

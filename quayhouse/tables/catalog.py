@@ -136,9 +136,12 @@ def set_properties(spark: SparkSession, name: str, **values: object) -> None:
     spark.sql(f"{statement} {name} SET TBLPROPERTIES ({pairs})")
 
 
-def partitions(spark: SparkSession, name: str) -> set[Partition]:
-    """The partitions that the catalog lists for a table."""
-    listed = spark.sql(f"SHOW PARTITIONS {name}").collect()
+def partitions(
+    spark: SparkSession, name: str, having: Mapping[str, str] | None = None
+) -> set[Partition]:
+    """The partitions that the catalog lists for a table, or only those ``having`` some values."""
+    clause = _partition_clause(list(having), tuple(having.values())) if having else ""
+    listed = spark.sql(f"SHOW PARTITIONS {name} {clause}").collect()
     return {_parse_partition(row.partition) for row in listed}
 
 
@@ -155,7 +158,15 @@ def point_partitions(
     spark: SparkSession, name: str, partition_by: Sequence[str], folders: Mapping[Partition, str]
 ) -> None:
     """Make each partition read from its folder, adding those that the table lacks."""
-    existing = partitions(spark, name) if folders else set()
+    if not folders:
+        return
+    # A stream adds partitions for ever, so only those with this write's numbers are listed.
+    shared_numbers = {
+        column: values[0]
+        for column, values in zip(partition_by, zip(*folders, strict=True), strict=True)
+        if len(set(values)) == 1 and str(values[0]).isdigit()
+    }
+    existing = partitions(spark, name, shared_numbers)
     additions = [
         f"{_partition_clause(partition_by, partition)} LOCATION {literal(folder)}"
         for partition, folder in folders.items()
@@ -183,7 +194,7 @@ def _refuse_managed(name: str, kind: str | None) -> None:
 
 
 def _is_flat_table_of(spark: SparkSession, name: str, schema: StructType) -> bool:
-    described = {row.col_name: row.data_type for row in spark.sql(f"DESC EXTENDED {name}").collect()}
+    described = {label: value for label, value, _ in spark.sql(f"DESC EXTENDED {name}").collect()}
     return (
         described.get("Provider", "").lower() == "parquet"
         and "# Partition Information" not in described

@@ -135,9 +135,9 @@ class CopyOnWriteTable:
         types = {field.name.lower(): field.dataType.simpleString() for field in self.read().schema}
 
         def equals(name: str, value: str | None) -> str:
-            if value is None:
-                return f"{identifier(name)} IS NULL"
-            return f"{identifier(name)} = CAST({literal(value)} AS {types[name.lower()]})"
+            # Spark hands "=" on to a Hive metastore, whose filters cannot quote every value.
+            sign = "<=>" if value is None or set(value) & set("'\"\\") else "="
+            return f"{identifier(name)} {sign} CAST({literal(value)} AS {types[name.lower()]})"
 
         tests = [" AND ".join(map(equals, self.partition_by, values)) for values in partitions]
         return F.expr(" OR ".join(sorted(tests)) or "false")

@@ -1,6 +1,7 @@
 """A keyed table that stores each load as it comes and merges when it is read."""
 
 import json
+import re
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,12 +66,15 @@ class MergeOnReadTable:
     compression: str = "snappy"
 
     @classmethod
-    def open(cls, spark: SparkSession, target: Target) -> "MergeOnReadTable":
+    def open(
+        cls, spark: SparkSession, target: Target, rule_if_new: MergeRule | None = None
+    ) -> "MergeOnReadTable":
         """A published table, with the merge rule and settings that it was last written with."""
-        definition = catalog.properties(spark, target.table).get("definition")
-        if definition is None:
+        if definition := catalog.properties(spark, target.table).get("definition"):
+            return cls(spark, target, *_read_definition(definition))
+        if rule_if_new is None:
             raise LookupError(f"{target.table} is not a merge-on-read table in this catalog")
-        return cls(spark, target, *_read_definition(definition))
+        return cls(spark, target, rule_if_new)
 
     @property
     def name(self) -> str:
@@ -161,10 +165,11 @@ class MergeOnReadTable:
         """
         if drop_first:
             catalog.drop_tables(self.spark, self.names)
+        # What is shown now stays registered for the readers that are just resolving it.
+        shown = catalog.properties(self.spark, self.name)
         suffix = self._register_base(staged)
-        state = _Published(suffix, suffix, staged.through_batch, staged.through_batch)
-        self._show(state)
-        self._drop_retired_tables(state)
+        self._show(_Published(suffix, suffix, staged.through_batch, staged.through_batch))
+        self._drop_parts_except({suffix, shown.get("base_suffix")}, shown.get("changes_suffix"))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the table and its history by one row per key of ``rows``."""
@@ -227,7 +232,7 @@ class MergeOnReadTable:
         state = self._state()
         # A stopped job may have left the views ahead of the recorded state.
         self._show(state)
-        self._drop_retired_tables(state)
+        self._drop_parts_except({state.base_suffix}, state.changes_suffix)
         live = self.spark.table(self._base(state)).inputFiles()
         if stored := self._stored_batches(state):
             self._drop_batches(state, set(stored).difference(self._pending(state)))
@@ -268,11 +273,6 @@ class MergeOnReadTable:
         """Across batches, the later batch wins a tie."""
         return self.rule.then_by(self.batch_column)
 
-    @property
-    def _identity(self) -> tuple:
-        """What must not change between two full refreshes."""
-        return self.rule.key, self.rule.order_by, self.batch_column
-
     def _base(self, state: _Published) -> str:
         return f"{self.name}__base_{state.base_suffix}"
 
@@ -287,7 +287,7 @@ class MergeOnReadTable:
         if "base_suffix" not in stored:
             return None
         rule, batch_column, _ = _read_definition(stored["definition"])
-        if (rule.key, rule.order_by, batch_column) != self._identity:
+        if (rule, batch_column) != (self.rule, self.batch_column):
             raise ValueError(f"{self.name} was written with {rule} in batches of {batch_column}")
         folded, last = (
             None if stored[key] == "None" else int(stored[key])
@@ -364,12 +364,14 @@ class MergeOnReadTable:
         doomed = [(str(batch),) for batch in batches]
         catalog.drop_partitions(self.spark, self._changes(state), [self.batch_column], doomed)
 
-    def _drop_retired_tables(self, state: _Published) -> None:
-        database, name = self.target.database, self.target.name
-        parts = self.spark.sql(f"SHOW TABLES IN {database} LIKE '{name}__base_*|{name}__changes_*'")
-        found = {f"{database}.{row.tableName}".lower() for row in parts.collect()}
-        current = {self._base(state).lower(), self._changes(state).lower()}
-        catalog.drop_tables(self.spark, sorted(found - current))
+    def _drop_parts_except(self, bases: set[str | None], changes: str | None) -> None:
+        """Drop the table's base and changes tables, apart from those with the given suffixes."""
+        database, name = self.target.database, self.target.name.lower()
+        kept = {f"{name}__base_{suffix}" for suffix in bases} | {f"{name}__changes_{changes}"}
+        is_part = re.compile(rf"{name}__(base|changes)_{storage.SUFFIX_PATTERN}").fullmatch
+        listed = self.spark.sql(f"SHOW TABLES IN {database} LIKE '{name}__*'").collect()
+        retired = filter(is_part, {row.tableName.lower() for row in listed} - kept)
+        catalog.drop_tables(self.spark, [f"{database}.{part}" for part in sorted(retired)])
 
 
 def _write_definition(rule: MergeRule, batch_column: str, compression: str) -> str:

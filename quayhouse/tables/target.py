@@ -60,7 +60,7 @@ class Target:
             for partition in storage.subfolders(spark, folder):
                 yield from unused(partition)
 
-        own_name = re.compile(rf".*/{re.escape(self.table)}-[0-9a-f]{{16}}")
+        own_name = re.compile(rf".*/{re.escape(self.table)}-{storage.SUFFIX_PATTERN}")
         kept = []
         for write in filter(own_name.fullmatch, storage.subfolders(spark, self.folder)):
             for folder in unused(write):

@@ -53,6 +53,7 @@ ODD_DOCUMENTS = [
     '[{"id": 911}], []',
     ' [ {"id": 912, "title": 12, "body": true}, {}, {"id": 912, "title": {"a":[1]}} ] ',
     '{"id": "x", "id": 913, "meta": {"id": 5}, "a.b c": 1}',
+    '{"id": 916, "note": 1, "note": "twice"}',
     '{"id": 914, "tags": "plain"}',
     '{"id": 915, "tags": [1, {"a": "b"}, ["c"], true, "1", " Ünï ", "ünï"]}',
 ]
@@ -113,11 +114,12 @@ def _ticks(rng: random.Random) -> list[dict]:
         updated = _moment(rng, day - rng.choice([0, 0, 0, 1, 3]))
         # The third load has no usable row, and some coins occur in a single load.
         coin = None if day == 2 else rng.choice([*[1] * 16, *[2] * 10, *COINS, None, 500 + day])
+        is_dated = rng.random() < 0.9 and coin != 4
         rows.append(
             {
                 "seq": seq,
                 "id": coin,
-                "last_updated": updated if rng.random() < 0.9 and coin != 4 else rng.choice(extremes),
+                "last_updated": updated if is_dated else rng.choice(extremes),
                 "price": _decimal(rng, PRICES, [None, "0", "-1", "9999999999.99999999"]),
                 "volume": _decimal(rng, ["1", "2.5"], [None, "0", "-3", "99999999999999.9999"]),
                 "market_cap": _decimal(rng, ["1000000", "5000000"], [None, "0", "-5", "999999.99"]),
@@ -196,9 +198,8 @@ def _raw_posts(rng: random.Random, number: str, text: str, indent: int | None) -
     def post() -> dict:
         return {name: rng.choice(values) for name, values in choices.items() if rng.random() < 0.9}
 
-    documents = [
-        json.dumps(rng.choice([post(), [post() for _ in range(4)]]), indent=indent) for _ in range(50)
-    ]
+    values = [rng.choice([post(), [post() for _ in range(4)]]) for _ in range(50)]
+    documents = [json.dumps(value, indent=indent) for value in values]
     if indent:
         documents[0] = documents[0].replace("\n", "\r\n")
     return [
@@ -210,10 +211,10 @@ def _raw_posts(rng: random.Random, number: str, text: str, indent: int | None) -
 def _messages(rng: random.Random) -> list[dict]:
     # Each field's usable and unusable values, as JSON text.
     fields = {
-        "id": (["1", "1", "2", "-3", "9223372036854775807"], ['"1"', "1.0", "1e1", "null", "9" * 19]),
+        "id": (["1", "1", "2", "-3", str(2**63 - 1)], ['"1"', "1.0", "1e1", "null", "9" * 19]),
         "last_updated": (
-            ['"2024-01-24T10:00:00Z"', '"2024-01-24T12:00:00+02:00"', '"2024-01-24T06:30:00.5-03:30"'],
-            ['"2024-02-30T10:00:00Z"', '"2024-01-24T10:00:00"', '"2024-01-24T10:00Z"', "1706090400"],
+            [f'"2024-01-24T{at}"' for at in ("10:00:00Z", "12:00:00+02:00", "06:30:00.5-03:30")],
+            ['"2024-02-30T10:00:00Z"', '"2024-01-24T10:00:00"', '"2024-01-24T10:00Z"', "17060904"],
         ),
         "price": (["1.5", "2", "1e-5"], ["0", "-1", '"1.5"', '"NaN"', "1e999", "null", "[1]"]),
         "volume": (["3", "0.5"], ['"3"', "null"]),
@@ -228,7 +229,8 @@ def _messages(rng: random.Random) -> list[dict]:
             if rng.random() < 0.95
         ]
         rng.shuffle(pairs)
-        return rng.choice([*["{%s}"] * 12, " {%s}\n", "{%s}}", "{%s} x", "[{%s}]"]) % ",".join(pairs)
+        frame = rng.choice([*["{%s}"] * 12, " {%s}\n", "{%s}}", "{%s} x", "[{%s}]"])
+        return frame % ",".join(pairs)
 
     rows = [
         {"message_id": n, "payload": text, "received_at": START, "batch_id": rng.choice(BATCHES)}

@@ -9,6 +9,8 @@ import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from quayhouse.registry import Query, equivalent_sql
+
 
 def input_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
@@ -38,6 +40,11 @@ def run_sql(data_dir: str, sql: str) -> list[dict]:
         return connection.sql(sql).to_arrow_table().to_pylist()
 
 
+def stated_rows(data_dir: str, query: Query) -> list[dict]:
+    """The rows that the SQL beside ``query`` gives."""
+    return run_sql(data_dir, equivalent_sql(query))
+
+
 def assert_same_rows(result: DataFrame, expected: list[dict]) -> None:
     """Equal as multisets. Doubles may differ in their last digits; all else is exact."""
     actual = result_rows(result)

@@ -6,8 +6,7 @@ import pytest
 
 from quayhouse.cli import main
 from quayhouse.jobs import queries
-from quayhouse.registry import equivalent_sql
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.support import assert_same_rows, stated_rows, tuples
 
 
 @pytest.fixture
@@ -29,7 +28,7 @@ def test_refresh_from_a_database_to_the_models(spark, run, database_url, awkward
     source = f"--source CRYPTO_TICKS --jdbc-url {database_url} --split-by id seq --ranges 3"
     models = f"--select category_summary --input-table coins={target.name}.coins"
     assert run(f"refresh TARGET {source} {models} {database}") == 0
-    expected = run_sql(awkward_dir, equivalent_sql(queries.refresh_warehouse))
+    expected = stated_rows(awkward_dir, queries.refresh_warehouse)
     assert_same_rows(spark.table(f"{target.name}.category_summary"), expected)
 
 
@@ -38,6 +37,7 @@ def test_loading_and_upkeep(spark, run, sample_dir, tmp_path):
     assert run("withdraw TARGET --batch 7") == 0
     assert run("compact TARGET --through 2") == 0
     assert run("retain TARGET --keep 3") == 0
+    assert run("unused TARGET") == 0
     assert run("snapshot TARGET --batch 4") == 1
     assert run(f"snapshot TARGET --after 5 --batch 8 --output {tmp_path}/out") == 0
     assert set(tuples(spark.read.parquet(f"{tmp_path}/out"), "batch_id")) == {(6,), (8,)}
@@ -49,8 +49,8 @@ def test_loading_and_upkeep(spark, run, sample_dir, tmp_path):
 )
 def test_post_loads(spark, run, tmp_path, target, command):
     (tmp_path / "1.json").write_text('{"id": 4, "title": "hello"}')
-    line = f"{command} TARGET --input {tmp_path}".replace("CHECKPOINT", f"{target.folder}/checkpoint")
-    assert run(line) == 0
+    command = command.replace("CHECKPOINT", f"{target.folder}/checkpoint")
+    assert run(f"{command} TARGET --input {tmp_path}") == 0
     assert tuples(spark.table(target.table), "id", "title") == [(4, "hello")]
 
 

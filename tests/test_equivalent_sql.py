@@ -3,11 +3,11 @@
 import pytest
 
 from quayhouse.registry import all_queries, equivalent_sql
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, stated_rows
 
 STATED = {name: query for name, query in all_queries().items() if equivalent_sql(query)}
 
 
 @pytest.mark.parametrize("query", STATED.values(), ids=STATED)
 def test_query_matches_its_sql(spark, data_dir, query):
-    assert_same_rows(query(spark, data_dir), run_sql(data_dir, equivalent_sql(query)))
+    assert_same_rows(query(spark, data_dir), stated_rows(data_dir, query))

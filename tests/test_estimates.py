@@ -1,6 +1,5 @@
 """Sketches stay within their error bounds, and fitted models beat simple baselines."""
 
-import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -74,28 +73,31 @@ def area_under_curve(scores, labels):
 
 
 def test_bad_tick_scores_hold_up_on_held_out_labels(spark, larger_dir):
-    scored = {row["seq"]: row for row in result_rows(learning.classify_bad_ticks(spark, larger_dir))}
+    result = learning.classify_bad_ticks(spark, larger_dir)
+    scores = dict(tuples(result, "seq", "score"))
     ticks = run_sql(
         larger_dir,
         f"""SELECT seq, is_bad, received_at >= '2024-01-30 00:00:00Z' AS held_out,
             abs(ln(price / quantile_disc(price, 0.5) OVER (PARTITION BY id, day))) AS baseline
         FROM ({PRICED}) LEFT JOIN tick_reviews USING (seq)""",
     )
-    assert {s: row["held_out"] for s, row in scored.items()} == {t["seq"]: t["held_out"] for t in ticks}
-    assert all(0 <= row["score"] <= 1 for row in scored.values())
+    assert tuples(result, "seq", "held_out") == sorted((t["seq"], t["held_out"]) for t in ticks)
+    assert all(0 <= score <= 1 for score in scores.values())
 
     tested = [tick for tick in ticks if tick["held_out"] and tick["is_bad"] is not None]
     labels = np.array([tick["is_bad"] for tick in tested])
-    learnt = area_under_curve([scored[tick["seq"]]["score"] for tick in tested], labels)
+    learnt = area_under_curve([scores[tick["seq"]] for tick in tested], labels)
     assert learnt >= area_under_curve([tick["baseline"] for tick in tested], labels) - 0.01
 
 
 @pytest.mark.parametrize("labels_kept", ["true", "NOT is_bad"])
 def test_a_saved_model_scores_like_the_trained_one(spark, sample_dir, target, labels_kept):
     ticks, labels = read_datasets(spark, sample_dir, "crypto_ticks", "tick_reviews")
-    features, folder = bad_ticks.tick_features(ticks), f"{target.folder}/model"
-    model = bad_ticks.train(features, labels.where(labels_kept), folder)
-    assert_same_rows(bad_ticks.score(features, folder), result_rows(bad_ticks.score(features, model)))
+    features, file = bad_ticks.tick_features(ticks), f"{target.folder}/model.json"
+    model = bad_ticks.BadTickModel.train(features, labels.where(labels_kept))
+    model.save(spark, file)
+    loaded = bad_ticks.BadTickModel.load(spark, file)
+    assert_same_rows(loaded.score(features), result_rows(model.score(features)))
 
 
 def test_forecast_beats_repeating_the_previous_day(spark, larger_dir):

@@ -15,10 +15,10 @@ from quayhouse.operators import skew
 from quayhouse.operators.chains import follow_links
 from quayhouse.operators.keyed import latest_per_key
 from quayhouse.operators.ordered import ordered_slices, rank_by_size, with_lower_median
-from quayhouse.registry import all_queries, equivalent_sql
+from quayhouse.registry import all_queries
 from quayhouse.session import temporary_setting
 from quayhouse.sources.datasets import read_dataset
-from tests.support import assert_same_rows, plan_of, run_sql, tuples
+from tests.support import assert_same_rows, plan_of, stated_rows, tuples
 
 SPLITTING = ["rolling_price_average", "price_in_quote_coin", "price_outliers"]
 
@@ -28,7 +28,7 @@ SPLITTING = ["rolling_price_average", "price_in_quote_coin", "price_outliers"]
 def test_hot_and_ordinary_plans_agree(spark, awkward_dir, name, hot_key_rows):
     query = all_queries()[name]
     with temporary_setting(spark, skew.HOT_KEY_ROWS_SETTING, hot_key_rows):
-        assert_same_rows(query(spark, awkward_dir), run_sql(awkward_dir, equivalent_sql(query)))
+        assert_same_rows(query(spark, awkward_dir), stated_rows(awkward_dir, query))
 
 
 def test_null_can_be_a_hot_key(spark):
@@ -43,7 +43,7 @@ def test_all_keys_are_hot_when_too_many_are_huge(spark):
 
 
 def test_a_group_of_ties_is_ranked_in_many_slices(spark):
-    rows = spark.range(3000).selectExpr("id", "if(id % 10 = 0, 'a', NULL) AS g", "1 + id % 2 AS size")
+    rows = spark.range(3000).selectExpr("id", "if(id % 10 = 0, 1, NULL) g", "1 + id % 2 size")
     with temporary_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
         sizes = ordered_slices(rows, ["g", "size", "id"]).groupBy("slice_no").count()
         ranked = rank_by_size(rows, ["g"], "size", ["id"])

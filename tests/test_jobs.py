@@ -4,20 +4,22 @@ from datetime import date
 
 import pytest
 
+from quayhouse.domain.ticks import BY_EVENT_TIME
 from quayhouse.jobs import incremental_models, posts, queries, tick_history, ticks
 from quayhouse.jobs.refresh import StageFailed, refresh_warehouse
 from quayhouse.market.candles import candle_prices
+from quayhouse.operators.keyed import latest_per_key
 from quayhouse.plans.models import Model
 from quayhouse.plans.project import Project
 from quayhouse.quality.raw_json import quarantine_messages
-from quayhouse.registry import equivalent_sql
 from quayhouse.sources.datasets import read_dataset, split_last_batch
-from quayhouse.tables import MergeOnReadTable
+from quayhouse.tables import MergeOnReadTable, catalog
 from tests.support import (
     Stopped,
     assert_same_rows,
     data_files,
     run_sql,
+    stated_rows,
     stopped_runs,
     stopping_after,
     tuples,
@@ -50,7 +52,7 @@ def test_an_incremental_run_survives_a_stop_and_an_idle_run(spark, awkward_dir,
     files = data_files(target.folder)
     ticks.ingest_new_ticks(spark, source, target)
     assert data_files(target.folder) == files
-    expected = run_sql(awkward_dir, equivalent_sql(queries.ingest_ticks_incremental))
+    expected = stated_rows(awkward_dir, queries.ingest_ticks_incremental)
     assert_same_rows(table.read().drop("market_cap", "received_at"), expected)
 
 
@@ -58,8 +60,18 @@ def test_incremental_runs_continue_a_full_refresh(spark, awkward_dir, source, ta
     ticks.ingest_ticks(spark, split_last_batch(source)[0], target)
     table = ticks.ingest_new_ticks(spark, source, target)
     assert len(MergeOnReadTable.open(spark, target).pending_batches()) == 1
-    expected = run_sql(awkward_dir, equivalent_sql(queries.ingest_ticks))
-    assert_same_rows(table.read().drop("write_count"), expected)
+    expected = stated_rows(awkward_dir, queries.ingest_ticks)
+    assert_same_rows(table.read(), expected)
+
+
+def test_rows_that_lost_to_a_withdrawn_batch_come_back(spark, source, target):
+    table = ticks.start_incremental_ticks(spark, source.limit(0), target)
+    ticks.ingest_new_ticks(spark, source, target)
+    for batch in (40, 41):
+        table.withdraw(batch)
+    never_loaded = source.where("id IS NOT NULL AND batch_id NOT IN (40, 41)")
+    expected = latest_per_key(never_loaded, BY_EVENT_TIME)
+    assert tuples(table.read().drop("write_count")) == tuples(expected)
 
 
 def test_candles_count_a_half_applied_batch_once(spark, awkward_dir, source, target):
@@ -72,7 +84,7 @@ def test_candles_count_a_half_applied_batch_once(spark, awkward_dir, source, tar
 
     assert first_day and first_day < set(table.read().inputFiles())
     candles = table.read().select("id", "tick_day", *candle_prices(), "tick_count", "last_batch_id")
-    assert_same_rows(candles, run_sql(awkward_dir, equivalent_sql(queries.incremental_daily_candles)))
+    assert_same_rows(candles, stated_rows(awkward_dir, queries.incremental_daily_candles))
 
 
 def test_venue_totals_count_a_retried_batch_once(spark, awkward_dir, source, target):
@@ -81,7 +93,7 @@ def test_venue_totals_count_a_retried_batch_once(spark, awkward_dir, source, tar
         incremental_models.update_venue_totals(spark, source, target)
     for _ in range(2):
         totals = incremental_models.update_venue_totals(spark, source, target)
-    expected = run_sql(awkward_dir, equivalent_sql(queries.incremental_venue_totals))
+    expected = stated_rows(awkward_dir, queries.incremental_venue_totals)
     assert_same_rows(totals.read(), expected)
 
 
@@ -114,11 +126,12 @@ def test_post_loads_can_be_stopped_anywhere(spark, target, job):
 
 
 def test_inferred_fields_are_stored_and_a_text_id_spoils_no_other(spark, tmp_path, target):
-    (tmp_path / "posts.jsonl").write_text('{"id": 1, "tags": ["a"]}\r\n{"id": "2", "up": {"n": 3}}\n')
+    lines = '{"id": 1, "tags": ["a"]}\r\n{"id": "2", "up": {"n": 3}}\n'
+    (tmp_path / "posts.jsonl").write_text(lines)
     table = posts.ingest_posts(spark, str(tmp_path), target)
     assert tuples(table.read(), "id", "tags", "up") == [(1, ["a"], None)]
     assert dict(table.read().dtypes)["created_at"] == "timestamp"
-    assert tuples(spark.sql(f"SHOW PARTITIONS {table.name}")) == [("partition_col=default_partition",)]
+    assert catalog.partitions(spark, table.name) == {("default_partition",)}
 
 
 def test_a_typed_rerun_does_not_double_rows(spark, tmp_path, target):
@@ -140,7 +153,8 @@ def test_a_rerun_quarantines_no_message_twice(spark, awkward_dir, target):
 )
 def test_a_refresh_stops_at_the_first_failed_stage(spark, source, target, dropped_column, stage):
     project = Project((Model("_volumes", "SELECT volume FROM {{ ref('ticks') }}"),))
+    incomplete = source.drop(dropped_column)
     with pytest.raises(StageFailed) as failure:
-        refresh_warehouse(spark, source.drop(dropped_column), target, project, model_prefix=target.name)
+        refresh_warehouse(spark, incomplete, target, project, model_prefix=target.name)
     assert failure.value.stage == stage
     assert not spark.catalog.tableExists(f"{target.table}_volumes")

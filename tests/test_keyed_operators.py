@@ -51,7 +51,8 @@ def test_upsert_keeps_the_newest_whole_row(stored, incoming):
 
 
 def test_classification_predicts_the_upsert(stored, incoming):
-    kinds = [kind for _, kind in tuples(classify_changes(stored, incoming, RULE), "key", "change_kind")]
+    classified = classify_changes(stored, incoming, RULE)
+    kinds = [kind for _, kind in tuples(classified, "key", "change_kind")]
     assert kinds == ["insert", "update", "stale", "update", "insert", "stale", "update"]
 
 
@@ -101,8 +102,9 @@ def test_unusable_rules_are_refused(stored):
 
 def test_known_values_survive_nulls_in_any_order_of_loads(stored, incoming):
     for first, second in [(stored, incoming), (incoming, stored)]:
-        known = last_known_values(second, RULE, ["value"], last_known_values(first, RULE, ["value"]))
-        assert dict(tuples(known.where("key IN (2, 7)"), "key", "value.value")) == {2: "newer", 7: "a"}
+        earlier = last_known_values(first, RULE, ["value"])
+        known = last_known_values(second, RULE, ["value"], earlier).where("key IN (2, 7)")
+        assert tuples(known, "key", "value.value") == [(2, "newer"), (7, "a")]
 
 
 def test_one_load_time_for_all_rows(spark):

@@ -79,9 +79,9 @@ def test_stopped_cleaning_loses_nothing_and_frees_old_versions_in_the_end(spark,
 
 def test_folded_batches_cannot_be_read_rewritten_or_withdrawn(table, rows):
     table.compact(2)
-    for use in (lambda: table.snapshot(1), lambda: table.append(rows((9, 9, 2))), lambda: table.withdraw(2)):
+    for use, batch in [(table.snapshot, 1), (table.append, rows((9, 9, 2))), (table.withdraw, 2)]:
         with pytest.raises(HistoryExpired):
-            use()
+            use(batch)
 
 
 def test_a_withdrawn_batch_is_as_if_never_loaded(table):
@@ -94,6 +94,7 @@ def test_sums_are_counted_once_through_retries_and_compaction(spark, target, row
     table = MergeOnReadTable(spark, target, MergeRule(("url",), combine={"time": "sum"}))
     table.append(rows(*LOADS))
     table.append(rows(*LOADS[4:]))
+    table.clean()
     for _ in stopped_runs(spark, lambda: table.compact(2)):
         assert tuples(table.read(), "url", "time") == [(1, 10), (2, 45), (3, 20)]
     assert tuples(table.read(), "url", "time") == [(1, 10), (2, 45), (3, 20)]
@@ -112,6 +113,7 @@ def test_a_stopped_refresh_shows_the_old_table_or_the_new_one(spark, table):
     for _ in stopped_runs(spark, lambda: table.overwrite(narrower)):
         assert tuples(table.read()) in (SNAPSHOTS[3], [(9, 9)])
     assert [tuples(spark.table(name)) for name in table.names] == [[(9, 9)]] * 3
+    table.clean()
     assert spark.sql(f"SHOW TABLES LIKE '{table.target.name}__*'").count() == 1
 
 
@@ -128,6 +130,11 @@ def test_an_append_does_not_take_over_another_table(spark, target, rows):
         MergeOnReadTable(spark, target, MergeRule(("url",), ("time",))).append(rows(*LOADS))
 
 
+def test_a_table_refuses_another_merge_rule(spark, target, table, rows):
+    with pytest.raises(ValueError, match="was written with"):
+        MergeOnReadTable(spark, target, MergeRule(("time",))).append(rows((4, 1, 4)))
+
+
 def test_concurrent_readers_only_see_complete_snapshots(spark, target, rows):
     table = MergeOnReadTable(spark, target, MergeRule(("url",), ("time",)))
     table.overwrite(rows(*LOADS[:2]))

@@ -77,5 +77,6 @@ def test_the_bundled_project_builds_and_warns_of_unlisted_coins(spark, data_dir)
     log = run_model_project(spark, data_dir)
     built = tuples(log.where("step LIKE 'build%' AND status = 'ok'"), "model")
     assert built == sorted((model.name,) for model in Project.bundled().models)
-    (unlisted,) = run_sql(data_dir, "SELECT count(DISTINCT id) AS n FROM crypto_ticks ANTI JOIN coins USING (id)")
+    orphans = "SELECT count(DISTINCT id) AS n FROM crypto_ticks ANTI JOIN coins USING (id)"
+    (unlisted,) = run_sql(data_dir, orphans)
     assert tuples(log.where("step = 'relationship(id)'"), "violations") == [(unlisted["n"],)]

@@ -9,12 +9,11 @@ from pyspark.errors import StreamingQueryException
 
 from quayhouse.domain.ticks import FEED_SCHEMA
 from quayhouse.market.candles import candle_prices
-from quayhouse.registry import equivalent_sql
 from quayhouse.sources.datasets import read_dataset, stream_parquet
 from quayhouse.sources.replay import LoadReplay
 from quayhouse.streaming import aggregates, alerts, ingest, queries
 from quayhouse.streaming.runner import StreamRun
-from tests.support import Stopped, assert_same_rows, run_sql, tuples
+from tests.support import Stopped, assert_same_rows, run_sql, stated_rows, tuples
 from tests.test_price_alerts import sequential_alerts
 
 
@@ -55,14 +54,16 @@ def test_candles_count_torn_and_replayed_input_once(spark, awkward_dir, landing,
     job = aggregates.maintain_minute_candles
     table = feed_in_random_pieces(spark, awkward_dir, landing, job, target, run)
     assert (table.folded_through(), table.pending_batches()) == (1, [2])
-    result = table.read().select("id", "minute_start", *candle_prices(), "tick_count", "total_volume")
-    assert_same_rows(result, run_sql(awkward_dir, equivalent_sql(queries.stream_minute_candles)))
+    counts = ["tick_count", "total_volume"]
+    result = table.read().select("id", "minute_start", *candle_prices(), *counts)
+    assert_same_rows(result, stated_rows(awkward_dir, queries.stream_minute_candles))
 
 
 def test_rows_seen_ignores_replayed_input(spark, awkward_dir, landing, target, run):
-    table = feed_in_random_pieces(spark, awkward_dir, landing, ingest.ingest_tick_stream, target, run)
+    job = ingest.ingest_tick_stream
+    table = feed_in_random_pieces(spark, awkward_dir, landing, job, target, run)
     result = table.read().drop("market_cap", "received_at", "micro_batch")
-    assert_same_rows(result, run_sql(awkward_dir, equivalent_sql(queries.stream_ingest_restart)))
+    assert_same_rows(result, stated_rows(awkward_dir, queries.stream_ingest_restart))
     rejects = spark.table(f"{table.name}_rejected").drop("micro_batch", "rejected_in")
     assert_same_rows(rejects, run_sql(awkward_dir, "SELECT * FROM crypto_ticks WHERE id IS NULL"))
 
@@ -74,10 +75,20 @@ def test_each_tick_is_routed_once_across_replays(spark, awkward_dir, target, run
         timely, late = run_twice(ingest.route_late_ticks, replay.stream(), target, run)
     usable = "SELECT DISTINCT * FROM crypto_ticks WHERE id IS NOT NULL AND last_updated IS NOT NULL"
     assert_same_rows(timely.read().union(late.read()).drop("cutoff"), run_sql(awkward_dir, usable))
-    expected = run_sql(awkward_dir, equivalent_sql(queries.stream_late_ticks))
+    expected = stated_rows(awkward_dir, queries.stream_late_ticks)
     assert_same_rows(late.read().select(*expected[0]), expected)
 
 
+def test_routing_refuses_a_load_that_comes_in_pieces(spark, awkward_dir, landing, target, run):
+    ticks = pq.read_table(f"{awkward_dir}/crypto_ticks.parquet")
+    stream = stream_parquet(spark, str(landing), FEED_SCHEMA)
+    pq.write_table(ticks[:500], landing / "first.parquet")
+    ingest.route_late_ticks(stream, target, run)
+    pq.write_table(ticks[500:], landing / "second.parquet")
+    with pytest.raises(StreamingQueryException, match="came after load"):
+        ingest.route_late_ticks(stream, target, run)
+
+
 def test_no_alert_is_stored_twice_across_replays(spark, awkward_dir, target, run):
     replay = LoadReplay(read_dataset(spark, awkward_dir, "crypto_ticks"))
     for share in (0.2, 0.5, 1):
