@@ -53,7 +53,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    session = spark or build_session(f"quayhouse {args.command}", settings=dict(args.conf))
+    # The scratch tables of a ready-made query should not outlive it in the metastore.
+    session = spark or build_session(
+        f"quayhouse {args.command}", metastore=args.run is not _query, settings=dict(args.conf)
+    )
     try:
         args.run(session, args)
     except Exception:
@@ -73,7 +76,8 @@ def _preview(spark: SparkSession, args: Arguments) -> None:
 
 def _ingest_ticks(spark: SparkSession, args: Arguments) -> None:
     """Replace a keyed table by the latest row per key of a source."""
-    ticks.ingest_ticks(spark, _source(spark, args), _target(args), _rule(args))
+    source = _source(spark, args)
+    ticks.ingest_ticks(spark, source, _target(args), _rule(args), buckets=args.buckets)
 
 
 def _ingest_posts(spark: SparkSession, args: Arguments) -> None:
@@ -98,7 +102,9 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Load the ticks, validate them and rebuild the SQL models."""
     source, target, tables = _source(spark, args), _target(args), dict(args.input_table)
-    refresh.refresh_warehouse(spark, source, target, _project(args), tables, rule=_rule(args))
+    refresh.refresh_warehouse(
+        spark, source, target, _project(args), tables, rule=_rule(args), buckets=args.buckets
+    )
 
 
 def _run_models(spark: SparkSession, args: Arguments) -> None:
@@ -159,7 +165,7 @@ def _snapshot(spark: SparkSession, args: Arguments) -> None:
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
-    sink = _target(args), StreamRun(args.checkpoint, args.interval)
+    sink = _target(args), _stream_run(args)
     if args.command in _FOLDER_STREAMS:
         _FOLDER_STREAMS[args.command](spark, args.input, *sink)
     else:
@@ -168,9 +174,8 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 def _stream_turnover(spark: SparkSession, args: Arguments) -> None:
     """Keep turnover per coin category over a sliding hour."""
-    stream = stream_parquet(spark, args.input, FEED_SCHEMA)
-    run = StreamRun(args.checkpoint, args.interval)
-    aggregates.maintain_category_turnover(stream, spark.table(args.coins), _target(args), run)
+    stream, coins = stream_parquet(spark, args.input, FEED_SCHEMA), spark.table(args.coins)
+    aggregates.maintain_category_turnover(stream, coins, _target(args), _stream_run(args))
 
 
 def _source(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -195,6 +200,10 @@ def _rule(args: Arguments) -> MergeRule:
     return MergeRule(tuple(args.key), tuple(args.order_by))
 
 
+def _stream_run(args: Arguments) -> StreamRun:
+    return StreamRun(args.checkpoint, args.interval, buckets=args.buckets)
+
+
 def _project(args: Arguments) -> Project:
     project = Project.load(args.project) if args.project else Project.bundled()
     return project.needed_for(*args.select) if args.select else project
@@ -230,7 +239,9 @@ _HOME = {
     "--database": {"default": "default"},
 }
 _TARGET = {"--table": {"required": True, "help": "the name in the catalog"}, **_HOME}
+_BUCKETS = {"--buckets": {"type": int, "help": "bucket a large keyed table, to merge it faster"}}
 _RULE = {
+    **_BUCKETS,
     "--key": {**_COLUMNS, "default": BY_EVENT_TIME.key},
     "--order-by": {**_COLUMNS, "default": BY_EVENT_TIME.order_by, "help": "the greatest row wins"},
 }
@@ -248,6 +259,7 @@ _PROJECT = {
 _STREAM = {
     **_INPUT,
     **_TARGET,
+    **_BUCKETS,
     "--checkpoint": {"required": True},
     "--interval": {"help": "such as '30 seconds'; without it the job ends when it has caught up"},
 }

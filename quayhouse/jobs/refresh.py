@@ -34,6 +34,7 @@ def refresh_warehouse(
     tables: Mapping[str, str] | None = None,
     *,
     rule: MergeRule = BY_EVENT_TIME,
+    buckets: int | None = None,
     required: StructType = REQUIRED_SCHEMA,
     model_prefix: str = "",
 ) -> ProjectRun:
@@ -44,7 +45,7 @@ def refresh_warehouse(
     folder. All names stay readable throughout.
     """
     with _stage("load"):
-        ticks = ingest_ticks(spark, source, target, rule, drop_first=False)
+        ticks = ingest_ticks(spark, source, target, rule, buckets=buckets, drop_first=False)
     with _stage("validate"):
         require_valid(ticks.read(), required, rule.key)
     with _stage("models"):

@@ -36,6 +36,7 @@ def ingest_ticks(
     target: Target,
     rule: MergeRule = BY_EVENT_TIME,
     *,
+    buckets: int | None = None,
     drop_first: bool = True,
     audit: Callable[[DataFrame], None] | None = None,
 ) -> MergeOnReadTable:
@@ -47,7 +48,7 @@ def ingest_ticks(
     ``_rt`` names are then dropped and registered anew; without ``drop_first`` they are
     switched in place, which readers do not notice.
     """
-    table = MergeOnReadTable(spark, target, rule)
+    table = MergeOnReadTable(spark, target, rule, buckets=buckets)
     keyed = set_aside_null_keys(spark, read_source(spark, source), rule.key, target)
     staged = table.stage(keyed)
     if audit is not None:

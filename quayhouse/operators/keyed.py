@@ -15,7 +15,12 @@ from quayhouse.functions.text import identifier
 from quayhouse.operators.columns import require_keys
 from quayhouse.operators.schema import conform, evolve_schema
 
-_COMBINERS = ("min", "max", "sum")
+# The aggregates that can combine a column, and the same for just two values.
+_PAIRWISE = {
+    "min": "least({a}, {b})",
+    "max": "greatest({a}, {b})",
+    "sum": "coalesce({a} + {b}, {a}, {b})",
+}
 
 
 @dataclass(frozen=True)
@@ -35,8 +40,8 @@ class MergeRule:
     def __post_init__(self) -> None:
         if not self.key or isinstance(self.key, str) or isinstance(self.order_by, str):
             raise ValueError("key and order_by must be tuples of names, and key cannot be empty")
-        if unknown := set(self.combine.values()) - set(_COMBINERS):
-            raise ValueError(f"Cannot combine by {sorted(unknown)}; use one of {_COMBINERS}")
+        if unknown := set(self.combine.values()) - set(_PAIRWISE):
+            raise ValueError(f"Cannot combine by {sorted(unknown)}; use one of {list(_PAIRWISE)}")
 
     def within(self, *columns: str) -> "MergeRule":
         """The same rule, applied separately within each value of ``columns``."""
@@ -51,35 +56,14 @@ class MergeRule:
 
         DataFrames and catalog views are both built from this, so they cannot disagree.
         """
-        fields = {column.name.lower(): column for column in schema}
-        named = [*self.key, *self.order_by, *self.combine]
-        if missing := [name for name in named if name.lower() not in fields]:
-            raise ValueError(f"The merge rule needs columns that the rows lack: {missing}")
-
-        aggregates = []
-        for name, combiner in self.combine.items():
-            value = f"{combiner}({identifier(name)})"
-            if combiner == "sum":
-                value = f"CAST({value} AS {fields[name.lower()].dataType.simpleString()})"
-            aggregates.append(f"{value} AS {identifier(name)}")
-
-        settled = {name.lower() for name in (*self.key, *self.combine)}
-        ranked = dict.fromkeys([*map(str.lower, self.order_by), *fields])
-        contested = [fields[name] for name in ranked if name not in settled]
-        if contested:
-            values = [identifier(column.name) for column in contested]
-            ranks = [
-                value if _is_orderable(column.dataType) else f"to_json({value})"
-                for column, value in zip(contested, values, strict=True)
-            ]
-            row, rank = f"struct({', '.join(values)})", f"struct({', '.join(ranks)})"
+        row, rank, projection = self._contest(schema)
+        aggregates = [
+            _as_column(f"{combiner}({identifier(name)})", name, combiner, schema)
+            for name, combiner in self.combine.items()
+        ]
+        if row is not None:
             winner = f"max({row})" if row == rank else f"max_by({row}, {rank})"
             aggregates.append(f"{winner} AS _winner")
-
-        projection = [
-            identifier(column.name) if name in settled else f"_winner.{identifier(column.name)}"
-            for name, column in fields.items()
-        ]
         return aggregates, projection
 
     def select_from(self, source: str, schema: StructType) -> str:
@@ -91,6 +75,49 @@ class MergeRule:
             f"SELECT {', '.join(key + aggregates)} FROM ({source}) GROUP BY {', '.join(key)})"
         )
 
+    def select_from_join(self, first: str, second: str, schema: StructType) -> str:
+        """A SELECT that merges two SQL queries with one row per key each.
+
+        Unlike an aggregate over their union, the join does not shuffle a side that is bucketed.
+        """
+        row, rank, projection = self._contest(schema)
+        key = [identifier(name) for name in self.key]
+        offered, merged = [*key, *map(identifier, self.combine)], list(key)
+        for name, combiner in self.combine.items():
+            pair = _PAIRWISE[combiner].format(a=f"a.{identifier(name)}", b=f"b.{identifier(name)}")
+            merged.append(_as_column(pair, name, combiner, schema))
+        if row is not None:
+            offered += [f"{row} AS _row", f"{rank} AS _rank"]
+            merged.append("if(a._rank IS NULL OR b._rank > a._rank, b._row, a._row) AS _winner")
+        a, b = (f"(SELECT {', '.join(offered)} FROM ({side}))" for side in (first, second))
+        return (
+            f"SELECT {', '.join(projection)} FROM ("
+            f"SELECT {', '.join(merged)} FROM {a} a FULL JOIN {b} b USING ({', '.join(key)}))"
+        )
+
+    def _contest(self, schema: StructType) -> tuple[str | None, str | None, list[str]]:
+        """SQL for the part of a row that is kept whole, for its rank, and for unpacking it."""
+        fields = {column.name.lower(): column for column in schema}
+        named = [*self.key, *self.order_by, *self.combine]
+        if missing := [name for name in named if name.lower() not in fields]:
+            raise ValueError(f"The merge rule needs columns that the rows lack: {missing}")
+
+        settled = {name.lower() for name in (*self.key, *self.combine)}
+        projection = [
+            identifier(column.name) if name in settled else f"_winner.{identifier(column.name)}"
+            for name, column in fields.items()
+        ]
+        ranked = dict.fromkeys([*map(str.lower, self.order_by), *fields])
+        contested = {
+            identifier(fields[name].name): fields[name].dataType
+            for name in ranked
+            if name not in settled
+        }
+        if not contested:
+            return None, None, projection
+        ranks = [c if _is_orderable(kind) else f"to_json({c})" for c, kind in contested.items()]
+        return f"struct({', '.join(contested)})", f"struct({', '.join(ranks)})", projection
+
 
 def merge_versions(rows: DataFrame, rule: MergeRule) -> DataFrame:
     """One row per key under ``rule``, treating null as a key like any other."""
@@ -167,6 +194,14 @@ def last_known_values(
     return merge_versions(versions, MergeRule(rule.key, combine=dict.fromkeys(columns, "max")))
 
 
+def _as_column(value: str, name: str, combiner: str, schema: StructType) -> str:
+    """``value`` under the column's name. A sum is cast back, or every merge would widen it."""
+    if combiner == "sum":
+        (column,) = [column for column in schema if column.name.lower() == name.lower()]
+        value = f"CAST({value} AS {column.dataType.simpleString()})"
+    return f"{value} AS {identifier(name)}"
+
+
 def _is_orderable(data_type: DataType) -> bool:
     if isinstance(data_type, StructType):
         return all(_is_orderable(member.dataType) for member in data_type)

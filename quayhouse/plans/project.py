@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from graphlib import TopologicalSorter
+from importlib import resources
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,7 +61,8 @@ class Project:
     @classmethod
     def bundled(cls) -> "Project":
         """The project that comes with the library. It reads ticks, posts, coins and venues."""
-        return cls.load(Path(__file__).with_name("warehouse"))
+        with resources.as_file(resources.files(__package__) / "warehouse") as folder:
+            return cls.load(folder)
 
     def in_build_order(self) -> list[Model]:
         """The models, each after all that it reads. A cycle raises ``graphlib.CycleError``."""

@@ -3,7 +3,7 @@
 import importlib
 import inspect
 from collections.abc import Callable
-from pathlib import Path
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,5 +35,5 @@ def all_queries() -> dict[str, Query]:
 
 def equivalent_sql(query: Query) -> str | None:
     """The DuckDB statement in ``sql/`` that gives the same rows, if SQL can state them."""
-    file = Path(inspect.getfile(query)).with_name("sql") / f"{query.__name__}.sql"
-    return file.read_text("utf-8") if file.exists() else None
+    file = resources.files(inspect.getmodule(query).__package__) / "sql" / f"{query.__name__}.sql"
+    return file.read_text("utf-8") if file.is_file() else None

@@ -76,6 +76,11 @@ def discard(spark: SparkSession, folder: str, part: str = "") -> bool:
     return True
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` as an absolute path that names its file system."""
+    return _resolve(spark, location)[1].toString()
+
+
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """Full paths of the folders directly inside ``folder``, in name order."""
     file_system, path = _resolve(spark, folder)

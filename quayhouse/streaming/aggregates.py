@@ -15,7 +15,7 @@ from quayhouse.functions.time import HOUR, MINUTE, floor_time, shift
 from quayhouse.market.candles import candle_rule, candles
 from quayhouse.market.reports import with_category
 from quayhouse.operators.keyed import MergeRule
-from quayhouse.streaming.runner import StreamRun, keyed_table
+from quayhouse.streaming.runner import StreamRun
 from quayhouse.tables import AppendOnceTable, MergeOnReadTable, Target
 
 
@@ -59,7 +59,7 @@ def _maintain(
     summarize: Callable[[DataFrame], DataFrame],
 ) -> MergeOnReadTable:
     spark = stream.sparkSession
-    table = keyed_table(spark, target, rule)
+    table = run.keyed_table(spark, target, rule)
     counted = AppendOnceTable(spark, target.sibling("ticks"), "seq")
 
     def write(rows: DataFrame, number: int) -> None:

@@ -23,7 +23,7 @@ from quayhouse.operators.ordered import ordered_slices
 from quayhouse.operators.skew import hot_key_condition
 from quayhouse.storage import materialize
 from quayhouse.streaming import anchors
-from quayhouse.streaming.runner import MICRO_BATCH, StreamRun, is_written, keyed_table, numbered
+from quayhouse.streaming.runner import MICRO_BATCH, StreamRun, is_written, numbered
 from quayhouse.tables import CopyOnWriteTable, Target
 
 # The helper travels with the tasks, so executors need no copy of this package.
@@ -45,7 +45,7 @@ def raise_price_alerts(
         raise ValueError("The threshold must lie between 0 and 1")
     spark = stream.sparkSession
     alerts = CopyOnWriteTable(spark, target, (MICRO_BATCH,), cluster_writes=False)
-    states = keyed_table(spark, target.sibling("anchors"), MergeRule(("id",)))
+    states = run.keyed_table(spark, target.sibling("anchors"), MergeRule(("id",)))
 
     def write(rows: DataFrame, number: int) -> None:
         if is_written(states, number):

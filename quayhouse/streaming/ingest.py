@@ -12,7 +12,7 @@ from quayhouse.operators.columns import drop_null_keys
 from quayhouse.operators.keyed import MergeRule
 from quayhouse.sources.datasets import stream_parquet
 from quayhouse.sources.json_files import stream_json_files
-from quayhouse.streaming.runner import MICRO_BATCH, StreamRun, is_written, keyed_table, numbered
+from quayhouse.streaming.runner import MICRO_BATCH, StreamRun, is_written, numbered
 from quayhouse.tables import AppendOnceTable, CopyOnWriteTable, MergeOnReadTable, Target, catalog
 from quayhouse.tables.rejects import set_aside_null_keys
 
@@ -27,7 +27,7 @@ def ingest_feed(
 def ingest_messages(messages: DataFrame, target: Target, run: StreamRun) -> MergeOnReadTable:
     """Keep the latest good tick per coin. Bad messages go to ``<name>_quarantine``, each once."""
     spark = messages.sparkSession
-    table = keyed_table(spark, target, feed.BY_EVENT_TIME)
+    table = run.keyed_table(spark, target, feed.BY_EVENT_TIME)
     quarantine = AppendOnceTable(spark, target.sibling("quarantine"), "message_id")
 
     def write(parsed: DataFrame, number: int) -> None:
@@ -46,7 +46,8 @@ def ingest_messages(messages: DataFrame, target: Target, run: StreamRun) -> Merg
 def ingest_tick_stream(stream: DataFrame, target: Target, run: StreamRun) -> MergeOnReadTable:
     """Keep the latest tick per coin, with ``rows_seen``: how many rows the coin has had."""
     spark = stream.sparkSession
-    table = keyed_table(spark, target, replace(ticks.BY_EVENT_TIME, combine={"rows_seen": "sum"}))
+    counting = replace(ticks.BY_EVENT_TIME, combine={"rows_seen": "sum"})
+    table = run.keyed_table(spark, target, counting)
 
     def write(rows: DataFrame, number: int) -> None:
         if is_written(table, number):
@@ -117,7 +118,7 @@ def ingest_post_files(
     Files are named ``<file_id>.json``, and the greatest ``file_id`` wins whatever the order of
     arrival. A file without such a number loses to all that have one. Broken files give nothing.
     """
-    table = keyed_table(spark, target, MergeRule(posts.KEY, ("file_id", *posts.CONTENT)))
+    table = run.keyed_table(spark, target, MergeRule(posts.KEY, ("file_id", *posts.CONTENT)))
     file_id = F.substring_index("_metadata.file_name", ".", 1).try_cast("bigint")
     landed = stream_json_files(spark, landing_folder, posts.DECLARED_SCHEMA).select(
         "id", F.col("userId").alias("userid"), "title", "body", file_id.alias("file_id")

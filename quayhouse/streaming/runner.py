@@ -31,15 +31,20 @@ class StreamRun:
 
     Without an ``interval``, such as ``"30 seconds"``, the job takes the input that is there and
     returns; with one it keeps running. Its keyed table is compacted whenever ``compact_every``
-    micro-batches are pending. ``after_write`` is called with each micro-batch's number between
-    writing and checkpointing it.
+    micro-batches are pending, into ``buckets`` if given. ``after_write`` is called with each
+    micro-batch's number between writing and checkpointing it.
     """
 
     checkpoint: str
     interval: str | None = None
     compact_every: int = 16
+    buckets: int | None = None
     after_write: Callable[[int], None] | None = None
 
+    def keyed_table(self, spark: SparkSession, target: Target, rule: MergeRule) -> MergeOnReadTable:
+        """A merge-on-read table whose batches are this stream's micro-batches."""
+        return MergeOnReadTable(spark, target, rule, MICRO_BATCH, buckets=self.buckets)
+
     def process(
         self, stream: DataFrame, target: Target, write: Callable[[DataFrame, int], None]
     ) -> None:
@@ -80,11 +85,6 @@ class StreamRun:
             table.compact()
 
 
-def keyed_table(spark: SparkSession, target: Target, rule: MergeRule) -> MergeOnReadTable:
-    """A merge-on-read table whose batches are micro-batches."""
-    return MergeOnReadTable(spark, target, rule, batch_column=MICRO_BATCH)
-
-
 def is_written(table: MergeOnReadTable, number: int) -> bool:
     """Whether micro-batch ``number`` has been published, so that seeing it again is a replay."""
     last = table.last_batch()

@@ -30,18 +30,26 @@ def kind_of(spark: SparkSession, name: str) -> str | None:
     return spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
 
 
+def describe(spark: SparkSession, name: str) -> dict[str, str]:
+    """The labelled facts of a catalog entry, such as ``Location`` and ``Provider``."""
+    return {label: value for label, value, _ in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+
+
 def create_table(
     spark: SparkSession,
     name: str,
     folder: str,
     schema: StructType,
     partition_by: Sequence[str] = (),
+    bucket_by: Sequence[str] = (),
+    buckets: int | None = None,
 ) -> None:
     """Create an external Parquet table. A partitioned one starts without partitions."""
-    partitioning = ", ".join(map(identifier, partition_by))
+    partitioning, bucketing = (", ".join(map(identifier, by)) for by in (partition_by, bucket_by))
     spark.sql(
         f"CREATE TABLE {name} ({_column_list(schema)}) USING parquet "
         + (f"PARTITIONED BY ({partitioning}) " if partition_by else "")
+        + (f"CLUSTERED BY ({bucketing}) INTO {buckets:d} BUCKETS " if buckets else "")
         + f"LOCATION {literal(folder)}"
     )
 
@@ -58,6 +66,7 @@ def register_table(
     An unpartitioned table that keeps its columns switches in one atomic statement. Otherwise
     the new entry is completed under another name first, so it is never seen half filled.
     """
+    folder = storage.qualified(spark, folder)
     schema = schema or spark.read.parquet(folder).schema
     kind = kind_of(spark, name)
     _refuse_managed(name, kind)
@@ -194,7 +203,7 @@ def _refuse_managed(name: str, kind: str | None) -> None:
 
 
 def _is_flat_table_of(spark: SparkSession, name: str, schema: StructType) -> bool:
-    described = {label: value for label, value, _ in spark.sql(f"DESC EXTENDED {name}").collect()}
+    described = describe(spark, name)
     return (
         described.get("Provider", "").lower() == "parquet"
         and "# Partition Information" not in described

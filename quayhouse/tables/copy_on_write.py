@@ -46,15 +46,18 @@ class CopyOnWriteTable:
         """The table, read by its catalog name."""
         return self.spark.table(self.name)
 
-    def overwrite(self, rows: DataFrame, parallelism: int | None = None) -> str:
-        """Replace the table's schema and rows, and return the folder that now holds them.
+    def location(self) -> str:
+        """The folder of the last ``overwrite``. It holds all rows until a partition is replaced."""
+        return catalog.describe(self.spark, self.name)["Location"]
+
+    def overwrite(self, rows: DataFrame, parallelism: int | None = None) -> None:
+        """Replace the table's schema and rows.
 
         ``parallelism`` fixes the number of writing tasks; by default it follows the data.
         """
         arranged = rows.repartition(parallelism) if parallelism else self._clustered(rows)
         folder = self._write(arranged)
         catalog.register_table(self.spark, self.name, folder, rows.schema, self.partition_by)
-        return folder
 
     def insert(self, rows: DataFrame) -> None:
         """Append ``rows`` as new files, without looking up keys or touching earlier files."""

@@ -57,6 +57,9 @@ class MergeOnReadTable:
     ``<name>`` merge in the pending changes. The views spell out which base and which batches
     they cover, so a query keeps the snapshot it started with while loads and compactions go
     on. A load costs only its own size. One writer at a time is assumed.
+
+    For a large table, set ``buckets``. The base is then bucketed by key, and reads and
+    compactions shuffle only the pending changes.
     """
 
     spark: SparkSession
@@ -64,6 +67,7 @@ class MergeOnReadTable:
     rule: MergeRule
     batch_column: str = "batch_id"
     compression: str = "snappy"
+    buckets: int | None = None
 
     @classmethod
     def open(
@@ -71,7 +75,7 @@ class MergeOnReadTable:
     ) -> "MergeOnReadTable":
         """A published table, with the merge rule and settings that it was last written with."""
         if definition := catalog.properties(spark, target.table).get("definition"):
-            return cls(spark, target, *_read_definition(definition))
+            return cls(spark, target, **_read_definition(definition))
         if rule_if_new is None:
             raise LookupError(f"{target.table} is not a merge-on-read table in this catalog")
         return cls(spark, target, rule_if_new)
@@ -151,7 +155,9 @@ class MergeOnReadTable:
         """First half of a full refresh: write one row per key where no reader looks."""
         has_batches = self.batch_column.lower() in map(str.lower, rows.columns)
         base = latest_per_key(rows, self._rule if has_batches else self.rule)
-        staged = StagedBase(self._write(base), base.schema)
+        if self.buckets:
+            base = base.repartition(self.buckets, *self.rule.key)
+        staged = StagedBase(self._write_base(base), base.schema)
         if not has_batches:
             return staged
         newest = staged.read(self.spark).agg(F.max(self.batch_column)).first()[0]
@@ -224,7 +230,7 @@ class MergeOnReadTable:
             return
         cut = state.last_batch if through_batch is None else min(through_batch, state.last_batch)
         base = self.spark.sql(self._snapshot_sql(state, cut))
-        suffix = self._register_base(StagedBase(self._write(base), base.schema, cut))
+        suffix = self._register_base(StagedBase(self._write_base(base), base.schema, cut))
         self._show(replace(state, base_suffix=suffix, folded_through=cut))
 
     def clean(self) -> list[str]:
@@ -286,9 +292,9 @@ class MergeOnReadTable:
         stored = catalog.properties(self.spark, self.name)
         if "base_suffix" not in stored:
             return None
-        rule, batch_column, _ = _read_definition(stored["definition"])
-        if (rule, batch_column) != (self.rule, self.batch_column):
-            raise ValueError(f"{self.name} was written with {rule} in batches of {batch_column}")
+        written_with = _read_definition(stored["definition"])
+        if replace(self, **written_with) != self:
+            raise ValueError(f"{self.name} was written with {written_with}")
         folded, last = (
             None if stored[key] == "None" else int(stored[key])
             for key in ("folded_through", "last_batch")
@@ -307,7 +313,7 @@ class MergeOnReadTable:
         catalog.publish_view(self.spark, real_time, current)
         catalog.publish_view(self.spark, read_optimized, f"SELECT * FROM {self._base(state)}")
         catalog.publish_view(self.spark, name, current)
-        definition = _write_definition(self.rule, self.batch_column, self.compression)
+        definition = _write_definition(self)
         catalog.set_properties(self.spark, name, definition=definition, **asdict(state))
 
     def _snapshot_sql(self, state: _Published, as_of: int | None) -> str:
@@ -315,8 +321,13 @@ class MergeOnReadTable:
         base = f"SELECT {_column_list(schema)} FROM {self._base(state)}"
         if as_of == state.folded_through:
             return base
-        versions = f"{base} UNION ALL {self._changes_sql(state, schema, as_of)}"
-        return self._rule.select_from(versions, schema)
+        rule, changes = self._rule, self._changes_sql(state, schema, as_of)
+        if not self.buckets:
+            return rule.select_from(f"{base} UNION ALL {changes}", schema)
+        # Left to itself, Spark reshuffles the base if there are more partitions than buckets.
+        key = ", ".join(map(identifier, rule.key))
+        aligned = f"SELECT /*+ REPARTITION({self.buckets:d}, {key}) */ * FROM ({changes})"
+        return rule.select_from_join(base, rule.select_from(aligned, schema), schema)
 
     def _changes_sql(self, state: _Published, schema: StructType, as_of: int | None) -> str:
         if as_of == state.folded_through:
@@ -354,10 +365,23 @@ class MergeOnReadTable:
         rows.write.parquet(folder, "append", list(partition_by) or None, self.compression)
         return folder
 
+    def _write_base(self, rows: DataFrame) -> str:
+        if not self.buckets:
+            return self._write(rows)
+        # Spark writes bucket files only through a table, which is not needed afterwards.
+        folder = self.target.new_folder(self.spark)
+        carrier = f"{self.name}__base_{storage.unique_suffix()}"
+        writer = rows.write.bucketBy(self.buckets, *self.rule.key)
+        writer.saveAsTable(carrier, "parquet", path=folder, compression=self.compression)
+        catalog.drop(self.spark, carrier)
+        return folder
+
     def _register_base(self, staged: StagedBase) -> str:
         suffix = storage.unique_suffix()
         name = f"{self.name}__base_{suffix}"
-        catalog.create_table(self.spark, name, staged.folder, staged.schema)
+        catalog.create_table(
+            self.spark, name, staged.folder, staged.schema, (), self.rule.key, self.buckets
+        )
         return suffix
 
     def _drop_batches(self, state: _Published, batches: set[int]) -> None:
@@ -374,15 +398,21 @@ class MergeOnReadTable:
         catalog.drop_tables(self.spark, [f"{database}.{part}" for part in sorted(retired)])
 
 
-def _write_definition(rule: MergeRule, batch_column: str, compression: str) -> str:
+def _write_definition(table: MergeOnReadTable) -> str:
     """As hex, because Spark hides a property that has a word like "url" or "token" in it."""
-    settings = [rule.key, rule.order_by, dict(rule.combine), batch_column, compression]
+    settings = {
+        "rule": [table.rule.key, table.rule.order_by, dict(table.rule.combine)],
+        "batch_column": table.batch_column,
+        "compression": table.compression,
+        "buckets": table.buckets,
+    }
     return json.dumps(settings).encode().hex()
 
 
-def _read_definition(text: str) -> tuple[MergeRule, str, str]:
-    key, order_by, combine, batch_column, compression = json.loads(bytes.fromhex(text))
-    return MergeRule(tuple(key), tuple(order_by), combine), batch_column, compression
+def _read_definition(text: str) -> dict[str, object]:
+    settings = json.loads(bytes.fromhex(text))
+    key, order_by, combine = settings["rule"]
+    return {**settings, "rule": MergeRule(tuple(key), tuple(order_by), combine)}
 
 
 def _column_list(schema: StructType) -> str:

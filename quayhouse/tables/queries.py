@@ -135,7 +135,9 @@ def withdraw_bad_batch(spark: SparkSession, data_dir: str, position: int = 7) ->
     """The published rows that withdrawing one load takes back, and what replaces each."""
     table, batches = _fully_loaded(spark, data_dir)
     beyond_last = max(position - len(batches), 0)
-    return table.withdraw(nth_batch(batches, position) + beyond_last).select(
+    withdrawn = table.withdraw(nth_batch(batches, position) + beyond_last)
+    table.clean()
+    return withdrawn.select(
         "id",
         F.when(F.isnull("restored"), "removed").otherwise("restored").alias("outcome"),
         F.col("seq").alias("withdrawn_seq"),
@@ -177,7 +179,8 @@ def sync_catalog_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
         counts = F.count("*").alias("row_count"), F.count_distinct("id").alias("id_count")
         return table.read().groupBy("batch_id").agg(*counts)
 
-    folder = table.overwrite(earlier)
+    table.overwrite(earlier)
+    folder = table.location()
     registered = materialize(visible(), "registered")
 
     last.write.partitionBy("batch_id").parquet(folder, mode="append")

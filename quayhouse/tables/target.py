@@ -51,18 +51,22 @@ class Target:
         Only folders that this process wrote are deleted. Unused folders of earlier processes
         are logged and returned, for whoever owns the storage to remove.
         """
-        live = {parent for file in live_files for parent in PurePosixPath(unquote(file)).parents}
+        # Paths are compared from the write's own name on, however their beginning is spelled.
+        tail = re.compile(rf"/({re.escape(self.table)}-{storage.SUFFIX_PATTERN}(/.*)?)$", re.DOTALL)
+        live_tails = [found[1] for file in live_files if (found := tail.search(unquote(file)))]
+        live = {str(parent) for path in live_tails for parent in PurePosixPath(path).parents}
 
         def unused(folder: str) -> Iterator[str]:
-            if PurePosixPath(folder) not in live:
+            if tail.search(folder)[1] not in live:
                 yield folder
                 return
             for partition in storage.subfolders(spark, folder):
                 yield from unused(partition)
 
-        own_name = re.compile(rf".*/{re.escape(self.table)}-{storage.SUFFIX_PATTERN}")
         kept = []
-        for write in filter(own_name.fullmatch, storage.subfolders(spark, self.folder)):
+        for write in storage.subfolders(spark, self.folder):
+            if not tail.fullmatch(f"/{PurePosixPath(write).name}"):
+                continue
             for folder in unused(write):
                 if not storage.discard(spark, write, folder.removeprefix(write)):
                     log.warning("%s no longer uses %s; it can be removed", self.table, folder)

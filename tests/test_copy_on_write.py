@@ -31,14 +31,15 @@ def test_overwrite_replaces_rows_and_layout(spark, target, table, rows):
     for key in (7, 8):
         flat.overwrite(rows((key, 1, "z")))
         assert tuples(flat.read()) == [(key, 1, "z")]
-    folder = table.overwrite(rows((9, 1, "y"), (9, 1, None)))
+    table.overwrite(rows((9, 1, "y"), (9, 1, None)))
+    folder = table.location()
     assert tuples(table.read()) == tuples(spark.read.parquet(folder)) == [(9, 1, None), (9, 1, "y")]
     assert all(file.name.endswith(".snappy.parquet") for file in data_files(folder))
 
 
 def test_write_parallelism_can_be_fixed(spark, target):
-    folder = CopyOnWriteTable(spark, target).overwrite(spark.range(100), parallelism=2)
-    assert len(data_files(folder)) == 2
+    CopyOnWriteTable(spark, target).overwrite(spark.range(100), parallelism=2)
+    assert len(data_files(target.folder)) == 2
 
 
 def test_insert_keeps_earlier_files_and_repeats(table, rows):

@@ -100,6 +100,17 @@ def test_sums_are_counted_once_through_retries_and_compaction(spark, target, row
     assert tuples(table.read(), "url", "time") == [(1, 10), (2, 45), (3, 20)]
 
 
+def test_a_bucketed_base_is_merged_and_compacted_without_being_shuffled(spark, target, rows):
+    table = MergeOnReadTable(spark, target, MergeRule(("url",), ("time",)), buckets=4)
+    table.overwrite(rows(*LOADS[:2]))
+    table.append(rows(*LOADS[2:]))
+    assert plan_of(table.read()).count("Exchange") == 1
+    assert {batch: tuples(table.snapshot(batch)) for batch in SNAPSHOTS} == SNAPSHOTS
+    MergeOnReadTable.open(spark, target).retain_latest(2)
+    assert tuples(table.read()) == SNAPSHOTS[3]
+    assert tuples(table.read_optimized().where("url = 2")) == [(2, 20, 2)]
+
+
 def test_new_columns_reach_all_names_and_new_types_are_refused(table, rows):
     table.append(rows((4, 1, 4)).selectExpr("*", "'x' AS note"))
     with pytest.raises(SchemaConflict):

@@ -14,6 +14,7 @@ from tests.support import run_sql, tuples
 
 
 def test_parameters_are_values_and_never_sql(spark):
+    # A made-up injection attempt.
     hostile = "x' OR 1 = 1 --"
     assert tuples(query_tables(spark, "SELECT :text", {"text": hostile})) == [(hostile,)]
 

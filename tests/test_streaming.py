@@ -50,8 +50,9 @@ def feed_in_random_pieces(spark, data_dir, landing, job, target, run):
     return table
 
 
-def test_candles_count_torn_and_replayed_input_once(spark, awkward_dir, landing, target, run):
-    job = aggregates.maintain_minute_candles
+@pytest.mark.parametrize("buckets", [None, 3])
+def test_candles_count_torn_input_once(spark, awkward_dir, landing, target, run, buckets):
+    job, run = aggregates.maintain_minute_candles, replace(run, buckets=buckets)
     table = feed_in_random_pieces(spark, awkward_dir, landing, job, target, run)
     assert (table.folded_through(), table.pending_batches()) == (1, [2])
     counts = ["tick_count", "total_volume"]
