@@ -76,8 +76,9 @@ def start_incremental_ticks(
 def ingest_new_ticks(spark: SparkSession, source: Source, target: Target) -> MergeOnReadTable:
     """Pull the batches beyond the table's load position and upsert them by event time.
 
-    An existing table keeps its own merge rule. The position moves only once the rows are
-    published, so a run that failed is simply repeated, and one that finds nothing does nothing.
+    Batches must appear in the source whole and in order. The position moves only once the rows
+    are published, so a run that failed is simply repeated, and one that finds nothing does
+    nothing. An existing table keeps its own merge rule.
     """
     table = MergeOnReadTable.open(spark, target, rule_if_new=BY_EVENT_TIME)
     fresh = read_source(spark, source)

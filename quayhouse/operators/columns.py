@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quayhouse.functions.time import instant
 
+# The partition of rows that have no partition value of their own.
 DEFAULT_PARTITION = "default_partition"
 
 

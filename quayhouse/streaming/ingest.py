@@ -16,6 +16,8 @@ from quayhouse.streaming.runner import MICRO_BATCH, StreamRun, is_written, numbe
 from quayhouse.tables import AppendOnceTable, CopyOnWriteTable, MergeOnReadTable, Target, catalog
 from quayhouse.tables.rejects import set_aside_null_keys
 
+_FILE_ID = r"[/=](-?\d+)\.json(/[^/]+)?$"
+
 
 def ingest_feed(
     spark: SparkSession, feed_folder: str, target: Target, run: StreamRun
@@ -115,11 +117,11 @@ def ingest_post_files(
 ) -> MergeOnReadTable:
     """Merge each multi-line JSON file that lands in a folder into one post per id, once.
 
-    Files are named ``<file_id>.json``, and the greatest ``file_id`` wins whatever the order of
-    arrival. A file without such a number loses to all that have one. Broken files give nothing.
+    A file, or its folder, is named ``<file_id>.json``. The greatest ``file_id`` wins whatever the
+    order of arrival, and a file without one loses to all others. Broken files give nothing.
     """
     table = run.keyed_table(spark, target, MergeRule(posts.KEY, ("file_id", *posts.CONTENT)))
-    file_id = F.substring_index("_metadata.file_name", ".", 1).try_cast("bigint")
+    file_id = F.regexp_extract("_metadata.file_path", _FILE_ID, 1).try_cast("bigint")
     landed = stream_json_files(spark, landing_folder, posts.DECLARED_SCHEMA).select(
         "id", F.col("userId").alias("userid"), "title", "body", file_id.alias("file_id")
     )

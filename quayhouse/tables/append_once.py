@@ -33,17 +33,18 @@ class AppendOnceTable:
         """Store the records of ``rows`` that no earlier append stored, and return them.
 
         Repeating an ``append_no`` redoes that append, so a replayed micro-batch gets the
-        same answer as its first attempt. By default the next free number is used.
+        same answer as its first attempt. Batch jobs leave it out and get the next free number
+        below -1, which no stream uses.
         """
         table, batch = self._table, F.col(self.batch_column)
         if append_no is None:
             stored = catalog.partitions(self.spark, table.name) if table.exists() else set()
-            append_no = max((int(number) for _, number in stored), default=-1) + 1
+            append_no = min([-1, *(int(number) for _, number in stored)]) - 1
 
         unseen = rows.dropDuplicates([self.record_id])
         if table.exists():
             same_loads = batch.isin(batch_ids(rows, self.batch_column))
-            seen = table.read().where(same_loads & (F.col("append_no") < append_no))
+            seen = table.read().where(same_loads & (F.col("append_no") != append_no))
             unseen = unseen.join(seen, self.record_id, "left_anti")
 
         numbered = unseen.withColumn("append_no", F.lit(append_no).cast("bigint"))

@@ -1,6 +1,7 @@
 """Reading inputs and comparing results outside Spark."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -65,6 +66,21 @@ def assert_same_rows(result: DataFrame, expected: list[dict]) -> None:
         assert {**got, **close} == wanted, f"{got} != {wanted}"
 
 
+@contextmanager
+def running_ahead(request, check):
+    """Start ``check`` for all selected cases of the requesting module, a few at a time.
+
+    Yields a future per test id. On small data Spark mostly plans, so cases overlap well.
+    """
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            item.nodeid: pool.submit(check, **item.callspec.params)
+            for item in request.session.items
+            if item.module is request.module and request.fixturename in item.fixturenames
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

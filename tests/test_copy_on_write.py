@@ -152,6 +152,6 @@ def test_a_record_is_appended_once_and_a_replay_gets_the_same_answer(spark, targ
     )
     table.append(first)
     for _ in range(2):
-        assert tuples(table.append(second, append_no=1)) == [(3, 1), (4, 2)]
+        assert tuples(table.append(second, append_no=0)) == [(3, 1), (4, 2)]
     assert table.append(second).isEmpty()
     assert tuples(table.read(), "seq") == [(1,), (2,), (3,), (4,)]

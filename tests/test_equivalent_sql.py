@@ -3,11 +3,22 @@
 import pytest
 
 from quayhouse.registry import all_queries, equivalent_sql
-from tests.support import assert_same_rows, stated_rows
+from tests.support import assert_same_rows, running_ahead, stated_rows
 
 STATED = {name: query for name, query in all_queries().items() if equivalent_sql(query)}
 
 
-@pytest.mark.parametrize("query", STATED.values(), ids=STATED)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_same_rows(query(spark, data_dir), stated_rows(data_dir, query))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir):
+    def compare(name, data):
+        query, data_dir = STATED[name], {"sample": sample_dir, "awkward": awkward_dir}[data]
+        assert_same_rows(query(spark, data_dir), stated_rows(data_dir, query))
+
+    with running_ahead(request, compare) as futures:
+        yield futures
+
+
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql(request, comparisons, name, data):
+    comparisons[request.node.nodeid].result()
