@@ -50,7 +50,10 @@ def records(text: Column, schema: StructType) -> Column:
 
 
 def untyped_records(text: Column) -> Column:
-    """Like ``records``, but each record is a map from field name to variant value."""
+    """Like ``records``, but each record is a map from field name to variant value.
+
+    A variant cannot hold a nested object that repeats a name, so such text also gives null.
+    """
     parsed = F.when(
         _starts_with(text, "["), F.from_json(text, ArrayType(_UNTYPED), STRICT_JSON)
     ).otherwise(F.array(F.from_json(text, _UNTYPED, STRICT_JSON)))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayhouse.domain.ticks import BY_EVENT_TIME
-from quayhouse.operators.columns import preview
+from quayhouse.operators.columns import drop_null_keys, preview
 from quayhouse.operators.history import load_outcomes
 from quayhouse.operators.keyed import MergeRule
 from quayhouse.sources.jdbc import Source, read_source
@@ -49,10 +49,11 @@ def ingest_ticks(
     switched in place, which readers do not notice.
     """
     table = MergeOnReadTable(spark, target, rule, buckets=buckets)
-    keyed = set_aside_null_keys(spark, read_source(spark, source), rule.key, target)
-    staged = table.stage(keyed)
+    rows = read_source(spark, source)
+    staged = table.stage(drop_null_keys(rows, rule.key))
     if audit is not None:
         audit(staged.read(spark))
+    set_aside_null_keys(spark, rows, rule.key, target)
     table.publish(staged, drop_first=drop_first)
     log.info("Published %s", ", ".join(table.names))
     return table

@@ -45,16 +45,18 @@ def ingest_messages(messages: DataFrame, target: Target, run: StreamRun) -> Merg
     return table
 
 
-def ingest_tick_stream(stream: DataFrame, target: Target, run: StreamRun) -> MergeOnReadTable:
-    """Keep the latest tick per coin, with ``rows_seen``: how many rows the coin has had."""
+def ingest_tick_stream(
+    stream: DataFrame, target: Target, run: StreamRun, rule: MergeRule = ticks.BY_EVENT_TIME
+) -> MergeOnReadTable:
+    """Keep the latest row per key of any stream, with ``rows_seen``: the key's rows so far."""
     spark = stream.sparkSession
-    counting = replace(ticks.BY_EVENT_TIME, combine={"rows_seen": "sum"})
+    counting = replace(rule, combine={**rule.combine, "rows_seen": "sum"})
     table = run.keyed_table(spark, target, counting)
 
     def write(rows: DataFrame, number: int) -> None:
         if is_written(table, number):
             return
-        keyed = set_aside_null_keys(spark, numbered(rows, number), ticks.KEY, target, MICRO_BATCH)
+        keyed = set_aside_null_keys(spark, numbered(rows, number), rule.key, target, MICRO_BATCH)
         run.merge(table, keyed.withColumn("rows_seen", F.lit(1).cast("bigint")), number)
 
     run.process(stream, target, write)

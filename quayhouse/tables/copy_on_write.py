@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from quayhouse.functions.text import identifier, literal
 from quayhouse.operators.columns import require_keys
-from quayhouse.operators.keyed import MergeRule, merge_versions, upsert
+from quayhouse.operators.keyed import MergeRule, latest_per_key, merge_versions, upsert
 from quayhouse.operators.schema import added_fields, conform
+from quayhouse.storage import discarding_intermediates, materialize
 from quayhouse.tables import catalog
 from quayhouse.tables.catalog import Partition
 from quayhouse.tables.target import Target
@@ -74,27 +75,20 @@ class CopyOnWriteTable:
         """Merge ``batch`` into the table and return the partitions that were rewritten.
 
         A key is unique within its partition. With ``across_partitions`` it is unique in the
-        whole table, and a row moves when a newer version has other partition values.
-        New columns are added to the table; a changed type is refused before any write.
+        whole table, and a row moves when a newer version has other partition values; until both
+        partitions have switched, readers may miss that row or see it twice.
+        New columns are added to the table; a changed type is refused and changes nothing.
         """
         within = () if across_partitions else self.partition_by
         if not self.exists():
             self.overwrite(merge_versions(require_keys(batch, rule.key), rule.within(*within)))
             return catalog.partitions(self.spark, self.name) if self.partition_by else set()
         if not self.partition_by:
-            stored = self.read()
-            merged = upsert(stored, batch, rule)
-            folder = self._write(merged)
-            catalog.add_columns(self.spark, self.name, added_fields(stored.schema, merged.schema))
-            catalog.register_table(self.spark, self.name, folder, merged.schema)
+            self._upsert_whole_table(batch, rule)
             return set()
-
-        affected = batch.select(*self.partition_by)
         if across_partitions:
-            keys = batch.select(*rule.key).distinct()
-            holders = self.read().join(keys, list(rule.key), "left_semi")
-            affected = affected.unionByName(holders.select(*self.partition_by))
-        return self.rewrite_partitions(affected, lambda stored: upsert(stored, batch, rule, within))
+            return self._upsert_across_partitions(batch, rule)
+        return self.rewrite_partitions(batch, lambda stored: upsert(stored, batch, rule, within))
 
     def rewrite_partitions(
         self, affected: DataFrame, rewrite: Callable[[DataFrame], DataFrame]
@@ -149,6 +143,22 @@ class CopyOnWriteTable:
         """Release superseded folders, once no reader needs them. See ``Target.free_storage``."""
         return self.target.free_storage(self.spark, self.read().inputFiles())
 
+    def _upsert_whole_table(self, batch: DataFrame, rule: MergeRule) -> None:
+        stored = self.read()
+        merged = upsert(stored, batch, rule)
+        folder = self._write(merged)
+        # With its columns brought up to date first, the table switches in one statement.
+        catalog.add_columns(self.spark, self.name, added_fields(stored.schema, merged.schema))
+        catalog.register_table(self.spark, self.name, folder, merged.schema)
+
+    def _upsert_across_partitions(self, batch: DataFrame, rule: MergeRule) -> set[Partition]:
+        """Rewrite the partitions that the batch's winners go to, and those that they leave."""
+        with discarding_intermediates(self.spark):
+            winners = materialize(latest_per_key(batch, rule), "winners")
+            holders = self.read().join(winners, list(rule.key), "left_semi")
+            affected = winners.select(*self.partition_by).union(holders.select(*self.partition_by))
+            return self.rewrite_partitions(affected, lambda stored: upsert(stored, winners, rule))
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Group rows by partition. Spark splits a large partition and packs small ones."""
         if self.partition_by and self.cluster_writes:

@@ -1,8 +1,10 @@
 """What the batch jobs promise besides their rows: reruns, rejects, positions and failures."""
 
 from datetime import date
+from unittest import mock
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from quayhouse.domain.ticks import BY_EVENT_TIME
 from quayhouse.jobs import incremental_models, posts, queries, tick_history, ticks
@@ -41,6 +43,24 @@ def test_a_second_refresh_replaces_table_and_rejects(spark, source, target):
     assert rejects == [(*row, "refresh") for row in tuples(source.where("id IS NULL"))]
 
 
+def test_a_refused_refresh_publishes_nothing(spark, source, target):
+    def refuse(written):
+        assert written.count() == source.select("id").dropna().distinct().count()
+        raise Stopped
+
+    with pytest.raises(Stopped):
+        ticks.ingest_ticks(spark, source, target, audit=refuse)
+    assert spark.sql(f"SHOW TABLES LIKE '{target.name}*'").isEmpty()
+
+
+def test_a_refresh_carries_on_when_a_name_cannot_be_dropped(spark, source, target, caplog):
+    ticks.ingest_ticks(spark, source.limit(0), target)
+    with mock.patch.object(catalog, "drop", side_effect=AnalysisException("not allowed")):
+        table = ticks.ingest_ticks(spark, source, target)
+    assert f"Dropping {table.name}_ro failed" in caplog.text
+    assert not any(spark.table(name).isEmpty() for name in table.names)
+
+
 def test_an_incremental_run_survives_a_stop_and_an_idle_run(spark, awkward_dir, source, target):
     stored = read_dataset(spark, awkward_dir, "stored_ticks")
     table = ticks.start_incremental_ticks(spark, stored, target)

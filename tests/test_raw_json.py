@@ -7,11 +7,12 @@ import string
 from collections import Counter, defaultdict
 from datetime import datetime
 
+from quayhouse.domain.feed import parse_messages
 from quayhouse.jobs import queries as jobs
 from quayhouse.quality import queries as quality
 from quayhouse.sources import queries as sources
 from quayhouse.streaming import queries as streaming
-from tests.support import assert_same_rows, input_rows, nulls_first
+from tests.support import assert_same_rows, input_rows, nulls_first, tuples
 
 WHITE_SPACE = " \t\r\n"
 JSON_TYPES = {
@@ -82,7 +83,8 @@ def read_message(payload):
         updated = datetime.fromisoformat(time)
     except ValueError:
         return "bad_time", None
-    if updated.tzinfo is None or not re.match(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d", time):
+    # Python also accepts times without seconds or a zone, and a fraction without point or digits.
+    if not re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-][\d:]{2,5})", time):
         return "bad_time", None
     price, volume = (
         float(fields[name]) if type(fields.get(name)) in (int, float) else None
@@ -205,6 +207,18 @@ def test_quarantine_feed_messages(spark, data_dir):
     assert_same_rows(quality.quarantine_feed_messages(spark, data_dir), expected)
 
 
+def test_every_small_damage_to_a_message_gets_the_right_reason(spark):
+    # A made-up message, cut off, shortened and added to at every position.
+    text = '{"last_updated":"2024-01-24T10:29:31.4+02:00","id":3,"price":1e-2,"book":{"bid":[1]}}'
+    damaged = {
+        text[:at] + rest
+        for at in range(len(text) + 1)
+        for rest in ["", text[at + 1 :], *(extra + text[at:] for extra in '"\\,{}[]\t0')]
+    }
+    parsed = parse_messages(spark.createDataFrame([(text,) for text in damaged], "payload string"))
+    assert dict(tuples(parsed, "payload", "reason")) == {t: read_message(t)[0] for t in damaged}
+
+
 def test_stream_ingest_feed(spark, data_dir):
     ticks = [
         tick | {"message_id": message["message_id"]}
