@@ -112,7 +112,9 @@ def with_lower_median(
             running_sums(histogram, group_by, band, [value], ["rows"])
             .where("2 * running_rows >= total_rows AND 2 * (running_rows - rows) < total_rows")
             .withColumnsRenamed({value: "median", "total_rows": "group_size"})
+            .select(*group_by, "median", "group_size")
         )
-        return part.join(medians.select(*group_by, "median", "group_size"), group_by)
+        # Written out, the medians have a known size, and the rows need no shuffle to meet them.
+        return part.join(materialize(medians, "medians"), group_by)
 
     return split_by_key_size(rows, key, ordinary, hot, drop_copies=drop_copies)

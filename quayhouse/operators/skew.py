@@ -12,6 +12,7 @@ _DEFAULT_HOT_KEY_ROWS = 50_000
 _MOST_LISTED_KEYS = 1_000
 # How many times larger than hot a key may be and still do without a place on the list.
 _UNLISTED_ALLOWANCE = 100
+_SALTS = 64
 
 Plan = Callable[[DataFrame], DataFrame]
 
@@ -70,3 +71,19 @@ def join_aggregate(
     the aggregate's partitioning instead, so that is given up here.
     """
     return rows.join(aggregate.hint("rebalance"), list(key), how)
+
+
+def join_group_results(
+    rows: DataFrame, group_by: Sequence[str], aggregates: Sequence[Column], finish: Plan
+) -> DataFrame:
+    """Give each row the result of its group, even if one group holds most of the rows.
+
+    ``finish`` turns one row of ``aggregates`` per group into the columns to add, and must pass
+    on the columns that it does not know. Rows are salted, and a result is repeated only for the
+    salts that its group has, so small groups cost nothing extra.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))
+    groups = salted.groupBy(*group_by).agg(*aggregates, F.collect_set("_salt").alias("_salt"))
+    # A merge join can be split further at run time; one that turns into a broadcast cannot.
+    results = finish(groups).withColumn("_salt", F.explode("_salt")).hint("merge")
+    return salted.join(results, [*group_by, "_salt"], "left").drop("_salt")

@@ -15,7 +15,7 @@ from pyspark.sql.types import DecimalType
 
 from quayhouse.functions.time import HOUR, floor_time, micros, micros_between, shift
 from quayhouse.operators.columns import drop_null_keys
-from quayhouse.operators.skew import split_by_key_size
+from quayhouse.operators.skew import join_group_results, split_by_key_size
 from quayhouse.storage import materialize
 
 _BLOCKS_PER_SPAN = 1000
@@ -43,11 +43,12 @@ def trailing_sums(
     length, at = micros(span), F.unix_micros(time)
     blocks_per_span = math.gcd(length, _BLOCKS_PER_SPAN)
     block = F.unix_micros(floor_time(time, span / blocks_per_span))
+    sums = [F.sum(value).alias(name) for name, value in amounts.items()]
     sum_types = {
         field.name: DecimalType(_SUM_PRECISION, field.dataType.scale)
         if isinstance(field.dataType, DecimalType)
         else field.dataType
-        for field in rows.agg(*[F.sum(value).alias(name) for name, value in amounts.items()]).schema
+        for field in rows.agg(*sums).schema
     }
 
     def sums_between(window: WindowSpec, after: int, through: int) -> dict[str, Column]:
@@ -62,26 +63,26 @@ def trailing_sums(
         prepared = part.withColumns({"_at": at, **amounts})
         return prepared.withColumns(sums_between(whole_key, -length - 1, 0)).drop("_at")
 
-    def hot(part: DataFrame) -> DataFrame:
+    def over_instants(totals: DataFrame) -> DataFrame:
         # A window is whole blocks between two partial ones. The partial ones lie exactly a span
         # apart, so they meet in one task if blocks are partitioned by their place in the span.
-        instants = (
-            part.groupBy(key, time)
-            .agg(*[F.sum(value).alias(name) for name, value in amounts.items()])
-            .withColumns({"_at": at, "_block": block, "_place": F.pmod(block, F.lit(length))})
-        )
-        same_place = Window.partitionBy(key, "_place").orderBy("_at")
-        edges = instants.withColumns(sums_between(same_place, -length - 1, 0))
+        instants = totals.withColumns({"_at": at, "_block": block})
+        same_place = Window.partitionBy(key, F.pmod("_block", F.lit(length))).orderBy("_at")
         middles = (
             instants.groupBy(key, "_block")
             .agg(*[F.sum(name).alias(name) for name in amounts])
             .withColumns(sums_between(Window.partitionBy(key).orderBy("_block"), -length, -1))
             .select(key, "_block", F.struct(*amounts).alias("_middle"))
         )
-        windows = edges.join(middles, [key, "_block"]).select(
-            key, time, *[(F.col(name) + F.col("_middle")[name]).alias(name) for name in amounts]
+        return (
+            instants.withColumns(sums_between(same_place, -length - 1, 0))
+            .join(middles, [key, "_block"])
+            .withColumns({name: F.col(name) + F.col("_middle")[name] for name in amounts})
+            .drop("_at", "_block", "_middle")
         )
-        return part.join(windows, [key, time])
+
+    def hot(part: DataFrame) -> DataFrame:
+        return join_group_results(part, [key, time], sums, over_instants)
 
     return split_by_key_size(rows, key, ordinary, hot, drop_copies=drop_copies)
 
@@ -107,7 +108,7 @@ def as_of_join(
     values = [name for name in right.columns if name not in (key, time)]
     in_block = floor_time(time, block).alias("_block")
     offers = drop_null_keys(right, [key, time]).select(
-        key, time, in_block, F.struct(time, *values).alias("match")
+        key, time, in_block, F.struct(time, *values).alias("_offer")
     )
     offers = materialize(offers, "offers")
     # A block's last offer is repeated in the blocks that it can still reach.
@@ -115,25 +116,21 @@ def as_of_join(
     later_blocks = F.array(*[shift("_block", block * step) for step in range(1, reach + 1)])
     carried = (
         offers.groupBy(key, "_block")
-        .agg(F.max("match").alias("match"))
+        .agg(F.max("_offer").alias("_offer"))
         .withColumn("_block", F.explode(later_blocks))
     )
-    is_request, instant = F.isnull("match"), [key, time, "_block"]
-    so_far = (
-        Window.partitionBy(key, "_block")
-        .orderBy(F.asc_nulls_first(time), is_request)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    so_far = Window.partitionBy(key, "_block").orderBy(F.asc_nulls_first(time))
+    in_time = micros_between(f"match.{time}", time) <= micros(tolerance)
 
-    def look_up(events: DataFrame) -> DataFrame:
-        in_time = micros_between(f"_last.{time}", time) <= micros(tolerance)
-        answered = events.withColumn("_last", F.max("match").over(so_far)).where(is_request)
-        return answered.withColumn("match", F.when(in_time, F.col("_last"))).drop("_last")
+    def with_match(events: DataFrame) -> DataFrame:
+        latest = events.withColumn("match", F.max("_offer").over(so_far))
+        return latest.withColumn("match", F.when(in_time, F.col("match")))
 
-    def look_up_instants(events: DataFrame) -> DataFrame:
-        reduced = events.groupBy(*instant, is_request).agg(F.max("match").alias("match"))
-        matches = look_up(reduced.select(*instant, "match"))
-        return events.where(is_request).drop("match").join(matches, instant, "left")
+    def by_instant(events: DataFrame) -> DataFrame:
+        best = [F.max("_offer").alias("_offer")]
+        return join_group_results(
+            events, [key, time, "_block"], best, lambda groups: with_match(groups).drop("_offer")
+        )
 
     both_sides = (
         left.select("*", in_block)
@@ -141,9 +138,10 @@ def as_of_join(
         .unionByName(carried, allowMissingColumns=True)
     )
     blocks = None if timeline is None else timeline.select(in_block)
-    return split_by_key_size(
-        both_sides, "_block", look_up, look_up_instants, drop_copies=drop_copies, sized_by=blocks
-    ).select(*left.columns, "match")
+    matched = split_by_key_size(
+        both_sides, "_block", with_match, by_instant, drop_copies=drop_copies, sized_by=blocks
+    )
+    return matched.where("_offer IS NULL").select(*left.columns, "match")
 
 
 def gaps(rows: DataFrame, key: Sequence[str], time: str, longer_than: timedelta) -> DataFrame:

@@ -95,8 +95,9 @@ def _not_overtaken(rows: DataFrame) -> DataFrame:
         .agg(F.max("at").alias("newest"))
         .select("id", "load", F.max("newest").over(earlier).alias("handled"))
     )
-    kept = loaded.join(marks, ["id", "load"]).where("handled IS NULL OR at >= handled")
-    return kept.select(*rows.columns)
+    # Written out, the marks have a known size, and the rows need no shuffle to meet them.
+    marked = loaded.join(materialize(marks, "marks"), ["id", "load"])
+    return marked.where("handled IS NULL OR at >= handled").select(*rows.columns)
 
 
 def _entering_anchors(slices: DataFrame, threshold: Fraction) -> DataFrame:
