@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayhouse.operators.columns import drop_null_keys, none_null
+from quayhouse.tables import catalog
 from quayhouse.tables.copy_on_write import CopyOnWriteTable
 from quayhouse.tables.target import Target
 
@@ -24,10 +25,13 @@ def set_aside_null_keys(
     or ``refresh``.
     """
     table = CopyOnWriteTable(spark, target.sibling("rejected"), ("rejected_in",))
-    rejects = rows.where(~none_null(key))
-    if batch_column is None:
-        table.overwrite(rejects.withColumn("rejected_in", F.lit("refresh")))
+    load = F.lit("refresh") if batch_column is None else F.col(batch_column).cast("string")
+    rejects = rows.where(~none_null(key)).withColumn("rejected_in", load)
+    if batch_column is not None:
+        table.replace_partitions(rejects)
+    elif table.exists() and table.read().dtypes == rejects.dtypes:
+        # Unlike an overwrite, this needs no right to drop the table.
+        table.replace_partitions(rejects, {("refresh",), *catalog.partitions(spark, table.name)})
     else:
-        batch = F.col(batch_column).cast("string")
-        table.replace_partitions(rejects.withColumn("rejected_in", batch))
+        table.overwrite(rejects)
     return drop_null_keys(rows, key)
