@@ -4,8 +4,6 @@ Nothing is ever overwritten in place: every write gets a new folder from ``new_f
 ``discard`` is the only function that deletes, and only what this process has made.
 """
 
-import functools
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -16,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 SUFFIX_PATTERN = "[0-9a-f]{16}"
 
 _made_here: set[str] = set()
+_local_scratch: list[str] = []
 _intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
 
 
@@ -34,11 +33,21 @@ def new_folder(spark: SparkSession, parent: str, label: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Create a working folder that all executors can reach, under ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or _fallback_root(spark)
+    """Create a working folder that all executors can reach.
+
+    It lies under ``spark.checkpoint.dir``, or else under the folder given to ``setCheckpointDir``.
+    Without either it lies in the warehouse, which on a cluster must not be a local disk.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    root = configured or spark.sparkContext.getCheckpointDir() or _fallback_root(spark)
     return new_folder(spark, root, label)
 
 
+def use_local_scratch(folder: str) -> None:
+    """Name a local folder for one-process sessions that have no checkpoint folder."""
+    _local_scratch[:] = [f"file:{folder}"]
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Cut the lineage of ``rows`` by writing them to a shared scratch folder.
 
@@ -96,6 +105,26 @@ def move_into(spark: SparkSession, folder: str, parent: str) -> None:
         raise OSError(f"Could not move {folder} into {parent}")
 
 
+def change_extensions(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files of ``folder`` whose names end in ``old`` the ending ``new`` instead."""
+    file_system, path = _resolve(spark, folder)
+    for file in [entry.getPath() for entry in file_system.listStatus(path)]:
+        if file.getName().endswith(old):
+            _, renamed = _resolve(spark, file.toString().removesuffix(old) + new)
+            if not file_system.rename(file, renamed):
+                raise OSError(f"Could not rename {file.toString()}")
+
+
+def read_text(spark: SparkSession, file: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, path = _resolve(spark, file)
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 @contextmanager
 def line_writer(spark: SparkSession, file: str) -> Iterator[Callable[[str], None]]:
     """Create a new text file and yield a function that adds one line to it."""
@@ -122,11 +151,9 @@ def _resolve(spark: SparkSession, location: str):
 def _fallback_root(spark: SparkSession) -> str:
     """Scratch space when none is configured: only a one-process Spark may use a local disk."""
     master = spark.sparkContext.master
+    in_warehouse = qualified(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch")
     if master == "local" or master.startswith("local["):
-        return _local_root()
-    return f"{spark.conf.get('spark.sql.warehouse.dir')}/quayhouse-scratch"
-
-
-@functools.cache
-def _local_root() -> str:
-    return f"file:{tempfile.mkdtemp(prefix='quayhouse-')}"
+        return _local_scratch[0] if _local_scratch else in_warehouse
+    if in_warehouse.startswith("file:"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
+    return in_warehouse

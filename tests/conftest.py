@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.checkpoint.dir", tmp_path_factory.mktemp("shared").as_uri())
         # Half an hour off and with daylight saving: results must not depend on the zone.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         # So low that the small inputs have both hot and ordinary keys.
