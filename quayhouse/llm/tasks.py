@@ -25,6 +25,11 @@ def slices(texts: pa.Array, slice_bytes: int = _SLICE_BYTES) -> Iterator[pa.Arra
         yield texts[start:end]
 
 
+def row_slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The batches, cut into pieces of at most ``rows`` rows."""
+    return (batch.slice(at, rows) for batch in batches for at in range(0, len(batch), rows))
+
+
 def map_texts(
     text: Column | str,
     function: Callable[[pa.Array], pa.Array],
