@@ -1,7 +1,8 @@
 """Language identification by compression.
 
 Each language has a Zstandard raw-content dictionary, which is simply text in that language. A text
-compresses best with the dictionary whose words it shares.
+compresses best with the dictionary whose words it shares. Both are reduced to lower-case words
+first, so that shared layout and punctuation count for nothing.
 """
 
 from collections.abc import Mapping
@@ -17,7 +18,10 @@ from quayhouse.llm.tasks import map_texts, with_fields
 
 UNDETERMINED = "und"
 
-_LEVEL = 3
+_LEVEL = 6
+# Zstandard stores a block as it is unless it saves a few bytes, which would make all dictionaries
+# tie on a short text. These spaces are always worth compressing.
+_PADDING = b" " * 32
 # A long text would soon learn more from itself than from any dictionary, so it is encoded in
 # segments, all of which count.
 _SEGMENT_BYTES = 4096
@@ -29,7 +33,7 @@ _RESULT_TYPE = "best_language string, score double, margin double"
 
 
 def train_dictionaries(
-    docs: DataFrame, *, excerpts: int = 256, excerpt_length: int = 512, max_languages: int = 500
+    docs: DataFrame, *, excerpts: int = 512, excerpt_length: int = 512, max_languages: int = 250
 ) -> dict[str, bytes]:
     """A dictionary for each ``lang``, from the middles of at most ``excerpts`` of its texts.
 
@@ -48,13 +52,14 @@ def train_dictionaries(
         labelled.groupBy("lang", F.pmod("turn", F.lit(excerpts)))
         .agg(F.min(F.struct("turn", "excerpt")).alias("chosen"))
         .groupBy("lang")
-        .agg(content.cast("binary"))
+        .agg(content)
         .orderBy("lang")
         .take(max_languages + 1)
     )
     if len(dictionaries) > max_languages:
         raise ValueError(f"There are more than {max_languages} languages")
-    return {language: bytes(dictionary) for language, dictionary in dictionaries}
+    contents = _words(pa.array([content for _, content in dictionaries], pa.string()))
+    return dict(zip((language for language, _ in dictionaries), contents))
 
 
 def identify_language(
@@ -82,7 +87,7 @@ def _classify(texts: pa.Array, dictionaries: dict[str, bytes]) -> pa.StructArray
     best, (score, margin) = np.full(len(texts), -1), np.zeros((2, len(texts)))
     if dictionaries:
         rows = np.flatnonzero(pc.match_substring_regex(texts, r"\pL"))
-        sizes = _compressed_sizes(texts.take(rows).cast(pa.binary()).to_pylist(), dictionaries)
+        sizes = _compressed_sizes(_words(texts.take(rows)), dictionaries)
         ranked = np.sort(sizes, axis=0)
         best[rows] = sizes.argmin(axis=0)
         score[rows] = 1 / np.exp((ranked[0] - ranked) / _BYTES_PER_NAT).sum(axis=0)
@@ -92,10 +97,15 @@ def _classify(texts: pa.Array, dictionaries: dict[str, bytes]) -> pa.StructArray
     )
 
 
+def _words(texts: pa.Array) -> list[bytes]:
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM ][^\pL\pM]*", " ")
+    return [b" " + text for text in spaced.cast(pa.binary()).to_pylist()]
+
+
 def _compressed_sizes(texts: list[bytes], dictionaries: dict[str, bytes]) -> np.ndarray:
     """The bytes that each text needs, with a row for each dictionary."""
     starts = [(n, at) for n, text in enumerate(texts) for at in range(0, len(text), _SEGMENT_BYTES)]
-    segments = [texts[number][at : at + _SEGMENT_BYTES] for number, at in starts]
+    segments = [texts[number][at : at + _SEGMENT_BYTES] + _PADDING for number, at in starts]
     owners = np.array([number for number, _ in starts], np.int64)
     sizes = []
     for content in dictionaries.values():
