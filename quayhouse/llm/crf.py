@@ -28,12 +28,14 @@ class Crf:
         labels: np.ndarray,
         offsets: np.ndarray,
         shape: tuple[int, int],
-        epochs: int = 6,
-        rate: float = 0.5,
+        epochs: int = 5,
+        rate: float = 1.0,
+        margin: float = 3.0,
     ) -> "Crf":
         """Maximise the likelihood of ``labels`` by AdaGrad, for ``shape`` features and labels.
 
-        ``features`` has a row for each template and a column for each position.
+        ``features`` has a row for each template and a column for each position. Positions that
+        are outside must win by ``margin`` during training, which makes false finds rarer.
         """
         model = cls(np.zeros(shape, np.float32), np.zeros((shape[1], shape[1]), np.float32))
         parameters = (model.weights, model.transitions)
@@ -44,7 +46,8 @@ class Crf:
             for first in range(0, len(order), _SEQUENCES_PER_UPDATE):
                 chosen = order[first : first + _SEQUENCES_PER_UPDATE]
                 at = ranges(offsets[chosen], lengths[chosen])
-                steps = model.gradients(features[:, at], labels[at], offsets_of(lengths[chosen]))
+                bounds = offsets_of(lengths[chosen])
+                steps = model.gradients(features[:, at], labels[at], bounds, margin)
                 for part, square, gradient in zip(parameters, squares, steps):
                     square += gradient**2
                     part += rate * gradient / np.sqrt(square)
@@ -73,10 +76,11 @@ class Crf:
         return labels
 
     def gradients(
-        self, features: np.ndarray, labels: np.ndarray, offsets: np.ndarray
+        self, features: np.ndarray, labels: np.ndarray, offsets: np.ndarray, margin: float = 0.0
     ) -> tuple[np.ndarray, np.ndarray]:
         """Observed minus expected counts of features and transitions, by forward-backward."""
         emissions = self.emissions(features).astype(np.float64)
+        emissions[labels == 0, 0] -= margin
         emitted = np.exp(emissions - emissions.max(axis=1, keepdims=True))
         moved = np.exp(self.transitions, dtype=np.float64)
         truth, outside = np.eye(len(moved))[labels], np.eye(len(moved))[0]

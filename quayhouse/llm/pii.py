@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayhouse.llm.arrays import owners
+from quayhouse.llm.arrays import owners, run_starts, true_runs
 from quayhouse.llm.crf import Crf
 from quayhouse.llm.pii_patterns import Span, pattern_spans
 from quayhouse.llm.tasks import map_texts
@@ -54,7 +54,7 @@ class Features:
 
 @dataclass(frozen=True)
 class Tagger:
-    """A trained model. Label ``2 * i + 1`` begins a span of ``kinds[i]``; the next continues it."""
+    """A trained model. A run of tokens with the label ``i + 1`` is a span of ``kinds[i]``."""
 
     kinds: list[str]
     features: Features
@@ -64,14 +64,12 @@ class Tagger:
         """The spans that the model finds in each text, by start."""
         tokens = tokenize(texts, self.features.shapes)
         labels = self.crf.decode(self.features.of(tokens), tokens.offsets)
-        tagged = np.flatnonzero(labels)
+        cuts = np.concatenate([tokens.offsets, np.flatnonzero(run_starts(labels))])
         found: list[list[Span]] = [[] for _ in texts]
-        for at, text in zip(tagged, np.searchsorted(tokens.offsets, tagged, side="right") - 1):
-            number, continues = divmod(labels[at] - 1, 2)
-            start = int(tokens.starts[at])
-            if continues and at > tokens.offsets[text] and (labels[at - 1] - 1) // 2 == number:
-                start = found[text].pop()[1]
-            found[text].append((self.kinds[number], start, int(tokens.ends[at])))
+        for first, end in zip(*true_runs(labels > 0, cuts)):
+            text = np.searchsorted(tokens.offsets, first, side="right") - 1
+            kind = self.kinds[labels[first] - 1]
+            found[text].append((kind, int(tokens.starts[first]), int(tokens.ends[end - 1])))
         return found
 
 
@@ -95,13 +93,12 @@ def train_tagger(labelled: DataFrame, max_examples: int = 20_000) -> Tagger:
     for number, span in marked:
         own = np.arange(tokens.offsets[number], tokens.offsets[number + 1])
         inside = own[(tokens.ends[own] > span["start"]) & (tokens.starts[own] < span["end"])]
-        labels[inside] = 2 * kinds.index(span["kind"]) + 2
-        labels[inside[:1]] -= 1
+        labels[inside] = kinds.index(span["kind"]) + 1
 
     counted = {name: np.unique_counts(values) for name, values in tokens.attributes.items()}
     known = {name: pd.Index(v[n >= _LEAST_OCCURRENCES]) for name, (v, n) in counted.items()}
     features = Features(shapes, known)
-    shape = (len(features), 2 * len(kinds) + 1)
+    shape = (len(features), len(kinds) + 1)
     return Tagger(kinds, features, Crf.fit(features.of(tokens), labels, tokens.offsets, shape))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quayhouse.llm.pii import SPANS_TYPE
 
 # Notation of the phrases below: <...> encloses the personal data, (a|b) is a choice, # a digit,
-# $name a random value from ``_random_value``, and braces stand for round brackets.
+# $name a random value, * repeats the word before it, and braces stand for round brackets.
 PHRASES = {
     "name": [
         "(Mr|Mrs|Ms|Dr|Prof|Mme|Sra). <$Word( $Word|)>",
@@ -57,11 +57,19 @@ LOOK_ALIKES = [
     "(the|a|your) (password|token|secret|name|phone|street|passport)(.|,|) $word",
     "https://(www.|)$word.(com|org)/$word",
     "$word (at|dot|[#]|[$word]|{$word}|{####}) $word",
-    "$word$word$word",
+    "($word|$Word)$word($word|)",
+    "(Version|version|$WORD|$Letter$Letter $Letter$Letter-$Letter$Letter|$Word) (#.#|#.##|v#)",
+    "($Word|$WORD|$word)(-|/|_|.)($Word|$word|#.#|##)(-$Word|)(: $WORD|)",
+    # Long runs, as in headings and spam, where a slight leaning per token would add up.
+    " ".join(["$Word"] * 20),
+    "$Word*",
+    "(at|At|dot|$WORD|##|###|####)*",
 ]
 
-_SNIPPET_LENGTH = 100
-_LOOK_ALIKE_SHARE = 0.45
+_SNIPPET_LENGTH = 120
+_SUSPICIOUS = r"[@=]|[0-9]\S*[0-9]\S*[0-9]|[A-Za-z][0-9]"
+_LOOK_ALIKE_SHARE = 0.5
+_REPEATS = 40
 
 
 def starter_examples(docs: DataFrame, count: int = 4000, seed: int = 0) -> DataFrame:
@@ -74,7 +82,7 @@ def starter_examples(docs: DataFrame, count: int = 4000, seed: int = 0) -> DataF
     start = F.pmod(turn, F.greatest(F.length("text") - _SNIPPET_LENGTH, F.lit(1))) + 1
     snippet = F.substring("text", start.cast("int"), _SNIPPET_LENGTH)
     clean = docs.select(turn.alias("turn"), snippet.alias("snippet")).where(
-        ~F.col("snippet").rlike("[0-9@=]")
+        ~F.col("snippet").rlike(_SUSPICIOUS)
     )
     snippets = list(dict.fromkeys(row.snippet for row in clean.orderBy("turn").take(count)))
 
@@ -101,6 +109,7 @@ def _filled(random: Random, phrase: str) -> str:
     phrase = re.sub(r"\((.*?)\)", lambda match: random.choice(match[1].split("|")), phrase)
     phrase = re.sub(r"\$([A-Za-z]+)", lambda match: _random_value(random, match[1]), phrase)
     phrase = re.sub("#", lambda _: random.choice(string.digits), phrase)
+    phrase = re.sub(r"(\w+)\*", lambda match: " ".join([match[1]] * _REPEATS), phrase)
     return phrase.replace("{", "(").replace("}", ")")
 
 
