@@ -72,7 +72,7 @@ _LOOK_ALIKE_SHARE = 0.5
 _REPEATS = 40
 
 
-def starter_examples(docs: DataFrame, count: int = 4000, seed: int = 0) -> DataFrame:
+def starter_examples(docs: DataFrame, count: int = 8000, seed: int = 0) -> DataFrame:
     """``count`` rows of ``text`` and ``spans`` for ``train_tagger``.
 
     At most ``count`` snippets of ``docs`` are read, chosen by hash among those that show no sign
