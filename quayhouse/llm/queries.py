@@ -21,7 +21,7 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pages to Zstandard WARC archives, and index what is read back from them."""
     pages = read_dataset(spark, data_dir, "pages")
     folder = warc.write_archives(pages, scratch_folder(spark, "crawl"), LOAD_TIME)
-    return warc.page_index(warc.read_archives(spark, folder, with_payload=False))
+    return warc.page_index(warc.read_archives(spark, folder, with_payload=False)).drop("url")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
