@@ -138,15 +138,21 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return rows.withColumn("decoded", decoded("token_ids"))
 
 
-def packed(token_ids: Column | str) -> Column:
-    """The ids as little-endian unsigned 32-bit integers, the form that data loaders map."""
+def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """``encode`` and ``decode`` in one pass, adding ``packed_ids`` and ``decoded``.
 
-    @F.arrow_udf("binary")
-    def pack(lists: pa.Array) -> pa.Array:
-        rows = lists.fill_null([]).to_numpy(zero_copy_only=False)
-        return pa.array((row.astype("<u4").tobytes() for row in rows), pa.binary())
+    The ids are little-endian unsigned 32-bit integers, the form that data loaders map.
+    """
+
+    def both_ways(texts: pa.Array) -> pa.StructArray:
+        token_ids = tokenizer.encode(texts, keep_prefixes=False).field("token_ids")
+        rows = token_ids.to_numpy(zero_copy_only=False)
+        packed = pa.array([row.astype("<u4").tobytes() for row in rows], pa.binary())
+        columns = [packed, tokenizer.decode(token_ids)]
+        return pa.StructArray.from_arrays(columns, ["packed_ids", "decoded"])
 
-    return pack(token_ids)
+    result_type = "packed_ids binary, decoded binary"
+    return with_fields(docs, map_texts("text", both_ways, result_type, _SLICE_BYTES))
 
 
 def edit(encoded: DataFrame, tokenizer: Tokenizer, new_text: Column | str) -> DataFrame:

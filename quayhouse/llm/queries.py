@@ -32,11 +32,10 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again; report the count and a digest of each side."""
     docs = read_dataset(spark, data_dir, "documents").select("doc_id", "text")
-    tokenizer = bpe.load_tokenizer(spark)
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).select(
+    return bpe.round_trip(docs, bpe.load_tokenizer(spark)).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.packed("token_ids"), 256).alias("ids_sha256"),
+        (F.length("packed_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -36,11 +36,14 @@ def map_texts(
     result_type: str,
     slice_bytes: int = _SLICE_BYTES,
 ) -> Column:
-    """The column that ``function`` computes from ``slices`` of the column ``text``."""
+    """The column that ``function`` computes from ``slices`` of the column ``text``.
+
+    Results leave the task slice by slice, so only Spark's input batch is ever held whole.
+    """
 
     @F.arrow_udf(result_type)
-    def by_slice(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part) for part in slices(texts, slice_bytes)])
+    def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (function(part) for texts in batches for part in slices(texts, slice_bytes))
 
     return by_slice(text)
 
