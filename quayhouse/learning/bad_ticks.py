@@ -1,6 +1,7 @@
 """Scoring how likely a tick's price is a bad print, learnt from hand labels."""
 
 import json
+import logging
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -12,13 +13,14 @@ from quayhouse.domain.ticks import priced, with_day
 from quayhouse.operators.ordered import with_lower_median
 from quayhouse.storage import line_writer, materialize
 
+log = logging.getLogger(__name__)
+
 FEATURES = ["off_day", "off_coin"]
 
 # The log distance from a typical price at which a tick counts as half way off.
 _HALF_WAY = 0.15
 # With fewer ticks than this, a day's median can be the bad print itself.
 _RELIABLE_DAY = 3
-_MIN_LABELS = 5
 
 
 def tick_features(ticks: DataFrame) -> DataFrame:
@@ -52,29 +54,33 @@ class BadTickModel:
     """A logistic model over ``FEATURES``.
 
     It scores with a plain column expression, which is several times faster than passing every
-    tick through ML vectors. The default weights go by the distance from the day's median alone.
+    tick through ML vectors. A model that is not ``fitted`` has hand-set weights, which go by the
+    distance from the day's median alone.
     """
 
     intercept: float = -5.0
     weights: tuple[float, ...] = (10.0, 0.0)
+    fitted: bool = False
 
     @classmethod
     def train(cls, features: DataFrame, labels: DataFrame) -> "BadTickModel":
-        """Fit on the ticks that have a label; keep the default if either label is too rare."""
+        """Fit on the ticks that have a label; warn if there are not both kinds to fit on."""
         decided = labels.where("is_bad IS NOT NULL").selectExpr("seq", "double(is_bad) AS label")
         examples = materialize(features.join(decided, "seq").select(*FEATURES, "label"), "examples")
         bad, total = examples.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
-        if min(bad, total - bad) < _MIN_LABELS:
+        if not 0 < bad < total:
+            log.warning("%d of %d labelled ticks are bad, so the model is not fitted", bad, total)
             return cls()
         vectors = examples.withColumn("features", array_to_vector(F.array(*FEATURES)))
         fitted = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(vectors)
-        return cls(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
+        return cls(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()), fitted=True)
 
     @classmethod
     def load(cls, spark: SparkSession, file: str) -> "BadTickModel":
         """The model that ``save`` wrote to ``file``."""
-        saved = spark.read.json(file, schema="intercept double, weights array<double>").first()
-        return cls(saved.intercept, tuple(saved.weights))
+        schema = "intercept double, weights array<double>, fitted boolean"
+        saved = spark.read.json(file, schema=schema).first()
+        return cls(saved.intercept, tuple(saved.weights), saved.fitted)
 
     def save(self, spark: SparkSession, file: str) -> None:
         """Write the model to a new JSON file, for scoring later loads."""

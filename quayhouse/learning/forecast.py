@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayhouse.domain.ticks import each_once, priced, turnover
@@ -12,54 +12,62 @@ from quayhouse.functions.time import utc_day
 from quayhouse.storage import materialize
 
 
-def forecast_turnover(
-    ticks: DataFrame, target_day: date, lags: int = 4, training_days: int = 3
-) -> DataFrame:
+def forecast_turnover(ticks: DataFrame, target_day: date, lags: int = 4) -> DataFrame:
     """Per coin seen before ``target_day``: its previous, actual and predicted level.
 
-    A day's level is log(1 + turnover). One ridge regression over all coins learns, from each of
-    the last ``training_days`` before the target, how a level moves given the ``lags`` days
-    before it. The penalty shrinks that move, so thin evidence leaves the previous level.
+    A day's level is log(1 + turnover). One ridge regression over all coins learns how a level
+    moves given the ``lags`` days before it. Every earlier day on which a coin had recently traded
+    is an example, and weighs less the longer ago it is. The penalty shrinks the move, so thin
+    evidence leaves the previous level, and a coin without a recent trade is expected to stay idle.
     """
-    levels = materialize(_levels(ticks, target_day, lags + training_days), "levels")
+    history = [F.col(f"level_{lag}") for lag in range(1, lags + 1)]
+    derived = {
+        "peak": F.greatest(F.lit(0.0), *history),
+        "active_days": sum((level > 0).cast("double") for level in history),
+    }
+    inputs = [*[f"level_{lag}" for lag in range(1, lags + 1)], *derived]
+    days = materialize(_days(ticks, target_day, lags), "levels").withColumns(derived)
 
-    def example(days_before: int) -> Column:
-        history = [F.col(f"level_{days_before + lag}") for lag in range(1, lags + 1)]
-        return F.struct(
-            (F.col(f"level_{days_before}") - history[0]).alias("move"),
-            *[level.alias(f"lag_{lag}") for lag, level in enumerate(history)],
-            F.greatest(F.lit(0.0), *history).alias("peak"),
-            sum((level > 0).cast("double") for level in history).alias("active_days"),
-        )
-
-    inputs = [*[f"lag_{lag}" for lag in range(lags)], "peak", "active_days"]
-    past = levels.select(F.inline(F.array(*map(example, range(1, training_days + 1)))))
+    past = days.where("age > 0 AND active_days > 0").withColumns(
+        {"move": F.col("level_0") - history[0], "weight": 1 / F.col("age")}
+    )
     move = F.lit(0.0)
-    if not levels.isEmpty():
+    if not past.isEmpty():
         assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(past)
-        model = LinearRegression(labelCol="move", regParam=0.01, solver="normal").fit(assembled)
+        model = LinearRegression(
+            labelCol="move", weightCol="weight", regParam=0.01, solver="normal"
+        ).fit(assembled)
         weights = zip(inputs, model.coefficients.toArray().tolist(), strict=True)
-        move = model.intercept + sum(example(0)[name] * weight for name, weight in weights)
-    return levels.select(
+        move = model.intercept + sum(F.col(name) * weight for name, weight in weights)
+    predicted = F.when(F.col("active_days") > 0, history[0] + move)
+    return days.where("age = 0 AND seen_before").select(
         "id",
-        F.col("level_1").alias("previous_level"),
+        history[0].alias("previous_level"),
         F.col("level_0").alias("actual_level"),
-        F.greatest(F.col("level_1") + move, F.lit(0.0)).alias("predicted_level"),
+        F.greatest(predicted, F.lit(0.0)).alias("predicted_level"),
     )
 
 
-def _levels(ticks: DataFrame, target_day: date, days: int) -> DataFrame:
-    """Per coin, ``level_<n>`` for the day that lies n days before the target."""
-    age = F.datediff(F.lit(target_day), utc_day("last_updated")).alias("age")
-    distinct = each_once(priced(ticks), "id", age, turnover().alias("turnover"))
-    totals = [
-        F.sum(F.when(F.col("age") == n, F.col("turnover")).otherwise(0.0)) for n in range(days + 1)
-    ]
+def _days(ticks: DataFrame, target_day: date, lags: int) -> DataFrame:
+    """Per coin and day, ``age`` days before the target: ``level_<n>``, that of n days earlier.
+
+    A coin has a row for the target day, and for each day within ``lags`` after one of its ticks.
+    """
+    age = F.datediff(F.lit(target_day), utc_day("last_updated")).alias("traded_age")
+    daily = (
+        each_once(priced(ticks), "id", age, turnover().alias("turnover"))
+        .where("traded_age >= 0")
+        .groupBy("id", "traded_age")
+        .agg(F.log1p(F.sum("turnover")).alias("level"))
+    )
+    following = F.sequence("traded_age", F.greatest(F.col("traded_age") - lags, F.lit(0)))
+    lag = F.col("traded_age") - F.col("age")
+    levels = [F.sum(F.when(lag == n, F.col("level")).otherwise(0.0)) for n in range(lags + 1)]
     return (
-        distinct.groupBy("id")
+        daily.withColumn("age", F.explode(F.array_union(following, F.array(F.lit(0)))))
+        .groupBy("id", "age")
         .agg(
-            F.max("age").alias("oldest"),
-            *[F.log1p(total).alias(f"level_{n}") for n, total in enumerate(totals)],
+            F.bool_or(lag > 0).alias("seen_before"),
+            *[level.alias(f"level_{n}") for n, level in enumerate(levels)],
         )
-        .where("oldest > 0")
     )

@@ -100,6 +100,38 @@ def test_a_saved_model_scores_like_the_trained_one(spark, sample_dir, target, la
     assert_same_rows(loaded.score(features), result_rows(model.score(features)))
 
 
+def test_a_few_bad_labels_are_fitted_and_none_is_reported(spark, sample_dir, caplog):
+    ticks, labels = read_datasets(spark, sample_dir, "crypto_ticks", "tick_reviews")
+    features, good = bad_ticks.tick_features(ticks), labels.where("NOT is_bad")
+    four_bad = labels.where("is_bad").join(features, "seq", "left_semi").orderBy("seq").limit(4)
+    model = bad_ticks.BadTickModel.train(features, good.union(four_bad))
+    assert model.fitted and model.weights != bad_ticks.BadTickModel().weights
+    assert not bad_ticks.BadTickModel.train(features, good).fitted and "not fitted" in caplog.text
+
+
+@pytest.mark.parametrize("flip_held_out", [True, False])
+def test_scores_follow_the_training_labels_alone(spark, sample_dir, tmp_path, flip_held_out):
+    before = learning.classify_bad_ticks(spark, sample_dir)
+    labels = read_dataset(spark, sample_dir, "tick_reviews").join(before, "seq")
+    flipped = F.col("is_bad") != (F.col("held_out") == flip_held_out)
+    labels.select("seq", flipped.alias("is_bad")).write.parquet(f"{tmp_path}/tick_reviews.parquet")
+    (tmp_path / "crypto_ticks.parquet").symlink_to(f"{sample_dir}/crypto_ticks.parquet")
+    after = learning.classify_bad_ticks(spark, str(tmp_path))
+    assert np.allclose(tuples(after), tuples(before)) == flip_held_out
+
+
+def test_forecast_learns_from_history_older_than_a_week(spark, sample_dir):
+    ticks = read_dataset(spark, sample_dir, "crypto_ticks")
+    old = ticks.withColumns(
+        {"seq": -F.col("seq") - 1, "last_updated": F.expr("last_updated - INTERVAL 30 DAYS")}
+    )
+    forecasts = [
+        tuples(forecast.forecast_turnover(ticks.union(history), learning.TARGET_DAY))
+        for history in (old, old.withColumn("volume", F.col("volume") / 100))
+    ]
+    assert not np.allclose(*forecasts)
+
+
 def test_forecast_beats_repeating_the_previous_day(spark, larger_dir):
     predicted = learning.forecast_daily_turnover(spark, larger_dir)
     levels = f"""
