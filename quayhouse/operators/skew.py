@@ -10,8 +10,6 @@ HOT_KEY_ROWS_SETTING = "spark.quayhouse.hotKeyRows"
 
 _DEFAULT_HOT_KEY_ROWS = 50_000
 _MOST_LISTED_KEYS = 1_000
-# How many times larger than hot a key may be and still do without a place on the list.
-_UNLISTED_ALLOWANCE = 100
 _SALTS = 64
 
 Plan = Callable[[DataFrame], DataFrame]
@@ -20,17 +18,16 @@ Plan = Callable[[DataFrame], DataFrame]
 def hot_key_condition(rows: DataFrame, key: str) -> Column | None:
     """A condition that holds for the rows of hot keys, or None if there are none.
 
-    It names at most the thousand largest keys. If keys beyond those could still be too large
-    for a task, it holds for every row.
+    It names up to a thousand keys. If more than that are hot, it holds for every row.
     """
     limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
     # A hash suits keys of any type, and null. A collision only makes one more key hot.
     hashed = F.xxhash64(key)
     sizes = rows.groupBy(hashed).count().where(F.col("count") > limit)
-    largest = sizes.orderBy(F.desc("count")).limit(_MOST_LISTED_KEYS).collect()
+    largest = sizes.orderBy(F.desc("count")).take(_MOST_LISTED_KEYS + 1)
     if not largest:
         return None
-    if len(largest) == _MOST_LISTED_KEYS and largest[-1]["count"] > limit * _UNLISTED_ALLOWANCE:
+    if len(largest) > _MOST_LISTED_KEYS:
         return F.lit(True)
     return hashed.isin([value for value, _ in largest])
 
