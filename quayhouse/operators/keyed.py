@@ -154,6 +154,22 @@ def upsert(
     return merge_versions(versions, rule.within(*within).then_by("_incoming")).drop("_incoming")
 
 
+def upsert_matched(
+    current: DataFrame, batch: DataFrame, rule: MergeRule, within: Sequence[str] = ()
+) -> DataFrame:
+    """``upsert`` into a large table: only the rows whose key is in ``batch`` are merged.
+
+    The others pass through an anti join, which shuffles none of them if the batch is small
+    enough for Spark to broadcast its keys.
+    """
+    keys = batch.select(*rule.key)
+    matched, untouched = (
+        current.join(keys, list(rule.key), how).select(*map(identifier, current.columns))
+        for how in ("left_semi", "left_anti")
+    )
+    return insert(untouched, upsert(matched, batch, rule, within))
+
+
 def classify_changes(current: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFrame:
     """Dry-run ``upsert``: each key's incoming winner with its ``change_kind``.
 

@@ -90,6 +90,24 @@ def qualified(spark: SparkSession, location: str) -> str:
     return _resolve(spark, location)[1].toString()
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under ``folder``."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
+def touch(spark: SparkSession, file: str) -> None:
+    """Create an empty file, unless there is one of that name."""
+    file_system, path = _resolve(spark, file)
+    file_system.createNewFile(path)
+
+
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """Full paths of the folders directly inside ``folder``, in name order."""
     file_system, path = _resolve(spark, folder)

@@ -1,23 +1,38 @@
 """An append-only table for records that may be delivered more than once."""
 
-from dataclasses import dataclass
+import itertools
+import math
+import re
+from collections import Counter
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayhouse.sources.datasets import batch_ids
+from quayhouse import storage
+from quayhouse.operators.schema import added_fields
 from quayhouse.tables import catalog
-from quayhouse.tables.copy_on_write import CopyOnWriteTable
+from quayhouse.tables.entry import Entry, Partition
 from quayhouse.tables.target import Target
 
+APPEND_NO = "append_no"
+FILE_BYTES = 128 * 2**20
+
+# The number of the partition into which a load's appends are merged. No append reaches it.
+_MERGED = 2**63 - 1
+
 
 @dataclass(frozen=True)
 class AppendOnceTable:
     """Holds each ``record_id`` exactly once, however late a copy of it arrives.
 
     The table is its own memory of what has been seen, so there is no state to expire. Copies
-    of a record must agree in ``batch_column``: the table is partitioned by it, and an append
-    looks up ids only in the loads that it brings rows for.
+    of a record must agree in ``batch_column``: the rows are partitioned by it and by append, and
+    an append looks up only its own range of ids, in the loads that it brings rows for.
+
+    The name is a view of the partitioned table. A compaction registers its result as a new such
+    table and switches the view, so readers see all partitions of one state or of the other.
     """
 
     spark: SparkSession
@@ -27,7 +42,15 @@ class AppendOnceTable:
 
     def read(self) -> DataFrame:
         """All records, read by the table's catalog name."""
-        return self._table.read().drop("append_no")
+        return self.spark.table(self.target.table)
+
+    def layout(self) -> DataFrame:
+        """For each load, the numbers of ``partitions`` and ``files`` that hold its rows."""
+        rows = self.spark.table(self._parts())
+        files = rows.select(*self._partition_by, "_metadata.file_path").distinct()
+        return files.groupBy(self.batch_column).agg(
+            F.count_distinct(APPEND_NO).alias("partitions"), F.count("*").alias("files")
+        )
 
     def append(self, rows: DataFrame, append_no: int | None = None) -> DataFrame:
         """Store the records of ``rows`` that no earlier append stored, and return them.
@@ -36,22 +59,114 @@ class AppendOnceTable:
         same answer as its first attempt. Batch jobs leave it out and get the next free number
         below -1, which no stream uses.
         """
-        table, batch = self._table, F.col(self.batch_column)
+        parts = self._find_parts()
         if append_no is None:
-            stored = catalog.partitions(self.spark, table.name) if table.exists() else set()
+            stored = catalog.partitions(self.spark, parts) if parts else set()
             append_no = min([-1, *(int(number) for _, number in stored)]) - 1
 
         unseen = rows.dropDuplicates([self.record_id])
-        if table.exists():
-            same_loads = batch.isin(batch_ids(rows, self.batch_column))
-            seen = table.read().where(same_loads & (F.col("append_no") != append_no))
-            unseen = unseen.join(seen, self.record_id, "left_anti")
+        if parts:
+            batch, record = F.col(self.batch_column), F.col(self.record_id)
+            loads, low, high = rows.agg(F.collect_set(batch), F.min(record), F.max(record)).first()
+            nearby = batch.isin(loads) & record.between(low, high) & (F.col(APPEND_NO) != append_no)
+            unseen = unseen.join(self.spark.table(parts).where(nearby), self.record_id, "left_anti")
+
+        self.store(unseen.select(*rows.columns, F.lit(append_no).cast("bigint").alias(APPEND_NO)))
+        stored = self.spark.table(parts or self._parts())
+        return stored.where(F.col(APPEND_NO) == append_no).select(*rows.columns)
+
+    def store(self, rows: DataFrame) -> None:
+        """Store records that are known to be new and distinct, each under its ``append_no``."""
+        written = self._write(rows)
+        if parts := self._find_parts():
+            added = added_fields(self.spark.table(parts).schema, rows.schema)
+            catalog.add_columns(self.spark, parts, added)
+            catalog.point_partitions(self.spark, parts, self._partition_by, written.partitions)
+            if added:
+                self._show(parts)
+        else:
+            self._switch_to(written)
+
+    def compact(self, file_bytes: int = FILE_BYTES, unfinished_append: int | None = None) -> None:
+        """Merge each load but the last into one partition, with files of about ``file_bytes``.
+
+        Loads that are merged already keep their files, and so does ``unfinished_append``, which
+        a stream may still redo. The replaced files stay for running queries until ``clean``.
+        """
+        parts = self._parts()
+        entry = catalog.read_entry(self.spark, parts)
+        last_load = max((int(load) for load, _ in entry.partitions), default=None)
+        closed = {
+            (load, number)
+            for load, number in entry.partitions
+            if int(load) != last_load and int(number) != unfinished_append
+        }
+        due = {load for load, number in closed if int(number) != _MERGED}
+        if not due:
+            return
+        small = {partition for partition in closed if partition[0] in due}
+        sizes = Counter()
+        for partition in small:
+            sizes[int(partition[0])] += storage.size_of(self.spark, entry.partitions[partition])
 
-        numbered = unseen.withColumn("append_no", F.lit(append_no).cast("bigint"))
-        table.replace_partitions(numbered)
-        return table.read().where(F.col("append_no") == append_no).select(*rows.columns)
+        files = [max(1, math.ceil(size / file_bytes)) for size in sizes.values()]
+        load = F.array_position(F.lit(list(sizes)), F.col(self.batch_column)).cast("int") - 1
+        first_file = F.lit([0, *itertools.accumulate(files)])[load]
+        file_no = first_file + F.pmod(F.hash(self.record_id), F.lit(files)[load])
+        is_closed = F.col(self.batch_column).isin(list(sizes))
+        merged = (
+            self.spark.table(parts)
+            .where(is_closed & ~F.col(APPEND_NO).eqNullSafe(unfinished_append))
+            .withColumn(APPEND_NO, F.lit(_MERGED))
+            .repartitionById(sum(files), file_no)
+        )
+        self._replace(entry, small, merged)
+
+    def remove(self, records: DataFrame) -> None:
+        """Take out the ids of ``records``, rewriting only the partitions that hold one."""
+        parts, ids = self._parts(), records.select(self.record_id)
+        stored = self.spark.table(parts)
+        found = stored.join(ids, self.record_id, "left_semi")
+        if holders := catalog.partitions_of(found, self._partition_by):
+            is_holder = catalog.partition_filter(stored.schema, self._partition_by, holders)
+            kept = stored.where(is_holder).join(ids, self.record_id, "left_anti")
+            self._replace(catalog.read_entry(self.spark, parts), holders, kept)
+
+    def clean(self) -> list[str]:
+        """Retire what compactions have replaced. See ``Target.free_storage`` for the result."""
+        parts, database, name = self._parts(), self.target.database, self.target.name.lower()
+        is_part = re.compile(rf"{name}__parts_{storage.SUFFIX_PATTERN}").fullmatch
+        listed = filter(is_part, catalog.names_starting(self.spark, database, f"{name}__"))
+        retired = [part for part in listed if not parts.lower().endswith(part)]
+        catalog.drop_tables(self.spark, [f"{database}.{part}" for part in retired])
+        return self.target.free_storage(self.spark, catalog.read_entry(self.spark, parts).folders)
 
     @property
-    def _table(self) -> CopyOnWriteTable:
-        partition_by = (self.batch_column, "append_no")
-        return CopyOnWriteTable(self.spark, self.target, partition_by, cluster_writes=False)
+    def _partition_by(self) -> tuple[str, str]:
+        return self.batch_column, APPEND_NO
+
+    def _find_parts(self) -> str | None:
+        return self._parts() if self.spark.catalog.tableExists(self.target.table) else None
+
+    def _parts(self) -> str:
+        """The partitioned table that the view shows."""
+        return catalog.describe(self.spark, self.target.table)["View Text"].split()[-1]
+
+    def _show(self, parts: str) -> None:
+        select = f"SELECT * EXCEPT ({APPEND_NO}) FROM {parts}"
+        catalog.publish_view(self.spark, self.target.table, select)
+
+    def _switch_to(self, entry: Entry) -> None:
+        parts = f"{self.target.table}__parts_{storage.unique_suffix()}"
+        catalog.create_from_entry(self.spark, parts, entry)
+        self._show(parts)
+
+    def _replace(self, entry: Entry, old: Collection[Partition], rows: DataFrame) -> None:
+        kept = {values: folder for values, folder in entry.partitions.items() if values not in old}
+        written = self._write(rows)
+        self._switch_to(replace(written, schema=entry.schema, partitions=kept | written.partitions))
+
+    def _write(self, rows: DataFrame) -> Entry:
+        folder = self.target.new_folder(self.spark)
+        rows.write.parquet(folder, "append", list(self._partition_by), "snappy")
+        return catalog.written_entry(self.spark, folder, rows.schema, self._partition_by)

@@ -5,26 +5,37 @@ from collections.abc import Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from quayhouse import storage
 from quayhouse.functions.text import identifier, literal
+from quayhouse.operators.schema import added_fields
+from quayhouse.tables.entry import Entry, Partition
 
 log = logging.getLogger(__name__)
 
-Partition = tuple[str | None, ...]
-"""The values of a table's partition columns, as text."""
-
 # How Spark writes a null or empty partition value in a folder name.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PROPERTY_PREFIX = "quayhouse."
+_SUPERSEDED = "_SUPERSEDED"
 
 
 class ManagedTableError(RuntimeError):
     """A name belongs to a managed table, whose files would be deleted along with it."""
 
 
+class SupersededFolder(ValueError):
+    """A folder is only an earlier state, or only a part, of the table that it was written for."""
+
+
+def names_starting(spark: SparkSession, database: str, prefix: str) -> list[str]:
+    """The tables and views of a database whose names begin with ``prefix``, in lower case."""
+    listed = spark.sql(f"SHOW TABLES IN {database} LIKE {literal(f'{prefix}*')}").collect()
+    return sorted(row.tableName.lower() for row in listed)
+
+
 def kind_of(spark: SparkSession, name: str) -> str | None:
     """``EXTERNAL``, ``MANAGED`` or ``VIEW``; None if the name is free."""
     return spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
@@ -63,28 +74,95 @@ def register_table(
 ) -> None:
     """Publish a Parquet folder and its partitions under ``name``, replacing any earlier entry.
 
-    An unpartitioned table that keeps its columns switches in one atomic statement. Otherwise
-    the new entry is completed under another name first, so it is never seen half filled.
+    A folder that later writes have superseded is refused, since it would bring old rows back.
     """
     folder = storage.qualified(spark, folder)
+    if _is_superseded(spark, folder):
+        raise SupersededFolder(
+            f"{folder} does not hold its table's current rows; reopen the table's target folder"
+        )
     schema = schema or spark.read.parquet(folder).schema
-    kind = kind_of(spark, name)
-    _refuse_managed(name, kind)
-    if kind == "EXTERNAL" and not partition_by and _is_flat_table_of(spark, name, schema):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(folder)}")
-        return
-    entry = name if kind is None else f"{name}_{storage.unique_suffix()}"
-    create_table(spark, entry, folder, schema, partition_by)
+    entry = written_entry(spark, folder, schema, partition_by)
     if partition_by:
-        sync_partitions(spark, entry)
-    if kind is not None:
-        drop(spark, name)
-        spark.sql(f"ALTER TABLE {entry} RENAME TO {name}")
+        _replace_entry(spark, name, entry)
+    else:
+        publish_entry(spark, name, entry)
+
+
+def publish_entry(spark: SparkSession, name: str, entry: Entry) -> None:
+    """Make ``name`` a plain external table that shows ``entry``.
+
+    A table that keeps its columns, or only gains some, switches in one atomic statement, or in
+    one for each changed partition. Otherwise its name is missing for a moment.
+    """
+    shown = _plain_entry(spark, name)
+    if shown is None or not _extends(entry, shown):
+        _replace_entry(spark, name, entry)
+        return
+    add_columns(spark, name, added_fields(shown.schema, entry.schema))
+    if entry.location != shown.location:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(entry.location)}")
+    changed = dict(entry.partitions.items() - shown.partitions.items())
+    point_partitions(spark, name, entry.partition_by, changed)
+    drop_partitions(spark, name, entry.partition_by, shown.partitions.keys() - entry.partitions)
+
+
+def create_from_entry(
+    spark: SparkSession,
+    name: str,
+    entry: Entry,
+    bucket_by: Sequence[str] = (),
+    buckets: int | None = None,
+) -> None:
+    """Create an external table with all the partitions of ``entry``."""
+    create_table(spark, name, entry.location, entry.schema, entry.partition_by, bucket_by, buckets)
+    point_partitions(spark, name, entry.partition_by, entry.partitions)
+
+
+def read_entry(spark: SparkSession, name: str) -> Entry:
+    """What the catalog says about an external table. No file is listed."""
+    # SQL gives only one partition's location per statement, so this asks the catalog itself.
+    state, schema = spark._jsparkSession.sessionState(), spark.table(name).schema
+    table = state.sqlParser().parseTableIdentifier(name)
+    metadata = state.catalog().getTableMetadata(table)
+    location = storage.qualified(spark, metadata.location())
+    if not (depth := metadata.partitionColumnNames().size()):
+        return Entry(location, schema)
+    listed = state.catalog().listPartitions(table, spark._jvm.scala.Option.empty()).iterator()
+    folders = {}
+    while listed.hasNext():
+        folder = storage.qualified(spark, listed.next().location())
+        folders[_parse_partition("/".join(folder.split("/")[-depth:]))] = folder
+    return Entry(location, schema, tuple(schema.names[-depth:]), folders)
+
+
+def written_entry(
+    spark: SparkSession, folder: str, schema: StructType, partition_by: Sequence[str] = ()
+) -> Entry:
+    """The entry of a table that consists of one write."""
+    folders = written_partitions(spark, folder, len(partition_by)) if partition_by else {}
+    return Entry(folder, schema, tuple(partition_by), folders)
 
 
 def sync_partitions(spark: SparkSession, name: str) -> None:
-    """Add the partitions that have landed in the table's folder since it was registered."""
-    spark.catalog.recoverPartitions(name)
+    """Add the partitions that have landed in the table's folder since it was registered.
+
+    Partitions that the table has keep their files, and those that a write removed stay out.
+    """
+    entry = read_entry(spark, name)
+    if entry.partition_by and storage.exists(spark, entry.location):
+        found = written_partitions(spark, entry.location, len(entry.partition_by))
+        landed = {
+            partition: folder
+            for partition, folder in found.items()
+            if partition not in entry.partitions and not _is_superseded(spark, folder)
+        }
+        point_partitions(spark, name, entry.partition_by, landed)
+
+
+def mark_superseded(spark: SparkSession, folder: str) -> None:
+    """Record that a table's or a partition's folder no longer holds exactly its current rows."""
+    storage.touch(spark, f"{folder}/{_SUPERSEDED}")
 
 
 def publish_view(spark: SparkSession, name: str, select: str) -> None:
@@ -154,6 +232,27 @@ def partitions(
     return {_parse_partition(row.partition) for row in listed}
 
 
+def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> set[Partition]:
+    """The partitions that ``rows`` fall in."""
+    as_text = [F.nullif(F.col(name).cast("string"), F.lit("")) for name in partition_by]
+    return {tuple(row) for row in rows.select(*partition_by).distinct().select(*as_text).collect()}
+
+
+def partition_filter(
+    schema: StructType, partition_by: Sequence[str], chosen: Iterable[Partition]
+) -> str:
+    """A SQL condition that holds for the ``chosen`` partitions and prunes all others."""
+    types = {field.name.lower(): field.dataType.simpleString() for field in schema}
+
+    def equals(name: str, value: str | None) -> str:
+        # Spark hands "=" on to a Hive metastore, whose filters cannot quote every value.
+        sign = "<=>" if value is None or set(value) & set("'\"\\") else "="
+        return f"{identifier(name)} {sign} CAST({literal(value)} AS {types[name.lower()]})"
+
+    tests = [" AND ".join(map(equals, partition_by, values)) for values in chosen]
+    return " OR ".join(sorted(tests)) or "false"
+
+
 def written_partitions(spark: SparkSession, folder: str, depth: int) -> dict[Partition, str]:
     """The partitions that a write with ``depth`` partition columns left in ``folder``."""
     leaves = [folder]
@@ -202,14 +301,38 @@ def _refuse_managed(name: str, kind: str | None) -> None:
         raise ManagedTableError(f"{name} is a managed table; drop it yourself or use another name")
 
 
-def _is_flat_table_of(spark: SparkSession, name: str, schema: StructType) -> bool:
-    described = describe(spark, name)
-    return (
-        described.get("Provider", "").lower() == "parquet"
-        and "# Partition Information" not in described
-        and "Num Buckets" not in described
-        and spark.table(name).schema.simpleString() == schema.simpleString()
-    )
+def _is_superseded(spark: SparkSession, folder: str) -> bool:
+    return storage.exists(spark, f"{folder}/{_SUPERSEDED}")
+
+
+def _replace_entry(spark: SparkSession, name: str, entry: Entry) -> None:
+    """Complete the new entry under another name first, so that it is never seen half filled."""
+    kind = kind_of(spark, name)
+    _refuse_managed(name, kind)
+    draft = name if kind is None else f"{name}_{storage.unique_suffix()}"
+    create_from_entry(spark, draft, entry)
+    if kind is not None:
+        drop(spark, name)
+        spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
+
+
+def _plain_entry(spark: SparkSession, name: str) -> Entry | None:
+    """The entry of ``name`` if that is an external Parquet table without buckets."""
+    described = describe(spark, name) if spark.catalog.tableExists(name) else {}
+    is_parquet = described.get("Provider", "").lower() == "parquet"
+    is_plain = is_parquet and described["Type"] == "EXTERNAL" and "Num Buckets" not in described
+    return read_entry(spark, name) if is_plain else None
+
+
+def _extends(entry: Entry, shown: Entry) -> bool:
+    """Whether ``entry`` has the partition columns of ``shown``, and begins with its others."""
+
+    def columns(table: Entry, partitioning: bool) -> list[str]:
+        chosen = [f for f in table.schema if (f.name in table.partition_by) == partitioning]
+        return [field.simpleString() for field in chosen]
+
+    old, new = columns(shown, False), columns(entry, False)
+    return columns(entry, True) == columns(shown, True) and new[: len(old)] == old
 
 
 def _column_list(fields: Iterable[StructField]) -> str:

@@ -1,20 +1,23 @@
 """A table that merges while it is written, so that readers scan plain Parquet."""
 
+import logging
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from quayhouse.functions.text import identifier, literal
+from quayhouse import storage
 from quayhouse.operators.columns import require_keys
-from quayhouse.operators.keyed import MergeRule, latest_per_key, merge_versions, upsert
+from quayhouse.operators.keyed import MergeRule, merge_versions, upsert_matched
 from quayhouse.operators.schema import added_fields, conform
-from quayhouse.storage import discarding_intermediates, materialize
 from quayhouse.tables import catalog
-from quayhouse.tables.catalog import Partition
+from quayhouse.tables.entry import Partition, SavedTable
 from quayhouse.tables.target import Target
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class CopyOnWriteTable:
@@ -25,7 +28,8 @@ class CopyOnWriteTable:
     or new, and can be run again. One writer at a time is assumed.
 
     Writes are shuffled by partition to avoid small files. Turn off ``cluster_writes`` to save
-    that shuffle where each write falls in very few partitions.
+    that shuffle where each write falls in very few partitions. Unless ``reopenable`` is off,
+    each change also saves a copy of the catalog entry, which lists every partition.
     """
 
     spark: SparkSession
@@ -33,6 +37,7 @@ class CopyOnWriteTable:
     partition_by: tuple[str, ...] = ()
     compression: str = "snappy"
     cluster_writes: bool = True
+    reopenable: bool = True
 
     @property
     def name(self) -> str:
@@ -49,7 +54,7 @@ class CopyOnWriteTable:
 
     def location(self) -> str:
         """The folder of the last ``overwrite``. It holds all rows until a partition is replaced."""
-        return catalog.describe(self.spark, self.name)["Location"]
+        return storage.qualified(self.spark, catalog.describe(self.spark, self.name)["Location"])
 
     def overwrite(self, rows: DataFrame, parallelism: int | None = None) -> None:
         """Replace the table's schema and rows.
@@ -58,7 +63,8 @@ class CopyOnWriteTable:
         """
         arranged = rows.repartition(parallelism) if parallelism else self._clustered(rows)
         folder = self._write(arranged)
-        catalog.register_table(self.spark, self.name, folder, rows.schema, self.partition_by)
+        self._switch_to(folder, rows.schema)
+        log.info("The files of %s are in %s", self.name, folder)
 
     def insert(self, rows: DataFrame) -> None:
         """Append ``rows`` as new files, without looking up keys or touching earlier files."""
@@ -68,6 +74,7 @@ class CopyOnWriteTable:
         catalog.add_columns(self.spark, self.name, added_fields(self.read().schema, rows.schema))
         arranged = self._clustered(conform(rows, self.read().schema))
         arranged.write.option("compression", self.compression).insertInto(self.name)
+        self._save()
 
     def upsert(
         self, batch: DataFrame, rule: MergeRule, *, across_partitions: bool = False
@@ -83,12 +90,21 @@ class CopyOnWriteTable:
         if not self.exists():
             self.overwrite(merge_versions(require_keys(batch, rule.key), rule.within(*within)))
             return catalog.partitions(self.spark, self.name) if self.partition_by else set()
-        if not self.partition_by:
-            self._upsert_whole_table(batch, rule)
-            return set()
-        if across_partitions:
-            return self._upsert_across_partitions(batch, rule)
-        return self.rewrite_partitions(batch, lambda stored: upsert(stored, batch, rule, within))
+        with storage.discarding_intermediates(self.spark):
+            # Written out, the winners have a size by which Spark can decide to broadcast them.
+            winners = merge_versions(require_keys(batch, rule.key), rule.within(*within))
+            winners = storage.materialize(winners, "winners")
+            if not self.partition_by:
+                merged = upsert_matched(self.read(), winners, rule)
+                self._switch_to(self._write(merged), merged.schema)
+                return set()
+            affected = winners.select(*self.partition_by)
+            if across_partitions:
+                holders = self.read().join(winners, list(rule.key), "left_semi")
+                affected = affected.union(holders.select(*self.partition_by))
+            return self.rewrite_partitions(
+                affected, lambda stored: upsert_matched(stored, winners, rule, within)
+            )
 
     def rewrite_partitions(
         self, affected: DataFrame, rewrite: Callable[[DataFrame], DataFrame]
@@ -97,9 +113,7 @@ class CopyOnWriteTable:
 
         No other partition is read or written. Returns the affected partitions.
         """
-        as_text = [F.nullif(F.col(name).cast("string"), F.lit("")) for name in self.partition_by]
-        listed = affected.select(*self.partition_by).distinct().select(*as_text)
-        partitions = {tuple(row) for row in listed.collect()}
+        partitions = catalog.partitions_of(affected, self.partition_by)
         self.replace_partitions(rewrite(self.read().where(self.is_in(partitions))), partitions)
         return partitions
 
@@ -118,46 +132,67 @@ class CopyOnWriteTable:
         if partitions is not None and (strays := set(written).difference(partitions)):
             raise ValueError(f"Rows fall outside the partitions being replaced: {strays}")
 
+        emptied = set(partitions or ()).difference(written)
         if exists:
+            catalog.mark_superseded(self.spark, folder)
+            if written or emptied:
+                self._supersede(emptied)
             catalog.add_columns(self.spark, self.name, added)
         else:
             catalog.create_table(self.spark, self.name, folder, rows.schema, self.partition_by)
         catalog.point_partitions(self.spark, self.name, self.partition_by, written)
-        emptied = set(partitions or ()).difference(written)
         catalog.drop_partitions(self.spark, self.name, self.partition_by, emptied)
+        self._save()
         return set(written)
 
     def is_in(self, partitions: Iterable[Partition]) -> Column:
         """A condition that holds for the rows of ``partitions`` and prunes all others."""
-        types = {field.name.lower(): field.dataType.simpleString() for field in self.read().schema}
+        return F.expr(catalog.partition_filter(self.read().schema, self.partition_by, partitions))
 
-        def equals(name: str, value: str | None) -> str:
-            # Spark hands "=" on to a Hive metastore, whose filters cannot quote every value.
-            sign = "<=>" if value is None or set(value) & set("'\"\\") else "="
-            return f"{identifier(name)} {sign} CAST({literal(value)} AS {types[name.lower()]})"
+    def read_folder(self) -> DataFrame:
+        """The current rows, found from the target folder alone."""
+        return self._saved().parts[""].read(self.spark)
 
-        tests = [" AND ".join(map(equals, self.partition_by, values)) for values in partitions]
-        return F.expr(" OR ".join(sorted(tests)) or "false")
+    def reopen(self) -> None:
+        """Register the table again from its target folder alone. No data file changes."""
+        saved = self._saved()
+        catalog.publish_entry(self.spark, self.name, saved.parts[""])
+        if saved.properties:
+            catalog.set_properties(self.spark, self.name, **saved.properties)
 
     def free_storage(self) -> list[str]:
         """Release superseded folders, once no reader needs them. See ``Target.free_storage``."""
-        return self.target.free_storage(self.spark, self.read().inputFiles())
-
-    def _upsert_whole_table(self, batch: DataFrame, rule: MergeRule) -> None:
-        stored = self.read()
-        merged = upsert(stored, batch, rule)
-        folder = self._write(merged)
-        # With its columns brought up to date first, the table switches in one statement.
-        catalog.add_columns(self.spark, self.name, added_fields(stored.schema, merged.schema))
-        catalog.register_table(self.spark, self.name, folder, merged.schema)
-
-    def _upsert_across_partitions(self, batch: DataFrame, rule: MergeRule) -> set[Partition]:
-        """Rewrite the partitions that the batch's winners go to, and those that they leave."""
-        with discarding_intermediates(self.spark):
-            winners = materialize(latest_per_key(batch, rule), "winners")
-            holders = self.read().join(winners, list(rule.key), "left_semi")
-            affected = winners.select(*self.partition_by).union(holders.select(*self.partition_by))
-            return self.rewrite_partitions(affected, lambda stored: upsert(stored, winners, rule))
+        live = catalog.read_entry(self.spark, self.name).folders
+        return self.target.free_storage(self.spark, live)
+
+    def _switch_to(self, folder: str, schema: StructType) -> None:
+        self._supersede()
+        catalog.register_table(self.spark, self.name, folder, schema, self.partition_by)
+        self._save()
+
+    def _supersede(self, emptied: Collection[Partition] = ()) -> None:
+        """Keep the folder of the last overwrite, and its ``emptied`` parts, from coming back."""
+        if not self.reopenable or catalog.kind_of(self.spark, self.name) != "EXTERNAL":
+            return
+        folder = self.location()
+        is_ours = folder.startswith(storage.qualified(self.spark, self.target.folder))
+        if is_ours and storage.exists(self.spark, folder):
+            catalog.mark_superseded(self.spark, folder)
+            if emptied:
+                found = catalog.written_partitions(self.spark, folder, len(self.partition_by))
+                for partition in found.keys() & emptied:
+                    catalog.mark_superseded(self.spark, found[partition])
+
+    def _save(self) -> None:
+        if self.reopenable:
+            parts = {"": catalog.read_entry(self.spark, self.name)}
+            saved = SavedTable(catalog.properties(self.spark, self.name), parts)
+            saved.save(self.spark, self.target)
+
+    def _saved(self) -> SavedTable:
+        if "" not in (saved := SavedTable.load(self.spark, self.target)).parts:
+            raise LookupError(f"{self.name} in {self.target.folder} is not a copy-on-write table")
+        return saved
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Group rows by partition. Spark splits a large partition and packs small ones."""

@@ -1,20 +1,30 @@
 """A keyed table that stores each load as it comes and merges when it is read."""
 
 import json
+import logging
 import re
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayhouse import storage
 from quayhouse.functions.text import identifier
-from quayhouse.operators.keyed import MergeRule, latest_per_key
+from quayhouse.operators.history import load_outcomes
+from quayhouse.operators.keyed import MergeRule, latest_per_key, merge_versions
 from quayhouse.operators.schema import added_fields, conform
 from quayhouse.tables import catalog
+from quayhouse.tables.entry import Entry, Partition, SavedTable
+from quayhouse.tables.published import Published
 from quayhouse.tables.target import Target
 
+log = logging.getLogger(__name__)
+
+WRITE_COUNT = "write_count"
+"""A rule that sums this column counts the batches that have inserted or replaced each key."""
+
 
 class HistoryExpired(ValueError):
     """A batch has been folded into the base and can no longer be told apart from it."""
@@ -33,33 +43,18 @@ class StagedBase:
         return spark.read.schema(self.schema).parquet(self.folder)
 
 
-@dataclass(frozen=True)
-class _Published:
-    """What the views currently show. It is kept in the properties of the table's name."""
-
-    base_suffix: str
-    changes_suffix: str
-    folded_through: int | None
-    last_batch: int | None
-
-    def shows(self, batch: int) -> bool:
-        return self.last_batch is not None and batch <= self.last_batch
-
-    def has_folded(self, batch: int) -> bool:
-        return self.folded_through is not None and batch <= self.folded_through
-
-
 @dataclass(frozen=True)
 class MergeOnReadTable:
-    """Three views over two ordinary Parquet tables: a base, and changes partitioned by batch.
+    """Three names over ordinary Parquet tables: a base, and changes partitioned by batch.
 
-    ``<name>_ro`` shows the base alone: a plain scan, but possibly stale. ``<name>_rt`` and
-    ``<name>`` merge in the pending changes. The views spell out which base and which batches
-    they cover, so a query keeps the snapshot it started with while loads and compactions go
-    on. A load costs only its own size. One writer at a time is assumed.
+    ``<name>_ro`` is the base alone, possibly stale, as a plain external table that any engine can
+    read. The views ``<name>_rt`` and ``<name>`` merge in the pending changes. They spell out which
+    base and which batches they cover, so a query keeps the snapshot it started with while loads
+    and compactions go on. A load costs only its own size. One writer at a time is assumed.
 
     For a large table, set ``buckets``. The base is then bucketed by key, and reads and
-    compactions shuffle only the pending changes.
+    compactions shuffle only the pending changes. If changes keep to a part of the table, name
+    key columns in ``partition_by``; a compaction then rewrites only the touched partitions.
     """
 
     spark: SparkSession
@@ -68,6 +63,11 @@ class MergeOnReadTable:
     batch_column: str = "batch_id"
     compression: str = "snappy"
     buckets: int | None = None
+    partition_by: tuple[str, ...] = ()
+
+    def __post_init__(self) -> None:
+        if not set(self.partition_by) < set(self.rule.key):
+            raise ValueError("A keyed table can be partitioned only by a part of its key")
 
     @classmethod
     def open(
@@ -80,6 +80,13 @@ class MergeOnReadTable:
             raise LookupError(f"{target.table} is not a merge-on-read table in this catalog")
         return cls(spark, target, rule_if_new)
 
+    @classmethod
+    def in_folder(cls, spark: SparkSession, target: Target) -> "MergeOnReadTable":
+        """The table that a target folder holds, for ``read_folder`` and ``reopen``."""
+        if definition := SavedTable.load(spark, target).properties.get("definition"):
+            return cls(spark, target, **_read_definition(definition))
+        raise LookupError(f"{target.table} in {target.folder} is not a merge-on-read table")
+
     @property
     def name(self) -> str:
         """The name to use in SQL."""
@@ -127,15 +134,45 @@ class MergeOnReadTable:
     def snapshot(self, as_of: int | None = None) -> DataFrame:
         """The table as it stood after batch ``as_of``, by default the last one."""
         state = self._state()
-        if as_of is None or state.last_batch is None:
-            as_of = state.last_batch
-        elif state.folded_through is not None and as_of < state.folded_through:
-            raise HistoryExpired(
-                f"{self.name} keeps no snapshot before batch {state.folded_through}"
-            )
-        else:
-            as_of = min(as_of, state.last_batch)
-        return self.spark.sql(self._snapshot_sql(state, as_of))
+        return self.spark.sql(self._snapshot_sql(state, self._readable(state, as_of)))
+
+    def lookup(
+        self, rows: DataFrame, key: Sequence[str] = (), as_of: int | None = None
+    ) -> DataFrame:
+        """The part of ``snapshot`` that agrees with one of ``rows`` in the key, or in ``key``.
+
+        Versions are picked before they are merged, so if Spark can broadcast the keys, only
+        their versions are shuffled, however large the table is.
+        """
+        state, key = self._state(), list(key or self.rule.key)
+        wanted = storage.materialize(rows.select(*key).distinct(), "keys")
+        base = self.spark.table(self._base(state))
+        changes = self._changes_sql(state, base.schema, self._readable(state, as_of))
+        versions = base.union(self.spark.sql(changes)).join(wanted, key, "left_semi")
+        return self._merged(state, conform(versions, base.schema), self._stored_deletes(state))
+
+    def read_folder(self) -> DataFrame:
+        """The current rows, found from the target folder alone."""
+        saved = SavedTable.load(self.spark, self.target)
+        state = self._state(saved.properties)
+        base, changes, deletes = map(saved.parts.get, state.parts)
+        versions = base.read(self.spark)
+        if changes:
+            pending = {p: at for p, at in changes.partitions.items() if state.is_pending(int(p[0]))}
+            changed = replace(changes, partitions=pending).read(self.spark)
+            versions = versions.union(conform(changed, versions.schema))
+        return self._merged(state, versions, deletes and deletes.read(self.spark))
+
+    def reopen(self) -> None:
+        """Register all names again from the target folder alone. No data file changes."""
+        saved = SavedTable.load(self.spark, self.target)
+        state = self._state(saved.properties)
+        for part, entry in saved.parts.items():
+            name = self.name + part
+            catalog.drop(self.spark, name)
+            buckets = self.buckets if name == self._base(state) else None
+            catalog.create_from_entry(self.spark, name, entry, self._bucket_by, buckets)
+        self._show(state, saved.properties)
 
     def changed_between(self, after: int, through: int) -> DataFrame:
         """The rows of snapshot ``through`` that came after batch ``after``.
@@ -156,7 +193,7 @@ class MergeOnReadTable:
         has_batches = self.batch_column.lower() in map(str.lower, rows.columns)
         base = latest_per_key(rows, self._rule if has_batches else self.rule)
         if self.buckets:
-            base = base.repartition(self.buckets, *self.rule.key)
+            base = base.repartition(self.buckets, *self._bucket_by)
         staged = StagedBase(self._write_base(base), base.schema)
         if not has_batches:
             return staged
@@ -166,16 +203,18 @@ class MergeOnReadTable:
     def publish(self, staged: StagedBase, *, drop_first: bool = False) -> None:
         """Second half of a full refresh: switch the names to ``staged`` and restart history.
 
-        Each name switches atomically. ``drop_first`` drops the names beforehand instead,
-        which also clears their grants and properties but leaves them missing for a moment.
+        Each name switches atomically, ``_ro`` as long as it keeps its columns. ``drop_first``
+        drops the names beforehand instead, which also clears their grants and properties but
+        leaves them missing for a moment.
         """
         if drop_first:
             catalog.drop_tables(self.spark, self.names)
         # What is shown now stays registered for the readers that are just resolving it.
         shown = catalog.properties(self.spark, self.name)
-        suffix = self._register_base(staged)
-        self._show(_Published(suffix, suffix, staged.through_batch, staged.through_batch))
+        suffix = self._register_base(self._base_entry(staged.folder, staged.schema))
+        self._show(Published(suffix, suffix, staged.through_batch, staged.through_batch))
         self._drop_parts_except({suffix, shown.get("base_suffix")}, shown.get("changes_suffix"))
+        log.info("The files of %s are in %s", self.name, staged.folder)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the table and its history by one row per key of ``rows``."""
@@ -201,9 +240,9 @@ class MergeOnReadTable:
         written = catalog.written_partitions(self.spark, folder, depth=1)
         batches = [int(value) for (value,) in written]
         if state is None:
-            empty = StagedBase(self.target.new_folder(self.spark), schema)
+            empty = self._base_entry(self.target.new_folder(self.spark), schema)
             suffix = self._register_base(empty)
-            state = _Published(suffix, suffix, None, None)
+            state = Published(suffix, suffix, None, None)
         else:
             self._refuse_folded(state, min(batches, default=None))
             catalog.add_columns(self.spark, self._base(state), added)
@@ -219,6 +258,54 @@ class MergeOnReadTable:
         reached = [batch for batch in (state.last_batch, through_batch) if batch is not None]
         self._show(replace(state, last_batch=max(batches + reached, default=None)))
 
+    def amend(self, rows: DataFrame) -> None:
+        """Upsert ``rows`` as a part of the last batch, leaving the load position to its owner.
+
+        Under a rule without sums, amending with the same rows again changes nothing.
+        """
+        state = self._state()
+        schema = self._schema(state)
+        batch = F.lit(state.last_batch).cast(schema[self.batch_column].dataType)
+        added = conform(rows.withColumn(self.batch_column, batch), schema)
+        if state.last_batch == state.folded_through:
+            merged = self._merged(state, self.snapshot().union(added), self._stored_deletes(state))
+            self._fold(state, state.last_batch, merged, {})
+        else:
+            self.append(self.changes().where(F.col(self.batch_column) == batch).union(added))
+
+    def delete(self, keys: DataFrame, as_of: Column) -> None:
+        """Void the rows of ``keys`` whose first ordering column is null or at most ``as_of``.
+
+        The delete is stored as a load of its own and applies to every snapshot, to rows that
+        arrive later, and to ``_ro`` from the next compaction. A newer row brings a key back.
+        Only a full refresh forgets it.
+        """
+        if not self.rule.order_by:
+            raise ValueError(f"{self.name} has no ordering column to delete up to")
+        state = self._state()
+        number, table = state.deletes + 1, self._deletes(state)
+        voided = keys.select(*self.rule.key).dropna().distinct()
+        voided = voided.withColumns({"deleted_through": as_of, "delete_no": F.lit(number)})
+        folder = self._write(voided, "delete_no")
+        written = catalog.written_entry(self.spark, folder, voided.schema, ["delete_no"])
+        if not written.partitions:
+            return
+        if self.spark.catalog.tableExists(table):
+            catalog.point_partitions(self.spark, table, written.partition_by, written.partitions)
+        else:
+            catalog.create_from_entry(self.spark, table, written)
+        self._show(replace(state, deletes=number))
+
+    def with_write_counts(self, loads: DataFrame, as_of: int | None = None) -> DataFrame:
+        """Each load's winner per key, with 1 as ``write_count`` unless it loses to an earlier row.
+
+        The loads are taken to follow snapshot ``as_of``, by default the last one.
+        """
+        loads, rule = loads.drop(WRITE_COUNT), replace(self.rule, combine={})
+        outcomes = load_outcomes(loads, rule, self.lookup(loads, as_of=as_of), self.batch_column)
+        is_written = (F.col("change_kind") != "stale").cast("bigint")
+        return outcomes.select(*loads.columns, is_written.alias(WRITE_COUNT))
+
     def compact(self, through_batch: int | None = None) -> None:
         """Fold the pending batches up to ``through_batch``, by default all, into a new base.
 
@@ -226,12 +313,17 @@ class MergeOnReadTable:
         """
         state = self._state()
         due = [b for b in self._pending(state) if through_batch is None or b <= through_batch]
-        if not due:
+        if not due and state.deletes == state.folded_deletes:
             return
-        cut = state.last_batch if through_batch is None else min(through_batch, state.last_batch)
-        base = self.spark.sql(self._snapshot_sql(state, cut))
-        suffix = self._register_base(StagedBase(self._write_base(base), base.schema, cut))
-        self._show(replace(state, base_suffix=suffix, folded_through=cut))
+        cut = self._readable(state, through_batch) if due else state.folded_through
+        is_touched, kept = "true", {}
+        if self.partition_by and state.deletes == state.folded_deletes:
+            old = catalog.read_entry(self.spark, self._base(state))
+            changes = self.spark.sql(self._changes_sql(state, old.schema, cut))
+            touched = catalog.partitions_of(changes, self.partition_by)
+            is_touched = catalog.partition_filter(old.schema, self.partition_by, touched)
+            kept = {values: at for values, at in old.partitions.items() if values not in touched}
+        self._fold(state, cut, self.spark.sql(self._snapshot_sql(state, cut, is_touched)), kept)
 
     def clean(self) -> list[str]:
         """Retire old bases and folded changes. See ``Target.free_storage`` for the result."""
@@ -239,10 +331,8 @@ class MergeOnReadTable:
         # A stopped job may have left the views ahead of the recorded state.
         self._show(state)
         self._drop_parts_except({state.base_suffix}, state.changes_suffix)
-        live = self.spark.table(self._base(state)).inputFiles()
-        if stored := self._stored_batches(state):
-            self._drop_batches(state, set(stored).difference(self._pending(state)))
-            live += self.spark.table(self._changes(state)).inputFiles()
+        self._drop_batches(state, set(self._stored_batches(state)).difference(self._pending(state)))
+        live = [folder for entry in self._save(state).parts.values() for folder in entry.folders]
         return self.target.free_storage(self.spark, live)
 
     def retain_from(self, oldest_batch: int) -> list[str]:
@@ -264,13 +354,18 @@ class MergeOnReadTable:
         """Take a pending batch out of the history, as if it had never been loaded.
 
         Returns the rows that it had published. ``restored`` is the row that takes the place
-        of each, or null if the key is gone.
+        of each, or null if the key is gone. Later batches get their write counts anew.
         """
         state = self._state()
         self._refuse_folded(state, batch)
         published = self.snapshot().where(F.col(self.batch_column) == batch)
         withdrawn = storage.materialize(published, "withdrawn")
         self._drop_batches(state, {batch}.intersection(self._stored_batches(state)))
+        if WRITE_COUNT in self.rule.combine:
+            later = self.changes().where(F.col(self.batch_column) > batch)
+            self.append(self.with_write_counts(later, as_of=batch))
+        else:
+            self._save(state)
         restored = self.snapshot().select(*self.rule.key, F.struct("*").alias("restored"))
         return withdrawn.join(restored, list(self.rule.key), "left")
 
@@ -279,57 +374,120 @@ class MergeOnReadTable:
         """Across batches, the later batch wins a tie."""
         return self.rule.then_by(self.batch_column)
 
-    def _base(self, state: _Published) -> str:
-        return f"{self.name}__base_{state.base_suffix}"
+    @property
+    def _bucket_by(self) -> list[str]:
+        return [name for name in self.rule.key if name not in self.partition_by]
+
+    def _base(self, state: Published) -> str:
+        return self.name + state.parts[0]
+
+    def _changes(self, state: Published) -> str:
+        return self.name + state.parts[1]
 
-    def _changes(self, state: _Published) -> str:
-        return f"{self.name}__changes_{state.changes_suffix}"
+    def _deletes(self, state: Published) -> str:
+        return self.name + state.parts[2]
 
-    def _schema(self, state: _Published) -> StructType:
+    def _stored_deletes(self, state: Published) -> DataFrame | None:
+        return self.spark.table(self._deletes(state)) if state.deletes else None
+
+    def _schema(self, state: Published) -> StructType:
         return self.spark.table(self._base(state)).schema
 
-    def _find_state(self) -> _Published | None:
-        stored = catalog.properties(self.spark, self.name)
+    def _find_state(self, stored: Mapping[str, str] | None = None) -> Published | None:
+        """The state in the given properties, by default those in the catalog."""
+        stored = catalog.properties(self.spark, self.name) if stored is None else stored
         if "base_suffix" not in stored:
             return None
         written_with = _read_definition(stored["definition"])
         if replace(self, **written_with) != self:
             raise ValueError(f"{self.name} was written with {written_with}")
-        folded, last = (
-            None if stored[key] == "None" else int(stored[key])
-            for key in ("folded_through", "last_batch")
-        )
-        return _Published(stored["base_suffix"], stored["changes_suffix"], folded, last)
+        return Published.parse(stored)
 
-    def _state(self) -> _Published:
-        if (state := self._find_state()) is None:
-            raise LookupError(f"{self.name} is not a merge-on-read table in this catalog")
+    def _state(self, stored: Mapping[str, str] | None = None) -> Published:
+        if (state := self._find_state(stored)) is None:
+            raise LookupError(f"{self.name} is not a merge-on-read table")
         return state
 
-    def _show(self, state: _Published) -> None:
+    def _readable(self, state: Published, as_of: int | None) -> int | None:
+        """The last batch of snapshot ``as_of``."""
+        if as_of is None or state.last_batch is None:
+            return state.last_batch
+        if state.has_folded(as_of + 1):
+            raise HistoryExpired(
+                f"{self.name} keeps no snapshot before batch {state.folded_through}"
+            )
+        return min(as_of, state.last_batch)
+
+    def _show(self, state: Published, properties: Mapping[str, str] | None = None) -> None:
         """Point the views at ``state``. It is recorded last, so a stopped job starts over."""
         name, read_optimized, real_time = self.names
         current = self._snapshot_sql(state, state.last_batch)
         catalog.publish_view(self.spark, real_time, current)
-        catalog.publish_view(self.spark, read_optimized, f"SELECT * FROM {self._base(state)}")
+        base = catalog.read_entry(self.spark, self._base(state))
+        catalog.publish_entry(self.spark, read_optimized, base)
         catalog.publish_view(self.spark, name, current)
-        definition = _write_definition(self)
-        catalog.set_properties(self.spark, name, definition=definition, **asdict(state))
+        recorded = {**(properties or {}), "definition": _write_definition(self), **asdict(state)}
+        # The copy is saved first, because a job that finds its position recorded does nothing.
+        self._save(state, recorded)
+        catalog.set_properties(self.spark, name, **recorded)
+
+    def _save(self, state: Published, changed: Mapping[str, object] | None = None) -> SavedTable:
+        properties = catalog.properties(self.spark, self.name) | dict(changed or {})
+        present = [part for part in state.parts if self.spark.catalog.tableExists(self.name + part)]
+        saved = SavedTable(
+            {name: str(value) for name, value in properties.items()},
+            {part: catalog.read_entry(self.spark, self.name + part) for part in present},
+        )
+        saved.save(self.spark, self.target)
+        return saved
+
+    def _fold(
+        self, state: Published, cut: int | None, rows: DataFrame, kept: Mapping[Partition, str]
+    ) -> None:
+        """Make ``rows``, and the ``kept`` partitions of the old base, the base through ``cut``."""
+        written = self._base_entry(self._write_base(rows), rows.schema)
+        suffix = self._register_base(replace(written, partitions={**kept, **written.partitions}))
+        folded = {"folded_through": cut, "folded_deletes": state.deletes}
+        self._show(replace(state, base_suffix=suffix, **folded))
+
+    def _is_voided(self, state: Published) -> str:
+        """SQL for "the delete ``gone`` voids the row ``won``", and so all that lost to it."""
+        same_key = [f"won.{name} = gone.{name}" for name in map(identifier, self.rule.key)]
+        is_old = f"coalesce(won.{identifier(self.rule.order_by[0])} <= gone.deleted_through, true)"
+        return " AND ".join([*same_key, is_old, f"gone.delete_no <= {state.deletes}"])
+
+    def _merged(
+        self, state: Published, versions: DataFrame, deletes: DataFrame | None
+    ) -> DataFrame:
+        winners = merge_versions(versions, self._rule)
+        if deletes is None:
+            return winners
+        is_voided = F.expr(self._is_voided(state))
+        return winners.alias("won").join(deletes.alias("gone"), is_voided, "left_anti")
+
+    def _snapshot_sql(self, state: Published, as_of: int | None, in_base: str = "true") -> str:
+        winners = self._winners_sql(state, as_of, in_base)
+        if not state.deletes:
+            return winners
+        return (
+            f"SELECT * FROM ({winners}) won "
+            f"LEFT ANTI JOIN {self._deletes(state)} gone ON {self._is_voided(state)}"
+        )
 
-    def _snapshot_sql(self, state: _Published, as_of: int | None) -> str:
+    def _winners_sql(self, state: Published, as_of: int | None, in_base: str) -> str:
         schema = self._schema(state)
-        base = f"SELECT {_column_list(schema)} FROM {self._base(state)}"
+        base = f"SELECT {_column_list(schema)} FROM {self._base(state)} WHERE {in_base}"
         if as_of == state.folded_through:
             return base
         rule, changes = self._rule, self._changes_sql(state, schema, as_of)
         if not self.buckets:
             return rule.select_from(f"{base} UNION ALL {changes}", schema)
         # Left to itself, Spark reshuffles the base if there are more partitions than buckets.
-        key = ", ".join(map(identifier, rule.key))
+        key = ", ".join(map(identifier, self._bucket_by))
         aligned = f"SELECT /*+ REPARTITION({self.buckets:d}, {key}) */ * FROM ({changes})"
         return rule.select_from_join(base, rule.select_from(aligned, schema), schema)
 
-    def _changes_sql(self, state: _Published, schema: StructType, as_of: int | None) -> str:
+    def _changes_sql(self, state: Published, schema: StructType, as_of: int | None) -> str:
         if as_of == state.folded_through:
             return f"SELECT * FROM {self._base(state)} WHERE false"
         batch = identifier(self.batch_column)
@@ -339,21 +497,20 @@ class MergeOnReadTable:
             f"WHERE {batch} <= {as_of}{after}"
         )
 
-    def _stored_batches(self, state: _Published) -> list[int]:
+    def _stored_batches(self, state: Published) -> list[int]:
         table = self._changes(state)
         if not self.spark.catalog.tableExists(table):
             return []
         return sorted(int(value) for (value,) in catalog.partitions(self.spark, table))
 
-    def _pending(self, state: _Published) -> list[int]:
-        stored = self._stored_batches(state)
-        return [batch for batch in stored if state.shows(batch) and not state.has_folded(batch)]
+    def _pending(self, state: Published) -> list[int]:
+        return list(filter(state.is_pending, self._stored_batches(state)))
 
-    def _unpublished(self, state: _Published) -> set[int]:
+    def _unpublished(self, state: Published) -> set[int]:
         """Batches that a stopped load has stored but never shown."""
         return {batch for batch in self._stored_batches(state) if not state.shows(batch)}
 
-    def _refuse_folded(self, state: _Published, batch: int | None) -> None:
+    def _refuse_folded(self, state: Published, batch: int | None) -> None:
         if batch is not None and state.has_folded(batch):
             raise HistoryExpired(
                 f"Batch {batch} of {self.name} cannot change: "
@@ -367,35 +524,38 @@ class MergeOnReadTable:
 
     def _write_base(self, rows: DataFrame) -> str:
         if not self.buckets:
-            return self._write(rows)
+            arranged = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+            return self._write(arranged, *self.partition_by)
         # Spark writes bucket files only through a table, which is not needed afterwards.
         folder = self.target.new_folder(self.spark)
         carrier = f"{self.name}__base_{storage.unique_suffix()}"
-        writer = rows.write.bucketBy(self.buckets, *self.rule.key)
+        writer = rows.write.bucketBy(self.buckets, *self._bucket_by)
+        writer = writer.partitionBy(*self.partition_by) if self.partition_by else writer
         writer.saveAsTable(carrier, "parquet", path=folder, compression=self.compression)
         catalog.drop(self.spark, carrier)
         return folder
 
-    def _register_base(self, staged: StagedBase) -> str:
+    def _base_entry(self, folder: str, schema: StructType) -> Entry:
+        return catalog.written_entry(self.spark, folder, schema, self.partition_by)
+
+    def _register_base(self, entry: Entry) -> str:
         suffix = storage.unique_suffix()
         name = f"{self.name}__base_{suffix}"
-        catalog.create_table(
-            self.spark, name, staged.folder, staged.schema, (), self.rule.key, self.buckets
-        )
+        catalog.create_from_entry(self.spark, name, entry, self._bucket_by, self.buckets)
         return suffix
 
-    def _drop_batches(self, state: _Published, batches: set[int]) -> None:
+    def _drop_batches(self, state: Published, batches: set[int]) -> None:
         doomed = [(str(batch),) for batch in batches]
         catalog.drop_partitions(self.spark, self._changes(state), [self.batch_column], doomed)
 
     def _drop_parts_except(self, bases: set[str | None], changes: str | None) -> None:
-        """Drop the table's base and changes tables, apart from those with the given suffixes."""
+        """Drop the table's parts, apart from those with the given suffixes."""
         database, name = self.target.database, self.target.name.lower()
-        kept = {f"{name}__base_{suffix}" for suffix in bases} | {f"{name}__changes_{changes}"}
-        is_part = re.compile(rf"{name}__(base|changes)_{storage.SUFFIX_PATTERN}").fullmatch
-        listed = self.spark.sql(f"SHOW TABLES IN {database} LIKE '{name}__*'").collect()
-        retired = filter(is_part, {row.tableName.lower() for row in listed} - kept)
-        catalog.drop_tables(self.spark, [f"{database}.{part}" for part in sorted(retired)])
+        kept = {f"{name}__base_{suffix}" for suffix in bases}
+        kept |= {f"{name}__changes_{changes}", f"{name}__deletes_{changes}"}
+        is_part = re.compile(rf"{name}__(base|changes|deletes)_{storage.SUFFIX_PATTERN}").fullmatch
+        parts = filter(is_part, catalog.names_starting(self.spark, database, f"{name}__"))
+        catalog.drop_tables(self.spark, [f"{database}.{p}" for p in parts if p not in kept])
 
 
 def _write_definition(table: MergeOnReadTable) -> str:
@@ -405,6 +565,7 @@ def _write_definition(table: MergeOnReadTable) -> str:
         "batch_column": table.batch_column,
         "compression": table.compression,
         "buckets": table.buckets,
+        "partition_by": table.partition_by,
     }
     return json.dumps(settings).encode().hex()
 
@@ -412,7 +573,8 @@ def _write_definition(table: MergeOnReadTable) -> str:
 def _read_definition(text: str) -> dict[str, object]:
     settings = json.loads(bytes.fromhex(text))
     key, order_by, combine = settings["rule"]
-    return {**settings, "rule": MergeRule(tuple(key), tuple(order_by), combine)}
+    rule = MergeRule(tuple(key), tuple(order_by), combine)
+    return {**settings, "rule": rule, "partition_by": tuple(settings.get("partition_by", ()))}
 
 
 def _column_list(schema: StructType) -> str:

@@ -5,6 +5,7 @@ Where a query takes a load's position, 1 is the source's first load, whatever it
 
 import functools
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +20,18 @@ from quayhouse.domain.ticks import (
     timed,
     with_day,
 )
+from quayhouse.functions.time import HOUR, floor_time, instant
 from quayhouse.operators.columns import add_constant, drop_null_keys
+from quayhouse.operators.keyed import latest_per_key
 from quayhouse.operators.schema import conform
 from quayhouse.sources.datasets import batch_ids, nth_batch, read_dataset, split_last_batch
 from quayhouse.storage import materialize
-from quayhouse.tables import CopyOnWriteTable, MergeOnReadTable, Target, catalog
+from quayhouse.tables import AppendOnceTable, CopyOnWriteTable, MergeOnReadTable, Target, catalog
+from quayhouse.tables.append_once import APPEND_NO
 from quayhouse.tables.rejects import set_aside_null_keys
 
+DELETED_AT = datetime(2024, 1, 29, tzinfo=UTC)
+
 
 def overwrite_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table that held the stored ticks, after a full refresh with the raw source."""
@@ -192,6 +198,85 @@ def sync_catalog_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _labelled("stage", registered=registered, synced=synced, restored=visible())
 
 
+def publish_plain_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What another engine finds at the location of ``_ro``, after a refresh and after an upsert.
+
+    It needs no view, merge or filter: every file there holds current rows only.
+    """
+    earlier, last = split_last_batch(read_dataset(spark, data_dir, "crypto_ticks"))
+    table = _empty_table(spark)
+
+    def seen_from_outside() -> DataFrame:
+        location = catalog.describe(spark, f"{table.name}_ro")["Location"]
+        return spark.read.parquet(location).select(*ALL_COLUMNS)
+
+    table.overwrite(drop_null_keys(earlier, KEY))
+    refreshed = seen_from_outside()
+    table.append(drop_null_keys(last, KEY))
+    table.compact()
+    return _labelled("moment", refreshed=refreshed, republished=seen_from_outside())
+
+
+def reopen_table_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both kinds of keyed table, recovered from their folders after the catalog has lost them.
+
+    Each is refreshed twice and upserted once, so its folder also holds rows that must not return.
+    """
+    stored = read_dataset(spark, data_dir, "stored_ticks")
+    loads = split_last_batch(_ticks(spark, data_dir))
+    earlier, last = (drop_null_keys(rows, KEY) for rows in loads)
+    on_read = _empty_table(spark)
+    on_write = CopyOnWriteTable(spark, Target.scratch(spark, "venue_ticks"), ("venue_id",))
+    for rows in (conform(stored, earlier.schema), earlier):
+        on_read.overwrite(rows)
+        on_write.overwrite(latest_per_key(rows, BY_EVENT_TIME))
+    on_read.append(last)
+    on_write.upsert(last, BY_EVENT_TIME, across_partitions=True)
+
+    def recovered(table: MergeOnReadTable | CopyOnWriteTable) -> DataFrame:
+        catalog.drop_tables(spark, catalog.names_starting(spark, "default", table.target.name))
+        by_folder = table.read_folder()
+        table.reopen()
+        return _labelled("route", folder=by_folder, name=table.read())
+
+    return _labelled(
+        "table_type", merge_on_read=recovered(on_read), copy_on_write=recovered(on_write)
+    )
+
+
+def delete_keys(
+    spark: SparkSession, data_dir: str, after: int = 5, as_of: datetime = DELETED_AT
+) -> DataFrame:
+    """The table after the replaced coins were deleted midway, with a compaction and more loads."""
+    source = _ticks(spark, data_dir)
+    is_early = F.col("batch_id") <= nth_batch(batch_ids(source), after)
+    replaced = read_dataset(spark, data_dir, "coins").where("successor_id IS NOT NULL")
+    table = _starting_from_stored(spark, data_dir, source)
+    table.append(drop_null_keys(source.where(is_early), KEY))
+    table.delete(replaced, instant(as_of))
+    table.compact()
+    table.append(drop_null_keys(source.where(~is_early), KEY))
+    return table.read()
+
+
+def compact_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A history that was appended hour by hour, once its finished loads have been merged.
+
+    Each tick comes with its load's partitions before and after, and its files after.
+    """
+    ticks = read_dataset(spark, data_dir, "crypto_ticks")
+    hour = F.unix_seconds(floor_time("received_at", HOUR))
+    history = AppendOnceTable(spark, Target.scratch(spark, "history"), "seq")
+    history.store(ticks.distinct().withColumn(APPEND_NO, hour).hint("rebalance", APPEND_NO))
+
+    before = history.layout().select("batch_id", F.col("partitions").alias("partitions_before"))
+    before = materialize(before, "layout")
+    history.compact()
+    after = history.layout().toDF("batch_id", "partitions_after", "files_after")
+    counts = materialize(before.join(after, "batch_id"), "layout")
+    return history.read().join(counts, "batch_id").select(*ticks.columns, *counts.columns[1:])
+
+
 def drop_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """What dropping each of a table's three names twice reports, and the rows its files keep."""
     table = _starting_from_stored(spark, data_dir, _ticks(spark, data_dir))

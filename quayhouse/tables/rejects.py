@@ -24,7 +24,7 @@ def set_aside_null_keys(
     and replaces only its own batches, so a retry adds nothing. ``rejected_in`` holds the batch,
     or ``refresh``.
     """
-    table = CopyOnWriteTable(spark, target.sibling("rejected"), ("rejected_in",))
+    table = CopyOnWriteTable(spark, target.sibling("rejected"), ("rejected_in",), reopenable=False)
     load = F.lit("refresh") if batch_column is None else F.col(batch_column).cast("string")
     rejects = rows.where(~none_null(key)).withColumn("rejected_in", load)
     if batch_column is not None:

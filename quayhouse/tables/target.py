@@ -5,7 +5,6 @@ import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from pathlib import PurePosixPath
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -45,23 +44,23 @@ class Target:
         """An empty subfolder for the next write."""
         return storage.new_folder(spark, self.folder, self.table)
 
-    def free_storage(self, spark: SparkSession, live_files: Iterable[str]) -> list[str]:
-        """Delete the written folders that hold none of ``live_files``.
+    def free_storage(self, spark: SparkSession, live_folders: Iterable[str]) -> list[str]:
+        """Delete the written folders that hold none of ``live_folders``.
 
         Only folders that this process wrote are deleted. Unused folders of earlier processes
         are logged and returned, for whoever owns the storage to remove.
         """
         # Paths are compared from the write's own name on, however their beginning is spelled.
         tail = re.compile(rf"/({re.escape(self.table)}-{storage.SUFFIX_PATTERN}(/.*)?)$", re.DOTALL)
-        live_tails = [found[1] for file in live_files if (found := tail.search(unquote(file)))]
-        live = {str(parent) for path in live_tails for parent in PurePosixPath(path).parents}
+        live = {found[1] for folder in live_folders if (found := tail.search(folder))}
+        above_live = {str(parent) for path in live for parent in PurePosixPath(path).parents}
 
         def unused(folder: str) -> Iterator[str]:
-            if tail.search(folder)[1] not in live:
+            if (path := tail.search(folder)[1]) in above_live:
+                for partition in storage.subfolders(spark, folder):
+                    yield from unused(partition)
+            elif path not in live:
                 yield folder
-                return
-            for partition in storage.subfolders(spark, folder):
-                yield from unused(partition)
 
         kept = []
         for write in storage.subfolders(spark, self.folder):

@@ -155,3 +155,36 @@ def test_a_record_is_appended_once_and_a_replay_gets_the_same_answer(spark, targ
         assert tuples(table.append(second, append_no=0)) == [(3, 1), (4, 2)]
     assert table.append(second).isEmpty()
     assert tuples(table.read(), "seq") == [(1,), (2,), (3,), (4,)]
+
+
+def test_sync_adds_what_has_landed_but_undoes_no_upsert(spark, table, rows):
+    table.upsert(rows((1, 2, "b")), RULE, across_partitions=True)
+    rows((4, 1, "c")).write.partitionBy("part").parquet(table.location(), mode="append")
+    catalog.sync_partitions(spark, table.name)
+    assert tuples(table.read()) == [(1, 2, "b"), (2, 1, "b"), (3, 1, None), (4, 1, "c")]
+
+
+def test_a_lost_entry_comes_back_only_from_the_target_folder(spark, target, table, rows):
+    table.upsert(rows((1, 2, "b")), RULE, across_partitions=True)
+    current, files = tuples(table.read()), data_files(target.folder)
+    catalog.drop(spark, table.name)
+    for write in {file.parents[1] for file in files}:
+        with pytest.raises(catalog.SupersededFolder):
+            catalog.register_table(spark, table.name, str(write), partition_by=["part"])
+    assert tuples(table.read_folder()) == current
+    table.reopen()
+    assert tuples(table.read()) == current and data_files(target.folder) == files
+    table.upsert(rows((3, 2, None)), RULE)
+    assert tuples(table.read_folder()) == [*current[:2], (3, 2, None)]
+
+
+def test_unfinished_writes_are_no_part_of_a_folder_s_table(spark, target, table, rows):
+    before = tuples(table.read())
+    rows((9, 9, "z")).write.partitionBy("part").parquet(target.new_folder(spark), mode="append")
+    (saved,) = Path(target.folder.removeprefix("file:")).rglob("entry.json")
+    cut_off = saved.parent.with_name(f"{99:012d}-0") / saved.name
+    cut_off.parent.mkdir()
+    cut_off.write_text(saved.read_text()[:40])
+    assert tuples(table.read_folder()) == before
+    with pytest.raises(LookupError, match="no complete table"):
+        CopyOnWriteTable(spark, target.sibling("other")).read_folder()

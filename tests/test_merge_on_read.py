@@ -2,11 +2,13 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from quayhouse.operators.keyed import MergeRule
 from quayhouse.operators.schema import SchemaConflict
-from quayhouse.tables import CopyOnWriteTable, HistoryExpired, MergeOnReadTable
+from quayhouse.tables import CopyOnWriteTable, HistoryExpired, MergeOnReadTable, catalog
 from tests.support import Stopped, data_files, plan_of, stopped_runs, stopping_after, tuples
 
 LOADS = [(1, 10, 1), (2, 10, 1), (2, 20, 2), (3, 10, 2), (2, 15, 3), (3, 10, 3)]
@@ -160,3 +162,69 @@ def test_concurrent_readers_only_see_complete_snapshots(spark, target, rows):
         while not writer.done():
             assert tuples(spark.sql(f"SELECT * FROM {table.name}")) in SNAPSHOTS.values()
         writer.result()
+
+
+def test_the_read_optimized_name_is_a_plain_external_table(spark, table):
+    for expected in (SNAPSHOTS[1], SNAPSHOTS[3]):
+        described = catalog.describe(spark, f"{table.name}_ro")
+        assert (described["Type"], described["Provider"]) == ("EXTERNAL", "parquet")
+        outside = pq.read_table(described["Location"].removeprefix("file:")).to_pylist()
+        assert sorted(tuple(row.values()) for row in outside) == expected
+        for _ in stopped_runs(spark, table.compact):
+            assert tuples(table.read_optimized()) in (SNAPSHOTS[1], SNAPSHOTS[3])
+
+
+def test_a_lookup_is_a_part_of_the_snapshot(table, rows):
+    wanted = rows((2, 0, 0), (2, 0, 0), (9, 0, 0))
+    assert tuples(table.lookup(wanted)) == [(2, 20, 2)]
+    assert tuples(table.lookup(wanted, as_of=1)) == [(2, 10, 1)]
+
+
+def test_a_delete_outlasts_compaction_and_late_rows_but_not_newer_ones(spark, target, table, rows):
+    keys = rows((1, 0, 0), (2, 0, 0), (3, 0, 0), (7, 0, 0), (None, 0, 0))
+    for _ in stopped_runs(spark, lambda: table.delete(keys, F.lit(10))):
+        assert tuples(table.read()) in (SNAPSHOTS[3], [(2, 20, 2)])
+    assert tuples(table.real_time()) == [(2, 20, 2)]
+    assert tuples(table.read_optimized()) == SNAPSHOTS[1]
+    table.retain_latest(1)
+    assert tuples(table.read_optimized()) == [(2, 20, 2)]
+
+    later = MergeOnReadTable.open(spark, target)
+    later.append(rows((1, 10, 4), (7, None, 4), (3, 11, 4)))
+    for reading in (later.read(), later.lookup(keys), later.read_folder()):
+        assert tuples(reading) == [(2, 20, 2), (3, 11, 4)]
+
+
+def test_all_names_come_back_from_the_folder_and_loads_go_on(spark, target, table, rows):
+    table.withdraw(2)
+    readings, files = [tuples(spark.table(name)) for name in table.names], data_files(target.folder)
+    catalog.drop_tables(spark, catalog.names_starting(spark, "default", target.name))
+    found = MergeOnReadTable.in_folder(spark, target)
+    assert found == table and tuples(found.read_folder()) == readings[0]
+    found.reopen()
+    assert [tuples(spark.table(name)) for name in table.names] == readings
+    assert data_files(target.folder) == files and found.last_batch() == 3
+    found.append(rows((4, 1, 4)))
+    assert tuples(found.read()) == [*readings[0], (4, 1, 4)]
+
+
+@pytest.mark.parametrize("folded_through", [1, 3])
+def test_amending_upserts_without_moving_the_position(table, rows, folded_through):
+    table.compact(folded_through)
+    for _ in range(2):
+        table.amend(rows((1, 30, 0), (2, 5, 0)))
+    assert tuples(table.read()) == [(1, 30, 3), *SNAPSHOTS[3][1:]] and table.last_batch() == 3
+
+
+@pytest.mark.parametrize("buckets", [None, 2])
+def test_compaction_leaves_the_files_of_untouched_partitions(spark, target, rows, buckets):
+    rule = MergeRule(("url", "time"))
+    table = MergeOnReadTable(spark, target, rule, buckets=buckets, partition_by=("time",))
+    table.overwrite(rows((1, 10, 1), (1, 20, 1), (2, 20, 1)))
+    untouched = {file for file in data_files(target.folder) if "time=10" in str(file)}
+    table.append(rows((1, 20, 2), (1, 30, 2)))
+    table.retain_latest(1)
+    assert {file for file in data_files(target.folder) if "time=10" in str(file)} == untouched
+    for reading in (table.read(), table.read_optimized(), table.read_folder()):
+        found = tuples(reading, "url", "time", "batch_id")
+        assert found == [(1, 10, 1), (1, 20, 2), (1, 30, 2), (2, 20, 1)]
