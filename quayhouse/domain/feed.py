@@ -1,6 +1,6 @@
 """The real-time feed: messages whose payload should be one tick as a JSON object."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
@@ -24,6 +24,10 @@ _PAYLOAD_SCHEMA = (
     .add("venue_id", LongType())
 )
 
+# Day, month, year, hour and minute in UTC, as some senders write a time.
+_DAY_FIRST = r"\A(\d\d)/(\d\d)/(\d{4}) (\d\d:\d\d)\z"
+_LAST_MILLISECOND_OF_9999 = 253_402_300_799_999
+
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add the tick's fields and ``reason``, the first check that a message fails.
@@ -36,12 +40,11 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     tick = F.explode(F.array(sole_object(payload, _PAYLOAD_SCHEMA)))
     # A syntax error inside a field can pass for a mistyped field, so nulls get a second look.
     is_object = F.isnotnull("_tick") & (none_null(fields) | is_one_object(payload))
-    usable_price = (F.col("price") > 0) & (F.col("price") < float("inf"))
     reason = (
         F.when(~is_object, "bad_json")
         .when(F.col("id").isNull(), "bad_id")
         .when(F.col("last_updated").isNull(), "bad_time")
-        .when(~F.coalesce(usable_price, F.lit(False)), "bad_price")
+        .when(~F.coalesce(_has_usable_price(), F.lit(False)), "bad_price")
     )
     return (
         messages.withColumn("_tick", tick)
@@ -60,3 +63,29 @@ def good_ticks(parsed: DataFrame) -> DataFrame:
 def bad_messages(parsed: DataFrame) -> DataFrame:
     """The messages that failed ``parse_messages``, with reason and untouched payload."""
     return parsed.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)
+
+
+def repaired_ticks(quarantined: DataFrame) -> DataFrame:
+    """The tick and ``batch_id`` of each bad message whose only fault is its time's format.
+
+    The known formats are whole Unix milliseconds and ``DD/MM/YYYY hh:mm``, from 1970 to 9999.
+    """
+
+    def time_as(data_type: str) -> Column:
+        schema = StructType().add("last_updated", data_type)
+        return sole_object(F.col("payload"), schema)["last_updated"]
+
+    millis, text = F.col("_millis"), F.col("_text")
+    counted = F.when(millis.between(0, _LAST_MILLISECOND_OF_9999), F.timestamp_millis(millis))
+    written = parse_instant(F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1T$4:00Z"))
+    return (
+        parse_messages(quarantined.where("reason = 'bad_time'"))
+        .withColumns({"_millis": time_as("long"), "_text": time_as("string")})
+        .withColumn("last_updated", F.coalesce(counted, written))
+        .where(_has_usable_price() & (F.unix_micros("last_updated") >= 0))
+        .select(*TICK_COLUMNS, "batch_id")
+    )
+
+
+def _has_usable_price() -> Column:
+    return (F.col("price") > 0) & (F.col("price") < float("inf"))

@@ -10,10 +10,9 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
-    VariantType,
 )
 
-from quayhouse.functions.json import records, string_or_null
+from quayhouse.functions.json import marked_records, records, string_or_null
 from quayhouse.functions.text import ascii_label
 from quayhouse.operators.columns import drop_null_keys
 from quayhouse.operators.keyed import MergeRule, merge_versions
@@ -62,8 +61,8 @@ def post_tags(lines: DataFrame) -> DataFrame:
     ``first_position`` is the tag's place in the delivered array, from 1, and ``tag_posts`` the
     number of posts with that tag.
     """
-    tagged = StructType().add("id", LongType()).add("tags", ArrayType(VariantType()))
-    delivered = lines.select("*", F.posexplode(records(F.col("raw_line"), tagged)))
+    tagged = StructType().add("id", LongType()).add("tags", ArrayType(StringType()))
+    delivered = lines.select("*", F.posexplode(marked_records(F.col("raw_line"), tagged)))
     texts = F.transform("col.tags", string_or_null)
     order = ("batch_id", "line_id", "pos")
     versions = drop_null_keys(delivered.select("col.id", *order, texts.alias("tags")), KEY)

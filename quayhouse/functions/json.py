@@ -1,38 +1,25 @@
 """Strict JSON parsing that returns null, and never fails, on bad text."""
 
+import functools
+import operator
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    LongType,
-    MapType,
-    StringType,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import ArrayType, AtomicType, DataType, LongType, StructField, StructType
 
 # Spark accepts these two extensions to JSON unless it is told not to.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _WHITE_SPACE = r"[ \t\r\n]*"
-_UNTYPED = MapType(StringType(), VariantType())
+_UNTYPED = "map<string, string>"
 _END = "__end"
 _END_MARK = StructType().add(_END, LongType())
 
-# JSON kinds by the first letters of the type that Spark reports for a variant.
-_KINDS = {
-    "VOI": "null",
-    "BOO": "boolean",
-    "BIG": "integer",
-    "DEC": "number",
-    "DOU": "number",
-    "STR": "string",
-    "ARR": "array",
-    "OBJ": "object",
-}
+_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_MARK = "'"
+# JSON kinds by the first character of a marked value. All other characters begin numbers.
+_KINDS = {_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
 def is_blank(text: Column) -> Column:
@@ -40,24 +27,40 @@ def is_blank(text: Column) -> Column:
     return text.rlike(rf"\A{_WHITE_SPACE}\z")
 
 
-def records(text: Column, schema: StructType) -> Column:
+def records(text: Column, schema: StructType, renamed: StructType | None = None) -> Column:
     """The records in the first JSON value of ``text``, as an array of ``schema``.
 
     An object is one record and an array of objects is one each; anything else gives null.
-    A missing or mistyped field is null, and the record's other fields survive.
+    A missing or mistyped field is null, and the record's other fields survive. ``renamed`` is
+    the same schema with the names that the result should have.
     """
-    return _only_objects(F.from_json(text, ArrayType(schema), STRICT_JSON))
+    renamed = renamed or schema
+    is_flat = all(isinstance(field.dataType, AtomicType) for field in schema)
 
+    def is_complete(record: Column) -> Column:
+        filled = [record[name].isNotNull() for name in renamed.names]
+        return functools.reduce(operator.and_, filled, record.isNotNull() & F.lit(is_flat))
 
-def untyped_records(text: Column) -> Column:
-    """Like ``records``, but each record is a map from field name to variant value.
+    # A syntax error inside a field can pass for a mistyped field, so nulls get a second look.
+    parsed = F.from_json(text, ArrayType(schema), STRICT_JSON).cast(ArrayType(renamed))
+    return _kept_if(parsed, lambda found: F.forall(found, is_complete) | _holds_records(text))
+
+
+def marked_records(text: Column, schema: StructType) -> Column:
+    """Like ``records``, but each string of ``schema`` is a marked value of any JSON kind.
 
-    A variant cannot hold a nested object that repeats a name, so such text also gives null.
+    A marked value is JSON text, or for a string its content behind a mark. ``kind_of`` and
+    ``string_or_null`` read it. Unlike a variant, it can be an object that repeats a name.
     """
-    parsed = F.when(
-        _starts_with(text, "["), F.from_json(text, ArrayType(_UNTYPED), STRICT_JSON)
-    ).otherwise(F.array(F.from_json(text, _UNTYPED, STRICT_JSON)))
-    return _only_objects(parsed)
+    marked = StructType([StructField(_MARK + field.name, field.dataType) for field in schema])
+    return records(_with_marks(text), marked, renamed=schema)
+
+
+def untyped_records(text: Column) -> Column:
+    """Like ``records``, but with all the fields of each record, for ``fields_of``."""
+    in_array = F.from_json(_with_marks(text), f"array<{_UNTYPED}>", STRICT_JSON)
+    alone = F.array(F.from_json(_with_marks(text), _UNTYPED, STRICT_JSON))
+    return F.when(_holds_records(text), F.when(_starts_with(text, "["), in_array).otherwise(alone))
 
 
 def sole_object(text: Column, schema: StructType) -> Column:
@@ -76,33 +79,44 @@ def is_one_array(text: Column) -> Column:
 
 
 def sole_untyped_object(text: Column) -> Column:
-    """Like ``sole_object``, but as a map from field name to variant value."""
-    return F.when(_starts_with(text, "{"), _sole_value(text, _UNTYPED))
+    """Like ``sole_object``, but with all the fields of the object, for ``fields_of``."""
+    return F.when(is_one_object(text), F.from_json(_with_marks(text), _UNTYPED, STRICT_JSON))
 
 
-def without_repeated_names(record: Column) -> Column:
-    """The ``(key, value)`` entries of an untyped record; a repeated name keeps its last value."""
+def fields_of(record: Column) -> Column:
+    """Each ``key`` and marked ``value`` of an untyped record; a repeated name keeps its last."""
     names, entries = F.map_keys(record), F.map_entries(record)
     last_ones = F.filter(
         entries,
         lambda entry, index: ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry.key),
     )
-    return F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last_ones)
+    once = F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last_ones)
+    return F.transform(once, lambda entry: entry.withField("key", string_or_null(entry.key)))
 
 
 def kind_of(value: Column) -> Column:
-    """The JSON kind of a variant: null, boolean, integer, number, string, array or object.
+    """The JSON kind of a marked value: null, boolean, integer, number, string, array or object.
 
     ``integer`` is a 64-bit number written without fraction or exponent.
     """
-    spark_type = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
     kinds = F.create_map(*[F.lit(word) for pair in _KINDS.items() for word in pair])
-    return kinds[F.substring(spark_type, 1, 3)]
+    numeric = F.when(value.try_cast("bigint").isNull(), "number").otherwise("integer")
+    return F.when(value.isNull(), "null").otherwise(F.coalesce(kinds[value.substr(1, 1)], numeric))
 
 
 def string_or_null(value: Column) -> Column:
-    """The text of a variant that is a JSON string; null for every other kind."""
-    return F.when(kind_of(value) == "string", value.cast("string"))
+    """The text of a marked value that is a JSON string; null for every other kind."""
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
+
+
+def _with_marks(text: Column) -> Column:
+    return F.regexp_replace(text, _STRING, f'"{_MARK}$1')
+
+
+def _holds_records(text: Column) -> Column:
+    """Whether the first value is an object or an array of them. Skipping fields hides no error."""
+    skimmed = F.from_json(text, ArrayType(_END_MARK), STRICT_JSON)
+    return F.forall(skimmed, lambda record: record.isNotNull())
 
 
 def _starts_with(text: Column, bracket: str) -> Column:
@@ -114,10 +128,6 @@ def _kept_if(value: Column, condition: Callable[[Column], Column]) -> Column:
     return F.get(F.filter(F.array(value), condition), 0)
 
 
-def _only_objects(parsed: Column) -> Column:
-    return _kept_if(parsed, lambda items: F.forall(items, lambda item: item.isNotNull()))
-
-
 def _sole_value(text: Column, value_type: DataType) -> Column:
     """``text`` as ``value_type``; null if more follows, which Spark's parser silently ignores.
 
@@ -131,7 +141,7 @@ def _sole_value(text: Column, value_type: DataType) -> Column:
 
     def ends_with_mark(items: Column) -> Column:
         mark = F.get(F.get(items, 1), 0) if in_array else F.get(items, 1)
-        return (F.size(items) == 2) & (mark[_END].try_cast("bigint") == checksum)
+        return (F.size(items) == 2) & (mark[_END] == checksum)
 
     parsed = F.from_json(wrapped, ArrayType(value_type), STRICT_JSON)
     return F.get(_kept_if(parsed, ends_with_mark), 0)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
+from pyspark.sql.types import StructType
 
 from quayhouse.domain.feed import QUARANTINE_COLUMNS, bad_messages, parse_messages
 from quayhouse.functions import json
@@ -25,7 +25,7 @@ def infer_fields(deliveries: DataFrame, text: str) -> DataFrame:
     """Per top-level field of the records in ``text``: the type it needs and how often it is set."""
     records = deliveries.select(F.explode(json.untyped_records(F.col(text))).alias("record"))
     # Each record has exactly one row at position 0, or without a position if it is empty.
-    fields = records.select(F.posexplode_outer(json.without_repeated_names(F.col("record"))))
+    fields = records.select(F.posexplode_outer(json.fields_of(F.col("record"))))
     kind = json.kind_of(F.col("col.value")).alias("kind")
     counts = fields.groupBy(F.col("col.key").alias("field_name"), kind).agg(
         F.count("*").alias("values"),
@@ -55,7 +55,7 @@ def schema_drift(messages: DataFrame) -> DataFrame:
         messages.select("message_id", "batch_id", "payload")
         .distinct()
         .select("batch_id", F.explode(F.array(record)).alias("record"))
-        .select("batch_id", F.inline(json.without_repeated_names(F.col("record"))))
+        .select("batch_id", F.inline(json.fields_of(F.col("record"))))
         .withColumnRenamed("key", "field_name")
     )
     json_type = F.replace(json.kind_of(F.col("value")), F.lit("integer"), F.lit("number"))
@@ -82,7 +82,7 @@ def audit_post_files(files: DataFrame) -> DataFrame:
     read) or ``ok``. The counts are of posts in that first value. Nothing is shuffled.
     """
     text = F.col("raw_text")
-    posts = json.records(text, StructType([StructField("id", VariantType())]))
+    posts = json.marked_records(text, StructType().add("id", "string"))
     ids = F.transform(
         posts,
         lambda post: F.struct(

@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 LOAD_TIME = datetime(2024, 2, 1, tzinfo=UTC)
@@ -20,9 +21,21 @@ def read_datasets(spark: SparkSession, data_dir: str, *names: str) -> list[DataF
     return [read_dataset(spark, data_dir, name) for name in names]
 
 
-def stream_parquet(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The Parquet files that land anywhere under ``folder``, as a stream of ``schema``."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+def landing_reader(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
+    """A reader of every file that lands anywhere under a folder, however old its date.
+
+    ``batch_bytes`` spreads a backlog over several micro-batches. It may cut a load in two.
+    """
+    # By default Spark ignores files dated a week before the newest, such as restored ones.
+    reader = spark.readStream.options(recursiveFileLookup="true", maxFileAge="365000d")
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
+
+
+def stream_parquet(
+    spark: SparkSession, folder: str, schema: StructType | str, batch_bytes: int | None = None
+) -> DataFrame:
+    """The Parquet files that ``landing_reader`` finds, as a stream of ``schema``."""
+    return landing_reader(spark, batch_bytes).schema(schema).parquet(folder)
 
 
 def dataset_path(data_dir: str, name: str) -> str:

@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from quayhouse.functions.json import STRICT_JSON, records
+from quayhouse.functions.json import STRICT_JSON, is_blank, records
+from quayhouse.sources.datasets import landing_reader
 
 Fields = list[tuple[str, DataType]]
 
 # The column in which Spark's inference reports that some lines are broken.
 _CORRUPT_RECORD = "_corrupt_record"
 _LINES = {"lineSep": "\n", "recursiveFileLookup": "true"}
-_WHOLE_FILES = {"multiLine": "true", "recursiveFileLookup": "true", **STRICT_JSON}
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_json_lines(
@@ -37,20 +38,29 @@ def read_json_lines(
     extra = [field for field in inferred if field.name not in (*required.names, _CORRUPT_RECORD)]
     schema = _in_every_struct(StructType([*required, *extra]), _merge_repeats)
     storable = _in_every_struct(schema, _rename_clashes)
-    if storable == schema:
-        return spark.read.options(**_LINES, **STRICT_JSON).json(folder, schema=schema)
-    lines = spark.read.options(**_LINES).text(folder)
-    return lines.select(F.inline(records(F.col("value"), schema).cast(ArrayType(storable))))
+    return _parsed(spark.read.options(**_LINES).text(folder), schema, storable)
 
 
 def read_json_files(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read the first JSON value of each file against ``schema``. Files are read in parallel."""
-    return spark.read.options(**_WHOLE_FILES).json(folder, schema=schema)
+    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    return _parsed(texts, schema, schema)
 
 
-def stream_json_files(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """``read_json_files`` as a stream of the files that land in ``folder``."""
-    return spark.readStream.options(**_WHOLE_FILES).json(folder, schema=schema)
+def stream_json_files(
+    spark: SparkSession, folder: str, schema: StructType, batch_bytes: int | None = None
+) -> DataFrame:
+    """``read_json_files`` as a stream of the files that land in ``folder``, with ``file_path``."""
+    texts = landing_reader(spark, batch_bytes).text(folder, wholetext=True)
+    return _parsed(texts.select("value", "_metadata.file_path"), schema, schema, "file_path")
+
+
+def _parsed(texts: DataFrame, schema: StructType, renamed: StructType, *keep: str) -> DataFrame:
+    """Spark's JSON file reader can take a syntax error for a mistyped field; this does not."""
+    text = F.ltrim("value", F.lit(_BYTE_ORDER_MARK))
+    found = records(text, schema, renamed)
+    broken = F.when(~is_blank(text), F.array(F.lit(None).cast(renamed)))
+    return texts.select(F.inline(F.coalesce(found, broken)), *keep)
 
 
 def _infer_schema(spark: SparkSession, folder: str) -> StructType:

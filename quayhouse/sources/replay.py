@@ -5,11 +5,7 @@ example to rebuild a table or to try a changed job. The executors write all the
 """
 
 import math
-import uuid
-from collections.abc import Iterator
-from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,31 +21,16 @@ def replay_lines(archive: DataFrame, line: str) -> str:
 
 
 def replay_files(archive: DataFrame, number: str, text: str, folder: str | None = None) -> str:
-    """Write column ``text`` as one file per row, under ``<number>.json``; return their folder.
+    """Write column ``text`` as one file per row, and return their folder.
 
-    Spark's writers can name only folders, so in general each file gets a folder of that name.
-    On a mounted file system the tasks write the named files themselves, which is much faster.
+    Spark's writers can name only folders, so each file lies in one called ``name=<number>.json``.
     """
     spark = archive.sparkSession
     folder = storage.qualified(spark, folder) if folder else storage.scratch_folder(spark, "files")
     name = F.concat(F.col(number).cast("bigint"), F.lit(".json")).alias("name")
-    if not folder.startswith("file:"):
-        archive.select(name, text).write.partitionBy("name").mode("append").text(folder)
-        return folder
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        root = Path(folder.removeprefix("file:"))
-        for batch in batches:
-            for file_name, content in zip(*batch.to_pydict().values(), strict=True):
-                # A file is hidden until it is complete, so a retried task can skip what it finds.
-                if not (root / file_name).exists():
-                    unfinished = root / f".{uuid.uuid4().hex}"
-                    unfinished.write_bytes(content)
-                    unfinished.rename(root / file_name)
-            yield batch.select(["name"])
-
-    files = archive.select(name, F.col(text).cast("binary"))
-    files.mapInArrow(write_files, "name string").write.format("noop").mode("append").save()
+    # The time goes into creating files, not into their bytes, so every core takes a share.
+    files = archive.select(name, text).repartition(spark.sparkContext.defaultParallelism)
+    files.write.partitionBy("name").mode("append").text(folder)
     return folder
 
 

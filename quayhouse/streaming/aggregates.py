@@ -1,7 +1,8 @@
 """Aggregates kept current from the tick stream, however late a tick or its copy arrives.
 
 Each micro-batch adds partial aggregates of its new ticks to a merge-on-read table, so it costs
-its own size and never rewrites the result. ``<name>_ticks`` records the ticks counted so far.
+its own size. Every so often they are folded in, which for candles rewrites only the days that
+have changed. ``<name>_ticks`` records the numbers of the ticks counted so far.
 """
 
 from collections.abc import Callable
@@ -10,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayhouse.domain.ticks import priced, turnover
+from quayhouse.domain.ticks import priced, turnover, with_day
 from quayhouse.functions.time import HOUR, MINUTE, floor_time, shift
 from quayhouse.market.candles import candle_rule, candles
 from quayhouse.market.reports import with_category
@@ -20,10 +21,11 @@ from quayhouse.tables import AppendOnceTable, MergeOnReadTable, Target
 
 
 def maintain_minute_candles(stream: DataFrame, target: Target, run: StreamRun) -> MergeOnReadTable:
-    """Keep one candle per coin and UTC minute."""
+    """Keep one candle per coin and UTC minute, partitioned by ``tick_day``."""
     minute = floor_time("last_updated", MINUTE).alias("minute_start")
-    rule = candle_rule("minute_start")
-    return _maintain(stream, target, run, rule, lambda ticks: candles(ticks, minute))
+    rule = candle_rule("minute_start").within("tick_day")
+    table = run.keyed_table(stream.sparkSession, target, rule, "tick_day")
+    return _maintain(stream, table, run, lambda ticks: candles(with_day(ticks), minute, "tick_day"))
 
 
 def maintain_category_turnover(
@@ -48,23 +50,21 @@ def maintain_category_turnover(
         )
 
     rule = MergeRule(("category", "window_start"), combine={"tick_count": "sum", "turnover": "sum"})
-    return _maintain(stream, target, run, rule, summarize)
+    return _maintain(stream, run.keyed_table(stream.sparkSession, target, rule), run, summarize)
 
 
 def _maintain(
     stream: DataFrame,
-    target: Target,
+    table: MergeOnReadTable,
     run: StreamRun,
-    rule: MergeRule,
     summarize: Callable[[DataFrame], DataFrame],
 ) -> MergeOnReadTable:
-    spark = stream.sparkSession
-    table = run.keyed_table(spark, target, rule)
-    counted = AppendOnceTable(spark, target.sibling("ticks"), "seq")
+    counted = AppendOnceTable(stream.sparkSession, table.target.sibling("ticks"), "seq")
 
     def write(rows: DataFrame, number: int) -> None:
-        run.merge(table, summarize(counted.append(rows, number)), number)
+        unseen = run.append_once(counted, rows.select("seq", "batch_id"), number)
+        run.merge(table, summarize(rows.distinct().join(unseen, "seq", "left_semi")), number)
 
     usable = priced(stream).select("seq", "id", "last_updated", "price", "volume", "batch_id")
-    run.process(usable, target, write)
+    run.process(usable, table.target, write)
     return table

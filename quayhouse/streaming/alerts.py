@@ -8,6 +8,8 @@ A coin's first tick sets its anchor. So an anchor that is already known, from an
 micro-batch or slice, is simply put in front of the ticks as a row without a ``batch_id``.
 """
 
+import functools
+import itertools
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -30,6 +32,7 @@ from quayhouse.tables import CopyOnWriteTable, Target
 cloudpickle.register_pickle_by_value(anchors)
 
 _TICK_ORDER = ["batch_id", "at", "seq"]
+_SHORT_SUMMARY = 4096
 
 
 def raise_price_alerts(
@@ -44,7 +47,7 @@ def raise_price_alerts(
     if not 0 < threshold < 1:
         raise ValueError("The threshold must lie between 0 and 1")
     spark = stream.sparkSession
-    alerts = CopyOnWriteTable(spark, target, (MICRO_BATCH,), cluster_writes=False)
+    alerts = CopyOnWriteTable(spark, target, (MICRO_BATCH,), cluster_writes=False, reopenable=False)
     states = run.keyed_table(spark, target.sibling("anchors"), MergeRule(("id",)))
 
     def write(rows: DataFrame, number: int) -> None:
@@ -52,7 +55,8 @@ def raise_price_alerts(
             return
         is_hot = hot_key_condition(rows, "id")
         if states.exists():
-            rows = rows.unionByName(states.snapshot().drop(MICRO_BATCH), allowMissingColumns=True)
+            known = states.lookup(rows).drop(MICRO_BATCH)
+            rows = rows.unionByName(known, allowMissingColumns=True)
         events = materialize(_follow(_in_slices(rows, is_hot, threshold), threshold), "events")
         raised = events.where("NOT is_first AND after <> before").select(
             "seq",
@@ -101,7 +105,11 @@ def _not_overtaken(rows: DataFrame) -> DataFrame:
 
 
 def _entering_anchors(slices: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each slice of a coin but its first, the anchor that the slices before it leave."""
+    """For each slice of a coin but its first, the anchor that the slices before it leave.
+
+    A price that keeps rising makes summaries as long as the ticks. A coin's chain therefore gets
+    at most one long summary at a time, and waits for another pass when it reaches the next.
+    """
 
     def summarize(unordered: pa.Table) -> pa.Table:
         order = [(name, "ascending") for name in _TICK_ORDER]
@@ -110,18 +118,32 @@ def _entering_anchors(slices: DataFrame, threshold: Fraction) -> DataFrame:
         return unordered.select(["id", "slice_no"]).slice(0, 1).append_column("summary", summary)
 
     def chain(unordered: pa.Table) -> pa.Table:
-        summaries, entering = unordered.sort_by("slice_no"), [None]
-        for summary in summaries["summary"][:-1]:
+        rows = unordered.sort_by("slice_no")
+        entering = [rows["units"][0].as_py()]
+        for summary in itertools.takewhile(lambda given: given.is_valid, rows["summary"][:-1]):
             entering.append(anchors.leaving_anchor(summary.as_py(), entering[-1], threshold))
-        return summaries.drop_columns("summary").append_column("units", pa.array(entering, "int64"))
-
-    return (
-        slices.groupBy("id", "slice_no")
-        .applyInArrow(summarize, "id bigint, slice_no int, summary array<array<bigint>>")
-        .groupBy("id")
-        .applyInArrow(chain, "id bigint, slice_no int, units bigint")
-        .where("units IS NOT NULL")
-    )
+        waits = [False] * (len(entering) - 1) + [len(entering) < len(rows)]
+        reached = rows.select(["id", "slice_no"])[: len(entering)]
+        reached = reached.append_column("units", pa.array(entering, "int64"))
+        return reached.append_column("waits", pa.array(waits))[1:]
+
+    schema = "id bigint, slice_no int, summary array<array<bigint>>"
+    summaries = slices.groupBy("id", "slice_no").applyInArrow(summarize, schema)
+    summaries = materialize(summaries, "summaries")
+    at_hand = (F.col("slice_no") == F.col("next")) | (F.size("summary") <= _SHORT_SUMMARY)
+    waiting = summaries.groupBy("id").agg(F.min("slice_no"), F.lit(None).cast("bigint"))
+    passes = []
+    while not passes or not waiting.isEmpty():
+        chained = (
+            summaries.join(waiting.toDF("id", "next", "units"), "id")
+            .where("slice_no >= next")
+            .withColumn("summary", F.when(at_hand, F.col("summary")))
+            .groupBy("id")
+            .applyInArrow(chain, "id bigint, slice_no int, units bigint, waits boolean")
+        )
+        passes.append(materialize(chained, "anchors"))
+        waiting = passes[-1].where("waits").drop("waits")
+    return functools.reduce(lambda found, more: found.union(more), passes).drop("waits")
 
 
 def _follow(slices: DataFrame, threshold: Fraction) -> DataFrame:

@@ -12,6 +12,7 @@ from quayhouse.operators.columns import drop_null_keys
 from quayhouse.operators.keyed import MergeRule
 from quayhouse.sources.datasets import stream_parquet
 from quayhouse.sources.json_files import stream_json_files
+from quayhouse.storage import discarding_intermediates, materialize
 from quayhouse.streaming.runner import MICRO_BATCH, StreamRun, is_written, numbered
 from quayhouse.tables import AppendOnceTable, CopyOnWriteTable, MergeOnReadTable, Target, catalog
 from quayhouse.tables.rejects import set_aside_null_keys
@@ -23,7 +24,8 @@ def ingest_feed(
     spark: SparkSession, feed_folder: str, target: Target, run: StreamRun
 ) -> MergeOnReadTable:
     """Keep the latest good tick per coin from the Parquet files of raw messages in a folder."""
-    return ingest_messages(stream_parquet(spark, feed_folder, feed.MESSAGE_SCHEMA), target, run)
+    messages = stream_parquet(spark, feed_folder, feed.MESSAGE_SCHEMA, run.batch_bytes)
+    return ingest_messages(messages, target, run)
 
 
 def ingest_messages(messages: DataFrame, target: Target, run: StreamRun) -> MergeOnReadTable:
@@ -35,7 +37,7 @@ def ingest_messages(messages: DataFrame, target: Target, run: StreamRun) -> Merg
     def write(parsed: DataFrame, number: int) -> None:
         parsed.persist()
         try:
-            quarantine.append(feed.bad_messages(parsed), number)
+            run.append_once(quarantine, feed.bad_messages(parsed), number)
             run.merge(table, feed.good_ticks(parsed), number)
         finally:
             parsed.unpersist()
@@ -45,6 +47,24 @@ def ingest_messages(messages: DataFrame, target: Target, run: StreamRun) -> Merg
     return table
 
 
+def replay_quarantine(spark: SparkSession, target: Target) -> DataFrame:
+    """Upsert the quarantined messages whose only fault is a known time format.
+
+    They move to ``<name>_repaired``, whose ticks are returned. Each step ignores what it has done
+    before and the quarantine changes last, so a stopped replay is simply run again. The stream's
+    position stays as it is, but the stream must not be running meanwhile.
+    """
+    quarantine = AppendOnceTable(spark, target.sibling("quarantine"), "message_id")
+    repaired = AppendOnceTable(spark, target.sibling("repaired"), "message_id")
+    with discarding_intermediates(spark):
+        mended = materialize(feed.repaired_ticks(quarantine.read()), "repaired")
+        repaired.append(mended)
+        if not mended.isEmpty():
+            MergeOnReadTable.open(spark, target).amend(mended)
+            quarantine.remove(mended)
+    return repaired.read()
+
+
 def ingest_tick_stream(
     stream: DataFrame, target: Target, run: StreamRun, rule: MergeRule = ticks.BY_EVENT_TIME
 ) -> MergeOnReadTable:
@@ -66,7 +86,7 @@ def ingest_tick_stream(
 def land_ticks(stream: DataFrame, target: Target, run: StreamRun) -> AppendOnceTable:
     """Append every tick to a history exactly once, whatever its values."""
     history = AppendOnceTable(stream.sparkSession, target, "seq")
-    run.process(stream, target, history.append)
+    run.process(stream, target, lambda rows, number: run.append_once(history, rows, number))
     return history
 
 
@@ -123,8 +143,9 @@ def ingest_post_files(
     order of arrival, and a file without one loses to all others. Broken files give nothing.
     """
     table = run.keyed_table(spark, target, MergeRule(posts.KEY, ("file_id", *posts.CONTENT)))
-    file_id = F.regexp_extract("_metadata.file_path", _FILE_ID, 1).try_cast("bigint")
-    landed = stream_json_files(spark, landing_folder, posts.DECLARED_SCHEMA).select(
+    file_id = F.regexp_extract("file_path", _FILE_ID, 1).try_cast("bigint")
+    files = stream_json_files(spark, landing_folder, posts.DECLARED_SCHEMA, run.batch_bytes)
+    landed = files.select(
         "id", F.col("userId").alias("userid"), "title", "body", file_id.alias("file_id")
     )
     keyed = drop_null_keys(landed, posts.KEY)

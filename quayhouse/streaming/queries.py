@@ -10,6 +10,7 @@ from typing import TypeVar
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayhouse.domain.ticks import TRACKED_COLUMNS
 from quayhouse.market.candles import candle_prices
@@ -34,6 +35,20 @@ def stream_ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().drop(MICRO_BATCH)
 
 
+def replay_quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's table after its quarantine was replayed, with each coin's repaired messages."""
+    replay = LoadReplay(read_dataset(spark, data_dir, "tick_messages"))
+    target, run = _new_stream(spark)
+    replay.deliver()
+    table = ingest.ingest_feed(spark, replay.folder, target, run)
+    repairs = (
+        ingest.replay_quarantine(spark, target)
+        .groupBy("id")
+        .agg(F.count("*").alias("repaired_count"), F.max("last_updated").alias("newest_repaired"))
+    )
+    return table.read().drop(MICRO_BATCH).join(repairs, "id", "left").fillna({"repaired_count": 0})
+
+
 def stream_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest tick and the rows seen per coin, from a stream that is cut off midway.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quayhouse.operators.keyed import MergeRule
 from quayhouse.session import temporary_setting
 from quayhouse.storage import discarding_intermediates
-from quayhouse.tables import MergeOnReadTable, Target, catalog
+from quayhouse.tables import AppendOnceTable, MergeOnReadTable, Target, catalog
 
 MICRO_BATCH = "micro_batch"
 
@@ -31,8 +31,9 @@ class StreamRun:
 
     Without an ``interval``, such as ``"30 seconds"``, the job takes the input that is there and
     returns; with one it keeps running. Its keyed table is compacted whenever ``compact_every``
-    micro-batches are pending, into ``buckets`` if given. ``after_write`` is called with each
-    micro-batch's number between writing and checkpointing it.
+    micro-batches are pending, into ``buckets`` if given, and its append-only table as often.
+    A job that opens its own input reads at most about ``batch_bytes`` of it at a time.
+    ``after_write`` is called with each micro-batch's number between writing and checkpointing it.
     """
 
     checkpoint: str
@@ -40,10 +41,14 @@ class StreamRun:
     compact_every: int = 16
     buckets: int | None = None
     after_write: Callable[[int], None] | None = None
+    batch_bytes: int | None = None
 
-    def keyed_table(self, spark: SparkSession, target: Target, rule: MergeRule) -> MergeOnReadTable:
+    def keyed_table(
+        self, spark: SparkSession, target: Target, rule: MergeRule, *partition_by: str
+    ) -> MergeOnReadTable:
         """A merge-on-read table whose batches are this stream's micro-batches."""
-        return MergeOnReadTable(spark, target, rule, MICRO_BATCH, buckets=self.buckets)
+        layout = {"buckets": self.buckets, "partition_by": partition_by}
+        return MergeOnReadTable(spark, target, rule, MICRO_BATCH, **layout)
 
     def process(
         self, stream: DataFrame, target: Target, write: Callable[[DataFrame, int], None]
@@ -84,6 +89,13 @@ class StreamRun:
             table.clean()
             table.compact()
 
+    def append_once(self, table: AppendOnceTable, rows: DataFrame, number: int) -> DataFrame:
+        """Append a micro-batch to an append-only table, and return the records that are new."""
+        if number > 0 and number % self.compact_every == 0:
+            table.clean()
+            table.compact(unfinished_append=number)
+        return table.append(rows, number)
+
 
 def is_written(table: MergeOnReadTable, number: int) -> bool:
     """Whether micro-batch ``number`` has been published, so that seeing it again is a replay."""

@@ -17,6 +17,7 @@ TIME, PRICE = pa.timestamp("us", "UTC"), pa.decimal128(18, 8)
 TYPES = {
     "last_updated": TIME,
     "received_at": TIME,
+    **dict.fromkeys(["ts", "o_orderdate"], pa.timestamp("us")),
     "price": PRICE,
     "volume": pa.decimal128(18, 4),
     "market_cap": pa.decimal128(18, 2),
@@ -56,11 +57,15 @@ ODD_DOCUMENTS = [
     '{"id": 916, "note": 1, "note": "twice"}',
     '{"id": 914, "tags": "plain"}',
     '{"id": 915, "tags": [1, {"a": "b"}, ["c"], true, "1", " Ünï ", "ünï"]}',
+    '{"id": 917, "body": "c\\x}',
+    '{"userId": 1, "id": 918, "title": {"a\\"b", "body": "c\\nd"}',
+    '{"id": 919, "reactions": {"up": 1, "up": 2}, "tags": ["y", {"a": 1, "a": 2}]}',
+    '{"id": 920, "title": 1e2, "body": {"a": 1.50}, "tags": ["\'", "{", "\\"q\\\\"]}',
 ]
 
 
 def write(folder: Path, seed: int = 7, keep: slice = slice(None)) -> str:
-    """Write all nine data sets, each cut to the rows ``keep``, and return the folder."""
+    """Write all data sets, each cut to the rows ``keep``, and return the folder."""
     rng = random.Random(seed)
     ticks = _ticks(rng)
     tables = {
@@ -79,6 +84,8 @@ def write(folder: Path, seed: int = 7, keep: slice = slice(None)) -> str:
         "posts": _posts(rng),
         "post_lines": _raw_posts(rng, "line_id", "raw_line", indent=None),
         "post_files": _raw_posts(rng, "file_id", "raw_text", indent=2),
+        "events": _own_rows(rng, "user_id", "ts", "event_id"),
+        "orders": _own_rows(rng, "o_custkey", "o_orderdate", "o_orderkey"),
     }
     for name, rows in tables.items():
         schema = pa.schema([(column, TYPES.get(column, pa.int64())) for column in rows[0]])
@@ -167,6 +174,15 @@ def _coins(rng: random.Random) -> list[dict]:
     ]
 
 
+def _own_rows(rng: random.Random, key: str, time: str, tie_break: str) -> list[dict]:
+    # The second time does not exist in the zone of the tests' session.
+    times = [None, datetime(2024, 1, 24), datetime(2024, 3, 10, 2, 30, 0, 5)]
+    return [
+        {key: rng.choice([*range(20), None]), time: rng.choice(times), tie_break: number}
+        for number in range(60)
+    ]
+
+
 def _posts(rng: random.Random) -> list[dict]:
     bodies = [None, "", "$aaa $AAA,$bb x$C 1$C $$c $Cs $K", "é$Bb$C $D", "e\u0301 🙂", "\uffee\n"]
     return [
@@ -214,7 +230,8 @@ def _messages(rng: random.Random) -> list[dict]:
         "id": (["1", "1", "2", "-3", str(2**63 - 1)], ['"1"', "1.0", "1e1", "null", "9" * 19]),
         "last_updated": (
             [f'"2024-01-24T{at}"' for at in ("10:00:00Z", "12:00:00+02:00", "06:30:00.5-03:30")],
-            ['"2024-02-30T10:00:00Z"', '"2024-01-24T10:00:00"', '"2024-01-24T10:00Z"', "17060904"],
+            ['"2024-02-30T10:00:00Z"', '"2024-01-24T10:00:00"', '"2024-01-24T10:00Z"', "17060904"]
+            + ['"25/01/2024 23:59"', "1706090400000"],
         ),
         "price": (["1.5", "2", "1e-5"], ["0", "-1", '"1.5"', '"NaN"', "1e999", "null", "[1]"]),
         "volume": (["3", "0.5"], ['"3"', "null"]),

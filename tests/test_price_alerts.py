@@ -2,12 +2,13 @@
 
 import itertools
 from fractions import Fraction
+from unittest import mock
 
 from hypothesis import given
 from hypothesis import strategies as st
 
 from quayhouse.session import temporary_setting
-from quayhouse.streaming import anchors
+from quayhouse.streaming import alerts, anchors
 from quayhouse.streaming.queries import stream_price_alerts
 from tests.support import assert_same_rows, input_rows
 
@@ -48,6 +49,14 @@ def test_alerts_do_not_depend_on_slices_or_arrow_batches(spark, data_dir):
         assert_same_rows(stream_price_alerts(spark, data_dir), sequential_alerts(data_dir))
 
 
+def test_alerts_do_not_depend_on_how_many_summaries_a_chain_gets_at_once(spark, awkward_dir):
+    with (
+        temporary_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
+        mock.patch.object(alerts, "_SHORT_SUMMARY", 3),
+    ):
+        assert_same_rows(stream_price_alerts(spark, awkward_dir), sequential_alerts(awkward_dir))
+
+
 @given(st.lists(PRICES, min_size=1, max_size=60), st.none() | PRICES)
 def test_a_summary_predicts_the_anchor_that_leaves_a_slice(prices, entering):
     restarts = itertools.repeat(False, len(prices))

@@ -7,10 +7,16 @@ import string
 from collections import Counter, defaultdict
 from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+
 from quayhouse.domain.feed import parse_messages
+from quayhouse.domain.posts import DECLARED_SCHEMA
 from quayhouse.jobs import queries as jobs
 from quayhouse.quality import queries as quality
 from quayhouse.sources import queries as sources
+from quayhouse.sources.json_files import read_json_files
 from quayhouse.streaming import queries as streaming
 from tests.support import assert_same_rows, input_rows, nulls_first, tuples
 
@@ -207,14 +213,44 @@ def test_quarantine_feed_messages(spark, data_dir):
     assert_same_rows(quality.quarantine_feed_messages(spark, data_dir), expected)
 
 
-def test_every_small_damage_to_a_message_gets_the_right_reason(spark):
-    # A made-up message, cut off, shortened and added to at every position.
-    text = '{"last_updated":"2024-01-24T10:29:31.4+02:00","id":3,"price":1e-2,"book":{"bid":[1]}}'
-    damaged = {
+def small_damages(text):
+    """``text`` cut off, shortened and added to at every position."""
+    return {
         text[:at] + rest
         for at in range(len(text) + 1)
         for rest in ["", text[at + 1 :], *(extra + text[at:] for extra in '"\\,{}[]\t0')]
     }
+
+
+@pytest.fixture(scope="module")
+def damaged_dir(tmp_path_factory):
+    """Every small damage to a made-up post, as lines and as files, each with an id of its own."""
+    folder = tmp_path_factory.mktemp("damaged")
+    damaged = sorted(small_damages('"userId":1,"title":"a\\"b","body":"c\\nd"}'))
+    texts = [f'{{"id":{number},{rest}' for number, rest in enumerate(damaged)]
+    common = {"file_id": range(len(texts)), "batch_id": [1] * len(texts)}
+    for name, column in (("post_lines", "raw_line"), ("post_files", "raw_text")):
+        pq.write_table(pa.table({column: texts, **common}), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "check",
+    [test_ingest_posts, test_ingest_posts_typed, test_merge_post_sources, test_stream_post_files],
+)
+def test_no_loader_publishes_a_damaged_post(spark, damaged_dir, check):
+    check(spark, damaged_dir)
+
+
+def test_a_byte_order_mark_is_no_damage(spark, tmp_path):
+    (tmp_path / "posts.json").write_text('{"id": 1}', encoding="utf-8-sig")
+    assert tuples(read_json_files(spark, str(tmp_path), DECLARED_SCHEMA), "id") == [(1,)]
+
+
+def test_every_small_damage_to_a_message_gets_the_right_reason(spark):
+    # A made-up message.
+    text = '{"last_updated":"2024-01-24T10:29:31.4+02:00","id":3,"price":1e-2,"book":{"bid":[1]}}'
+    damaged = small_damages(text)
     parsed = parse_messages(spark.createDataFrame([(text,) for text in damaged], "payload string"))
     assert dict(tuples(parsed, "payload", "reason")) == {t: read_message(t)[0] for t in damaged}
 

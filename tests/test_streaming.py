@@ -1,19 +1,23 @@
 """Streams that are cut anywhere, stopped before a checkpoint, and compacted as they run."""
 
+import os
 import random
+import time
 from dataclasses import replace
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quayhouse.domain.feed import MESSAGE_SCHEMA
 from quayhouse.domain.ticks import FEED_SCHEMA
 from quayhouse.market.candles import candle_prices
 from quayhouse.sources.datasets import read_dataset, stream_parquet
 from quayhouse.sources.replay import LoadReplay
 from quayhouse.streaming import aggregates, alerts, ingest, queries
 from quayhouse.streaming.runner import StreamRun
-from tests.support import Stopped, assert_same_rows, run_sql, stated_rows, tuples
+from tests.support import Stopped, assert_same_rows, run_sql, stated_rows, stopped_runs, tuples
 from tests.test_price_alerts import sequential_alerts
 
 
@@ -127,3 +131,56 @@ def test_a_running_stream_takes_files_as_they_land(spark, landing, target, run):
     with pytest.raises(StreamingQueryException, match="Stopped"):
         ingest.ingest_post_files(spark, str(landing), target, continuous)
     assert tuples(spark.table(target.table), "id") == [(1,), (2,)]
+
+
+def test_a_file_dated_a_year_back_is_loaded_after_a_restart(spark, awkward_dir, tmp_path, target):
+    ticks = pq.read_table(f"{awkward_dir}/crypto_ticks.parquet")
+    for folder in ("ticks", "posts"):
+        (tmp_path / folder).mkdir()
+    for number, days_old in enumerate([0, 365]):
+        tick_file = tmp_path / f"ticks/{number}.parquet"
+        post_file = tmp_path / f"posts/{number}.json"
+        pq.write_table(ticks[number::2], tick_file)
+        post_file.write_text(f'{{"id": {number}}}')
+        for file in (tick_file, post_file):
+            os.utime(file, (time.time() - days_old * 86_400,) * 2)
+        stream = stream_parquet(spark, str(tick_file.parent), FEED_SCHEMA)
+        history = ingest.land_ticks(stream, target, StreamRun(f"{tmp_path}/tick_checkpoint"))
+        sink = target.sibling("posts"), StreamRun(f"{tmp_path}/post_checkpoint")
+        posts = ingest.ingest_post_files(spark, str(post_file.parent), *sink)
+    assert_same_rows(history.read(), stated_rows(awkward_dir, queries.stream_land_ticks))
+    assert tuples(posts.read(), "id") == [(0,), (1,)]
+
+
+def test_a_backlog_is_cut_up_and_finished_loads_are_merged(spark, landing, target, run):
+    for seq in range(7):
+        pq.write_table(pa.table({"seq": [seq], "batch_id": [seq // 5]}), landing / f"{seq}.parquet")
+        os.utime(landing / f"{seq}.parquet", (seq + 1, seq + 1))
+    numbers = []
+    stream = stream_parquet(spark, str(landing), "seq bigint, batch_id bigint", batch_bytes=1)
+    history = ingest.land_ticks(stream, target, replace(run, after_write=numbers.append))
+    assert numbers == [seq for (seq,) in tuples(history.read(), "seq")] == list(range(7))
+    assert tuples(history.layout(), "batch_id", "partitions") == [(0, 1), (1, 2)]
+
+
+def test_a_stopped_replay_repairs_once_and_the_stream_goes_on(spark, landing, target, run):
+    def deliver(name, messages):
+        # Made-up messages: their number, their coin and their time as JSON text.
+        rows = [
+            (number, f'{{"id": {coin}, "price": 1, "last_updated": {at}}}', None, 1)
+            for number, coin, at in messages
+        ]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{landing}/{name}")
+        return ingest.ingest_feed(spark, str(landing), target, run)
+
+    repairable = ["0", "253402300799999", '"29/02/2024 23:59"']
+    hopeless = ["-1", "253402300800000", "1.5", '"1706090400000"', '"30/02/2024 10:00"']
+    hopeless += ['"31/12/1969 23:59"', '"01/01/2024 24:00"', '"1/01/2024 10:00"', "null"]
+    deliver("first", [(n, n, at) for n, at in enumerate(repairable + hopeless)])
+    assert list(stopped_runs(spark, lambda: ingest.replay_quarantine(spark, target)))
+
+    assert tuples(ingest.replay_quarantine(spark, target), "message_id") == [(0,), (1,), (2,)]
+    left = tuples(spark.table(f"{target.table}_quarantine"), "message_id", "reason")
+    assert left == [(3 + n, "bad_time") for n in range(len(hopeless))]
+    table = deliver("second", [(50 + coin, coin, '"2024-01-01T00:00:00Z"') for coin in (0, 1)])
+    assert tuples(table.read(), "id", "message_id") == [(0, 50), (1, 1), (2, 2)]
