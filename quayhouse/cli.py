@@ -9,7 +9,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayhouse.domain.ticks import BY_EVENT_TIME, FEED_SCHEMA
+from quayhouse.domain.ticks import BY_EVENT_TIME, FEED_SCHEMA, REQUIRED_SCHEMA
+from quayhouse.functions.time import instant
 from quayhouse.jobs import incremental_models, posts, refresh, tick_history, ticks
 from quayhouse.operators.keyed import MergeRule
 from quayhouse.plans.project import Project, run_project
@@ -17,10 +18,12 @@ from quayhouse.plans.statements import query_tables
 from quayhouse.registry import all_queries
 from quayhouse.session import build_session
 from quayhouse.sources.datasets import stream_parquet
-from quayhouse.sources.jdbc import JdbcSource, read_source
+from quayhouse.sources.jdbc import JdbcSource, Source, read_source
 from quayhouse.streaming import aggregates, alerts, ingest
 from quayhouse.streaming.runner import StreamRun
-from quayhouse.tables import CopyOnWriteTable, MergeOnReadTable, Target, catalog
+from quayhouse.tables import AppendOnceTable, CopyOnWriteTable, MergeOnReadTable, Target, catalog
+from quayhouse.tables.append_once import FILE_BYTES
+from quayhouse.tables.entry import SavedTable
 
 log = logging.getLogger("quayhouse")
 
@@ -28,7 +31,6 @@ Arguments = argparse.Namespace
 
 # Jobs that take a session, the rows of a source and a target.
 _TABLE_JOBS = {
-    "ingest-new-ticks": ticks.ingest_new_ticks,
     "archive-ticks": tick_history.archive_ticks,
     "update-daily-candles": incremental_models.update_daily_candles,
     "update-venue-totals": incremental_models.update_venue_totals,
@@ -46,6 +48,8 @@ _TICK_STREAMS = {
     "stream-candles": aggregates.maintain_minute_candles,
     "stream-alerts": alerts.raise_price_alerts,
 }
+# Streams whose micro-batches must not cut a load in two.
+_WHOLE_LOAD_STREAMS = ("stream-late-ticks", "stream-alerts")
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -71,13 +75,17 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _preview(spark: SparkSession, args: Arguments) -> None:
     """Print a few whole rows of a source."""
-    ticks.preview_source(spark, _source(spark, args), args.rows, args.order_by)
+    ticks.preview_source(spark, _source(args), args.rows, args.order_by)
 
 
 def _ingest_ticks(spark: SparkSession, args: Arguments) -> None:
     """Replace a keyed table by the latest row per key of a source."""
-    source = _source(spark, args)
-    ticks.ingest_ticks(spark, source, _target(args), _rule(args), buckets=args.buckets)
+    ticks.ingest_ticks(spark, _source(args), _target(args), _rule(args), buckets=args.buckets)
+
+
+def _ingest_new_ticks(spark: SparkSession, args: Arguments) -> None:
+    """Upsert the batches of a source that lie beyond the table's load position."""
+    ticks.ingest_new_ticks(spark, _source(args), _target(args))
 
 
 def _ingest_posts(spark: SparkSession, args: Arguments) -> None:
@@ -91,20 +99,21 @@ def _ingest_posts_typed(spark: SparkSession, args: Arguments) -> None:
 
 
 def _table_job(spark: SparkSession, args: Arguments) -> None:
-    _TABLE_JOBS[args.command](spark, _source(spark, args), _target(args))
+    _TABLE_JOBS[args.command](spark, read_source(spark, _source(args)), _target(args))
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Reload a range of days of the tick history."""
-    tick_history.backfill_days(spark, _source(spark, args), _target(args), *args.days)
+    tick_history.backfill_days(spark, read_source(spark, _source(args)), _target(args), *args.days)
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
-    """Load the ticks, validate them and rebuild the SQL models."""
-    source, target, tables = _source(spark, args), _target(args), dict(args.input_table)
-    refresh.refresh_warehouse(
-        spark, source, target, _project(args), tables, rule=_rule(args), buckets=args.buckets
-    )
+    """Load any keyed table, validate it, and rebuild the SQL models if some are named."""
+    project = _project(args) if args.project or args.select else None
+    required = REQUIRED_SCHEMA if args.select and not args.project else None
+    load = refresh.TableLoad(_source(args), _target(args), _rule(args), args.buckets, required)
+    tables = {"ticks": load.target.table, **dict(args.input_table)}
+    refresh.refresh_tables(spark, [load], project, tables)
 
 
 def _run_models(spark: SparkSession, args: Arguments) -> None:
@@ -128,6 +137,32 @@ def _register(spark: SparkSession, args: Arguments) -> None:
     catalog.register_table(spark, _target(args).table, args.folder, None, args.partition_by)
 
 
+def _read_folder(spark: SparkSession, args: Arguments) -> None:
+    """Read a table's current rows from its target folder, without the catalog."""
+    _deliver(_in_folder(spark, _target(args)).read_folder(), args)
+
+
+def _reopen(spark: SparkSession, args: Arguments) -> None:
+    """Register a table again from its target folder."""
+    _in_folder(spark, _target(args)).reopen()
+
+
+def _delete(spark: SparkSession, args: Arguments) -> None:
+    """Delete the keys that a source lists from a keyed table, also against late rows."""
+    keys = read_source(spark, _source(args))
+    MergeOnReadTable.open(spark, _target(args)).delete(keys, instant(args.as_of))
+
+
+def _replay_quarantine(spark: SparkSession, args: Arguments) -> None:
+    """Upsert the feed's quarantined messages whose only fault is a known time format."""
+    ingest.replay_quarantine(spark, _target(args))
+
+
+def _merge_files(spark: SparkSession, args: Arguments) -> None:
+    """Merge the small partitions of an append-only table's finished loads."""
+    AppendOnceTable(spark, _target(args), args.record_id).compact(args.file_bytes)
+
+
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Fold a keyed table's pending changes into its base."""
     MergeOnReadTable.open(spark, _target(args)).compact(args.through)
@@ -142,10 +177,12 @@ def _retain(spark: SparkSession, args: Arguments) -> None:
 def _unused(spark: SparkSession, args: Arguments) -> None:
     """Print the folders that a table of any kind no longer uses."""
     target = _target(args)
-    if catalog.kind_of(spark, target.table) == "VIEW":
+    if catalog.kind_of(spark, target.table) != "VIEW":
+        folders = CopyOnWriteTable(spark, target).free_storage()
+    elif "definition" in catalog.properties(spark, target.table):
         folders = MergeOnReadTable.open(spark, target).clean()
     else:
-        folders = CopyOnWriteTable(spark, target).free_storage()
+        folders = AppendOnceTable(spark, target, args.record_id).clean()
     for folder in folders:
         print(folder)
 
@@ -169,18 +206,28 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     if args.command in _FOLDER_STREAMS:
         _FOLDER_STREAMS[args.command](spark, args.input, *sink)
     else:
-        _TICK_STREAMS[args.command](stream_parquet(spark, args.input, FEED_SCHEMA), *sink)
+        _TICK_STREAMS[args.command](_tick_stream(spark, args), *sink)
 
 
 def _stream_turnover(spark: SparkSession, args: Arguments) -> None:
     """Keep turnover per coin category over a sliding hour."""
-    stream, coins = stream_parquet(spark, args.input, FEED_SCHEMA), spark.table(args.coins)
+    stream, coins = _tick_stream(spark, args), spark.table(args.coins)
     aggregates.maintain_category_turnover(stream, coins, _target(args), _stream_run(args))
 
 
-def _source(spark: SparkSession, args: Arguments) -> DataFrame:
+def _tick_stream(spark: SparkSession, args: Arguments) -> DataFrame:
+    return stream_parquet(spark, args.input, FEED_SCHEMA, args.batch_bytes)
+
+
+def _in_folder(spark: SparkSession, target: Target) -> MergeOnReadTable | CopyOnWriteTable:
+    if "definition" in SavedTable.load(spark, target).properties:
+        return MergeOnReadTable.in_folder(spark, target)
+    return CopyOnWriteTable(spark, target)
+
+
+def _source(args: Arguments) -> Source:
     if args.jdbc_url is None:
-        return read_source(spark, args.source)
+        return args.source
     options = tomllib.loads(args.jdbc_options.read_text("utf-8")) if args.jdbc_options else {}
     return JdbcSource(
         args.jdbc_url,
@@ -189,7 +236,7 @@ def _source(spark: SparkSession, args: Arguments) -> DataFrame:
         tuple(args.split_by),
         args.ranges,
         options={name: str(value) for name, value in options.items()},
-    ).read(spark)
+    )
 
 
 def _target(args: Arguments) -> Target:
@@ -197,11 +244,12 @@ def _target(args: Arguments) -> Target:
 
 
 def _rule(args: Arguments) -> MergeRule:
-    return MergeRule(tuple(args.key), tuple(args.order_by))
+    return MergeRule(tuple(args.key), (*args.order_by, *args.tie_break))
 
 
 def _stream_run(args: Arguments) -> StreamRun:
-    return StreamRun(args.checkpoint, args.interval, buckets=args.buckets)
+    sizes = {"buckets": args.buckets, "batch_bytes": args.batch_bytes}
+    return StreamRun(args.checkpoint, args.interval, **sizes)
 
 
 def _project(args: Arguments) -> Project:
@@ -244,6 +292,7 @@ _RULE = {
     **_BUCKETS,
     "--key": {**_COLUMNS, "default": BY_EVENT_TIME.key},
     "--order-by": {**_COLUMNS, "default": BY_EVENT_TIME.order_by, "help": "the greatest row wins"},
+    "--tie-break": {**_COLUMNS, "help": "decides between rows that are equal in --order-by"},
 }
 _INPUT = {"--input": {"required": True, "help": "the folder of input files"}}
 _FILE_LOAD = {
@@ -267,12 +316,15 @@ _OUTPUT = {
     "--output": {"help": "a new folder for the whole result; without it some rows are printed"},
     "--rows": {"type": int, "default": 20},
 }
+_BATCH_BYTES = {"--batch-bytes": {"type": int, "help": "the most input for one micro-batch"}}
+_RECORD_ID = {"--record-id": {"default": "seq", "help": "the id column of an append-only table"}}
 _BATCH = {"--batch": {"type": int, "required": True}}
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("quayhouse", description="Keyed ingestion on Spark.")
     parser.add_argument("--conf", **_PAIRS, help="a Spark setting")
+    parser.set_defaults(batch_bytes=None)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def add(name: str, run: Callable, *groups: dict, job: Callable | None = None) -> None:
@@ -290,19 +342,28 @@ def _parser() -> argparse.ArgumentParser:
     add("preview", _preview, _SOURCE, {"--rows": {**number, "default": 10}, "--order-by": _COLUMNS})
     add("refresh", _refresh, _SOURCE, _TARGET, _RULE, _PROJECT)
     add("ingest-ticks", _ingest_ticks, _SOURCE, _TARGET, _RULE)
+    add("ingest-new-ticks", _ingest_new_ticks, _SOURCE, _TARGET)
     add("ingest-posts", _ingest_posts, _FILE_LOAD)
     add("ingest-posts-typed", _ingest_posts_typed, _FILE_LOAD, {"--parallelism": number})
     for name, job in _TABLE_JOBS.items():
         add(name, _table_job, _SOURCE, _TARGET, job=job)
     add("backfill", _backfill, _SOURCE, _TARGET, {"--days": days})
     for name, job in {**_FOLDER_STREAMS, **_TICK_STREAMS}.items():
-        add(name, _stream, _STREAM, job=job)
-    add("stream-turnover", _stream_turnover, _STREAM, {"--coins": {"default": "coins"}})
+        add(name, _stream, _STREAM, {} if name in _WHOLE_LOAD_STREAMS else _BATCH_BYTES, job=job)
+    coins = {"--coins": {"default": "coins"}}
+    add("stream-turnover", _stream_turnover, _STREAM, _BATCH_BYTES, coins)
+    add("replay-quarantine", _replay_quarantine, _TARGET)
+    add("read-folder", _read_folder, _TARGET, _OUTPUT)
+    add("reopen", _reopen, _TARGET)
+    as_of = {"--as-of": {"type": datetime.fromisoformat, "required": True}}
+    add("delete", _delete, _SOURCE, _TARGET, as_of)
+    file_size = {"--file-bytes": {**number, "default": FILE_BYTES}}
+    add("merge-files", _merge_files, _TARGET, _RECORD_ID, file_size)
     add("register", _register, _TARGET, {"--partition-by": _COLUMNS})
     add("snapshot", _snapshot, _TARGET, _BATCH, {"--after": number}, _OUTPUT)
     add("compact", _compact, _TARGET, {"--through": number})
     add("retain", _retain, _TARGET, {"--keep": {**number, "required": True}})
-    add("unused", _unused, _TARGET)
+    add("unused", _unused, _TARGET, _RECORD_ID)
     add("withdraw", _withdraw, _TARGET, _BATCH, _OUTPUT)
     add("run-models", _run_models, _HOME, _PROJECT)
     add("sql", _sql, {"statement": {}, "--parameter": _PAIRS}, _OUTPUT)

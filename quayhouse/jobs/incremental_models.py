@@ -12,11 +12,11 @@ from quayhouse.operators.history import change_feed
 from quayhouse.operators.keyed import merge_versions
 from quayhouse.sources.datasets import batch_ids
 from quayhouse.storage import discarding_intermediates, materialize
-from quayhouse.tables import CopyOnWriteTable, MergeOnReadTable, Target
+from quayhouse.tables import CopyOnWriteTable, MergeOnReadTable, Target, catalog
 
 
 def update_daily_candles(spark: SparkSession, ticks: DataFrame, target: Target) -> CopyOnWriteTable:
-    """Merge whole batches of ``ticks`` into one candle per coin and day.
+    """Merge the batches beyond the table's load position into one candle per coin and day.
 
     Only the days that the ticks belong to are rewritten, however old. Each candle remembers
     its ``last_batch_id`` and ignores batches up to that one, so a retry counts nothing twice,
@@ -24,13 +24,12 @@ def update_daily_candles(spark: SparkSession, ticks: DataFrame, target: Target)
     """
     rule = candle_rule("tick_day")
     rule = replace(rule, combine={**rule.combine, "last_batch_id": "max"})
-    dated = with_day(priced(ticks))
-    distinct = each_once(dated, *rule.key, "last_updated", "price", "volume", "batch_id")
-
     table = CopyOnWriteTable(spark, target, partition_by=("tick_day",))
-    if not table.exists():
-        table.overwrite(candles(distinct, "tick_day", last_batch_id=F.max("batch_id")))
-        return table
+    if position := catalog.properties(spark, table.name).get("last_batch"):
+        ticks = ticks.where(F.col("batch_id") > int(position))
+    newest = ticks.agg(F.max("batch_id")).first()[0]
+    dated = with_day(priced(ticks.where(F.col("batch_id") <= newest)))
+    distinct = each_once(dated, *rule.key, "last_updated", "price", "volume", "batch_id")
 
     def add_unseen(stored: DataFrame) -> DataFrame:
         per_batch = candles(distinct, "tick_day", F.col("batch_id").alias("last_batch_id"))
@@ -44,7 +43,12 @@ def update_daily_candles(spark: SparkSession, ticks: DataFrame, target: Target)
         )
         return merge_versions(counted, rule)
 
-    table.rewrite_partitions(dated, add_unseen)
+    if not table.exists():
+        table.overwrite(candles(distinct, "tick_day", last_batch_id=F.max("batch_id")))
+    elif newest is not None:
+        table.rewrite_partitions(dated, add_unseen)
+    if newest is not None:
+        catalog.set_properties(spark, table.name, last_batch=newest)
     return table
 
 
@@ -65,8 +69,8 @@ def update_venue_totals(spark: SparkSession, ticks: DataFrame, target: Target) -
         return totals
 
     with discarding_intermediates(spark):
-        current = None if position is None else latest.snapshot()
         pulled = fresh.where(F.col("batch_id").isin(batches))
+        current = None if position is None else latest.lookup(pulled)
         writes = materialize(change_feed(pulled, BY_EVENT_TIME, current), "writes")
         shares = writes.select("batch_id", F.inline(F.array(_share("", 1), _share("before.", -1))))
         if position is not None:

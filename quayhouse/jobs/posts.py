@@ -17,6 +17,7 @@ from quayhouse.operators.history import extend_versions
 from quayhouse.operators.keyed import MergeRule, latest_per_key
 from quayhouse.sources.datasets import batch_ids
 from quayhouse.sources.json_files import read_json_files, read_json_lines
+from quayhouse.storage import discarding_intermediates, materialize
 from quayhouse.tables import CopyOnWriteTable, MergeOnReadTable, Target, catalog
 from quayhouse.tables.rejects import set_aside_null_keys
 
@@ -53,7 +54,9 @@ def ingest_posts_typed(
     posts = read_json_files(spark, input_folder, DECLARED_SCHEMA)
     stamped = stamp_ingest_time(posts.withColumnRenamed("userId", "userid"), "ingest_time", at)
     table = CopyOnWriteTable(spark, target)
-    table.overwrite(set_aside_null_keys(spark, stamped, KEY, target), parallelism)
+    with discarding_intermediates(spark):
+        parsed_once = materialize(stamped, "posts")
+        table.overwrite(set_aside_null_keys(spark, parsed_once, KEY, target), parallelism)
     log.info("Published %s", table.name)
     return table
 
@@ -104,22 +107,24 @@ def merge_post_sources(
 def extend_post_history(spark: SparkSession, posts: DataFrame, target: Target) -> MergeOnReadTable:
     """Add the versions that loads beyond the table's position bring to the history of posts.
 
-    Only versions that start or end are written, so a run costs what has changed.
+    The history is scanned, but only the delivered posts' versions are shuffled, and only those
+    that start or end are written.
     """
     table = MergeOnReadTable(spark, target, MergeRule((*KEY, "version_no")))
-    fresh, open_versions = drop_null_keys(posts, KEY), None
+    fresh = drop_null_keys(posts, KEY)
     if (position := table.last_batch()) is not None:
         fresh = fresh.where(F.col("batch_id") > position)
-        open_versions = table.snapshot().where("is_current")
     newest = fresh.agg(F.max("batch_id")).first()[0]
     if newest is None and table.exists():
         return table
 
     pulled = fresh.where(F.col("batch_id") <= newest)
-    versions = extend_versions(open_versions, pulled, KEY, CONTENT).withColumns(
-        {"is_current": F.col("to_batch").isNull(), "batch_id": F.lit(newest).cast("bigint")}
-    )
-    table.append(versions, through_batch=newest)
+    with discarding_intermediates(spark):
+        open_versions = None if position is None else table.lookup(pulled, KEY).where("is_current")
+        versions = extend_versions(open_versions, pulled, KEY, CONTENT).withColumns(
+            {"is_current": F.col("to_batch").isNull(), "batch_id": F.lit(newest).cast("bigint")}
+        )
+        table.append(versions, through_batch=newest)
     return table
 
 

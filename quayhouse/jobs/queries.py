@@ -81,6 +81,26 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(run.tables["category_summary"])
 
 
+def refresh_own_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys of three unrelated sources, united by a model after one refresh of them all."""
+    feed, events, orders = read_datasets(spark, data_dir, "crypto_ticks", "events", "orders")
+    bare_ticks = feed.select("id", "last_updated").toDF("ID", "LAST_UPDATED")
+    sources = {
+        "bare_ticks": (bare_ticks, MergeRule(("id",), ("last_updated",))),
+        "last_events": (events, MergeRule(("user_id",), ("ts", "event_id"))),
+        "last_orders": (orders, MergeRule(("o_custkey",), ("o_orderdate", "o_orderkey"))),
+    }
+    home = Target.scratch(spark, "own")
+    loads = {
+        name: refresh.TableLoad(rows, home.sibling(name), rule)
+        for name, (rows, rule) in sources.items()
+    }
+    inputs = {name: load.target.table for name, load in loads.items()}
+    project = Project.bundled("own_tables")
+    run = refresh.refresh_tables(spark, list(loads.values()), project, inputs, f"{home.name}_")
+    return spark.table(run.tables["latest_records"])
+
+
 def write_ticks_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered tick, read back from the archive with one folder per day."""
     source = read_dataset(spark, data_dir, "crypto_ticks")

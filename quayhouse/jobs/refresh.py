@@ -1,8 +1,9 @@
-"""The scheduled refresh: load the ticks, validate them, then rebuild the SQL models."""
+"""The scheduled refresh: load the keyed tables, validate them, then rebuild the SQL models."""
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -12,7 +13,7 @@ from quayhouse.jobs.ticks import ingest_ticks
 from quayhouse.operators.keyed import MergeRule
 from quayhouse.plans.project import Project, ProjectRun, run_project
 from quayhouse.quality.validation import require_valid
-from quayhouse.sources.jdbc import Source
+from quayhouse.sources.jdbc import Source, source_schema
 from quayhouse.tables import Target
 
 log = logging.getLogger(__name__)
@@ -26,6 +27,49 @@ class StageFailed(RuntimeError):
         self.stage = stage
 
 
+@dataclass(frozen=True)
+class TableLoad:
+    """A source with any columns, where to publish it, and how its rows are keyed.
+
+    The published table must have the ``required`` columns, by default those of the source.
+    """
+
+    source: Source
+    target: Target
+    rule: MergeRule
+    buckets: int | None = None
+    required: StructType | None = None
+
+
+def refresh_tables(
+    spark: SparkSession,
+    loads: Sequence[TableLoad],
+    project: Project | None = None,
+    tables: Mapping[str, str] | None = None,
+    model_prefix: str = "",
+) -> ProjectRun | None:
+    """Run ``load`` and ``validate`` for each table, then ``models``; stop at the first failure.
+
+    The models read each loaded table by its own name, and ``tables`` gives the catalog names of
+    their other inputs. They are published in the first target's database, and stored and logged
+    in its folder. All names stay readable throughout.
+    """
+    for load in loads:
+        with _stage("load"):
+            table = ingest_ticks(
+                spark, load.source, load.target, load.rule, buckets=load.buckets, drop_first=False
+            )
+        with _stage("validate"):
+            expected = load.required or source_schema(spark, load.source)
+            require_valid(table.read(), expected, load.rule.key)
+    if project is None:
+        return None
+    with _stage("models"):
+        home = loads[0].target
+        inputs = {**(tables or {}), **{load.target.name: load.target.table for load in loads}}
+        return run_project(spark, project, home.folder, inputs, home.database, model_prefix)
+
+
 def refresh_warehouse(
     spark: SparkSession,
     source: Source,
@@ -38,19 +82,10 @@ def refresh_warehouse(
     required: StructType = REQUIRED_SCHEMA,
     model_prefix: str = "",
 ) -> ProjectRun:
-    """Run the stages ``load``, ``validate`` and ``models``, stopping at the first that fails.
-
-    The models read the loaded table as ``ticks``; ``tables`` gives the catalog names of their
-    other inputs. They are published in the target's database, and stored and logged in its
-    folder. All names stay readable throughout.
-    """
-    with _stage("load"):
-        ticks = ingest_ticks(spark, source, target, rule, buckets=buckets, drop_first=False)
-    with _stage("validate"):
-        require_valid(ticks.read(), required, rule.key)
-    with _stage("models"):
-        inputs = {**(tables or {}), "ticks": ticks.name}
-        return run_project(spark, project, target.folder, inputs, target.database, model_prefix)
+    """``refresh_tables`` for one table of ticks, which the models read as ``ticks``."""
+    load = TableLoad(source, target, rule, buckets, required)
+    inputs = {**(tables or {}), "ticks": target.table}
+    return refresh_tables(spark, [load], project, inputs, model_prefix)
 
 
 @contextmanager

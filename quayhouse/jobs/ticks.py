@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from quayhouse.domain.ticks import BY_EVENT_TIME
 from quayhouse.operators.columns import drop_null_keys, preview
-from quayhouse.operators.history import load_outcomes
 from quayhouse.operators.keyed import MergeRule
-from quayhouse.sources.jdbc import Source, read_source
-from quayhouse.storage import materialize
+from quayhouse.sources.jdbc import Source, extracted, read_source
+from quayhouse.storage import discarding_intermediates, materialize
 from quayhouse.tables import MergeOnReadTable, Target
+from quayhouse.tables.merge_on_read import WRITE_COUNT
 from quayhouse.tables.rejects import set_aside_null_keys
 
 log = logging.getLogger(__name__)
 
-_COUNTING_WRITES = replace(BY_EVENT_TIME, combine={"write_count": "sum"})
+_COUNTING_WRITES = replace(BY_EVENT_TIME, combine={WRITE_COUNT: "sum"})
 
 
 def preview_source(
@@ -49,11 +49,12 @@ def ingest_ticks(
     switched in place, which readers do not notice.
     """
     table = MergeOnReadTable(spark, target, rule, buckets=buckets)
-    rows = read_source(spark, source)
-    staged = table.stage(drop_null_keys(rows, rule.key))
-    if audit is not None:
-        audit(staged.read(spark))
-    set_aside_null_keys(spark, rows, rule.key, target)
+    with discarding_intermediates(spark):
+        rows = extracted(read_source(spark, source), source)
+        staged = table.stage(drop_null_keys(rows, rule.key))
+        if audit is not None:
+            audit(staged.read(spark))
+        set_aside_null_keys(spark, rows, rule.key, target)
     table.publish(staged, drop_first=drop_first)
     log.info("Published %s", ", ".join(table.names))
     return table
@@ -69,7 +70,7 @@ def start_incremental_ticks(
     """
     table = MergeOnReadTable(spark, target, _COUNTING_WRITES)
     untracked = {name: F.lit(None) for name in ("batch_id", "seq") if name not in existing.columns}
-    added = {**untracked, "write_count": F.lit(0)}
+    added = {**untracked, WRITE_COUNT: F.lit(0)}
     table.overwrite(existing.withColumns({name: n.cast("bigint") for name, n in added.items()}))
     return table
 
@@ -90,13 +91,12 @@ def ingest_new_ticks(spark: SparkSession, source: Source, target: Target) -> Mer
         log.info("%s is up to date", table.name)
         return table
 
-    # The upper bound keeps out batches that reach a live source while this run reads it.
-    pulled = fresh.where(F.col("batch_id") <= newest)
-    keyed = set_aside_null_keys(spark, pulled, table.rule.key, target, "batch_id")
-    if table.rule == _COUNTING_WRITES:
-        is_written = (F.col("change_kind") != "stale").cast("bigint").alias("write_count")
-        outcomes = load_outcomes(keyed, BY_EVENT_TIME, table.snapshot())
-        keyed = outcomes.select(*keyed.columns, is_written)
-    table.append(keyed, through_batch=newest)
+    with discarding_intermediates(spark):
+        # The upper bound keeps out batches that reach a live source while this run reads it.
+        pulled = extracted(fresh.where(F.col("batch_id") <= newest), source)
+        keyed = set_aside_null_keys(spark, pulled, table.rule.key, target, "batch_id")
+        if table.rule == _COUNTING_WRITES:
+            keyed = table.with_write_counts(keyed)
+        table.append(keyed, through_batch=newest)
     log.info("Loaded %s through batch %s", table.name, newest)
     return table

@@ -59,9 +59,9 @@ class Project:
         return cls(tuple(_read_model(file, configured.get(file.stem, {})) for file in files))
 
     @classmethod
-    def bundled(cls) -> "Project":
-        """The project that comes with the library. It reads ticks, posts, coins and venues."""
-        with resources.as_file(resources.files(__package__) / "warehouse") as folder:
+    def bundled(cls, name: str = "warehouse") -> "Project":
+        """A project that comes with the library. The default reads ticks, posts, coins, venues."""
+        with resources.as_file(resources.files(__package__) / name) as folder:
             return cls.load(folder)
 
     def in_build_order(self) -> list[Model]:

@@ -1,6 +1,7 @@
 """Reading inputs and comparing results outside Spark."""
 
 import math
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
@@ -85,6 +86,21 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_records(spark: SparkSession, job) -> int:
+    """How many records all the stages of ``job`` write to shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+    inner = context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for info in jobs for stage in info.stageIds}
+    return sum(inner.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
+
+
 def data_files(folder: str) -> set[Path]:
     return set(Path(folder.removeprefix("file:")).rglob("*.parquet"))
 

@@ -1,11 +1,14 @@
 """The command line, from arguments to published tables and exit status."""
 
 import shlex
+import shutil
 
 import pytest
 
 from quayhouse.cli import main
 from quayhouse.jobs import queries
+from quayhouse.streaming.queries import stream_land_ticks
+from quayhouse.tables import catalog
 from tests.support import assert_same_rows, stated_rows, tuples
 
 
@@ -32,6 +35,37 @@ def test_refresh_from_a_database_to_the_models(spark, run, database_url, awkward
     assert_same_rows(spark.table(f"{target.name}.category_summary"), expected)
 
 
+def test_refresh_needs_only_a_key_and_an_ordering_column(spark, run, database_url, target):
+    table = "'(SELECT ID, LAST_UPDATED FROM CRYPTO_TICKS) bare'"
+    command = f"refresh TARGET --source {table} --jdbc-url {database_url} --order-by last_updated"
+    assert run(command) == 0
+    published = tuples(spark.table(f"{target.table}_ro"), "ID", "LAST_UPDATED")
+    assert run(f"{command} --tie-break absent") == 1
+    assert published and tuples(spark.table(target.table)) == published
+
+
+def test_deleting_and_recovering_from_the_folder(spark, run, sample_dir, target, tmp_path):
+    assert run("reopen TARGET") == 1
+    assert run(f"ingest-ticks TARGET --source {sample_dir}/crypto_ticks.parquet") == 0
+    everything = spark.table(target.table).count()
+    assert run(f"delete TARGET --source {sample_dir}/coins.parquet --as-of 2024-01-31") == 0
+    left = tuples(spark.table(target.table))
+    assert 0 < len(left) < everything
+
+    catalog.drop_tables(spark, catalog.names_starting(spark, "default", target.name))
+    assert run(f"read-folder TARGET --output {tmp_path}/out") == run("reopen TARGET") == 0
+    assert tuples(spark.read.parquet(f"{tmp_path}/out")) == left
+    assert tuples(spark.table(target.table)) == left
+
+
+def test_a_landed_history_is_merged(spark, run, sample_dir, target, tmp_path):
+    shutil.copy(f"{sample_dir}/crypto_ticks.parquet", tmp_path)
+    stream = f"--input {tmp_path} --checkpoint {target.folder}/checkpoint --batch-bytes 1000"
+    assert run(f"stream-history TARGET {stream}") == 0
+    assert run("merge-files TARGET") == run("unused TARGET") == 0
+    assert_same_rows(spark.table(target.table), stated_rows(sample_dir, stream_land_ticks))
+
+
 def test_loading_and_upkeep(spark, run, sample_dir, tmp_path):
     assert run(f"ingest-new-ticks TARGET --source {sample_dir}/crypto_ticks.parquet") == 0
     assert run("withdraw TARGET --batch 7") == 0

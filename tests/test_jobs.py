@@ -90,8 +90,12 @@ def test_rows_that_lost_to_a_withdrawn_batch_come_back(spark, source, target):
     for batch in (40, 41):
         table.withdraw(batch)
     never_loaded = source.where("id IS NOT NULL AND batch_id NOT IN (40, 41)")
-    expected = latest_per_key(never_loaded, BY_EVENT_TIME)
-    assert tuples(table.read().drop("write_count")) == tuples(expected)
+    assert tuples(table.read().drop("write_count")) == tuples(
+        latest_per_key(never_loaded, BY_EVENT_TIME)
+    )
+    ticks.start_incremental_ticks(spark, source.limit(0), target.sibling("without"))
+    without = ticks.ingest_new_ticks(spark, never_loaded, target.sibling("without"))
+    assert tuples(table.read()) == tuples(without.read())
 
 
 def test_candles_count_a_half_applied_batch_once(spark, awkward_dir, source, target):
