@@ -15,6 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayhouse.functions.text import identifier
 from quayhouse.storage import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -45,7 +46,7 @@ def mix_sources(
     ``text``. Other columns pass through, except that the results replace those of their names.
     """
     added = ["size", "source_size", "target", "rate", "copies", "taken"]
-    own = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
+    own = [column for name, column in _own_columns(docs).items() if name.lower() not in added]
     return _mixed(docs, weights, budget, max_copies).select(*own, *added)
 
 
@@ -54,15 +55,20 @@ def mixed_corpus(
 ) -> DataFrame:
     """Each row of ``docs``, unchanged, as many times as ``mix_sources`` gives it copies."""
     mixed = _mixed(docs, weights, budget, max_copies)
-    return mixed.select(F.inline(F.array_repeat("row", F.col("copies"))))
+    repeated = mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+    return repeated.select(*_own_columns(docs).values())
+
+
+def _own_columns(docs: DataFrame) -> dict[str, Column]:
+    """The caller's columns, from the names under which ``_mixed`` keeps them out of its way."""
+    return {name: F.col(f"own_{place}").alias(name) for place, name in enumerate(docs.columns)}
 
 
 def _mixed(docs: DataFrame, weights: Weights, budget: float, max_copies: int) -> DataFrame:
-    """The results, beside the caller's columns in the struct ``row``."""
     if max_copies < 1 or budget < 0:
         raise ValueError("max_copies must be at least 1, and budget must not be negative")
     sized = docs.select(
-        F.struct("*").alias("row"),
+        *[F.col(identifier(name)).alias(f"own_{place}") for place, name in enumerate(docs.columns)],
         # A struct joins even where the source is null.
         F.struct("source").alias("origin"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
