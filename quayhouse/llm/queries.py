@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayhouse.llm import bpe, language, mixing, pii, sharding, toxicity, warc
+from quayhouse.llm.corpus import read_documents
 from quayhouse.llm.embedding_dedup import near_duplicate_vectors
 from quayhouse.llm.minhash import near_duplicates
 from quayhouse.llm.pii_examples import starter_examples
@@ -26,12 +27,12 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose five-word shingles have a Jaccard similarity of 0.85 or more."""
-    return near_duplicates(read_dataset(spark, data_dir, "documents"), Verifier(percent=85))
+    return near_duplicates(read_documents(spark, data_dir), Verifier(percent=85))
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again; report the count and a digest of each side."""
-    docs = read_dataset(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     return bpe.round_trip(docs, bpe.load_tokenizer(spark)).select(
         "doc_id",
         (F.length("packed_ids") / 4).cast("long").alias("n_tokens"),
@@ -45,7 +46,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = read_datasets(spark, data_dir, "documents", "labels")
     held_out = _fold(3) == 1
     model = toxicity.train_toxicity(docs, labels.where(~held_out))
-    scored = toxicity.score_toxicity(docs, model)
+    scored = toxicity.score_toxicity(read_documents(spark, data_dir), model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
@@ -80,9 +81,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
-    docs = read_dataset(spark, data_dir, "documents")
-    found = pii.find_personal_data(docs, pii.train_tagger(starter_examples(docs)))
-    return found.select(
+    tagger = pii.train_tagger(starter_examples(read_dataset(spark, data_dir, "documents")))
+    return pii.find_personal_data(read_documents(spark, data_dir), tagger).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS],
         F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
@@ -95,8 +95,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``rejected`` marks the predictions whose margin is too narrow to rely on.
     """
-    docs = read_dataset(spark, data_dir, "documents")
-    held_out = _fold(4) == 2
+    docs, held_out = read_documents(spark, data_dir), _fold(4) == 2
     found = language.identify_language(docs, language.train_dictionaries(docs.where(~held_out)))
     return found.select(
         "doc_id",

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayhouse.functions.text import identifier
 from quayhouse.storage import new_folder
 
 TABLE_SIZE = 65_537
@@ -46,7 +47,7 @@ def assign_shards(
     table = pa.table({"slot": range(size), "shard": lookup_table(shards, size)})
     slots = rows.sparkSession.createDataFrame(table, "slot int, shard int")
     hashed = rows.withColumn("slot", F.pmod(F.xxhash64(key), F.lit(size)).cast("int"))
-    columns = [name for name in hashed.columns if name.lower() != "shard"]
+    columns = [identifier(name) for name in hashed.columns if name.lower() != "shard"]
     return hashed.drop("shard").join(F.broadcast(slots), "slot").select(*columns, "shard")
 
 
