@@ -5,12 +5,16 @@ sets. All but the last return the columns that they were given. An empty table g
 and extra columns pass through untouched, whatever their names.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayhouse.llm import bpe, minhash, mixing, pii, toxicity
+from quayhouse.llm.corpus import read_documents
 from quayhouse.llm.pii_examples import starter_examples
-from quayhouse.sources.datasets import read_dataset, read_datasets
+from quayhouse.session import build_session
+from quayhouse.sources.datasets import read_datasets
 from quayhouse.storage import materialize
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -67,7 +71,21 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each result to shared storage as Parquet."""
-    docs = read_dataset(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), f"corpus-{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline in a session of its own and write the tokenized mix."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the result")
+    args = parser.parse_args()
+    with build_session("corpus pipeline", metastore=False) as spark:
+        run(spark, args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
