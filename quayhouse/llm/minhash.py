@@ -5,17 +5,23 @@ No step emits the pairs of a bucket, and no task gets more than a tile:
 1. Documents with equal shingle sets collapse into one node.
 2. Each node that shares a bucket is compared with one pivot, the best-connected member of its
    buckets. That joins a large group of near copies at a cost in proportion to its size.
-3. Buckets that still hold several components are cut into tiles, which between them cover every
+3. A bucket may still be crowded, because many documents share a passage. Those that have too
+   many shingles of their own to be similar to any of the others are taken out, by counting.
+4. Buckets that still hold several components are cut into tiles, which between them cover every
    pair not yet connected. Signatures go to the tiles first, and texts follow only for survivors.
 
 The result is therefore that of verifying every candidate pair.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayhouse.functions.text import identifier
+from quayhouse.llm.arrays import list_array
 from quayhouse.llm.components import connected_components
-from quayhouse.llm.shingles import SKETCH_TYPE, sketch
+from quayhouse.llm.shingles import SKETCH_TYPE, shingle_sets, sketch
 from quayhouse.llm.tasks import free_name, map_groups, map_texts
 from quayhouse.llm.verification import Verifier
 from quayhouse.storage import materialize
@@ -24,6 +30,7 @@ BLOCK_ROWS = 512
 
 # A longer text takes the room of several rows in a block, which bounds a tile's bytes too.
 _BYTES_PER_ROW = 32 * 1024
+_CROWDED_BLOCKS = 4
 _LINKS = "left long, right long"
 _SEATS = "tile long, node long, component long, side int, band int"
 
@@ -59,7 +66,12 @@ def near_duplicates(
         return map_groups(tiles, "tile", verifier.suspects, _SEATS)
 
     around_pivots = connected_components(verified(_pivot_tiles(members, candidates, block_rows)))
-    remaining = screened(_bucket_tiles(_labelled(members, around_pivots), block_rows))
+    members = _labelled(members, around_pivots)
+    layouts = _layouts(members, block_rows)
+    if not (crowded := layouts.where(F.col("mixed") > _CROWDED_BLOCKS)).isEmpty():
+        members = _without_loners(members, crowded, candidates, verifier)
+        layouts = _layouts(members, block_rows)
+    remaining = screened(_bucket_tiles(members, layouts))
     components = connected_components(verified(remaining).union(around_pivots))
 
     sets = _labelled(nodes.select("node", "fingerprint"), components)
@@ -80,7 +92,7 @@ def drop_near_duplicates(docs: DataFrame, verifier: Verifier = Verifier()) -> Da
     copies = near_duplicates(docs, verifier).where(~F.col("kept")).select("doc_id")
     text_hash = free_name(docs, "text_hash")
     kept = docs.withColumn(text_hash, F.xxhash64("text")).join(copies, "doc_id", "left_anti")
-    return kept.dropDuplicates(["doc_id", text_hash]).select(*docs.columns)
+    return kept.dropDuplicates(["doc_id", text_hash]).select(*map(identifier, docs.columns))
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
@@ -148,11 +160,10 @@ def _pivot_tiles(members: DataFrame, candidates: DataFrame, block_rows: int) ->
     return seats.withColumns({"component": F.col("node"), "band": F.lit(0)})
 
 
-def _bucket_tiles(members: DataFrame, block_rows: int) -> DataFrame:
-    """Seat the members of each bucket so that any two of different components share a tile.
+def _layouts(members: DataFrame, block_rows: int) -> DataFrame:
+    """The number of ``blocks`` of each bucket that holds several components.
 
-    A tile is a pair of blocks. In a bucket that needs several blocks, the largest component
-    gets the last ones to itself, and those are not paired with each other.
+    If it needs more than one, the ``largest`` component has those after the ``mixed`` to itself.
     """
     total, largest = F.sum("room"), F.max("room")
     settled = F.when(total > block_rows, largest).otherwise(0)
@@ -169,12 +180,50 @@ def _bucket_tiles(members: DataFrame, block_rows: int) -> DataFrame:
         )
         .where(F.col("components") > 1)
     )
+    return materialize(layouts, "bucket-layouts")
+
+
+def _without_loners(
+    members: DataFrame, crowded: DataFrame, candidates: DataFrame, verifier: Verifier
+) -> DataFrame:
+    """Take out of the crowded buckets each node that shares too little with all others in them.
+
+    Its similarity to any one of them is at most the share of its shingles that occur twice.
+    """
+
+    def shingles_of(texts: pa.Array) -> pa.Array:
+        shingles, offsets = shingle_sets(texts, verifier.shingle_words)
+        return list_array(offsets, shingles.view(np.int64))
+
+    crowd = members.join(crowded, "bucket", "left_semi")
+    shingle = F.explode(map_texts("text", shingles_of, "array<long>"))
+    shared = F.col("n_shingles") - F.col("count")
+    loners = (
+        candidates.join(crowd, "node", "left_semi")
+        .select("node", shingle.alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+        .where(F.col("holders") == 1)
+        .groupBy("node")
+        .count()
+        .join(candidates, "node")
+        .where(100 * shared < verifier.percent * F.col("n_shingles"))
+    )
+    leaving = crowd.join(loners, "node", "left_semi")
+    return materialize(members.join(leaving, ["bucket", "node"], "left_anti"), "bucket-members")
+
+
+def _bucket_tiles(members: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Seat the members of each bucket so that any two of different components share a tile.
+
+    A tile is a pair of blocks, and the largest component's blocks are not paired with each other.
+    """
     mixed, blocks, own, other = map(F.col, ("mixed", "blocks", "own", "other"))
     is_settled = (F.col("component") == F.col("largest")) & (blocks > mixed)
     block = F.when(is_settled, mixed + _block(blocks - mixed)).otherwise(_block(mixed))
     partners = F.sequence(F.lit(0), F.when(is_settled, mixed).otherwise(blocks) - 1)
     return (
-        members.join(materialize(layouts, "bucket-layouts"), "bucket")
+        members.join(layouts, "bucket")
         .withColumn("own", block)
         .withColumn("other", F.explode(partners))
         .select(

@@ -7,7 +7,8 @@ WITH RECURSIVE tokenized AS (
     FROM documents
 ),
 numbered AS (
-    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    SELECT doc_id, len(words) AS n_words,
+        unnest(words) AS word, generate_subscripts(words, 1) AS place
     FROM tokenized
 ),
 shingles AS MATERIALIZED (

@@ -19,5 +19,5 @@ def tokenizer(spark):
 def expected_ids():
     lines = Path(os.environ["TOKENIZER_DIR"], bpe.DEFAULT_RANKS).read_text().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, lines)}
-    encoding = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: encoding.encode_ordinary(text or "")
+    plain = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return lambda text: plain.encode_ordinary(text or "")

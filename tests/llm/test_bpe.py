@@ -60,7 +60,7 @@ def test_an_edit_computes_only_the_prefixes_near_it(tokenizer):
 
 def test_a_token_that_no_merge_makes_is_used_only_for_a_whole_piece():
     ranks = BYTES | {b"aa": 256, b"ab": 257, b"aaa": 258, b"bbb": 259}
-    plain = tiktoken.Encoding("small", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    plain = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
     texts = ["bbb", *words(random.Random(0), 300, "ab")]
     found = encoded(bpe.Tokenizer(Vocabulary(ranks)), texts)
     assert [row["token_ids"] for row in found] == list(map(plain.encode_ordinary, texts))

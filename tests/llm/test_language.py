@@ -65,4 +65,5 @@ def test_without_letters_or_dictionaries_nothing_is_determined(spark, dictionari
 def test_held_out_documents_get_their_language(spark, larger_dir):
     truth = {doc["doc_id"]: doc["lang"] for doc in input_rows(larger_dir, "documents")}
     found = queries.document_languages(spark, larger_dir).where("held_out")
-    assert np.mean([truth[doc] == name for doc, name in tuples(found, "doc_id", "lang_pred")]) > 0.98
+    right = [truth[doc] == name for doc, name in tuples(found, "doc_id", "lang_pred")]
+    assert np.mean(right) > 0.98

@@ -14,7 +14,7 @@ from quayhouse.llm import minhash
 from quayhouse.llm.shingles import CHANCE_MATCH, sketch
 from quayhouse.llm.verification import HASHES_PER_BATCH, Verifier
 from tests.llm.corpus import ODD_TEXTS, documents, frame, smallest_reachable, words
-from tests.support import tuples
+from tests.support import shuffled_records, tuples
 
 
 def shingles(text):
@@ -72,10 +72,25 @@ def test_components_equal_those_of_all_pairs(spark, texts, percent, block_rows):
     assert tuples(found) == brute_force(texts, percent)
 
 
+def test_a_shared_passage_does_not_make_the_work_quadratic(spark):
+    rng = random.Random(4)
+    passage = words(rng, 44)
+    texts = [" ".join(passage + words(rng, 10)) for _ in range(3000)]
+    docs, dropped = documents(spark, [*texts, f"{texts[7]} again"]), []
+
+    def job():
+        found = minhash.near_duplicates(docs, Verifier(85), block_rows=4)
+        dropped.extend(tuples(found.where("NOT kept"), "doc_id", "component_id"))
+
+    assert shuffled_records(spark, job) < 300 * len(texts)
+    assert dropped == [(len(texts), 7)]
+
+
 def test_dropping_keeps_one_of_each_group_and_all_columns(spark):
     text = "the same seven words in each copy"
     rows = [(2, text), (2, text), (5, text.upper()), (None, text), (7, None), (8, None), (9, "")]
-    docs = frame(spark, rows, "doc_id long, text string").selectExpr("*", "0 AS text_hash", "1 kept")
+    docs = frame(spark, rows, "doc_id long, text string")
+    docs = docs.selectExpr("*", "0 AS text_hash", "1 AS kept")
     expected = [(None, text), (2, text), (7, None), (8, None), (9, "")]
     assert tuples(minhash.drop_near_duplicates(docs)) == [(*row, 0, 1) for row in expected]
 
@@ -105,9 +120,10 @@ def test_signatures_agree_as_often_as_the_model_assumes():
 @pytest.mark.parametrize("percent", [50, 80, 85, 95, 100])
 def test_a_pair_on_the_threshold_is_rarely_pruned_or_missed(percent):
     verifier, rate = Verifier(percent), percent / 100
+    hashes_seen = itertools.count(HASHES_PER_BATCH, HASHES_PER_BATCH)
     pruned = sum(
         math.comb(seen, matches) * rate**matches * (1 - rate) ** (seen - matches)
-        for seen, least in zip(itertools.count(HASHES_PER_BATCH, HASHES_PER_BATCH), verifier.least_matches)
+        for seen, least in zip(hashes_seen, verifier.least_matches)
         for matches in range(least)
     )
     assert pruned < 100 * verifier.prune_miss

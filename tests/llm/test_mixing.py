@@ -43,7 +43,8 @@ def check_mix(rows, weights):
         assert sum(row["rate"] * row["size"] for row in group) == pytest.approx(target, rel=1e-5)
         missed = abs(sum(row["taken"] for row in group) - target)
         assert missed <= max(row["size"] for row in group) / 2 + 1e-5 * target
-        tilts = [math.log(r["rate"]) / r["size"] for r in group if r["size"] and 1e-99 < r["rate"] < 3]
+        free = [row for row in group if row["size"] and 1e-99 < row["rate"] < 3]
+        tilts = [math.log(row["rate"]) / row["size"] for row in free]
         assert tilts == pytest.approx(tilts[:1] * len(tilts))
 
 

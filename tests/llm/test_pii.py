@@ -24,7 +24,7 @@ PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = ["a", "@", "b.c", "_", ".", " ", "-", "+1", "0", "256", "1.2.3", "4111 1111", "1111", "🙂"]
+FRAGMENTS = [*"a@_. -0🙂", "b.c", "+1", "256", "1.2.3", "4111 1111", "1111"]
 
 
 def passes(kind, match):
@@ -44,9 +44,9 @@ def plain_spans(text):
 
 def path_scores(crf, features):
     """The score of every labelling of one sequence."""
-    emissions = crf.emissions(features)
+    emissions, moves = crf.emissions(features), crf.transitions
     return {
-        path: emissions[range(len(path)), path].sum() + crf.transitions[(0, *path), (*path, 0)].sum()
+        path: emissions[range(len(path)), path].sum() + moves[(0, *path), (*path, 0)].sum()
         for path in itertools.product(range(3), repeat=features.shape[1])
     }
 

@@ -10,6 +10,7 @@ from tests.llm.corpus import ODD_TEXTS, frame, words
 from tests.support import tuples
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
+LABELS = "doc_id long, toxic int"
 CLASHING = ["score", "kept", "spans", "size", "copies", "row", "text_hash"]
 TOXIC, COPIES, PRIVATE, ODD = range(0, 300, 5), range(1000, 1010), 2000, 3000
 
@@ -27,9 +28,10 @@ def texts():
 @pytest.fixture(scope="module")
 def outputs(spark, texts, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
-    rows = [(doc, text, None, ["a", "b", None][doc % 3], len(text or "")) for doc, text in texts.items()]
-    docs = frame(spark, rows + rows[1:3], DOCS).selectExpr("*", *[f"'own' AS {c}" for c in CLASHING])
-    labels = frame(spark, [(doc, int(doc in TOXIC)) for doc in range(200)], "doc_id long, toxic int")
+    sources, extras = ["a", "b", None], [f"'own' AS {name}" for name in CLASHING]
+    rows = [(doc, text, None, sources[doc % 3], len(text or "")) for doc, text in texts.items()]
+    docs = frame(spark, rows + rows[1:3], DOCS).selectExpr("*", *extras)
+    labels = frame(spark, [(doc, int(doc in TOXIC)) for doc in range(200)], LABELS)
     docs.write.parquet(f"{folder}/documents.parquet")
     labels.write.parquet(f"{folder}/labels.parquet")
     outputs = {"input": docs}
@@ -66,5 +68,5 @@ def test_the_mix_repeats_documents_and_every_copy_is_encoded(outputs, expected_i
 
 def test_empty_tables_run_through(spark, tmp_path):
     frame(spark, [], DOCS).write.parquet(f"{tmp_path}/documents.parquet")
-    frame(spark, [], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    frame(spark, [], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

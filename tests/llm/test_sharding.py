@@ -30,7 +30,7 @@ def test_unusable_tables_are_refused(shards, size):
 
 def test_equal_and_null_keys_share_a_shard_without_a_shuffle(spark):
     keys = [None, None, "", "a", "a", "long " * 100_000]
-    rows = frame(spark, [(key, "own", "own") for key in keys], "key string, slot string, shard string")
+    rows = frame(spark, [(key, -1, -1) for key in keys], "key string, slot int, shard int")
     placed = sharding.assign_shards(rows, "key", [3, 5, 8], 101)
     table, found = sharding.lookup_table([3, 5, 8], 101), tuples(placed)
     assert len(found) == len(keys) and len(set(found)) == len(set(keys))
@@ -44,6 +44,7 @@ def test_an_empty_table_gives_no_shards(spark, target):
 
 
 def test_every_sample_document_is_stored_once_in_its_shard(spark, sample_dir):
-    found, table = tuples(queries.shard_documents(spark, sample_dir)), sharding.lookup_table(range(64))
-    assert [row[0] for row in found] == sorted(d["doc_id"] for d in input_rows(sample_dir, "documents"))
+    found = tuples(queries.shard_documents(spark, sample_dir))
+    docs, table = input_rows(sample_dir, "documents"), sharding.lookup_table(queries.SHARDS)
+    assert [row[0] for row in found] == sorted(doc["doc_id"] for doc in docs)
     assert all(table[slot] == shard for _, slot, shard in found)

@@ -92,7 +92,7 @@ def test_an_uncompressed_dictionary_and_folded_headers_are_read():
         (b"WARC-Target-URI: http:", b"nonsense", "not a named field"),
         (b"resource", b"revisit", "lacks warc-profile"),
         (b"2024-02-01T", b"yesterday ", "WARC-Date"),
-        (b"Content-Length", b"WARC-Payload-Digest: sha1:%b\r\nContent-Length" % (b"A" * 32), "Digest"),
+        (b"WARC-Date", b"WARC-Payload-Digest: sha1:%b\r\nWARC-Date" % (b"A" * 32), "Digest"),
     ],
 )
 def test_a_faulty_record_is_reported_and_spares_the_next(old, new, complaint):
