@@ -1,6 +1,6 @@
-"""Reading the corpus."""
+"""Reading the corpus, and drawing samples of bounded size from it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from quayhouse.sources.datasets import dataset_path, read_dataset
 from quayhouse.storage import size_of
@@ -18,3 +18,13 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     size = size_of(spark, dataset_path(data_dir, "documents"))
     tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
     return docs.repartition(tasks) if tasks > 1 and size < cores * _SMALL_BYTES_PER_CORE else docs
+
+
+def bounded_sample(rows: DataFrame, turn: Column, size: int) -> DataFrame:
+    """At most ``size`` rows: those with the smallest ``turn``, which is a 64-bit hash.
+
+    A plain top-k would send that many rows from every task to one place. Here the tasks first
+    keep only the share of all hashes in which twice as many are expected.
+    """
+    cut = min(2**64 * 2 * size // max(rows.count(), 1), 2**64 - 1) - 2**63
+    return rows.where(turn <= cut).orderBy(turn).limit(size)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayhouse.llm.arrays import owners, run_starts, true_runs
+from quayhouse.llm.corpus import bounded_sample
 from quayhouse.llm.crf import Crf
 from quayhouse.llm.pii_patterns import Span, pattern_spans
 from quayhouse.llm.tasks import map_texts
@@ -80,7 +81,7 @@ def train_tagger(labelled: DataFrame, max_examples: int = 20_000) -> Tagger:
     out and null spans mark nothing. Without any span, the tagger finds nothing.
     """
     usable = labelled.where(F.col("text").isNotNull()).select("text", "spans")
-    examples = usable.orderBy(F.xxhash64("text", "spans")).limit(max_examples).toArrow()
+    examples = bounded_sample(usable, F.xxhash64("text", "spans"), max_examples).toArrow()
     marked = [
         (number, span)
         for number, spans in enumerate(examples["spans"].to_pylist())

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayhouse.llm.corpus import bounded_sample
 from quayhouse.llm.pii import SPANS_TYPE
 
 # Notation of the phrases below: <...> encloses the personal data, (a|b) is a choice, # a digit,
@@ -75,16 +76,15 @@ _REPEATS = 40
 def starter_examples(docs: DataFrame, count: int = 8000, seed: int = 0) -> DataFrame:
     """``count`` rows of ``text`` and ``spans`` for ``train_tagger``.
 
-    At most ``count`` snippets of ``docs`` are read, chosen by hash among those that show no sign
-    of real personal data. Without any, as for an empty table, random words take their place.
+    At most ``count`` snippets of ``docs`` are chosen by hash, and those that show no sign of real
+    personal data are used. Without any, as for an empty table, random words take their place.
     """
     turn = F.xxhash64("text", F.lit(seed))
     start = F.pmod(turn, F.greatest(F.length("text") - _SNIPPET_LENGTH, F.lit(1))) + 1
     snippet = F.substring("text", start.cast("int"), _SNIPPET_LENGTH)
-    clean = docs.select(turn.alias("turn"), snippet.alias("snippet")).where(
-        ~F.col("snippet").rlike(_SUSPICIOUS)
-    )
-    snippets = list(dict.fromkeys(row.snippet for row in clean.orderBy("turn").take(count)))
+    sample = bounded_sample(docs.select(turn.alias("turn"), snippet), F.col("turn"), count)
+    distinct = dict.fromkeys(text for _, text in sample.collect())
+    snippets = [text for text in distinct if text and not re.search(_SUSPICIOUS, text)]
 
     random = Random(seed)
     examples = [_example(random, random.choice(snippets or [""])) for _ in range(count)]
