@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayhouse.llm.arrays import GOLDEN, flat_bytes, hash_spans, mix, owners, run_starts, true_runs
+from quayhouse.llm.corpus import bounded_sample
 from quayhouse.llm.tasks import map_texts, slices
 from quayhouse.storage import materialize
 
@@ -70,14 +71,9 @@ def train_toxicity(
     with conflicting labels is toxic, and a null text is empty. Without any labelled document
     the model has no weights and scores every text 0.5.
     """
-    chosen = (
-        labels.select("doc_id", F.col("toxic").cast("int"))
-        .dropna()
-        .groupBy("doc_id")
-        .agg(F.max("toxic").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(training.max_examples)
-    )
+    given = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
+    per_document = given.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = bounded_sample(per_document, F.xxhash64("doc_id"), training.max_examples)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     examples = texts.join(F.broadcast(chosen), "doc_id").select(
         F.xxhash64("doc_id", "text").alias("turn"),
