@@ -1,4 +1,4 @@
-"""Connected components of a graph that no single task or driver has to hold."""
+"""Connected components of a graph that no single process has to hold."""
 
 import math
 from collections.abc import Iterator

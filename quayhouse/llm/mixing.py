@@ -6,7 +6,7 @@ The dual of that problem has one multiplier per source, and its solution tilts t
 exponentially: ``rate = min(cap, exp(tilt * size))``. Newton's method finds all multipliers at
 once from a histogram of sizes, and systematic rounding then turns rates into whole copies.
 
-Everything here is a DataFrame expression; the driver sees only whether the iteration is done.
+All steps are DataFrame expressions; all that is collected is whether the iteration is done.
 """
 
 import math

@@ -77,7 +77,7 @@ class Tagger:
 def train_tagger(labelled: DataFrame, max_examples: int = 20_000) -> Tagger:
     """Fit a tagger to sentence-sized rows of ``text`` with all their ``spans``, as ``SPANS_TYPE``.
 
-    At most ``max_examples`` rows, chosen by hash, are brought to the driver. Null texts are left
+    At most ``max_examples`` rows, chosen by hash, are collected for this. Null texts are left
     out and null spans mark nothing. Without any span, the tagger finds nothing.
     """
     usable = labelled.where(F.col("text").isNotNull()).select("text", "spans")

@@ -13,13 +13,15 @@ from quayhouse.llm.arrays import offsets_of, run_starts
 
 # Arrays derived from this much text still fit a processor's cache.
 _SLICE_BYTES = 256 * 1024
+# Even an empty text counts for this much, which bounds the number of texts in a slice.
+_BYTES_PER_TEXT = 32
 _GROUPS_PER_BATCH = 256
 
 
 def slices(texts: pa.Array, slice_bytes: int = _SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive whole texts of about ``slice_bytes`` together. Null becomes empty."""
     texts = texts.fill_null("")
-    starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
+    starts = offsets_of(pc.binary_length(texts).to_numpy() + _BYTES_PER_TEXT)[:-1]
     cuts = np.flatnonzero(run_starts(starts // slice_bytes))[1:]
     for start, end in pairwise([0, *cuts, len(texts)]):
         yield texts[start:end]
