@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quayhouse.llm.arrays import matrix
 from quayhouse.llm.components import connected_components, smallest_linked
+from quayhouse.llm.corpus import bounded_sample
 from quayhouse.llm.multi_index import MultiIndex, unit_rows
 from quayhouse.llm.tasks import map_groups, row_slices
 from quayhouse.llm.vectors import is_finite
@@ -109,10 +110,8 @@ def _fit_indexes(nodes: DataFrame, threshold: float, indexing: Indexing) -> dict
     (largest,) = nodes.groupBy("label").count().agg(F.max("count")).first()
     words = min(math.ceil(math.sqrt((largest or 1) / indexing.cell_rows)), _MOST_WORDS)
     sample_rows = max(_LEAST_SAMPLE_ROWS, _SAMPLE_ROWS_PER_WORD * words)
-    chosen = nodes.select("content").orderBy("content").limit(sample_rows)
-    sample = nodes.join(F.broadcast(chosen), "content", "left_semi")
-    sample = sample.select(F.xxhash64("content").alias("turn"), "embedding").toArrow()
-    embeddings = sample.sort_by("turn")["embedding"].combine_chunks()
+    sample = bounded_sample(nodes, F.xxhash64("content"), sample_rows)
+    embeddings = sample.select("embedding").toArrow()["embedding"].combine_chunks()
     return {
         length: MultiIndex.fit(units, words, threshold, indexing.recall)
         for length, _, units in _by_length(embeddings)
