@@ -35,5 +35,5 @@ def all_queries() -> dict[str, Query]:
 
 def equivalent_sql(query: Query) -> str | None:
     """The DuckDB statement in ``sql/`` that gives the same rows, if SQL can state them."""
-    file = resources.files(inspect.getmodule(query).__package__) / "sql" / f"{query.__name__}.sql"
+    file = resources.files(inspect.getmodule(query)) / "sql" / f"{query.__name__}.sql"
     return file.read_text("utf-8") if file.is_file() else None
