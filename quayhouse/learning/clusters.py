@@ -24,7 +24,8 @@ def cluster_coins(ticks: DataFrame, clusters: int = 6, seed: int = 1) -> DataFra
     profiles = materialize(profiles, "coin_profiles")
     logs = F.array(F.log("tick_count"), F.log1p("turnover"), F.log("price_range"))
 
-    if profiles.isEmpty():
+    # Spark's k-means fails without two distinct points.
+    if len(profiles.select(logs).distinct().take(2)) < 2:
         return profiles.withColumn("cluster_no", F.lit(0))
 
     points = profiles.withColumn("logs", array_to_vector(logs))
