@@ -96,14 +96,17 @@ def _with_lengths(rows: DataFrame, score_type: str) -> DataFrame:
 
 def _seeded(queries: DataFrame, items: DataFrame, k: int, dtype: type) -> DataFrame:
     """Add a ``threshold`` that k vectors reach, and the ``last_block`` that could reach it too."""
-    seeds = items.orderBy(F.desc("length"), "id").limit(_SEED_ROWS).toArrow()
-    longest = items.groupBy("block").agg(F.max("length").alias("length")).toArrow().sort_by("block")
+    summary = items.groupBy("block").agg(F.max("length"), F.count("*")).toArrow().sort_by("block")
+    numbers, longest, sizes = (column.to_numpy() for column in summary.columns)
+    leading = numbers[np.cumsum(sizes) - sizes < _SEED_ROWS].tolist()
+    seeds = items.where(F.col("block").isin(leading)).orderBy(F.desc("length"), "id")
+    seeds = seeds.limit(_SEED_ROWS).toArrow()
     shared = queries.sparkSession.sparkContext.broadcast(
         (
             seeds["id"].to_numpy(),
             seeds["embedding"].combine_chunks(),
-            np.append(0, longest["block"].to_numpy()).astype(np.int32),
-            longest["length"].to_numpy() * _WIDER,
+            np.append(0, numbers).astype(np.int32),
+            longest * _WIDER,
         )
     )
 
