@@ -151,7 +151,7 @@ def ingest_posts(spark: SparkSession, data_dir: str, at: datetime = LOAD_TIME) -
 
 def ingest_posts_typed(spark: SparkSession, data_dir: str, at: datetime = LOAD_TIME) -> DataFrame:
     """Every post with an id after a full refresh from the multi-line files."""
-    folder = replay_files(read_dataset(spark, data_dir, "post_files"), "file_id", "raw_text")
+    folder = replay_files(read_dataset(spark, data_dir, "post_files"), "raw_text")
     return posts.ingest_posts_typed(spark, folder, Target.scratch(spark, "posts"), at).read()
 
 

@@ -24,5 +24,5 @@ def read_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_json_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The multi-line post files as the declared schema reads them, before any cleaning."""
-    folder = replay_files(read_dataset(spark, data_dir, "post_files"), "file_id", "raw_text")
+    folder = replay_files(read_dataset(spark, data_dir, "post_files"), "raw_text")
     return json_files.read_json_files(spark, folder, DECLARED_SCHEMA)

@@ -6,7 +6,7 @@ example to rebuild a table or to try a changed job. The executors write all the
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from quayhouse import storage
@@ -20,18 +20,26 @@ def replay_lines(archive: DataFrame, line: str) -> str:
     return folder
 
 
-def replay_files(archive: DataFrame, number: str, text: str, folder: str | None = None) -> str:
-    """Write column ``text`` as one file per row, and return their folder.
+def replay_files(archive: DataFrame, text: str) -> str:
+    """Write column ``text`` as one file per row and return their folder."""
+    folder = storage.scratch_folder(archive.sparkSession, "files")
+    _file_writer(archive.select(text)).option("maxRecordsPerFile", 1).text(folder)
+    return folder
+
+
+def land_files(archive: DataFrame, number: str, text: str, folder: str) -> None:
+    """Add one file per row to ``folder``, with the row's ``number`` in its path.
 
     Spark's writers can name only folders, so each file lies in one called ``name=<number>.json``.
     """
-    spark = archive.sparkSession
-    folder = storage.qualified(spark, folder) if folder else storage.scratch_folder(spark, "files")
     name = F.concat(F.col(number).cast("bigint"), F.lit(".json")).alias("name")
-    # The time goes into creating files, not into their bytes, so every core takes a share.
-    files = archive.select(name, text).repartition(spark.sparkContext.defaultParallelism)
-    files.write.partitionBy("name").mode("append").text(folder)
-    return folder
+    _file_writer(archive.select(name, text)).partitionBy("name").text(folder)
+
+
+def _file_writer(files: DataFrame) -> DataFrameWriter:
+    """The time goes into creating files, not into their bytes, so every core takes a share."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(cores).write.mode("append")
 
 
 class LoadReplay:

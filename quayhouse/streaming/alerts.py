@@ -25,8 +25,9 @@ from quayhouse.operators.ordered import ordered_slices
 from quayhouse.operators.skew import hot_key_condition
 from quayhouse.storage import materialize
 from quayhouse.streaming import anchors
-from quayhouse.streaming.runner import MICRO_BATCH, StreamRun, is_written, numbered
-from quayhouse.tables import CopyOnWriteTable, Target
+from quayhouse.streaming.runner import MICRO_BATCH, StreamRun, is_written
+from quayhouse.tables import AppendOnceTable, Target
+from quayhouse.tables.append_once import APPEND_NO
 
 # The helper travels with the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(anchors)
@@ -37,7 +38,7 @@ _SHORT_SUMMARY = 4096
 
 def raise_price_alerts(
     stream: DataFrame, target: Target, run: StreamRun, threshold: Fraction = Fraction(5, 100)
-) -> CopyOnWriteTable:
+) -> AppendOnceTable:
     """Append an alert whenever a price is at least ``threshold`` away from its coin's anchor.
 
     Loads must arrive whole and in order. A tick older than one already handled for its coin
@@ -47,7 +48,7 @@ def raise_price_alerts(
     if not 0 < threshold < 1:
         raise ValueError("The threshold must lie between 0 and 1")
     spark = stream.sparkSession
-    alerts = CopyOnWriteTable(spark, target, (MICRO_BATCH,), cluster_writes=False, reopenable=False)
+    alerts = AppendOnceTable(spark, target, "seq")
     states = run.keyed_table(spark, target.sibling("anchors"), MergeRule(("id",)))
 
     def write(rows: DataFrame, number: int) -> None:
@@ -65,8 +66,11 @@ def raise_price_alerts(
             price_from_units("after").alias("price"),
             price_from_units("before").alias("anchor_price"),
             F.when(F.col("after") > F.col("before"), "up").otherwise("down").alias("direction"),
+            "batch_id",
+            F.lit(number).cast("bigint").alias(APPEND_NO),
         )
-        alerts.replace_partitions(numbered(raised, number))
+        run.tidy(alerts, number)
+        alerts.store(raised)
         last = F.max(F.struct(*_TICK_ORDER, "after"))
         left_at = events.groupBy("id").agg(last["at"].alias("at"), last["after"].alias("units"))
         run.merge(states, left_at, number)

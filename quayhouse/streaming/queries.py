@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quayhouse.domain.ticks import TRACKED_COLUMNS
 from quayhouse.market.candles import candle_prices
 from quayhouse.sources.datasets import read_dataset, split_last_batch
-from quayhouse.sources.replay import LoadReplay, replay_files
+from quayhouse.sources.replay import LoadReplay, land_files
 from quayhouse.storage import scratch_folder
 from quayhouse.streaming import aggregates, alerts, ingest
 from quayhouse.streaming.runner import MICRO_BATCH, StreamRun
@@ -117,7 +117,7 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         _ticks(spark, data_dir, *_PRICE_COLUMNS),
         lambda replay, target, run: alerts.raise_price_alerts(replay.stream(), target, run),
     )
-    return table.read().drop(MICRO_BATCH)
+    return table.read().drop("batch_id")
 
 
 def stream_post_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +125,7 @@ def stream_post_files(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = scratch_folder(spark, "landing")
     target, run = _new_stream(spark)
     for files in split_last_batch(read_dataset(spark, data_dir, "post_files")):
-        replay_files(files, "file_id", "raw_text", landing)
+        land_files(files, "file_id", "raw_text", landing)
         table = ingest.ingest_post_files(spark, landing, target, run)
     return table.read().drop(MICRO_BATCH)
 

@@ -91,10 +91,14 @@ class StreamRun:
 
     def append_once(self, table: AppendOnceTable, rows: DataFrame, number: int) -> DataFrame:
         """Append a micro-batch to an append-only table, and return the records that are new."""
+        self.tidy(table, number)
+        return table.append(rows, number)
+
+    def tidy(self, table: AppendOnceTable, number: int) -> None:
+        """Before micro-batch ``number``, merge the table's finished loads if that is due."""
         if number > 0 and number % self.compact_every == 0:
             table.clean()
             table.compact(unfinished_append=number)
-        return table.append(rows, number)
 
 
 def is_written(table: MergeOnReadTable, number: int) -> bool:

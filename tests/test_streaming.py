@@ -99,7 +99,7 @@ def test_no_alert_is_stored_twice_across_replays(spark, awkward_dir, target, run
     for share in (0.2, 0.5, 1):
         replay.deliver(share)
         table = run_twice(alerts.raise_price_alerts, replay.stream(), target, run)
-    assert_same_rows(table.read().drop("micro_batch"), sequential_alerts(awkward_dir))
+    assert_same_rows(table.read().drop("batch_id"), sequential_alerts(awkward_dir))
 
 
 def test_a_checkpointed_file_is_not_read_again(spark, landing, target, run):
