@@ -187,18 +187,24 @@ def _scores(
 
 def _design(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
     """The features that at least two texts share, and for each text its places among them."""
-    parts = [(len(part), *_once_per_text(_occurrences(part))) for part in slices(texts)]
-    seen = np.concatenate([feature for _, _, feature in parts])
-    seen.sort()
-    shared = np.union1d(seen[~run_starts(seen)], [_BIAS])
     rows = []
-    for count, text, feature in parts:
-        at = np.searchsorted(shared, feature).clip(max=len(shared) - 1)
-        known = shared[at] == feature
-        rows += np.split(at[known], np.searchsorted(text[known], np.arange(1, count)))
+    for part in slices(texts):
+        text, feature = _once_per_text(_occurrences(part))
+        rows += np.split(feature, np.searchsorted(text, np.arange(1, len(part))))
+    shared = np.union1d(_repeated(np.concatenate(rows)), [_BIAS])
+    for number, row in enumerate(rows):
+        at = np.searchsorted(shared, row).clip(max=len(shared) - 1)
+        rows[number] = at[shared[at] == row]
     return shared, rows
 
 
+def _repeated(values: np.ndarray) -> np.ndarray:
+    """Each value that occurs more than once. ``values`` are sorted in place."""
+    values.sort()
+    again = values[1:] == values[:-1]
+    return values[1:][again & run_starts(again)]
+
+
 def _fit(texts: pa.Array, toxic: np.ndarray, training: Training) -> tuple[np.ndarray, np.ndarray]:
     """Run FTRL-proximal over one shard; return the features with a weight, and their weights."""
     features, rows = _design(texts)
