@@ -3,12 +3,13 @@
 import math
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 from unittest import mock
 
 import duckdb
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from quayhouse.registry import Query, equivalent_sql
@@ -97,8 +98,12 @@ def shuffled_records(spark: SparkSession, job) -> int:
     inner = context._jsc.sc()
     inner.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
-    stages = {stage for info in jobs for stage in info.stageIds}
-    return sum(inner.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
+    records = 0
+    for stage in {stage for info in jobs for stage in info.stageIds}:
+        # A long session forgets skipped stages first, and those have shuffled nothing.
+        with suppress(Py4JJavaError):
+            records += inner.statusStore().lastStageAttempt(stage).shuffleWriteRecords()
+    return records
 
 
 def data_files(folder: str) -> set[Path]:

@@ -36,14 +36,17 @@ def test_a_query_keeps_its_files_in_the_configured_folder(spark, sample_dir, mou
     assert_same_rows(result, result_rows(query(spark, sample_dir)))
 
 
+def on_a_cluster(spark, checkpoint_dir):
+    context = spark.sparkContext
+    return mock.patch.multiple(context, master="yarn", getCheckpointDir=lambda: checkpoint_dir)
+
+
 def test_a_cluster_refuses_a_local_folder(spark):
-    with with_checkpoint_dir(spark, None), mock.patch.object(spark.sparkContext, "master", "yarn"):
+    with with_checkpoint_dir(spark, None), on_a_cluster(spark, None):
         with pytest.raises(ValueError, match="spark.checkpoint.dir"):
             storage.scratch_folder(spark, "probe")
 
 
 def test_a_cluster_uses_the_folder_given_to_the_context(spark, mount):
-    context = spark.sparkContext
-    with with_checkpoint_dir(spark, None), mock.patch.object(context, "master", "yarn"):
-        with mock.patch.object(context, "getCheckpointDir", lambda: mount):
-            assert storage.scratch_folder(spark, "probe").startswith(mount)
+    with with_checkpoint_dir(spark, None), on_a_cluster(spark, mount):
+        assert storage.scratch_folder(spark, "probe").startswith(mount)
