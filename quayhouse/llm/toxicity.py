@@ -1,9 +1,11 @@
 """Toxicity scores from logistic regression, fitted by FTRL-proximal (McMahan et al., 2013).
 
-A text is the set of its hashed words, word stems, n-grams and skip-grams. Features are binary
-and not scaled by length, so one insult counts as much in a long text as in a short one. The hash
-space is far too large for a dense vector, which keeps long clean texts from colliding with toxic
-words; the L1 penalty leaves a few hundred weights, and those are broadcast.
+A text is a bag of hashed words, word stems, n-grams and skip-grams. Counts saturate quickly and are
+not scaled by length, so one insult counts as much in a long text as in a short one. Each feature
+is scaled by how clearly it leans to one label (Wang and Manning, 2012), so that a few hundred
+labels suffice to tell insults from words that only happened to stand beside them. The hash space
+is far too large for a dense vector, which keeps long clean texts from colliding with toxic words;
+the L1 penalty leaves a few hundred weights a shard, and those are broadcast.
 """
 
 import math
@@ -24,12 +26,20 @@ THRESHOLD = 0.7
 
 # Distances from a phrase's first word to its others: a bigram, a trigram and two skip-grams.
 _PHRASES = ((1,), (1, 2), (2,), (3,))
-_STEM_BYTES = (4, 5)
+_STEM_BYTES = (4, 5, 6, 7)
 # A feature is 44 bits of hash, the lowest of which marks a phrase; 20 bits number the texts.
 _FEATURE_BITS = 44
 _FEATURE_MASK = np.uint64(2**_FEATURE_BITS - 1)
 _BIAS = np.uint64(0)
-_PHRASE_VALUE = 0.5
+# The bias has a large scale, so that the penalty hardly holds it back.
+_BIAS_SCALE = 6.0
+# Phrases count less, so that the penalty prefers a word that explains as much.
+_PHRASE_SCALE = 0.5
+# Signs of harmlessness count less, so that padding does not hide an insult.
+_HARMLESS_SCALE = 0.4
+# Occurrences that every feature is assumed to have under either label, so that rare ones lean less.
+_SMOOTHING = 8
+_SATURATING_COUNT = 4
 _FILTER_SIZE = 2**18
 _SHARD_ROWS = 100_000
 _IS_WORD_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
@@ -48,9 +58,9 @@ class Training:
     max_examples: int = 40_000
     shard_bytes: int = 8 * 2**20
     epochs: int = 6
-    alpha: float = 2.0
+    alpha: float = 0.4
     beta: float = 1.0
-    l1: float = 1.5
+    l1: float = 0.3
     l2: float = 0.01
 
 
@@ -71,7 +81,7 @@ def train_toxicity(
     with conflicting labels is toxic, and a null text is empty. Without any labelled document
     the model has no weights and scores every text 0.5.
     """
-    given = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
+    given = labels.select("doc_id", F.col("toxic").cast("boolean").cast("int")).dropna()
     per_document = given.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = bounded_sample(per_document, F.xxhash64("doc_id"), training.max_examples)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -158,16 +168,26 @@ def _occurrences(texts: pa.Array) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _once_per_text(occurrences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and a feature, by text."""
+def _bags(occurrences: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a text's number and a feature, by text, and the strength of each."""
     ordered = np.sort(occurrences)
-    distinct = ordered[run_starts(ordered)]
-    return (distinct >> _FEATURE_BITS).astype(np.int32), distinct & _FEATURE_MASK
+    firsts = np.flatnonzero(run_starts(ordered))
+    counts = np.diff(firsts, append=len(ordered)).clip(max=_SATURATING_COUNT)
+    distinct, strength = ordered[firsts], np.sqrt(counts).astype(np.float16)
+    return (distinct >> _FEATURE_BITS).astype(np.int32), distinct & _FEATURE_MASK, strength
 
 
-def _values(features: np.ndarray) -> np.ndarray:
-    """Phrases count less, so that the penalty prefers a word that explains as much."""
-    return np.where(features & 1, _PHRASE_VALUE, 1.0)
+def _scales(features: np.ndarray, rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """Each feature's scale: the squared log ratio of its shares of toxic and of clean texts."""
+    holders = np.zeros((2, len(features)))
+    for at, label in zip(rows, toxic):
+        holders[label, at] += 1
+    balanced = holders * len(rows) / np.bincount(toxic, minlength=2).clip(min=1)[:, None]
+    leaning = np.log((balanced[1] + _SMOOTHING) / (balanced[0] + _SMOOTHING))
+    scales = leaning**2 * np.where(leaning < 0, _HARMLESS_SCALE, 1.0)
+    scales[features & 1 == 1] *= _PHRASE_SCALE
+    scales[features == _BIAS] = _BIAS_SCALE
+    return scales
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
@@ -179,23 +199,26 @@ def _scores(
 ) -> np.ndarray:
     found = _occurrences(texts)
     passes = may_have_weight.take((found & (_FILTER_SIZE - 1)).view(np.int64))
-    text, feature = _once_per_text(found[passes])
+    text, feature, strength = _bags(found[passes])
     at = np.searchsorted(features, feature).clip(max=len(features) - 1)
-    terms = np.where(features[at] == feature, weights[at], 0.0)
+    terms = np.where(features[at] == feature, weights[at] * strength, 0.0)
     return _sigmoid(np.bincount(text, terms, len(texts)))
 
 
-def _design(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The features that at least two texts share, and for each text its places among them."""
-    rows = []
+def _design(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """The features that at least two texts share, and each text's places and strengths there."""
+    rows, strengths = [], []
     for part in slices(texts):
-        text, feature = _once_per_text(_occurrences(part))
-        rows += np.split(feature, np.searchsorted(text, np.arange(1, len(part))))
+        text, feature, strength = _bags(_occurrences(part))
+        cuts = np.searchsorted(text, np.arange(1, len(part)))
+        rows += np.split(feature, cuts)
+        strengths += np.split(strength, cuts)
     shared = np.union1d(_repeated(np.concatenate(rows)), [_BIAS])
     for number, row in enumerate(rows):
-        at = np.searchsorted(shared, row).clip(max=len(shared) - 1)
-        rows[number] = at[shared[at] == row]
-    return shared, rows
+        at = np.searchsorted(shared, row).clip(max=len(shared) - 1).astype(np.int32)
+        is_shared = shared[at] == row
+        rows[number], strengths[number] = at[is_shared], strengths[number][is_shared]
+    return shared, rows, strengths
 
 
 def _repeated(values: np.ndarray) -> np.ndarray:
@@ -207,8 +230,8 @@ def _repeated(values: np.ndarray) -> np.ndarray:
 
 def _fit(texts: pa.Array, toxic: np.ndarray, training: Training) -> tuple[np.ndarray, np.ndarray]:
     """Run FTRL-proximal over one shard; return the features with a weight, and their weights."""
-    features, rows = _design(texts)
-    values = _values(features)
+    features, rows, strengths = _design(texts)
+    scales = _scales(features, rows, toxic)
     adjusted_gradients, squared_gradients = np.zeros((2, len(features)))
 
     def weights_at(at: np.ndarray | slice, l1: float) -> np.ndarray:
@@ -218,11 +241,13 @@ def _fit(texts: pa.Array, toxic: np.ndarray, training: Training) -> tuple[np.nda
 
     l1 = training.l1 * training.epochs
     for _ in range(training.epochs):
-        for at, label in zip(rows, toxic):
+        for places, strength, label in zip(rows, strengths, toxic):
+            at = places.astype(np.intp)
             weights, before = weights_at(at, l1), squared_gradients[at]
-            gradient = (_sigmoid(weights @ values[at]) - label) * values[at]
+            values = scales[at] * strength
+            gradient = (_sigmoid(weights @ values) - label) * values
             squared_gradients[at] = after = before + gradient**2
             pull = (np.sqrt(after) - np.sqrt(before)) / training.alpha
             adjusted_gradients[at] += gradient - pull * weights
-    weights = weights_at(slice(None), l1) * values
+    weights = weights_at(slice(None), l1) * scales
     return features[weights != 0], weights[weights != 0]

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from quayhouse.llm import queries, toxicity
+from quayhouse.sources.datasets import read_dataset
 from tests.llm.corpus import ODD_TEXTS, documents, frame, words
 from tests.support import input_rows, tuples
 
@@ -70,9 +71,37 @@ def test_without_labels_nothing_is_toxic(spark):
     assert toxicity.score_toxicity(documents(spark, []), model).collect() == []
 
 
+@pytest.mark.parametrize("label", [0, 1])
+def test_labels_of_one_kind_are_predicted_for_every_text(spark, label):
+    docs = documents(spark, ["one text", "another text", "a third", None, "unlabelled"])
+    model = toxicity.train_toxicity(docs, frame(spark, [(doc, label) for doc in range(4)], LABELS))
+    assert set(tuples(toxicity.score_toxicity(docs, model), "predicted")) == {(label,)}
+
+
+def test_repeating_an_insult_raises_the_score_only_at_first(spark, model):
+    texts = ["grubnik a b c d " * times for times in (1, 2, 6, 600)]
+    scored = toxicity.score_toxicity(documents(spark, texts), model)
+    once, twice, often, endlessly = (score for _, score in tuples(scored, "doc_id", "score"))
+    assert once < twice and often == endlessly
+
+
+def test_held_out_labels_change_no_score(spark, sample_dir, tmp_path):
+    def flipped(row):
+        is_held_out = zlib.crc32(b"%d" % row["doc_id"]) % 3 == 1
+        return row["doc_id"], 1 - row["toxic"] if is_held_out else row["toxic"]
+
+    labels = frame(spark, map(flipped, input_rows(sample_dir, "labels")), LABELS)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    read_dataset(spark, sample_dir, "documents").write.parquet(f"{tmp_path}/documents.parquet")
+    before, after = (queries.toxicity_scores(spark, data) for data in (sample_dir, str(tmp_path)))
+    assert tuples(before) == tuples(after)
+
+
 def test_held_out_documents_are_ranked_well(spark, larger_dir):
     toxic = {row["doc_id"]: row["toxic"] for row in input_rows(larger_dir, "labels")}
     found = tuples(queries.toxicity_scores(spark, larger_dir), "doc_id", "held_out", "score")
     assert all(held == (zlib.crc32(b"%d" % doc) % 3 == 1) for doc, held, _ in found)
     good, bad = ([s for doc, held, s in found if held and toxic.get(doc) == y] for y in (0, 1))
     assert np.mean(np.greater.outer(bad, good)) >= 0.85
+    assert np.mean(np.array(bad) >= toxicity.THRESHOLD) >= 0.5
+    assert np.mean(np.array(good) >= toxicity.THRESHOLD) <= 0.02
