@@ -10,11 +10,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayhouse.llm.arrays import flat_bytes, list_array, offsets_of
+from quayhouse.llm.pieces import split_pieces
 from quayhouse.llm.prefixes import Vocabulary
 from quayhouse.llm.tasks import map_texts, with_fields
 from quayhouse.storage import read_text
@@ -38,8 +38,7 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array, keep_prefixes: bool) -> pa.StructArray:
         """``token_ids`` for each text, and ``last_tokens`` if asked for."""
-        split = regex.compile(self.pattern).findall
-        pieces = [pa.array(split(text), pa.string()) for text in texts.to_pylist()]
+        pieces = [pa.array(part, pa.string()) for part in split_pieces(texts, self.pattern)]
         first_pieces = offsets_of([len(part) for part in pieces])
         coded = pa.chunked_array(pieces, pa.string()).combine_chunks().dictionary_encode()
 
@@ -66,8 +65,8 @@ class Tokenizer:
 
         Those run from the first changed byte to the end of the last changed piece.
         """
-        split = regex.compile(self.pattern).findall
-        before, after = ([piece.encode() for piece in split(text)] for text in (old, new))
+        both = split_pieces(pa.array([old, new]), self.pattern)
+        before, after = ([piece.encode() for piece in pieces] for pieces in both)
         offsets = offsets_of([len(piece) for piece in before])
         if len(last_tokens) != offsets[-1]:
             before, offsets, last_tokens = [], offsets[:1], last_tokens[:0]

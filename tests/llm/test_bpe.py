@@ -12,12 +12,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quayhouse.llm import bpe, queries
+from quayhouse.llm.pieces import split_pieces
 from quayhouse.llm.prefixes import Vocabulary
 from tests.llm.corpus import ODD_TEXTS, documents, frame, words
 from tests.support import input_rows, tuples
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
-TEXTS = st.text("aeht's \n1.é漢", max_size=40) | st.text(st.characters(max_codepoint=0x500))
+TEXTS = st.text("aeht's \n1.é漢", max_size=40) | st.text()
 
 
 def encoded(tokenizer, texts):
@@ -33,6 +34,19 @@ def test_many_pieces_in_step_match_merging(tokenizer, expected_ids):
     assert [row["token_ids"] for row in encoded(tokenizer, texts)] == list(map(expected_ids, texts))
 
 
+def test_every_code_point_is_split_as_tiktoken_splits_it():
+    text = "".join(chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000)
+    for pattern in (r"\p{L}+", r"\p{N}+", r"\s+"):
+        plain = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=BYTES, special_tokens={})
+        (pieces,) = split_pieces(pa.array([text]), pattern)
+        assert set("".join(pieces)) == set(plain.decode(plain.encode_ordinary(text)))
+
+
+def test_recently_assigned_letters_and_digits_are_encoded_alike(tokenizer, expected_ids):
+    texts = ["\u088f's", "a\U000323b0... 1\U00011de0'll", "\uffff's plain"]
+    assert [row["token_ids"] for row in encoded(tokenizer, texts)] == list(map(expected_ids, texts))
+
+
 @settings(deadline=None)
 @given(st.text("aehnt", min_size=1, max_size=30))
 def test_each_prefix_stores_the_last_token_of_its_own_encoding(tokenizer, expected_ids, word):
