@@ -26,6 +26,8 @@ from quayhouse.storage import materialize
 BLOCK_ROWS = 8192
 
 _SEED_ROWS = 1024
+# The greatest length is broadcast for at most this many runs of consecutive blocks.
+_MOST_RUNS = 4096
 _ROWS_PER_STEP = 512
 _QUERIES_TOGETHER = 512
 _PAIRS_SCORED_TOGETHER = 4096
@@ -56,9 +58,10 @@ def top_inner_products(
     dtype = {"long": np.int64, "double": np.float64}[score_type]
 
     items = materialize(_with_lengths(vectors, score_type), "search-vectors")
-    items = items.repartitionByRange(_blocks(items, block_rows), F.desc("length"), "id")
+    blocks = _blocks(items, block_rows)
+    items = items.repartitionByRange(blocks, F.desc("length"), "id")
     items = materialize(items.withColumn("block", F.spark_partition_id()), "length-blocks")
-    seeded = _seeded(_with_lengths(queries, score_type).distinct(), items, k, dtype)
+    seeded = _seeded(_with_lengths(queries, score_type).distinct(), items, blocks, k, dtype)
     seeded = materialize(seeded, "search-queries")
 
     parts = _blocks(seeded, block_rows)
@@ -94,12 +97,13 @@ def _with_lengths(rows: DataFrame, score_type: str) -> DataFrame:
     )
 
 
-def _seeded(queries: DataFrame, items: DataFrame, k: int, dtype: type) -> DataFrame:
+def _seeded(queries: DataFrame, items: DataFrame, blocks: int, k: int, dtype: type) -> DataFrame:
     """Add a ``threshold`` that k vectors reach, and the ``last_block`` that could reach it too."""
-    summary = items.groupBy("block").agg(F.max("length"), F.count("*")).toArrow().sort_by("block")
-    numbers, longest, sizes = (column.to_numpy() for column in summary.columns)
-    leading = numbers[np.cumsum(sizes) - sizes < _SEED_ROWS].tolist()
-    seeds = items.where(F.col("block").isin(leading)).orderBy(F.desc("length"), "id")
+    runs = items.groupBy(F.floor(F.col("block") / math.ceil(blocks / _MOST_RUNS)).alias("run"))
+    summary = runs.agg(F.max("block"), F.max("length"), F.count("*")).toArrow().sort_by("run")
+    _, numbers, longest, sizes = (column.to_numpy() for column in summary.columns)
+    leading = int(numbers[np.cumsum(sizes) - sizes < _SEED_ROWS].max(initial=0))
+    seeds = items.where(F.col("block") <= leading).orderBy(F.desc("length"), "id")
     seeds = seeds.limit(_SEED_ROWS).toArrow()
     shared = queries.sparkSession.sparkContext.broadcast(
         (
@@ -111,14 +115,14 @@ def _seeded(queries: DataFrame, items: DataFrame, k: int, dtype: type) -> DataFr
     )
 
     def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seed_ids, seed_vectors, blocks, block_lengths = shared.value
+        seed_ids, seed_vectors, run_ends, run_lengths = shared.value
         scan = _Scan(seed_ids, matrix(seed_vectors, dtype))
         for part in row_slices(batches, _QUERIES_TOGETHER):
             thresholds = np.full(len(part), -np.inf)
             scan.best(part["id"].to_numpy(), part["embedding"], thresholds, k)
             needed = np.zeros(len(part))
             np.divide(thresholds, part["length"].to_numpy(), needed, where=thresholds > 0)
-            last = blocks[np.searchsorted(-block_lengths, -needed, side="right")]
+            last = run_ends[np.searchsorted(-run_lengths, -needed, side="right")]
             yield pa.record_batch(
                 [part["id"], part["embedding"], thresholds, last],
                 ["id", "embedding", "threshold", "last_block"],

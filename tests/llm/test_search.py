@@ -20,8 +20,9 @@ def brute_force(vectors, asking, k):
         yield from ((query, rank, other, scores[other]) for rank, other in enumerate(order[:k], 1))
 
 
-@pytest.mark.parametrize("spread", [0, 1.5])
-def test_results_are_exact_across_blocks_despite_ties_and_copies(spark, spread):
+@pytest.mark.parametrize(("spread", "runs"), [(0, 100), (1.5, 100), (1.5, 5)])
+def test_results_are_exact_across_blocks_despite_ties_and_copies(spark, monkeypatch, spread, runs):
+    monkeypatch.setattr("quayhouse.llm.search._MOST_RUNS", runs)
     rng = np.random.default_rng(0)
     scales = rng.lognormal(0, spread, (3000, 1)) * np.linspace(3, 0.5, 12)
     vectors = np.floor(rng.standard_normal((3000, 12)) * scales).astype(np.int64)
