@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from quayhouse.llm.archive_files import EXTENSION, open_files, read_pieces
 from quayhouse.llm.tasks import row_slices
 from quayhouse.llm.warc_format import EMPTY_FRAME, archive_bytes, parse_archive, record_bytes
 from quayhouse.operators.skew import join_aggregate
@@ -88,39 +89,38 @@ def write_archives(
     files = planned.mapInArrow(archives, "archive binary").select(F.col("archive").cast("string"))
     writer = files.write.mode("append").option("maxRecordsPerFile", 1)
     writer.text(folder, compression="none", lineSep=EMPTY_FRAME.decode())
-    change_extensions(spark, folder, ".txt", ".warc.zst")
+    change_extensions(spark, folder, ".txt", f".warc{EXTENSION}")
     return folder
 
 
 def read_archives(
     spark: SparkSession, path: str, *, strict: bool = True, with_payload: bool = True
 ) -> DataFrame:
-    """One row per record of the archives at ``path``, each of which may have up to 2 GB.
+    """One row per record of the ``.zst`` archives at ``path``, each streamed by one task.
 
     The columns are ``archive``, ``offset`` of the record's frame, ``record_type``, ``headers`` by
     lower-case name, ``payload_bytes``, ``payload_digest`` (SHA-1), ``error`` and, unless it is
     not wanted, ``payload``: the block without its HTTP head. A revisit has only the digest.
 
-    Frame checksums, mandatory fields, lengths and payload digests are checked. A fault fails the
-    job if ``strict``, and otherwise gives a row that has only its place and ``error``. A folder
-    without archives, like an empty file, gives no rows.
+    File names, frame checksums, mandatory fields, lengths and SHA-1 digests are checked. A fault
+    fails the job if ``strict``, and otherwise gives a row that has only its place and ``error``.
+    An empty folder or file gives no rows. Memory depends on the longest record, not the archive.
     """
     schema = _RECORDS.append(pa.field("payload", pa.binary())) if with_payload else _RECORDS
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for record in parse_archive(memoryview(content.as_buffer()).cast("B")):
-                    if strict and "error" in record:
-                        raise ValueError(f"{name} at byte {record['offset']}: {record['error']}")
-                    yield {"archive": name, **record}
+        misnamed = [{"offset": 0, "error": f"the file's name does not end in {EXTENSION}"}]
+        for name, content in open_files(batches):
+            for record in parse_archive(content) if name.endswith(EXTENSION) else misnamed:
+                if strict and "error" in record:
+                    raise ValueError(f"{name} at byte {record['offset']}: {record['error']}")
+                yield {"archive": name, **record}
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _filling(parsed(batches), _approximate_bytes, _BATCH_BYTES):
             yield pa.RecordBatch.from_pylist(group, schema)
 
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(records, from_arrow_schema(schema))
+    return read_pieces(spark, path).mapInArrow(records, from_arrow_schema(schema))
 
 
 def page_index(records: DataFrame) -> DataFrame:

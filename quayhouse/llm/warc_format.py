@@ -5,6 +5,7 @@ import hashlib
 import re
 import struct
 from collections.abc import Iterator, Mapping
+from typing import BinaryIO
 
 import zstandard
 
@@ -51,16 +52,15 @@ def archive_bytes(records: list[bytes], level: int) -> bytes:
     return b"".join([leading, *map(compressor.compress, records)])
 
 
-def parse_archive(archive: memoryview) -> Iterator[dict[str, object]]:
+def parse_archive(archive: BinaryIO) -> Iterator[dict[str, object]]:
     """Each record with the ``offset`` of its frame, or the ``error`` found there.
 
     A damaged record does not affect the next one. Only damage to the dictionary, or to the
-    lengths that lead from frame to frame, ends the archive.
+    lengths that lead from frame to frame, ends the archive. One frame is held at a time.
     """
     decompressor, offset = zstandard.ZstdDecompressor(), 0
     try:
-        while offset < len(archive):
-            frame = archive[offset : offset + _frame_length(archive[offset:])]
+        while frame := _next_frame(archive):
             if _magic(frame) == _FRAME_MAGIC:
                 yield {"offset": offset, **_decoded_record(frame, decompressor)}
             elif _magic(frame) == _DICTIONARY_MAGIC:
@@ -70,35 +70,42 @@ def parse_archive(archive: memoryview) -> Iterator[dict[str, object]]:
         yield {"offset": offset, "error": str(error)}
 
 
-def _magic(frame: memoryview) -> int:
+def _magic(frame: bytes) -> int:
     return int.from_bytes(frame[:4], "little")
 
 
-def _frame_length(data: memoryview) -> int:
-    """The length of the frame that ``data`` starts with, read from its block headers."""
-    if _magic(data) & ~0xF == _SKIPPABLE_MAGIC:
-        length = _SKIPPABLE_HEADER_BYTES + int.from_bytes(data[4:8], "little")
-    elif _magic(data) == _FRAME_MAGIC:
-        length, is_last = zstandard.frame_header_size(data), False
-        while not is_last and length <= len(data):
-            header = int.from_bytes(data[length : length + 3], "little")
-            is_last, is_one_repeated_byte = header & 1, header >> 1 & 3 == 1
-            length += 3 + (1 if is_one_repeated_byte else header >> 3)
-        length += 4 * zstandard.get_frame_parameters(data).has_checksum
-    else:
+def _next_frame(archive: BinaryIO) -> bytes:
+    """Read one frame by following its block headers; empty at the end of the archive."""
+    parts = [magic := archive.read(4)]
+
+    def take(count: int) -> bytes:
+        parts.append(archive.read(count))
+        if len(parts[-1]) < count:
+            raise ValueError("the archive ends inside a frame")
+        return parts[-1]
+
+    if _magic(magic) & ~0xF == _SKIPPABLE_MAGIC:
+        take(int.from_bytes(take(4), "little"))
+    elif _magic(magic) == _FRAME_MAGIC:
+        start = magic + take(1)
+        header, is_last = start + take(zstandard.frame_header_size(start) - len(start)), False
+        while not is_last:
+            block = int.from_bytes(take(3), "little")
+            is_last, is_one_repeated_byte = block & 1, block >> 1 & 3 == 1
+            take(1 if is_one_repeated_byte else block >> 3)
+        take(4 * zstandard.get_frame_parameters(header).has_checksum)
+    elif magic:
         raise ValueError("not a Zstandard frame")
-    if length > len(data):
-        raise ValueError("the archive ends inside a frame")
-    return length
+    return b"".join(parts)
 
 
-def _with_dictionary(stored: memoryview) -> zstandard.ZstdDecompressor:
+def _with_dictionary(stored: bytes) -> zstandard.ZstdDecompressor:
     if _magic(stored) == _FRAME_MAGIC:
         stored = zstandard.ZstdDecompressor().decompressobj().decompress(stored)
-    return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(bytes(stored)))
+    return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(stored))
 
 
-def _decoded_record(frame: memoryview, decompressor: zstandard.ZstdDecompressor) -> dict:
+def _decoded_record(frame: bytes, decompressor: zstandard.ZstdDecompressor) -> dict:
     try:
         return _parse_record(decompressor.decompressobj().decompress(frame))
     except (ValueError, zstandard.ZstdError) as error:
@@ -110,9 +117,12 @@ def _parse_record(record: bytes) -> dict[str, object]:
     fields = _parse_header(header.decode())
     if rest[int(fields["content-length"]) :] != _BLANK_LINE:
         raise ValueError("Content-Length does not match the record's block")
-    payload = rest[: -len(_BLANK_LINE)]
-    if fields.get("content-type", "").startswith("application/http"):
-        payload = payload.partition(_BLANK_LINE)[2]
+    block = rest[: -len(_BLANK_LINE)]
+    block_digest = _declared_sha1(fields.get("warc-block-digest", ""))
+    if block_digest is not None and block_digest != hashlib.sha1(block).hexdigest():
+        raise ValueError("WARC-Block-Digest does not match the block")
+    is_http = fields.get("content-type", "").startswith("application/http")
+    payload = block.partition(_BLANK_LINE)[2] if is_http else block
 
     parsed = {"record_type": fields["warc-type"], "headers": list(fields.items())}
     declared = _declared_sha1(fields.get("warc-payload-digest", ""))

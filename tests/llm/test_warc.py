@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import random
 import struct
 from datetime import UTC, datetime
 from pathlib import Path
@@ -11,7 +12,9 @@ import zstandard
 from pyspark.errors import PythonException
 
 from quayhouse.llm import warc
+from quayhouse.llm.archive_files import open_files, read_pieces
 from quayhouse.llm.warc_format import archive_bytes, parse_archive, record_bytes
+from quayhouse.session import temporary_setting
 from tests.llm.corpus import ODD_TEXTS, frame
 from tests.support import tuples
 
@@ -27,7 +30,7 @@ GOOD = record_bytes(FIELDS, b"hello")
 
 
 def parsed(archive):
-    return list(parse_archive(memoryview(archive)))
+    return list(parse_archive(io.BytesIO(archive)))
 
 
 def test_pages_come_back_with_their_payloads_and_revisits(spark, target):
@@ -93,6 +96,7 @@ def test_an_uncompressed_dictionary_and_folded_headers_are_read():
         (b"resource", b"revisit", "lacks warc-profile"),
         (b"2024-02-01T", b"yesterday ", "WARC-Date"),
         (b"WARC-Date", b"WARC-Payload-Digest: sha1:%b\r\nWARC-Date" % (b"A" * 32), "Digest"),
+        (b"WARC-Date", b"WARC-Block-Digest: sha1:%b\r\nWARC-Date" % (b"A" * 32), "Block-Digest"),
     ],
 )
 def test_a_faulty_record_is_reported_and_spares_the_next(old, new, complaint):
@@ -117,6 +121,45 @@ def test_damage_fails_a_strict_job_and_is_a_row_otherwise(spark, tmp_path):
     assert tuples(lenient, "payload_bytes") == [(None,), (5,)]
 
 
+def test_a_true_block_digest_is_accepted():
+    fields = FIELDS | {"WARC-Block-Digest": f"sha1:{hashlib.sha1(b'hello').hexdigest()}"}
+    (record,) = parsed(archive_bytes([record_bytes(fields, b"hello")], level=3))
+    assert record["payload"] == b"hello"
+
+
+def test_any_bytes_reach_the_task_unchanged(spark, tmp_path):
+    magic = zstandard.FRAME_HEADER
+    scraps = [magic, magic[:1], magic[:2], magic[:3], magic[1:], b"\r\n", b"\x00\xff"]
+    noise = b"".join(random.Random(0).choices(scraps, k=300_000))
+    contents = {f"{number}.zst": noise[number:] + end for number, end in enumerate(scraps)}
+    contents |= {"magic.zst": magic, "twice.zst": magic * 2}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    files = open_files(read_pieces(spark, str(tmp_path)).toArrow().to_batches())
+    assert {Path(path).name: content.read() for path, content in files} == contents
+
+
+def test_an_archive_of_many_splits_and_batches_is_streamed_in_order(spark, tmp_path):
+    rng = random.Random(0)
+    payloads = [rng.randbytes(99) + zstandard.FRAME_HEADER + rng.randbytes(99) for _ in range(900)]
+    archive = archive_bytes([record_bytes(FIELDS, payload) for payload in payloads], level=3)
+    (tmp_path / "large.warc.zst").write_bytes(archive)
+    with (
+        temporary_setting(spark, "spark.sql.files.maxPartitionBytes", 10_000),
+        temporary_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 7),
+    ):
+        found = tuples(warc.read_archives(spark, str(tmp_path)), "offset", "payload")
+        pieces = tuples(read_pieces(spark, str(tmp_path)), "value")
+    assert found == list(zip((record["offset"] for record in parsed(archive)), payloads))
+    assert len(found) == len(payloads) < len(pieces)
+
+
+def test_a_file_of_another_kind_is_reported(spark, tmp_path):
+    (tmp_path / "index.txt").write_text("not an archive")
+    ((error,),) = tuples(warc.read_archives(spark, str(tmp_path), strict=False), "error")
+    assert ".zst" in error
+
+
 def test_no_pages_give_no_records(spark, target):
     folder = warc.write_archives(frame(spark, [], PAGES), target.folder, NOW)
     assert warc.page_index(warc.read_archives(spark, folder)).collect() == []
