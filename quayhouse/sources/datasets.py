@@ -1,12 +1,14 @@
 """Parquet data sets that arrive in numbered loads."""
 
+from contextlib import AbstractContextManager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from quayhouse.session import temporary_setting
+
 LOAD_TIME = datetime(2024, 2, 1, tzinfo=UTC)
 """What the ready-made queries take as "now" unless told otherwise, so that reruns agree."""
 
@@ -21,21 +23,33 @@ def read_datasets(spark: SparkSession, data_dir: str, *names: str) -> list[DataF
     return [read_dataset(spark, data_dir, name) for name in names]
 
 
-def landing_reader(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
-    """A reader of every file that lands anywhere under a folder, however old its date.
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Look files up with one task per core. Spark's one task per path swamps small files."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return temporary_setting(spark, setting, spark.sparkContext.defaultParallelism)
+
+
+def watch_folder(
+    spark: SparkSession, folder: str, batch_bytes: int | None, **source: object
+) -> DataFrame:
+    """A stream of every file that lands anywhere under ``folder``, however old its date.
 
-    ``batch_bytes`` spreads a backlog over several micro-batches. It may cut a load in two.
+    ``source`` is the format, schema and options for Spark's reader. ``batch_bytes`` spreads a
+    backlog over several micro-batches. It may cut a load in two.
     """
     # By default Spark ignores files dated a week before the newest, such as restored ones.
     reader = spark.readStream.options(recursiveFileLookup="true", maxFileAge="365000d")
-    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    with few_listing_tasks(spark):
+        return reader.load(folder, **source)
 
 
 def stream_parquet(
     spark: SparkSession, folder: str, schema: StructType | str, batch_bytes: int | None = None
 ) -> DataFrame:
-    """The Parquet files that ``landing_reader`` finds, as a stream of ``schema``."""
-    return landing_reader(spark, batch_bytes).schema(schema).parquet(folder)
+    """The Parquet files that ``watch_folder`` finds, as a stream of ``schema``."""
+    return watch_folder(spark, folder, batch_bytes, format="parquet", schema=schema)
 
 
 def dataset_path(data_dir: str, name: str) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from quayhouse.functions.json import STRICT_JSON, is_blank, records
-from quayhouse.sources.datasets import landing_reader
+from quayhouse.sources.datasets import watch_folder
 
 Fields = list[tuple[str, DataType]]
 
@@ -51,7 +51,7 @@ def stream_json_files(
     spark: SparkSession, folder: str, schema: StructType, batch_bytes: int | None = None
 ) -> DataFrame:
     """``read_json_files`` as a stream of the files that land in ``folder``, with ``file_path``."""
-    texts = landing_reader(spark, batch_bytes).text(folder, wholetext=True)
+    texts = watch_folder(spark, folder, batch_bytes, format="text", wholetext=True)
     return _parsed(texts.select("value", "_metadata.file_path"), schema, schema, "file_path")
 
 

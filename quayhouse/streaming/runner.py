@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayhouse.operators.keyed import MergeRule
-from quayhouse.session import temporary_setting
+from quayhouse.sources.datasets import few_listing_tasks
 from quayhouse.storage import discarding_intermediates
 from quayhouse.tables import AppendOnceTable, MergeOnReadTable, Target, catalog
 
@@ -15,8 +15,6 @@ MICRO_BATCH = "micro_batch"
 
 # The thread property in which Spark tells a sink the id stored in its stream's checkpoint.
 _STREAM_ID_PROPERTY = "sql.streaming.queryId"
-# By default Spark starts one task per new file just to look it up, which swamps small files.
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # The number under which a stream that has had no input yet creates its empty tables.
 _BEFORE_FIRST = -1
 
@@ -70,7 +68,7 @@ class StreamRun:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.option("checkpointLocation", self.checkpoint)
-        with temporary_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+        with few_listing_tasks(spark):
             query = writer.foreachBatch(step).trigger(**trigger).start()
             try:
                 query.awaitTermination()
