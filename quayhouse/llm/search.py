@@ -6,6 +6,7 @@ same bound on the remaining axes, rules out most vectors, and only the rest are
 
 Vectors are cut into blocks by descending length and queries into blocks by hash. The longest few
 vectors give each query a first threshold, which decides the blocks that it needs to meet at all.
+No bound can tell equal vectors apart, so those that lose every tie are taken out beforehand.
 """
 
 import math
@@ -21,6 +22,7 @@ from pyspark.sql.types import IntegralType
 from quayhouse.llm.arrays import matrix
 from quayhouse.llm.tasks import map_groups, row_slices
 from quayhouse.llm.vectors import is_finite
+from quayhouse.session import temporary_setting
 from quayhouse.storage import materialize
 
 BLOCK_ROWS = 8192
@@ -57,7 +59,7 @@ def top_inner_products(
     score_type = "long" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
     dtype = {"long": np.int64, "double": np.float64}[score_type]
 
-    items = materialize(_with_lengths(vectors, score_type), "search-vectors")
+    items = _contenders(_with_lengths(vectors, score_type), k)
     blocks = _blocks(items, block_rows)
     items = items.repartitionByRange(blocks, F.desc("length"), "id")
     items = materialize(items.withColumn("block", F.spark_partition_id()), "length-blocks")
@@ -97,6 +99,18 @@ def _with_lengths(rows: DataFrame, score_type: str) -> DataFrame:
     )
 
 
+def _contenders(items: DataFrame, k: int) -> DataFrame:
+    """Of equal vectors, those that can be in a result: the k smallest ids but the query's own.
+
+    Spark applies such a limit in every task before the shuffle, so no task gets a whole group.
+    """
+    place = F.dense_rank().over(Window.partitionBy("length", "embedding").orderBy("id"))
+    leading = items.withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
+    setting = "spark.sql.optimizer.windowGroupLimitThreshold"
+    with temporary_setting(items.sparkSession, setting, k + 1):
+        return materialize(leading, "search-vectors")
+
+
 def _seeded(queries: DataFrame, items: DataFrame, blocks: int, k: int, dtype: type) -> DataFrame:
     """Add a ``threshold`` that k vectors reach, and the ``last_block`` that could reach it too."""
     runs = items.groupBy(F.floor(F.col("block") / math.ceil(blocks / _MOST_RUNS)).alias("run"))

@@ -8,7 +8,7 @@ import pytest
 from quayhouse.llm.search import top_inner_products
 from quayhouse.llm.vectors import quantized
 from tests.llm.corpus import frame
-from tests.support import tuples
+from tests.support import shuffled_records, tuples
 
 INTEGERS, FLOATS = (f"vec_id long, embedding array<{kind}>" for kind in ("long", "double"))
 
@@ -32,6 +32,22 @@ def test_results_are_exact_across_blocks_despite_ties_and_copies(spark, monkeypa
     assert tuples(found) == list(brute_force(vectors, range(0, 3000, 10), 7))
 
 
+def test_copies_that_lose_every_tie_are_not_even_shuffled(spark):
+    rows, found = spark.range(20_000).selectExpr("id AS vec_id", "array(3L, 4L) AS embedding"), []
+
+    def job():
+        found.extend(tuples(top_inner_products(rows.where("vec_id IN (1, 900)"), rows, k=2)))
+
+    assert shuffled_records(spark, job) < 1000
+    assert found == [(1, 1, 0, 25), (1, 2, 2, 25), (900, 1, 0, 25), (900, 2, 1, 25)]
+
+
+def test_repeats_of_the_query_do_not_displace_other_copies(spark):
+    rows = frame(spark, [(own, [2]) for own in (1, 1, 1, 1, 2, 3, 4)], INTEGERS)
+    found = top_inner_products(rows.where("vec_id = 1"), rows, k=2)
+    assert tuples(found) == [(1, 1, 2, 4), (1, 2, 3, 4)]
+
+
 def test_real_vectors_whose_scores_are_all_negative(spark):
     vectors = np.abs(np.random.default_rng(1).standard_normal((2000, 5)))
     vectors[0] *= -1
