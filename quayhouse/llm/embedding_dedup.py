@@ -3,12 +3,16 @@
 Identical vectors collapse into one node. Every node lives in one cell of the index and visits the
 nearest others. A cell's residents and visitors meet in tiles of bounded size, and a tile returns
 counts and a spanning forest, never its pairs.
+
+The core of a crowded cell is what lies within half the threshold's angle of its centre. Any two
+such vectors are linked, by the triangle inequality, so they are counted instead of compared.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +31,8 @@ _MOST_WORDS = 1024
 _LEAST_SAMPLE_ROWS = 4096
 _SAMPLE_ROWS_PER_WORD = 32
 _ROWS_TRAVERSED_TOGETHER = 1024
+# A core is narrowed by far more than the rounding error of a cosine.
+_CORE_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -77,10 +83,12 @@ def near_duplicate_vectors(
     nodes = materialize(nodes, "distinct-vectors")
 
     indexes = _fit_indexes(nodes, threshold, indexing)
-    tiles = _tiles(nodes, materialize(_visits(nodes, indexes), "cell-visits"), indexing.block_rows)
+    visits = materialize(_visits(nodes, indexes), "cell-visits")
+    cores = _cores(nodes, visits, threshold, indexing.block_rows)
+    tiles = _tiles(nodes, visits, cores, indexing.block_rows)
     compare = partial(_compare, threshold=threshold)
     found = map_groups(tiles, "tile", compare, "node long, root long, partners long")
-    found = materialize(found, "vector-links")
+    found = materialize(found.union(_core_links(cores)), "vector-links")
     degrees = found.groupBy("node").agg(F.sum("partners").alias("partners"))
     results = (
         nodes.select("content", "node", "copies")
@@ -143,21 +151,74 @@ def _visits(nodes: DataFrame, indexes: dict[int, MultiIndex]) -> DataFrame:
     return visits.select("node", F.xxhash64("group", "cell").alias("cell"), "resident")
 
 
-def _tiles(nodes: DataFrame, visits: DataFrame, block_rows: int) -> DataFrame:
-    """Pair each block of a cell's residents with itself, later ones and the visitors' blocks."""
+def _unit(vector: Column | str) -> Column:
+    """The vector at length one; a zero vector gives null components."""
+
+    def divided(length: Column) -> Column:
+        return F.transform(vector, lambda x: F.try_divide(x, length))
+
+    return F.aggregate(vector, F.lit(0.0), lambda length, x: F.hypot(length, x), divided)
+
+
+def _cores(nodes: DataFrame, visits: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """The visits, with their ``copies``, to the core of a cell of more than one block."""
+    crowded = visits.where("resident").groupBy("cell").count().where(F.col("count") > block_rows)
+    crowd = (
+        visits.join(materialize(crowded, "crowded-cells"), "cell", "left_semi")
+        .join(nodes, "node")
+        .withColumn("unit", _unit("embedding"))
+    )
+    centres = (
+        crowd.where("resident")
+        .select("cell", F.posexplode("unit").alias("axis", "x"))
+        .groupBy("cell", "axis")
+        .agg(F.sum("x").alias("x"))
+        .groupBy("cell")
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "x"))).alias("sums"))
+        .select("cell", _unit("sums.x").alias("centre"))
+    )
+    products = F.zip_with("unit", "centre", lambda x, y: x * y)
+    cosine = F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
+    half_angle_cosine = math.sqrt(max(1 + threshold, 0) / 2)
+    cores = (
+        crowd.join(materialize(centres, "cell-centres"), "cell")
+        .where(cosine >= half_angle_cosine + _CORE_MARGIN)
+        .select("cell", "node", "resident", "copies")
+    )
+    return materialize(cores, "cell-cores")
+
+
+def _core_links(cores: DataFrame) -> DataFrame:
+    """What ``_compare`` would find in a core: residents link with all, visitors with residents."""
+    resident, copies = F.col("resident"), F.col("copies")
+    totals = cores.groupBy("cell").agg(
+        F.min(F.when(resident, F.col("node"))).alias("root"),
+        F.sum(F.when(resident, copies)).alias("residents"),
+        F.sum(copies).alias("everyone"),
+    )
+    partners = F.when(resident, F.col("everyone") - copies).otherwise(F.col("residents"))
+    return cores.join(totals.dropna(), "cell").select("node", "root", partners.alias("partners"))
+
 
-    def blocks_for(condition: Column) -> Column:
-        return F.ceil(F.count_if(condition) / block_rows)
+def _tiles(nodes: DataFrame, visits: DataFrame, cores: DataFrame, block_rows: int) -> DataFrame:
+    """Pair the blocks of a cell, unless both hold visitors or both are of its core.
 
-    resident, home, away, own, other = map(F.col, ("resident", "home", "away", "own", "other"))
+    Blocks are numbered by kind: core visitors, core residents, other residents and other visitors.
+    In that order, the partners of each kind are consecutive.
+    """
+    resident, kind, starts, own, other = map(F.col, ("resident", "kind", "starts", "own", "other"))
+    core_kinds = cores.select("cell", "node", resident.cast("int").alias("kind"))
+    visits = visits.join(core_kinds, ["cell", "node"], "left")
+    visits = visits.withColumn("kind", F.coalesce(kind, F.when(resident, 2).otherwise(3)))
+    blocks = [F.ceil(F.count_if(kind == number) / block_rows) for number in range(4)]
     layouts = (
         visits.groupBy("cell")
-        .agg(blocks_for(resident).alias("home"), blocks_for(~resident).alias("away"))
-        .where(home > 0)
+        .agg(F.array(F.lit(0), *accumulate(blocks)).alias("starts"))
+        .where(starts[1] < starts[3])
     )
-    turn = F.xxhash64("node")
-    block = F.when(resident, F.pmod(turn, home)).otherwise(home + F.pmod(turn, away))
-    partners = F.sequence(F.lit(0), F.when(resident, home + away).otherwise(home) - 1)
+    block = starts[kind] + F.pmod(F.xxhash64("node"), starts[kind + 1] - starts[kind])
+    first, end = starts[F.lit([2, 2, 0, 1])[kind]], starts[F.lit([3, 4, 4, 3])[kind]]
+    partners = F.when(first < end, F.sequence(first, end - 1))
     return (
         visits.join(materialize(layouts, "cell-layouts"), "cell")
         .join(nodes, "node")

@@ -8,7 +8,7 @@ import pytest
 from quayhouse.llm.embedding_dedup import Indexing, near_duplicate_vectors
 from quayhouse.llm.multi_index import MultiIndex, unit_rows
 from tests.llm.corpus import frame, smallest_reachable
-from tests.support import tuples
+from tests.support import shuffled_records, tuples
 
 VECTORS = "vec_id long, embedding array<float>, label int"
 
@@ -50,6 +50,35 @@ def test_recall_against_brute_force_with_a_crowd_of_near_copies(spark):
     assert np.mean(component_ids == list(component.values())) >= 0.99
 
 
+def test_a_tight_crowd_is_counted_without_quadratic_work(spark):
+    vectors = 1 + np.random.default_rng(2).normal(0, 0.01, (3000, 8))
+    rows = frame(spark, [(own, vector, 0) for own, vector in enumerate(vectors.tolist())], VECTORS)
+    indexing, found = Indexing(cell_rows=len(vectors), block_rows=10), []
+
+    def job():
+        found.extend(tuples(near_duplicate_vectors(rows, 0.98, indexing)))
+
+    assert shuffled_records(spark, job) < 30 * len(vectors)
+    assert found == [(own, len(vectors) - 1, 0, own == 0) for own in range(len(vectors))]
+
+
+@pytest.mark.parametrize("cell_rows", [150, 600])
+def test_links_within_and_around_a_core_are_each_counted_once(spark, monkeypatch, cell_rows):
+    # Every cell is within reach, so that the index misses nothing.
+    monkeypatch.setattr(MultiIndex, "_excess", lambda *_: np.array([8.0]))
+    rng = np.random.default_rng(3)
+    vectors = (1 + rng.normal(0, rng.uniform(0, 0.25, (600, 1)), (600, 8))).astype(np.float32)
+    vectors[:60] = vectors[60:120]
+    units = unit_rows(vectors.astype(np.float64))
+    linked = units @ units.T >= 0.98
+    component = smallest_reachable(range(600), np.argwhere(np.triu(linked, 1)).tolist())
+
+    rows = frame(spark, [(own, vector, 0) for own, vector in enumerate(vectors.tolist())], VECTORS)
+    found = near_duplicate_vectors(rows, 0.98, Indexing(cell_rows=cell_rows, block_rows=40))
+    expected = [(own, linked[own].sum() - 1, root, root == own) for own, root in component.items()]
+    assert tuples(found) == expected
+
+
 def test_odd_rows_link_with_nothing_and_copies_with_each_other(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(100 + number, vector, 1) for number, vector in enumerate(unusable)]
