@@ -1,6 +1,7 @@
 """Parquet data sets that arrive in numbered loads."""
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,16 @@ def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     return temporary_setting(spark, setting, spark.sparkContext.defaultParallelism)
 
 
+@contextmanager
+def expecting_small_files(spark: SparkSession) -> Iterator[None]:
+    """List files without the hosts of their blocks, and let one task read thousands of them."""
+    with (
+        temporary_setting(spark, "spark.sql.sources.ignoreDataLocality", True),
+        temporary_setting(spark, "spark.sql.files.openCostInBytes", "64k"),
+    ):
+        yield
+
+
 def watch_folder(
     spark: SparkSession, folder: str, batch_bytes: int | None, **source: object
 ) -> DataFrame:

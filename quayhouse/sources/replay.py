@@ -5,13 +5,20 @@ example to rebuild a table or to try a changed job. The executors write all the
 """
 
 import math
+import uuid
+from collections.abc import Iterator
+from pathlib import Path
 
-from pyspark.sql import DataFrame, DataFrameWriter
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from quayhouse import storage
 from quayhouse.sources.datasets import stream_parquet
 
+# The scheme of folders that the operating system has mounted, such as a network share.
+_MOUNTED = "file:"
+
 
 def replay_lines(archive: DataFrame, line: str) -> str:
     """Write column ``line`` as line-delimited files and return their folder."""
@@ -30,10 +37,43 @@ def replay_files(archive: DataFrame, text: str) -> str:
 def land_files(archive: DataFrame, number: str, text: str, folder: str) -> None:
     """Add one file per row to ``folder``, with the row's ``number`` in its path.
 
-    Spark's writers can name only folders, so each file lies in one called ``name=<number>.json``.
+    In a mounted folder a file's name ends in ``=<number>.json``. Other file systems need Spark's
+    writers, which can name only folders, so each file lies in one called ``name=<number>.json``.
+    That many folders make every listing of ``folder`` a Spark job that collects all its paths.
+    """
+    folder = storage.qualified(archive.sparkSession, folder)
+    name = F.concat(F.col(number).cast("bigint"), F.lit(".json"))
+    if folder.startswith(_MOUNTED):
+        _write_to_mount(archive, F.concat_ws("", F.lit("="), name), text, folder)
+    else:
+        _file_writer(archive.select(name.alias("name"), text)).partitionBy("name").text(folder)
+
+
+def _write_to_mount(archive: DataFrame, ending: Column, text: str, folder: str) -> None:
+    """Add one file per row, with the bytes that Spark's text writer gives, in a folder per task.
+
+    Hadoop's client would add a checksum file to each and, without its native library, start a
+    process to set the permissions of both. Only the folders of finished tasks are moved into
+    view, so a retry doubles nothing. A task that cannot see ``folder`` fails.
     """
-    name = F.concat(F.col(number).cast("bigint"), F.lit(".json")).alias("name")
-    _file_writer(archive.select(name, text)).partitionBy("name").text(folder)
+    spark = archive.sparkSession
+    staging = storage.new_folder(spark, folder, "_staging")
+    staging_path = staging.removeprefix(_MOUNTED)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = Path(staging_path, uuid.uuid4().hex[-16:])
+        part.mkdir()
+        for place, file in enumerate(file for batch in batches for file in batch.to_pylist()):
+            (part / f"{place}{file['ending']}").write_bytes((file["content"] or b"") + b"\n")
+        yield pa.record_batch({"part": [part.name]})
+
+    files = archive.select(ending.alias("ending"), F.col(text).cast("binary").alias("content"))
+    shares = files.repartition(spark.sparkContext.defaultParallelism)
+    finished = shares.mapInArrow(write, "part string").collect()
+    delivery = storage.new_folder(spark, folder, "load")
+    for (part,) in finished:
+        storage.move_into(spark, f"{staging}/{part}", delivery)
+    storage.discard(spark, staging)
 
 
 def _file_writer(files: DataFrame) -> DataFrameWriter:

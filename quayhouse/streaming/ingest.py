@@ -10,7 +10,7 @@ from quayhouse.domain import feed, posts, ticks
 from quayhouse.functions.time import MINUTE, micros
 from quayhouse.operators.columns import drop_null_keys
 from quayhouse.operators.keyed import MergeRule
-from quayhouse.sources.datasets import stream_parquet
+from quayhouse.sources.datasets import expecting_small_files, stream_parquet
 from quayhouse.sources.json_files import stream_json_files
 from quayhouse.storage import discarding_intermediates, materialize
 from quayhouse.streaming.runner import MICRO_BATCH, StreamRun, is_written, numbered
@@ -144,10 +144,11 @@ def ingest_post_files(
     """
     table = run.keyed_table(spark, target, MergeRule(posts.KEY, ("file_id", *posts.CONTENT)))
     file_id = F.regexp_extract("file_path", _FILE_ID, 1).try_cast("bigint")
-    files = stream_json_files(spark, landing_folder, posts.DECLARED_SCHEMA, run.batch_bytes)
-    landed = files.select(
-        "id", F.col("userId").alias("userid"), "title", "body", file_id.alias("file_id")
-    )
-    keyed = drop_null_keys(landed, posts.KEY)
-    run.process(keyed, target, lambda rows, number: run.merge(table, rows, number))
+    with expecting_small_files(spark):
+        files = stream_json_files(spark, landing_folder, posts.DECLARED_SCHEMA, run.batch_bytes)
+        landed = files.select(
+            "id", F.col("userId").alias("userid"), "title", "body", file_id.alias("file_id")
+        )
+        keyed = drop_null_keys(landed, posts.KEY)
+        run.process(keyed, target, lambda rows, number: run.merge(table, rows, number))
     return table

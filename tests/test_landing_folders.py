@@ -2,6 +2,10 @@
 
 from quayhouse.domain.posts import DECLARED_SCHEMA
 from quayhouse.sources.json_files import stream_json_files
+from quayhouse.sources.replay import land_files
+from quayhouse.streaming.ingest import ingest_post_files
+from quayhouse.streaming.runner import StreamRun
+from tests.support import tuples
 
 
 def test_subfolders_are_listed_with_one_task_per_core(spark, tmp_path):
@@ -20,3 +24,15 @@ def test_subfolders_are_listed_with_one_task_per_core(spark, tmp_path):
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("listing"))
     stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
     assert {stage.numTasks for stage in stages} == {cores}
+
+
+def test_landed_files_share_a_folder_per_task_and_keep_their_numbers(spark, tmp_path, target):
+    cores, landing = spark.sparkContext.defaultParallelism, tmp_path / "landing"
+    numbers = [None, -3, 7, 7, *range(cores + 50)]
+    files = [(number, f'{{"id": {post}}}') for post, number in enumerate(numbers)]
+    archive = spark.createDataFrame(files, "file_id bigint, text string")
+    land_files(archive, "file_id", "text", str(landing))
+    assert sum(path.is_dir() for path in landing.rglob("*")) <= cores + 1
+
+    table = ingest_post_files(spark, str(landing), target, StreamRun(f"{tmp_path}/checkpoint"))
+    assert tuples(table.read(), "id", "file_id") == list(enumerate(numbers))
