@@ -1,14 +1,22 @@
 """Finding hot keys, so that only their rows pay for a plan that spreads a key over many tasks."""
 
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayhouse.session import temporary_setting
+from quayhouse.storage import materialize
+
 HOT_KEY_ROWS_SETTING = "spark.quayhouse.hotKeyRows"
 """The session setting for the number of rows above which a key is hot."""
 
+ROWS_PER_TASK_SETTING = "spark.quayhouse.rowsPerTask"
+"""The session setting for the number of rows that a task should sort or group, on average."""
+
 _DEFAULT_HOT_KEY_ROWS = 50_000
+_DEFAULT_ROWS_PER_TASK = 250_000
 _MOST_LISTED_KEYS = 1_000
 _SALTS = 64
 
@@ -47,16 +55,36 @@ def split_by_key_size(
     on the key need no further shuffle. ``drop_copies`` keeps one of identical rows, which for
     ordinary keys happens in that same shuffle. Keys are counted in ``sized_by`` if there are
     rows with a like spread of keys that are cheaper to read.
+
+    The number of tasks follows that count, so a task's memory does not grow with the input.
     """
+    spark, counted = rows.sparkSession, rows if sized_by is None else sized_by
 
     def once(part: DataFrame) -> DataFrame:
         return part.distinct() if drop_copies else part
 
-    is_hot = hot_key_condition(rows if sized_by is None else sized_by, key)
+    def by_key(part: DataFrame, count: int) -> DataFrame:
+        tasks = _tasks_for(spark, count)
+        return ordinary(once(part.repartition(tasks, key) if tasks else part.repartition(key)))
+
+    def spread(part: DataFrame, count: int) -> DataFrame:
+        tasks = _tasks_for(spark, count)
+        if tasks is None:
+            return hot(once(part))
+        # Repartitioning would shuffle a hot key's rows before they are reduced. The plan's own
+        # shuffles take their size from the session, so it has to run while these settings hold.
+        with (
+            temporary_setting(spark, "spark.sql.shuffle.partitions", tasks),
+            temporary_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
+        ):
+            return materialize(hot(once(part)), "hot-keys")
+
+    is_hot = hot_key_condition(counted, key)
     if is_hot is None:
-        return ordinary(once(rows.repartition(key)))
-    spread = hot(once(rows.where(is_hot)))
-    return ordinary(once(rows.where(~is_hot).repartition(key))).unionByName(spread)
+        return by_key(rows, counted.count())
+    ordinary_rows, hot_rows = counted.agg(F.count_if(~is_hot), F.count_if(is_hot)).first()
+    of_hot_keys = spread(rows.where(is_hot), hot_rows)
+    return by_key(rows.where(~is_hot), ordinary_rows).unionByName(of_hot_keys)
 
 
 def join_aggregate(
@@ -84,3 +112,12 @@ def join_group_results(
     # A merge join can be split further at run time; one that turns into a broadcast cannot.
     results = finish(groups).withColumn("_salt", F.explode("_salt")).hint("merge")
     return salted.join(results, [*group_by, "_salt"], "left").drop("_salt")
+
+
+def _tasks_for(spark: SparkSession, count: int) -> int | None:
+    """How many tasks ``count`` rows need, or None if the session gives them that many anyway."""
+    limit = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
+    tasks = math.ceil(count / limit)
+    # Spark merges partitions by their compressed size, down to one per core.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return tasks if tasks > min(partitions, spark.sparkContext.defaultParallelism) else None
