@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from quayhouse.functions.json import STRICT_JSON, is_blank, records
-from quayhouse.sources.datasets import watch_folder
+from quayhouse.sources.datasets import expecting_small_files, few_listing_tasks, watch_folder
 
 Fields = list[tuple[str, DataType]]
 
@@ -42,9 +42,16 @@ def read_json_lines(
 
 
 def read_json_files(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read the first JSON value of each file against ``schema``. Files are read in parallel."""
-    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    return _parsed(texts, schema, schema)
+    """Read the first JSON value of each file against ``schema``. Files are read in parallel.
+
+    Spark would start a task for every 32 files, however small. They are shared among as many
+    tasks as a shuffle has instead, or as there are cores if those are more.
+    """
+    with few_listing_tasks(spark), expecting_small_files(spark):
+        texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(partitions, spark.sparkContext.defaultParallelism)
+    return _parsed(texts.coalesce(tasks), schema, schema)
 
 
 def stream_json_files(

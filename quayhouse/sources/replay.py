@@ -30,7 +30,10 @@ def replay_lines(archive: DataFrame, line: str) -> str:
 def replay_files(archive: DataFrame, text: str) -> str:
     """Write column ``text`` as one file per row and return their folder."""
     folder = storage.scratch_folder(archive.sparkSession, "files")
-    _file_writer(archive.select(text)).option("maxRecordsPerFile", 1).text(folder)
+    if folder.startswith(_MOUNTED):
+        _write_to_mount(archive, F.lit(".txt"), text, folder)
+    else:
+        _file_writer(archive.select(text)).option("maxRecordsPerFile", 1).text(folder)
     return folder
 
 
