@@ -39,3 +39,8 @@ def assert_tasks_follow_the_rows(spark, data_dir, query, hot_key_rows):
 @pytest.mark.parametrize("hot_key_rows", [0, 10**9])
 def test_an_as_of_join_gets_tasks_for_its_rows(spark, awkward_dir, hot_key_rows):
     assert_tasks_follow_the_rows(spark, awkward_dir, queries.price_in_quote_coin, hot_key_rows)
+
+
+@pytest.mark.parametrize("hot_key_rows", [0, 10**9])
+def test_a_trailing_window_gets_tasks_for_its_rows(spark, awkward_dir, hot_key_rows):
+    assert_tasks_follow_the_rows(spark, awkward_dir, queries.rolling_price_average, hot_key_rows)
